@@ -1,0 +1,76 @@
+"""The part of `scan_tagged_records` that runs in tasks. It imports nothing from this package."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+
+# Arrow's codec for each file name extension.
+CODECS = {"gz": "gzip", "bz2": "bz2", "zst": "zstd"}
+_BLOCK_BYTES = 1024 * 1024
+
+
+def _locate(path: str) -> tuple[FileSystem, str]:
+    """Arrow's file system for a Hadoop path, which is not percent-encoded."""
+    scheme, rest = path.split(":", 1)
+    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
+
+
+class RangeReader:
+    """Cuts byte ranges of files into records."""
+
+    def __init__(self, start_tag: bytes, end_tag: bytes, block_bytes: int = _BLOCK_BYTES) -> None:
+        self.start_tag, self.end_tag, self.block_bytes = start_tag, end_tag, block_bytes
+
+    def read_batches(self, ranges: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Turn rows of (path, length, begin, end) into rows of (path, bytes)."""
+        for batch in ranges:
+            for part in batch.to_pylist():
+                for records in self._cut(self._blocks(**part)):
+                    paths = pa.repeat(part["path"], len(records))
+                    yield pa.record_batch({"path": paths, "bytes": pa.array(records, pa.binary())})
+
+    def _blocks(self, path: str, length: int, begin: int, end: int) -> Iterator[bytes]:
+        """The bytes of a range, with each inner border moved to just after the next end tag.
+
+        Neighbouring ranges move their common border alike, and no record crosses it.
+        """
+        system, name = _locate(path)
+        if begin == 0 and end >= length:
+            with system.open_input_stream(name, CODECS.get(name.rpartition(".")[2])) as stream:
+                yield from iter(lambda: stream.read(self.block_bytes), b"")
+            return
+        with system.open_input_file(name) as file:
+            first = self._after_end_tag(file, begin, min(end, length)) if begin else 0
+            if first is not None:
+                last = self._after_end_tag(file, end, length) or length
+                for offset in range(first, last, self.block_bytes):
+                    yield file.read_at(min(self.block_bytes, last - offset), offset)
+
+    def _after_end_tag(self, file: pa.NativeFile, begin: int, end: int) -> int | None:
+        """The offset behind the first end tag that starts from `begin` up to before `end`."""
+        for offset in range(begin, end, self.block_bytes):
+            size = min(self.block_bytes, end - offset) + len(self.end_tag) - 1
+            found = file.read_at(size, offset).find(self.end_tag)
+            if found >= 0:
+                return offset + found + len(self.end_tag)
+        return None
+
+    def _cut(self, blocks: Iterable[bytes]) -> Iterator[list[bytes]]:
+        """The records that each block completes."""
+        pending = b""
+        for block in blocks:
+            text, done, records = pending + block, 0, []
+            while (start := text.find(self.start_tag, done)) >= 0:
+                end = text.find(self.end_tag, start + len(self.start_tag))
+                if end < 0:
+                    break
+                done = end + len(self.end_tag)
+                records.append(text[start:done])
+            # Keep an open record, or else the few bytes that could begin a start tag.
+            pending = text[start if start >= 0 else max(done, len(text) - len(self.start_tag)) :]
+            if records:
+                yield records
