@@ -25,7 +25,8 @@ from pyspark.sql.types import StructType
 from tallyhouse.storage.files import Location
 from tallyhouse.storage.scratch import scratch_path
 
-DEFAULT_BUCKETS = 8
+BUCKETS_SETTING = "spark.tallyhouse.store.buckets"
+_DEFAULT_BUCKETS = "8"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -78,15 +79,15 @@ class _Commit:
 class Store:
     """The tables under `root`, as of the latest commit when the store was opened.
 
-    `buckets` is the number of folders of tables that are split by a hash of their key. It is fixed
-    by the first commit. An update rewrites only the buckets it touches, so choose it to give
-    buckets of about a gigabyte.
+    Some tables are split into buckets by a hash of their key, and an update rewrites only the
+    buckets it touches. Their number is taken from `BUCKETS_SETTING` when the store is created;
+    choose it to give buckets of about a gigabyte.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS) -> None:
+    def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = Location(spark, root)
-        self._current = _Commit(buckets)
+        self._current = _Commit(int(spark.conf.get(BUCKETS_SETTING, _DEFAULT_BUCKETS)))
         if commits := self.root.glob("_commits/*.json"):
             self._current = _Commit(**json.loads((self.root / commits[-1]).read_text()))
 

@@ -7,9 +7,11 @@ from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tallyhouse.plain_sql import load_sql
 from tallyhouse.sources.tables import SCHEMAS
 
 # Settings under which even a few rows are spread over all shuffle partitions and never broadcast.
@@ -27,6 +29,11 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def sql_frame(name: str, data_dir: str) -> pd.DataFrame:
+    """The result of one of the library's SQL statements, as input to a brute-force check."""
+    return run_sql(load_sql(name), data_dir).to_pandas()
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [f"{value:.6e}" for value in row if isinstance(value, float)]
