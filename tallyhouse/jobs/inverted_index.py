@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.jobs import JobResult, read_counters
-from tallyhouse.operators.maps import render_sorted_map
 from tallyhouse.operators.ordered import sort_by_key
 from tallyhouse.operators.tokens import drop_stop_words
-from tallyhouse.plans.text.index import all_postings, index_counters, inverted_index
+from tallyhouse.plans.text.index import all_postings, index_counters, printed_index
 from tallyhouse.sinks.text import sink_key_value_text
 from tallyhouse.sources import Paths
 from tallyhouse.sources.text import scan_stop_list, scan_text_with_file
@@ -25,9 +24,9 @@ def write_inverted_index(
     """
     Location(lines.sparkSession, output).require_absent()
     postings = materialize(all_postings(lines))
-    nested = inverted_index(drop_stop_words(postings, stop_list), max_postings)
-    index = materialize(render_sorted_map(nested, "postings", "postings"))
-    sink_key_value_text(sort_by_key(index, "word", "part"), "word", "postings", output)
+    index = materialize(printed_index(drop_stop_words(postings, stop_list), max_postings))
+    order = ["word", "part"] if max_postings else ["word"]
+    sink_key_value_text(sort_by_key(index, *order), "word", "postings", output)
     counters = read_counters(index_counters(postings, stop_list))
     return JobResult(index.select("word", "postings"), counters)
 

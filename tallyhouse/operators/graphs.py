@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import join_summary
+from tallyhouse.operators.ordered import previous, scan_in_order
 from tallyhouse.storage.scratch import materialize
 
 _RANK_STEPS_PER_TABLE = 4
@@ -26,11 +27,12 @@ def both_directions(edges: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For each `node` of undirected (source, target) edges, its `component` and that's `n_nodes`.
+    """For each `node` of undirected (source, target) edges, its `component` and their `n_nodes`.
 
     A component is named by its least node. This is randomised contraction (Bögeholz, Brand and
     Todor, 2020): every node merges into the member of its neighbourhood with the lowest hash. The
-    graph shrinks by a constant share per step, so even a long path takes logarithmically many.
+    graph shrinks by a constant share per step, so even a long path takes logarithmically many. In
+    every other step a node may not choose itself, which merges all leaves of a hub at once.
     """
     remaining = materialize(edges.select("source", "target").distinct())
     merges = []
@@ -39,10 +41,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
             F.struct(F.xxhash64(F.lit(step), end).alias("lot"), F.col(end).alias("node"))
             for end in ("source", "target")
         )
+        choice = F.least(source, target) if step % 2 else target
         merge = materialize(
             both_directions(remaining)
             .groupBy(F.col("source").alias("node"))
-            .agg(F.min(F.least(source, target)).getField("node").alias("label"))
+            .agg(F.min(choice).getField("node").alias("label"))
         )
         merges.append(merge)
         for end in ("source", "target"):
@@ -121,23 +124,45 @@ def forest_roots(nodes: DataFrame) -> DataFrame:
     return known.drop("found")
 
 
-def earliest_arrivals(starts: DataFrame, hops: DataFrame) -> DataFrame:
+def earliest_arrivals(starts: DataFrame, hops: DataFrame, plain_steps: int = 16) -> DataFrame:
     """The earliest time `reached_at` at which each `node` can be reached.
 
     `starts` has (node, reached_at) rows. A hop (source, target, time) can be taken if its source
-    was reached at or before its time. Each step follows only the hops of nodes that just improved.
+    was reached at or before its time. Each step follows the hops of the nodes that just improved.
+    If `plain_steps` were not enough, steps also follow shortcuts, which double in length each time.
     """
-    hops = materialize(hops.where(F.col("source") != F.col("target")).distinct())
-    best = starts.groupBy("node").agg(F.min("reached_at").alias("reached_at"))
-    reached = materialize(best.withColumn("improved", F.lit(True)))
-    while not (frontier := reached.where("improved")).isEmpty():
-        arrivals = (
-            hops.join(frontier.withColumnRenamed("node", "source"), "source")
-            .where(F.col("reached_at") <= F.col("time"))
-            .select(F.col("target").alias("node"), F.col("time").alias("reached_at"), "improved")
-        )
+    times = (F.col("time").alias("leaves"), F.col("time").alias("arrives"))
+    moves = hops.where(F.col("source") != F.col("target")).select("source", "target", *times)
+    routes = shortcuts = materialize(moves.distinct())
+    first = starts.groupBy("node").agg(F.min("reached_at").alias("reached_at"))
+    reached = materialize(first.withColumn("improved", F.lit(True)))
+    for step in itertools.count():
+        frontier = reached.where("improved")
+        if frontier.isEmpty():
+            return reached.drop("improved")
+        candidates = reached.withColumn("improved", F.lit(False)).union(_follow(frontier, routes))
+        if step >= plain_steps:
+            shortcuts = materialize(_extended_backwards(shortcuts))
+            candidates = candidates.union(_follow(reached, shortcuts))
         # On equal times the known arrival wins, since false sorts before true.
         earliest = F.min(F.struct("reached_at", "improved")).alias("earliest")
-        candidates = reached.withColumn("improved", F.lit(False)).unionByName(arrivals)
         reached = materialize(candidates.groupBy("node").agg(earliest).select("node", "earliest.*"))
-    return reached.drop("improved")
+
+
+def _follow(reached: DataFrame, routes: DataFrame) -> DataFrame:
+    """The arrivals over routes that leave a reached node in time."""
+    in_time = (F.col("source") == F.col("node")) & (F.col("leaves") >= F.col("reached_at"))
+    return routes.join(reached, in_time).select("target", "arrives", F.lit(True))
+
+
+def _extended_backwards(routes: DataFrame) -> DataFrame:
+    """Each route joined to the last one that arrives at its source in time, so never more rows."""
+    ends = F.stack(F.lit(2), "target", "arrives", F.lit(False), "source", "leaves", F.lit(True))
+    connected = scan_in_order(
+        routes.select("*", ends.alias("node", "time", "departs")),
+        keys=["node"],
+        order=["time", "departs"],
+        feeder=previous(F.when(~F.col("departs"), F.struct("source", "leaves"))),
+    )
+    extended = connected.where(F.col("departs") & F.col("feeder").isNotNull())
+    return extended.select("feeder.source", "target", "feeder.leaves", "arrives")

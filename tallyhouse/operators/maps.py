@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, MapType
 
 from tallyhouse.functions.numbers import double_text, repeatable_sum
+from tallyhouse.operators.ordered import concat_in_order, row_number, scan_in_order
+from tallyhouse.storage.scratch import materialize
+
+# The most entries that are sorted and printed together in one task.
+_ENTRIES_PER_PART = 100_000
 
 
 def _entries(rows: DataFrame, map_column: str) -> tuple[Column, DataType]:
@@ -71,3 +76,37 @@ def canonical_map_key(rows: DataFrame, map_column: str, name: str = "map_key") -
     Two maps are equal, and are ordered, as their printed forms are.
     """
     return render_sorted_map(rows, map_column, name)
+
+
+def _print_whole(rows: DataFrame, key: str, entry: str, value: str, name: str) -> DataFrame:
+    return render_sorted_map(nest_entries(rows, key, entry, value, name), name, name)
+
+
+def print_in_parts(
+    rows: DataFrame, key: str, entry: str, value: str, name: str, per_part: int
+) -> DataFrame:
+    """Print the flat entries of each key as maps of `per_part` entries, numbered by `part`."""
+    numbered = scan_in_order(rows, [key], [entry], _position=row_number())
+    part = F.floor((F.col("_position") - 1) / per_part).alias("part")
+    parts = _print_whole(numbered.withColumn("_key", F.struct(key, part)), "_key", entry, value, name)
+    return parts.select("_key.*", name)
+
+
+def print_entries(
+    rows: DataFrame, key: str, entry: str, value: str, name: str, per_part: int = _ENTRIES_PER_PART
+) -> DataFrame:
+    """Print the flat entries of each non-null key as one map. `rows` is read more than once.
+
+    The entries of a key that has more than `per_part` are sorted and printed by many tasks, and
+    only the finished text is brought together.
+    """
+    wide_keys = rows.groupBy(key).count().where(F.col("count") > per_part)
+    if wide_keys.isEmpty():
+        return _print_whole(rows, key, entry, value, name)
+
+    wide_keys = materialize(wide_keys)
+    narrow = _print_whole(rows.join(wide_keys, key, "left_anti"), key, entry, value, name)
+    parts = print_in_parts(rows.join(wide_keys, key, "left_semi"), key, entry, value, name, per_part)
+    without_braces = F.col(name).substr(F.lit(2), F.length(name) - 2)
+    text = F.concat(F.lit("{"), concat_in_order(without_braces, "part", ","), F.lit("}"))
+    return narrow.unionByName(parts.groupBy(key).agg(text.alias(name)))

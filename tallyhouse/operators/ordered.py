@@ -2,7 +2,7 @@
 
 An ordinary window sends each group to one task. Here the rows are sorted by group and order and
 cut into slices of about equal size, so a hot group spans many slices. Each slice runs its own
-window, and only a summary of its first and last group is passed on to the others.
+window, and passes on only a summary of the groups that it shares with its neighbours.
 """
 
 from __future__ import annotations
@@ -29,6 +29,12 @@ def sort_by_key(rows: DataFrame, *order: Column | str) -> DataFrame:
     return tagged.orderBy(*order, "_origin").drop("_origin")
 
 
+def concat_in_order(piece: Column | str, position: str, separator: str) -> Column:
+    """Aggregate the few, separately built pieces of a long text in order of `position`."""
+    pieces = F.collect_list(F.struct(position, as_column(piece).alias("piece")))
+    return F.array_join(F.sort_array(pieces).getField("piece"), separator)
+
+
 @dataclass(frozen=True)
 class _RunningSum:
     value: Column
@@ -94,33 +100,35 @@ def scan_in_order(
 
     Without keys, the whole table is one group. Null keys form a group like any other.
     """
+    # The lower 33 bits of the increasing id count the rows of a partition from zero.
+    in_slice = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+    group = F.struct(*keys) if keys else F.lit(0)
     numbered = sort_by_key(rows, *keys, *order).withColumns(
-        {_SLICE: F.spark_partition_id(), _ROW: F.monotonically_increasing_id()}
+        {_SLICE: F.spark_partition_id(), _ROW: in_slice, _GROUP: group}
     )
     # Slice boundaries come from a sample, so they are stored before they are used twice.
-    sliced = materialize(numbered).withColumn(_GROUP, F.struct(*keys) if keys else F.lit(0))
-
-    # At most two rows per slice, however large the table is.
-    carried = F.broadcast(_carried_into_slices(sliced, measures))
-    in_slice = Window.partitionBy(_SLICE, *keys)
-    results = [
-        measure.of_row(F.col(name), in_slice).alias(name) for name, measure in measures.items()
-    ]
-    return sliced.join(carried, [_SLICE, _GROUP], "left").select(*rows.columns, *results)
-
-
-def _carried_into_slices(sliced: DataFrame, measures: dict[str, Measure]) -> DataFrame:
-    """What the other slices contribute to the first and to the last group of each slice."""
-    outer_groups = F.array(F.min_by(_GROUP, _ROW), F.max_by(_GROUP, _ROW))
-    edges = sliced.groupBy(_SLICE).agg(F.explode(outer_groups).alias(_GROUP))
-    summaries = (
-        sliced.join(F.broadcast(edges), [_SLICE, _GROUP], "left_semi")
-        .groupBy(_SLICE, _GROUP)
-        .agg(*(measure.of_slice().alias(name) for name, measure in measures.items()))
+    sliced = materialize(numbered)
+
+    if len(sliced.inputFiles()) > 1:
+        sliced = _with_carried(sliced, keys, measures)
+    else:
+        sliced = sliced.withColumns({name: F.lit(None) for name in measures})
+    window = Window.partitionBy(_SLICE, *keys)
+    results = [measure.of_row(F.col(name), window).alias(name) for name, measure in measures.items()]
+    return sliced.select(*rows.columns, *results)
+
+
+def _with_carried(sliced: DataFrame, keys: Sequence[str], measures: dict[str, Measure]) -> DataFrame:
+    """Add, under each measure's name, what the other slices of a row's group contribute to it."""
+    # A group that spans slices opens one of them. So whatever the size of the table, there is at
+    # most one such group and two summaries per slice, and both tables can be broadcast.
+    opening_groups = sliced.where(F.col(_ROW) == 0).select(_GROUP)
+    spanning = sliced.join(F.broadcast(opening_groups), _GROUP, "left_semi") if keys else sliced
+    summaries = spanning.groupBy(_SLICE, _GROUP).agg(
+        *(measure.of_slice().alias(name) for name, measure in measures.items())
     )
     group = Window.partitionBy(_GROUP)
-    carried = [
-        measure.from_other_slices(F.col(name), group).alias(name)
-        for name, measure in measures.items()
-    ]
-    return summaries.select(_SLICE, _GROUP, *carried)
+    carried = summaries.withColumns(
+        {name: measure.from_other_slices(F.col(name), group) for name, measure in measures.items()}
+    )
+    return sliced.join(F.broadcast(carried), [_SLICE, _GROUP], "left")

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import CENTS
+from tallyhouse.operators.joins import join_summary
+from tallyhouse.operators.ranking import latest_per_key, newer_than
 from tallyhouse.plans.sales.deliveries import FILE, VERSION
 from tallyhouse.plans.sales.parsing import DOUBLE, is_accepted, judge_lines, validate_sale_dates
 from tallyhouse.plans.sales.totals import rejected_lines
@@ -77,33 +79,35 @@ def merge_delivery_totals(batch: DataFrame, store: Store) -> None:
     If the batch brings a later delivery of a file, its sales are added and those of the delivery
     that counted so far are taken back. Batches may come in any order.
     """
-    stored = store.read(DELIVERY_TOTALS)
-    new = batch.select(*DELIVERY_TOTALS.columns).join(stored, "delivery_id", "left_anti")
-    affected = stored.join(new, FILE, "left_semi").withColumn("is_stored", F.lit(True))
-    rows = affected.unionByName(new.withColumn("is_stored", F.lit(False)))
+    stored = store.read(DELIVERY_TOTALS).withColumn("is_stored", F.lit(True))
+    rows = stored.unionByName(batch.select(DELIVERY_TOTALS.columns), allowMissingColumns=True)
 
     version = F.struct(*VERSION)
-    counting = rows.groupBy(*FILE).agg(
-        F.max(F.when(F.col("is_stored"), version)).alias("before"), F.max(version).alias("after")
+    deliveries = rows.select(*FILE, *VERSION, "is_stored").distinct()
+    counting = deliveries.groupBy(*FILE).agg(
+        F.max(F.when(F.col("is_stored"), version)).getField("delivery_id").alias("before"),
+        F.max(version).getField("delivery_id").alias("after"),
     )
-    sign = F.when(version == F.col("after"), 1).when(version == F.col("before"), -1)
-    changes = (
-        rows.join(counting.where(~F.col("before").eqNullSafe(F.col("after"))), FILE)
-        .where(sign.isNotNull())
-        .withColumns({name: F.col(name) * sign for name in ("n_sales", "total")})
+    signs = counting.where(~F.col("before").eqNullSafe(F.col("after"))).select(
+        F.stack(F.lit(2), "after", F.lit(1), "before", F.lit(-1)).alias("delivery_id", "sign")
+    )
+    signed = join_summary(rows, signs, ["delivery_id"])
+    changes = signed.withColumns({name: F.col(name) * F.col("sign") for name in ("n_sales", "total")})
+    store.commit(
+        Replace(TOTALS, add_up(store, TOTALS, changes).rows.where(F.col("n_sales") > 0)),
+        Append(DELIVERY_TOTALS, signed.where(F.col("sign") > 0)),
     )
-    totals = add_up(store, TOTALS, changes).rows.where(F.col("n_sales") > 0)
-    store.commit(Replace(TOTALS, totals), Append(DELIVERY_TOTALS, new))
 
 
 def update_totals_by_month(lines: DataFrame, store: Store) -> None:
-    """Merge all deliveries that `store` has not seen, one month of `received_at` per commit.
+    """Merge the deliveries that are news to `store`, one month of `received_at` per commit.
 
     The lines are parsed once. A stopped run goes on with the first month it had not committed.
     """
     with scratch_scope(store.spark):
-        merged = store.read(DELIVERY_TOTALS).select("delivery_id").distinct()
-        unseen = delivery_totals(lines.join(merged, "delivery_id", "left_anti"))
+        merged = store.read(DELIVERY_TOTALS).select(*FILE, *VERSION).distinct()
+        counting = latest_per_key(merged, FILE, VERSION)
+        unseen = delivery_totals(newer_than(lines, counting, FILE, VERSION))
         month = F.trunc(F.col("received_at").cast("date"), "month")
         pending = materialize(unseen.withColumn("month", month))
         for first_day in sorted(partitions_of(pending, "month")):

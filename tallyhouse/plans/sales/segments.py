@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -13,6 +15,7 @@ from tallyhouse.storage.scratch import materialize
 # The categories with the largest shares get a dimension each; the rest are hashed onto a few more.
 _OWN_DIMENSIONS = 256
 _SHARED_DIMENSIONS = 64
+_SHOPS_PER_TASK = 20_000
 
 
 def category_shares(sales: DataFrame, min_sales: int) -> DataFrame:
@@ -45,11 +48,11 @@ def _share_vectors(shares: DataFrame) -> DataFrame:
     )
 
 
-def _cluster(vectors: DataFrame, segments: int, attempts: int) -> DataFrame:
+def _cluster(vectors: DataFrame, shops: int, segments: int, attempts: int) -> DataFrame:
     """The (shop, segment) rows of the best of several k-means runs."""
-    # K-means samples its first centres per partition, so a fixed layout makes it repeatable.
-    cores = vectors.sparkSession.sparkContext.defaultParallelism
-    vectors = vectors.repartition(cores, "shop").sortWithinPartitions("shop").persist()
+    # K-means samples its first centres per partition, so the layout may depend on the data alone.
+    tasks = math.ceil(shops / _SHOPS_PER_TASK)
+    vectors = vectors.repartition(tasks, "shop").sortWithinPartitions("shop").persist()
     try:
         kmeans = KMeans(k=segments, maxIter=100, tol=1e-9, predictionCol="segment")
         models = [kmeans.setSeed(seed).fit(vectors) for seed in range(attempts)]
@@ -62,12 +65,13 @@ def _cluster(vectors: DataFrame, segments: int, attempts: int) -> DataFrame:
 def _distances_to_means(shares: DataFrame, assigned: DataFrame) -> DataFrame:
     """Each shop's exact squared distance to the mean of its segment, over all categories.
 
-    It is expanded to |x|^2 - 2 x.m + |m|^2, so only the categories a shop sells need a row.
+    It is expanded to |x|^2 - 2 x.m + |m|^2, so only the categories a shop sells need a row. The
+    broadcast tables have one row per segment.
     """
     members = materialize(shares.join(assigned, "shop"))
     sizes = assigned.groupBy("segment").agg(F.count("*").alias("shops"))
     means = materialize(
-        members.join(sizes, "segment")
+        members.join(F.broadcast(sizes), "segment")
         .groupBy("segment", "category")
         .agg(F.sum(F.col("share") / F.col("shops")).alias("mean"))
     )
@@ -78,7 +82,7 @@ def _distances_to_means(shares: DataFrame, assigned: DataFrame) -> DataFrame:
         members.join(means, ["segment", "category"])
         .groupBy("shop", "n_sales", "segment")
         .agg(F.sum(share * (share - 2 * mean)).alias("own_terms"))
-        .join(mean_norms, "segment")
+        .join(F.broadcast(mean_norms), "segment")
         .select("shop", "n_sales", "segment", distance.alias("distance"))
     )
 
@@ -91,8 +95,8 @@ def segment_shops(
     `distance` is the squared Euclidean distance of its category shares from the segment's mean.
     """
     shares = category_shares(sales, min_sales)
-    if shares.isEmpty():
-        assigned = shares.select("shop", F.lit(0).alias("segment"))
+    if shops := shares.select("shop").distinct().count():
+        assigned = _cluster(_share_vectors(shares), shops, segments, attempts)
     else:
-        assigned = _cluster(_share_vectors(shares), segments, attempts)
+        assigned = shares.select("shop", F.lit(0).alias("segment"))
     return _distances_to_means(shares, assigned)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import repeatable_sum
-from tallyhouse.operators.maps import nest_entries, render_sorted_map
+from tallyhouse.operators.maps import nest_entries, print_entries
 from tallyhouse.plans.sales.parsing import (
     ACCEPTED,
     BAD_LINE,
@@ -43,7 +43,7 @@ def sales_totals(tally: DataFrame) -> DataFrame:
 
 def sales_report(tally: DataFrame) -> DataFrame:
     """One row per shop of a tally, with its totals printed as `report`."""
-    return render_sorted_map(sales_totals(tally), "totals", "report").select("shop", "report")
+    return print_entries(category_totals(tally), "shop", "category", "total", "report")
 
 
 def sales_counters(tally: DataFrame) -> DataFrame:

@@ -11,14 +11,16 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.words import search_words
 from tallyhouse.operators.joins import join_summary
-from tallyhouse.operators.maps import nest_entries
-from tallyhouse.operators.ordered import row_number, running_sum, scan_in_order
+from tallyhouse.operators.maps import nest_entries, print_entries, print_in_parts
+from tallyhouse.operators.ordered import concat_in_order, running_sum, scan_in_order
 from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.operators.tokens import drop_stop_words
 from tallyhouse.plans.text import FILE
 from tallyhouse.plans.text.counts import count_indexed_words, count_search_words
 from tallyhouse.storage.scratch import materialize
 
+# The key, entry and value of a posting, and the name of the map that they form.
+_AS_MAP = ("word", "file_name", "n", "postings")
 _LINES_PER_BLOCK = 4096
 
 
@@ -27,18 +29,20 @@ def all_postings(lines: DataFrame) -> DataFrame:
     return count_search_words(lines, "file_name", drop_empty=False)
 
 
-def inverted_index(postings: DataFrame, max_postings: int | None = None) -> DataFrame:
-    """One row per word, with a map `postings` from document to occurrences.
+def inverted_index(postings: DataFrame) -> DataFrame:
+    """One row per word, with a map `postings` from document to occurrences."""
+    return nest_entries(postings, *_AS_MAP)
 
-    A word that is in too many documents for one row can be continued: with `max_postings`, it gets
+
+def printed_index(postings: DataFrame, max_postings: int | None = None) -> DataFrame:
+    """One row per word, with its `postings` printed as `{{file:n},{file:n}}`.
+
+    A word that is in too many documents for one text can be continued: with `max_postings`, it gets
     as many rows as it needs, in order of document and numbered by `part`.
     """
-    part = F.lit(0)
     if max_postings:
-        postings = scan_in_order(postings, ["word"], ["file_name"], position=row_number())
-        part = F.floor((F.col("position") - 1) / max_postings)
-    keyed = postings.withColumn("row", F.struct("word", part.alias("part")))
-    return nest_entries(keyed, "row", "file_name", "n", "postings").select("row.*", "postings")
+        return print_in_parts(postings, *_AS_MAP, per_part=max_postings)
+    return print_entries(postings, *_AS_MAP)
 
 
 def _listed_words(stop_list: DataFrame) -> DataFrame:
@@ -104,9 +108,8 @@ def positional_index(
         .groupBy("word", *block)
         .agg(F.count("*").alias("n"), F.array_join(positions, ",").alias("piece"))
     )
-    in_order = F.sort_array(F.collect_list(F.struct("block", "piece"))).getField("piece")
     return pieces.groupBy("word", *FILE).agg(
-        F.sum("n").alias("n"), F.array_join(in_order, ",").alias("positions")
+        F.sum("n").alias("n"), concat_in_order("piece", "block", ",").alias("positions")
     )
 
 

@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import ordered, tokens
-from tallyhouse.operators.maps import render_sorted_map
 from tallyhouse.plans.text import counts, index, search, similarity, sketches, stored_index
 from tallyhouse.plans.text.classifier import shelve_files
 from tallyhouse.plans.text.topics import learn_topics
 from tallyhouse.sinks import text as text_sinks
 from tallyhouse.sources.tables import read_table
 from tallyhouse.sources.text import scan_text_lines
-from tallyhouse.storage.scratch import scratch_path
+from tallyhouse.storage.scratch import materialize, scratch_path
 from tallyhouse.storage.store import open_store
 
 
@@ -82,8 +81,8 @@ def sink_tuple_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def inverted_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each word with the printed map of the documents that hold it."""
     postings = index.all_postings(_lines(spark, data_dir))
-    nested = index.inverted_index(tokens.drop_stop_words(postings, _stop_list(spark, data_dir)))
-    return render_sorted_map(nested, "postings").select("word", F.col("rendered").alias("postings"))
+    kept = tokens.drop_stop_words(postings, _stop_list(spark, data_dir))
+    return index.printed_index(materialize(kept))
 
 
 def index_counters(spark: SparkSession, data_dir: str) -> DataFrame:

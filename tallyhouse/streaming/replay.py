@@ -31,11 +31,14 @@ def replay(
     batch = F.size(F.filter("_borders", lambda border: border < arrival))
     numbered = rows.withColumn("_borders", borders).select(*rows.columns, batch.alias("batch"))
 
+    # Adaptive execution cannot merge the partitions of a stream's state, so use one per core.
+    state_partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     with scratch_scope(spark):
-        waiting, inbox = (Location(spark, scratch_path(spark, name)) for name in ("waiting", "inbox"))
+        waiting = Location(spark, scratch_path(spark, "waiting"))
+        inbox = Location(spark, scratch_path(spark, "inbox"))
         numbered.write.partitionBy("batch").parquet(str(waiting))
         for number in range(batches):
             folder = waiting / f"batch={number}"
             if folder.exists():
                 folder.move_to(inbox / str(number))
-                catch_up(spark, job(read_inbox(spark, str(inbox), rows.schema)))
+                catch_up(spark, job(read_inbox(spark, str(inbox), rows.schema)), state_partitions)

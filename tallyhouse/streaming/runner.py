@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -59,13 +59,17 @@ def commit_each_batch(
     return checkpointed(stream, store).outputMode("update").foreachBatch(commit)
 
 
-def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-    """Start a job, with its state in RocksDB unless the session says otherwise."""
-    settings = {key: spark.conf.get(key, default) for key, default in _STATE_DEFAULTS.items()}
-    with session_settings(spark, settings):
+def start(
+    spark: SparkSession, writer: DataStreamWriter, settings: Mapping[str, str] | None = None
+) -> StreamingQuery:
+    """Start a job with `settings` of its own. State is in RocksDB unless configured otherwise."""
+    state = {key: spark.conf.get(key, default) for key, default in _STATE_DEFAULTS.items()}
+    with session_settings(spark, {**state, **(settings or {})}):
         return writer.start()
 
 
-def catch_up(spark: SparkSession, writer: DataStreamWriter) -> None:
+def catch_up(
+    spark: SparkSession, writer: DataStreamWriter, settings: Mapping[str, str] | None = None
+) -> None:
     """Run a job until it has taken in everything that has arrived so far."""
-    start(spark, writer.trigger(availableNow=True)).awaitTermination()
+    start(spark, writer.trigger(availableNow=True), settings).awaitTermination()

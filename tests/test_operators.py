@@ -110,6 +110,13 @@ def test_maps_are_equal_whatever_the_order_of_their_entries(table):
     assert_same_rows(keys.distinct(), [("{{GoodBye:1.4},{Hello:1.3}}",), ("{}",)])
 
 
+def test_a_wide_map_is_printed_in_parts_with_the_same_result(table, as_on_a_cluster):
+    entries = [("wide", f"{{{number}}}", number) for number in range(25)] + [("narrow", "", 1)]
+    rows = table(entries, "k string, entry string, n int")
+    whole = maps.render_sorted_map(maps.nest_entries(rows, "k", "entry", "n", "m"), "m", "m")
+    assert_same_rows(maps.print_entries(rows, "k", "entry", "n", "m", per_part=2), whole)
+
+
 @pytest.mark.parametrize("max_inline", [0, 10])
 def test_kept_word_sequences_with_a_short_and_a_long_stop_list(table, max_inline):
     lines = table([(1, "The cat, the dog"), (2, "the"), (3, "b a b")], "line_no int, line string")
@@ -151,6 +158,13 @@ def test_earliest_arrivals_respect_time(table):
     assert_same_rows(reached, [("a", 5), ("b", 5), ("c", 6), ("d", 7)])
 
 
+def test_earliest_arrivals_take_shortcuts_along_a_long_chain(table):
+    hops = [(n, n + 1, n // 2) for n in range(120)] + [(120, 121, 3), (121, 122, 500)]
+    starts = table([(0, 0)], "node int, reached_at int")
+    reached = graphs.earliest_arrivals(starts, table(hops, "source int, target int, time int"), 1)
+    assert_same_rows(reached, [(0, 0), *((n + 1, n // 2) for n in range(120))])
+
+
 def test_a_narrow_neighbour_search_widens_until_it_is_good_enough(table):
     rng = random.Random(5)
     vectors = {item: [rng.random() + 0.1 for _ in range(4)] for item in range(12)}
