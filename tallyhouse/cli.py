@@ -61,6 +61,14 @@ def _database(args: Namespace) -> Database:
     return Database(args.url, dict(pairs), args.connections)
 
 
+def _options_for(job: Callable, **options: str | None) -> dict[str, str]:
+    """The options that were given, all of which `job` must take."""
+    given = {name: value for name, value in options.items() if value is not None}
+    for name in given.keys() - inspect.signature(job).parameters.keys():
+        raise ValueError(f"--{name.replace('_', '-')} does not apply to this job")
+    return given
+
+
 def _sales_totals(spark: SparkSession, args: Namespace) -> JobResult:
     """Total the sales per shop and category, and count the rejected lines."""
     return run_sales_totals(spark, args.inputs, args.output, CENTS if args.exact else DOUBLE)
@@ -110,9 +118,7 @@ def _export_users(spark: SparkSession, args: Namespace) -> None:
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a query over a folder of input tables, and write or show its result."""
     query = named_queries()[args.name]
-    if args.store and "root" not in inspect.signature(query).parameters:
-        raise ValueError(f"{args.name} keeps no stored tables")
-    result = query(spark, args.data_dir, **({"root": args.store} if args.store else {}))
+    result = query(spark, args.data_dir, **_options_for(query, root=args.root))
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -126,7 +132,8 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
         raise ValueError(f"{args.name} needs --data-dir for {' and '.join(lookup_names)}")
     lookups = (read_table(spark, args.data_dir, name) for name in lookup_names)
     rows = runner.read_inbox(spark, args.inbox, SCHEMAS[table], args.max_batch_bytes)
-    writer = job(rows, Store(spark, args.store), *lookups)
+    options = _options_for(job, max_delay=args.max_delay)
+    writer = job(rows, Store(spark, args.store), *lookups, **options)
     if args.every:
         runner.start(spark, writer.trigger(processingTime=args.every)).awaitTermination()
     else:
@@ -175,7 +182,7 @@ def build_parser() -> ArgumentParser:
     argument("name", choices=sorted(named_queries()), metavar="name", help="one of %(choices)s")
     argument("data_dir", help="the folder of the input tables")
     argument("--output", help="write the result to this new folder as Parquet")
-    argument("--store", help="keep the query's stored tables here, so that the next run goes on")
+    argument("--root", help="keep the query's stored tables here, so that the next run goes on")
 
     argument = add("stream", _stream)
     argument("name", choices=sorted(_STREAMS))
@@ -184,6 +191,7 @@ def build_parser() -> ArgumentParser:
     argument("--data-dir", help="the folder of the stop list and saved searches")
     argument("--every", help="keep running with this interval, such as '1 minute'")
     argument("--max-batch-bytes", type=int, help="cut a backlog into batches of this size")
+    argument("--max-delay", help="ignore events later than this, such as '7 days', to bound state")
     return parser
 
 

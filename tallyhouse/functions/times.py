@@ -20,12 +20,18 @@ def parse_day_first_date(text: Column | str) -> Column:
     return F.when(text.rlike(r"^\d\d/\d\d/(?!0000)\d{4}\z"), iso.try_cast("date"))
 
 
-def parse_utc_instant(text: Column | str) -> Column:
-    """A real instant written exactly as yyyy-MM-ddTHH:mm:ss.SSSSSSZ, or null."""
+def parse_utc_time(text: Column | str) -> Column:
+    """A real time written exactly as yyyy-MM-ddTHH:mm:ss.SSSSSSZ, or null."""
     local = F.regexp_extract(text, r"^((?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{6})Z\z", 1)
     return local.try_cast("timestamp_ntz")
 
 
+def utc_instant(time: Column | str) -> Column:
+    """The point in time that a zone-less timestamp stands for in UTC."""
+    since_epoch = as_column(time) - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    return F.timestamp_seconds(since_epoch.cast("decimal(18,6)"))
+
+
 def in_years(time: Column | str, years: Iterable[int]) -> Column:
     """Whether a date lies in one of the years, as ranges that can be pushed into a source."""
     time = as_column(time)

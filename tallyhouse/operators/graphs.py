@@ -16,7 +16,8 @@ from tallyhouse.operators.joins import join_summary
 from tallyhouse.operators.ordered import previous, scan_in_order
 from tallyhouse.storage.scratch import materialize
 
-_RANK_STEPS_PER_TABLE = 4
+_RANK_STEPS_PER_TABLE = 5
+_HUB_NEIGHBOURS = 100_000
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -77,24 +78,32 @@ def page_rank(links: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     Returns each `node` with its number of `neighbours` and its `score`; the scores sum to 1.
     """
     edges = both_directions(materialize(links))
-    nodes = materialize(
-        edges.groupBy("source").agg(F.count("*").alias("neighbours"), F.sum("weight").alias("total"))
+    degrees = edges.groupBy(F.col("source").alias("node")).agg(
+        F.count("*").alias("neighbours"), F.sum("weight").alias("total")
     )
-    even_share = 1 / max(nodes.count(), 1)
-    share = (F.col("weight") / F.col("total")).alias("share")
-    shares = materialize(edges.join(nodes, "source").select("source", "target", share))
+    # The steps join and group on numbers, which is much faster than on names.
+    nodes = materialize(degrees.withColumn("id", F.monotonically_increasing_id()))
+    n_nodes, max_neighbours = nodes.agg(F.count("*"), F.zeroifnull(F.max("neighbours"))).first()
+    shares = materialize(
+        edges.join(nodes.withColumnRenamed("node", "source"), "source")
+        .join(nodes.select("node", "id").toDF("target", "target_id"), "target")
+        .select("id", "target_id", (F.col("weight") / F.col("total")).alias("share"))
+    )
+    # Steps that are planned together share one shuffle of the edges, but cannot split a hub.
+    steps_per_table = 1 if max_neighbours > _HUB_NEIGHBOURS else _RANK_STEPS_PER_TABLE
 
-    scores = nodes.select("source", F.lit(even_share).alias("score"))
+    even_share = 1 / max(n_nodes, 1)
+    scores = nodes.select("id", F.lit(even_share).alias("score"))
     received = (1 - damping) * even_share + damping * F.sum(F.col("score") * F.col("share"))
     for step in range(1, iterations + 1):
         scores = (
-            shares.join(scores.hint("shuffle_hash"), "source")
-            .groupBy(F.col("target").alias("source"))
+            shares.join(scores.hint("shuffle_hash"), "id")
+            .groupBy(F.col("target_id").alias("id"))
             .agg(received.alias("score"))
         )
-        if step % _RANK_STEPS_PER_TABLE == 0:
+        if step % steps_per_table == 0:
             scores = materialize(scores)
-    return nodes.join(scores, "source").select(F.col("source").alias("node"), "neighbours", "score")
+    return nodes.join(scores, "id").select("node", "neighbours", "score")
 
 
 def forest_roots(nodes: DataFrame) -> DataFrame:

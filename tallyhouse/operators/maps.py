@@ -88,7 +88,8 @@ def print_in_parts(
     """Print the flat entries of each key as maps of `per_part` entries, numbered by `part`."""
     numbered = scan_in_order(rows, [key], [entry], _position=row_number())
     part = F.floor((F.col("_position") - 1) / per_part).alias("part")
-    parts = _print_whole(numbered.withColumn("_key", F.struct(key, part)), "_key", entry, value, name)
+    keyed = numbered.withColumn("_key", F.struct(key, part))
+    parts = _print_whole(keyed, "_key", entry, value, name)
     return parts.select("_key.*", name)
 
 
@@ -106,7 +107,8 @@ def print_entries(
 
     wide_keys = materialize(wide_keys)
     narrow = _print_whole(rows.join(wide_keys, key, "left_anti"), key, entry, value, name)
-    parts = print_in_parts(rows.join(wide_keys, key, "left_semi"), key, entry, value, name, per_part)
+    wide = rows.join(wide_keys, key, "left_semi")
+    parts = print_in_parts(wide, key, entry, value, name, per_part)
     without_braces = F.col(name).substr(F.lit(2), F.length(name) - 2)
     text = F.concat(F.lit("{"), concat_in_order(without_braces, "part", ","), F.lit("}"))
     return narrow.unionByName(parts.groupBy(key).agg(text.alias(name)))

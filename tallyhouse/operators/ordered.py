@@ -100,6 +100,8 @@ def scan_in_order(
 
     Without keys, the whole table is one group. Null keys form a group like any other.
     """
+    if taken := set(measures) & set(rows.columns):
+        raise ValueError(f"measures cannot replace the columns {sorted(taken)}")
     # The lower 33 bits of the increasing id count the rows of a partition from zero.
     in_slice = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
     group = F.struct(*keys) if keys else F.lit(0)
@@ -114,11 +116,13 @@ def scan_in_order(
     else:
         sliced = sliced.withColumns({name: F.lit(None) for name in measures})
     window = Window.partitionBy(_SLICE, *keys)
-    results = [measure.of_row(F.col(name), window).alias(name) for name, measure in measures.items()]
+    results = [each.of_row(F.col(name), window).alias(name) for name, each in measures.items()]
     return sliced.select(*rows.columns, *results)
 
 
-def _with_carried(sliced: DataFrame, keys: Sequence[str], measures: dict[str, Measure]) -> DataFrame:
+def _with_carried(
+    sliced: DataFrame, keys: Sequence[str], measures: dict[str, Measure]
+) -> DataFrame:
     """Add, under each measure's name, what the other slices of a row's group contribute to it."""
     # A group that spans slices opens one of them. So whatever the size of the table, there is at
     # most one such group and two summaries per slice, and both tables can be broadcast.

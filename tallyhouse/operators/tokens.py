@@ -55,8 +55,8 @@ def kept_word_sequences(
     return regrouped.select("words")
 
 
-def word_pairs(sequences: DataFrame, max_gap: int = 1) -> DataFrame:
-    """One row per `first_word` of `words` and `second_word` at most `max_gap` places behind it."""
+def adjacent_words(sequences: DataFrame) -> DataFrame:
+    """One row per `first_word` of `words` and the `second_word` that directly follows it."""
     placed = sequences.select("words", F.posexplode("words").alias("position", "first_word"))
-    behind = F.slice("words", F.col("position") + 2, max_gap)
-    return placed.select("first_word", F.explode(behind).alias("second_word"))
+    following = F.get("words", F.col("position") + 1).alias("second_word")
+    return placed.select("first_word", following).dropna()

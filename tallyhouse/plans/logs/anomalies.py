@@ -74,7 +74,9 @@ def score_host_days(messages: DataFrame) -> DataFrame:
         F.avg("divergence").alias("mean"), F.stddev_pop("divergence").alias("spread")
     )
     excess = F.zeroifnull(F.try_divide(F.col("divergence") - F.col("mean"), "spread"))
-    by_facet = [F.max(F.when(F.col("facet") == name, excess)).alias(f"{name}_score") for name in FACETS]
+    by_facet = [
+        F.max(F.when(F.col("facet") == name, excess)).alias(f"{name}_score") for name in FACETS
+    ]
     reason = F.max_by(F.concat_ws("=", "facet", "value"), F.struct(excess, "facet"))
     return (
         divergences.join(F.broadcast(usual), "facet")

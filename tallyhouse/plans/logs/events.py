@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.markup import attribute_text, data_field, element_text
-from tallyhouse.functions.times import parse_utc_instant
+from tallyhouse.functions.times import parse_utc_time
 from tallyhouse.operators.columns import with_column_once
 from tallyhouse.plans.logs.records import EVENT_ID
 
@@ -23,6 +23,7 @@ LOGON = "4624"
 FAILED_LOGON = "4625"
 LOGOFF = "4634"
 PRIVILEGES_GIVEN = "4672"
+PRIVILEGE_USED = "4673"
 PROCESS_STARTED = "4688"
 SERVICE_CHANGED = "7036"
 
@@ -44,7 +45,7 @@ def event_digest() -> Column:
 
 def with_event_time(messages: DataFrame) -> DataFrame:
     """Add `event_time`, in UTC, which is null for a message that is no event."""
-    time = parse_utc_instant(attribute_text("event_xml", "SystemTime"))
+    time = parse_utc_time(attribute_text("event_xml", "SystemTime"))
     return with_column_once(messages, "event_time", time)
 
 

@@ -56,8 +56,9 @@ def record_gaps(messages: DataFrame) -> DataFrame:
 
 def service_outages(messages: DataFrame) -> DataFrame:
     """The periods from a service's first `stopped` to its next `running`, if there was one."""
+    fields = {"service": field("ServiceName"), "state": field("State")}
     states = (
-        coded_messages(messages, SERVICE_CHANGED, service=field("ServiceName"), state=field("State"))
+        coded_messages(messages, SERVICE_CHANGED, **fields)
         .where(F.col("service").isNotNull() & F.col("state").isin("stopped", "running"))
         .select("host", "service", "event_time", (F.col("state") == "running").alias("runs"))
         .distinct()

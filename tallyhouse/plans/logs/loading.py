@@ -60,18 +60,14 @@ def load_events(messages: DataFrame, store: Store) -> None:
     with scratch_scope(store.spark):
         dated = messages.withColumn("received_on", F.col("received_at").cast("date"))
         loaded = store.read(LOADED_MESSAGES, partitions_of(dated, "received_on"))
-        new = materialize(_parse(dated).join(loaded, "message_id", "left_anti"))
+        parsed = _parse(dated).dropDuplicates(["message_id"])
+        new = materialize(parsed.join(loaded, "message_id", "left_anti"))
 
         is_event = F.col("event_time").isNotNull()
-        events = (
-            new.where(is_event)
-            .dropDuplicates(["message_id", "event_date"])
-            .withColumns({"first_received_at": F.col("received_at"), "messages": F.lit(1)})
-        )
+        copy = {"first_received_at": F.col("received_at"), "messages": F.lit(1)}
         reason = F.when(F.col("event_xml").isNull(), "NO_XML").otherwise("NO_VALID_TIME")
-        unreadable = new.where(~is_event).withColumn("reason", reason)
         store.commit(
-            merge(store, EVENTS, events, _one_row_per_event),
-            Append(UNREADABLE_MESSAGES, unreadable.select(UNREADABLE_MESSAGES.columns).distinct()),
-            Append(LOADED_MESSAGES, new.select(LOADED_MESSAGES.columns).distinct()),
+            merge(store, EVENTS, new.where(is_event).withColumns(copy), _one_row_per_event),
+            Append(UNREADABLE_MESSAGES, new.where(~is_event).withColumn("reason", reason)),
+            Append(LOADED_MESSAGES, new),
         )

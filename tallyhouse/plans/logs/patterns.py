@@ -31,7 +31,7 @@ def frequent_code_sets(messages: DataFrame, one_in: int = 100, min_baskets: int
         .groupBy("basket")
         .agg(F.collect_list("code").alias("items"))
     )
-    # The miner rounds its threshold up; the half keeps floating-point error from shifting it.
+    # The miner takes the ceiling of its threshold; the half absorbs floating-point error.
     min_support = (support - 0.5) / max(baskets.count(), support)
     tasks = messages.sparkSession.sparkContext.defaultParallelism
     model = FPGrowth(minSupport=min_support, numPartitions=tasks).fit(baskets)

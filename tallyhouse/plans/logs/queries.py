@@ -6,7 +6,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.plans.logs import archive, attacks, health, loading, logons, patterns, records, tracing
+from tallyhouse.plans.logs import (
+    archive,
+    attacks,
+    health,
+    loading,
+    logons,
+    patterns,
+    records,
+    tracing,
+)
 from tallyhouse.plans.logs.anomalies import score_host_days
 from tallyhouse.plans.logs.records import EVENT_ID, cut_records
 from tallyhouse.sources.tables import read_table
@@ -82,6 +91,11 @@ def logon_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return logons.logon_sessions(_messages(spark, data_dir))
 
 
+def logon_session_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was run in each session, and what was run outside any known session."""
+    return logons.session_activity(_messages(spark, data_dir))
+
+
 def logon_peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most sessions that each host had open at once."""
     return logons.peak_concurrency(_messages(spark, data_dir))
@@ -92,7 +106,9 @@ def privileged_logons(spark: SparkSession, data_dir: str) -> DataFrame:
     return logons.privileged_logons(_messages(spark, data_dir))
 
 
-def approx_active_accounts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def approx_active_accounts(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """The estimated number of accounts active on each day and in its trailing week."""
     store = open_store(spark, root)
     logons.sketch_daily_accounts(_messages(spark, data_dir), store)

@@ -1,13 +1,13 @@
 -- One row per host and XML text, with what can be read from it.
 SELECT host, first_received_at, messages,
-       CASE WHEN regexp_full_match(time_text, '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:[0-5]\d\.\d{6}Z')
+       CASE WHEN time_text SIMILAR TO '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:[0-5]\d\.\d{6}Z'
                  AND time_text NOT LIKE '0000%'
             THEN try_strptime(time_text, '%Y-%m-%dT%H:%M:%S.%fZ') END AS event_time,
        regexp_extract_all(event_xml, '(?s)<EventID(?:\s(?:[^>]*[^>/])?)?>(.*?)</EventID>', 1)[1]
            AS code,
        regexp_extract_all(event_xml, '(?s)<Channel(?:\s(?:[^>]*[^>/])?)?>(.*?)</Channel>', 1)[1]
            AS channel,
-       CASE WHEN regexp_full_match(number_text, '\d{1,18}') THEN number_text::BIGINT END AS record_no,
+       if(regexp_full_match(number_text, '\d{1,18}'), number_text, NULL)::BIGINT AS record_no,
        map_from_entries([
            (name, nullif(nullif(texts[list_position(names, name)], ''), '-'))
            FOR name IN list_distinct(names)

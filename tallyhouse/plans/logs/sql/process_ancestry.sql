@@ -17,7 +17,8 @@ WITH RECURSIVE processes AS (
     FROM linked
     WHERE parent_started_at IS NULL
     UNION ALL
-    SELECT child.host, child.started_at, child.process_id, root_process_id, root_started_at, depth + 1
+    SELECT child.host, child.started_at, child.process_id, root_process_id, root_started_at,
+           depth + 1
     FROM traced
     JOIN linked AS child
         ON child.host = traced.host AND child.parent_id = traced.process_id

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import CENTS, CENTS_TOTAL
 from tallyhouse.operators.joins import join_summary
-from tallyhouse.operators.ordered import previous, scan_in_order
-from tallyhouse.plans.sales.parsing import is_accepted, judge_lines, validate_sale_dates
+from tallyhouse.operators.ordered import following, previous, scan_in_order
+from tallyhouse.plans.sales.parsing import (
+    dated_sales,
+    is_accepted,
+    judge_lines,
+    validate_sale_dates,
+)
 
 # The columns that name a file, and those that order its deliveries.
 FILE = ["feed", "file_name"]
@@ -65,3 +70,30 @@ def resent_file_changes(lines: DataFrame) -> DataFrame:
             F.zeroifnull(F.sum(surplus * F.col("amount"))).cast(CENTS_TOTAL).alias("amount_change"),
         )
     )
+
+
+def restatements(lines: DataFrame, closing_days: int = 7) -> DataFrame:
+    """The monthly shop totals that changed after the books closed, `closing_days` after month end.
+
+    At any moment, only the latest delivery of a file counts. `closed_total` is what counted when
+    the books closed and `current_total` what counts now; late and corrected files part the two.
+    """
+    deliveries = lines.select(*FILE, *VERSION).distinct()
+    lifetimes = scan_in_order(deliveries, FILE, VERSION, replaced_at=following("received_at"))
+    month = F.trunc("sale_date", "month").alias("sale_month")
+    sales = dated_sales(lines).groupBy("delivery_id", "shop", month)
+    amounts = sales.agg(F.sum("amount").alias("amount"))
+
+    def total(counts: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(counts, F.col("amount")))).cast(CENTS_TOTAL)
+
+    closing = F.date_add(F.add_months("sale_month", 1), closing_days)
+    received, replaced = F.col("received_at").cast("date"), F.col("replaced_at").cast("date")
+    counts_now = replaced.isNull()
+    counted_then = (received < closing) & (counts_now | (replaced >= closing))
+    return (
+        amounts.join(lifetimes, "delivery_id")
+        .groupBy("shop", "sale_month")
+        .agg(total(counted_then).alias("closed_total"), total(counts_now).alias("current_total"))
+        .where(F.col("closed_total") != F.col("current_total"))
+    )

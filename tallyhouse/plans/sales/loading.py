@@ -36,7 +36,8 @@ TOTALS = Table(
 )
 DELIVERY_TOTALS = Table(
     "delivery_totals",
-    f"feed string, file_name string, received_at timestamp_ntz, delivery_id bigint, {TOTALS.schema}",
+    "feed string, file_name string, received_at timestamp_ntz, delivery_id bigint,"
+    f" {TOTALS.schema}",
 )
 
 
@@ -92,10 +93,11 @@ def merge_delivery_totals(batch: DataFrame, store: Store) -> None:
         F.stack(F.lit(2), "after", F.lit(1), "before", F.lit(-1)).alias("delivery_id", "sign")
     )
     signed = join_summary(rows, signs, ["delivery_id"])
-    changes = signed.withColumns({name: F.col(name) * F.col("sign") for name in ("n_sales", "total")})
+    sign = F.col("sign")
+    changes = signed.withColumns({name: F.col(name) * sign for name in ("n_sales", "total")})
     store.commit(
         Replace(TOTALS, add_up(store, TOTALS, changes).rows.where(F.col("n_sales") > 0)),
-        Append(DELIVERY_TOTALS, signed.where(F.col("sign") > 0)),
+        Append(DELIVERY_TOTALS, signed.where(sign > 0)),
     )
 
 

@@ -83,6 +83,11 @@ def sales_resent_file_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.resent_file_changes(_lines(spark, data_dir))
 
 
+def sales_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly shop totals that late or corrected files changed after the books had closed."""
+    return deliveries.restatements(_lines(spark, data_dir))
+
+
 def sales_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sender's unusable lines, late sales and resent files."""
     return deliveries.feed_quality(_lines(spark, data_dir))

@@ -53,7 +53,7 @@ def top_categories(sales: DataFrame, limit: int = 3) -> DataFrame:
 
 
 def daily_trend(sales: DataFrame) -> DataFrame:
-    """Each shop's daily sales, with the sums of the trailing calendar week and of all days so far."""
+    """Each shop's daily sales, with the sums of the trailing seven days and of all days so far."""
     by_day = Window.partitionBy("shop").orderBy(F.unix_date("sale_date"))
 
     def total_since(offset: int) -> Column:

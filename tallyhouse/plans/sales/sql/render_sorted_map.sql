@@ -5,12 +5,13 @@ WITH entries AS (
 ), printed AS (
     SELECT *,
            trim(regexp_replace(amount::VARCHAR, 'e.*|[-.]', '', 'g'), '0') AS digits,
+           digits[1] || '.' || digits[2:] AS mantissa,
            CASE WHEN isnan(amount) THEN 'NaN'
                 WHEN isinf(amount) THEN replace(amount::VARCHAR, 'inf', 'Infinity')
                 WHEN amount = 0 OR (abs(amount) >= 1e-3 AND abs(amount) < 1e7) THEN amount::VARCHAR
                 ELSE if(amount < 0, '-', '') || digits[1] || '.'
                      || coalesce(nullif(digits[2:], ''), '0')
-                     || 'E' || round(log10(abs(amount) / (digits[1] || '.' || digits[2:])::DOUBLE))::INTEGER
+                     || 'E' || round(log10(abs(amount) / mantissa::DOUBLE))::INTEGER
            END AS amount_text
     FROM entries
     WHERE category IS NOT NULL AND amount IS NOT NULL

@@ -58,6 +58,6 @@ def sales_counters(tally: DataFrame) -> DataFrame:
 
 
 def rejected_lines(judged: DataFrame) -> DataFrame:
-    """The lines that were not accepted, with their origin and `reason`, for the sender to repair."""
+    """The lines that were not accepted, with origin and `reason`, for the sender to repair."""
     reason = F.col("status").alias("reason")
     return judged.where(~is_accepted()).select("delivery_id", "line_no", "feed", "line", reason)

@@ -20,7 +20,7 @@ UNSORTED_SHELF = "inbox"
 
 
 def learn_word_evidence(postings: DataFrame) -> DataFrame:
-    """From (shelf, word, n) rows: the `evidence` that one occurrence of a word gives for a shelf."""
+    """From (shelf, word, n) rows: the `evidence` that one use of a word gives for a shelf."""
     counts = materialize(postings.groupBy("shelf", "word").agg(F.sum("n").alias("n")))
     shelf_sizes = counts.groupBy("shelf").agg(F.sum("n").alias("on_shelf"))
     overall = F.col("of_word") / counts.agg(F.sum("n")).scalar()

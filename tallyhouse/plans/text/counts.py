@@ -12,11 +12,11 @@ from tallyhouse.operators.joins import join_summary
 from tallyhouse.operators.ordered import row_number, running_sum, scan_in_order
 from tallyhouse.operators.ranking import best_by, top_per_group
 from tallyhouse.operators.tokens import (
+    adjacent_words,
     drop_stop_words,
     kept_word_sequences,
     tokenize_normalized,
     tokenize_whitespace,
-    word_pairs,
 )
 from tallyhouse.plans.text import FILE
 from tallyhouse.storage.scratch import materialize
@@ -41,7 +41,7 @@ def word_count(lines: DataFrame) -> DataFrame:
 
 
 def word_count_alnum(lines: DataFrame) -> DataFrame:
-    """The occurrences `n` of each upper-cased word of letters and digits, the empty one included."""
+    """The occurrences `n` of each upper-cased word of letters and digits, and of the empty word."""
     return _count(tokenize_normalized(lines, case="upper"), "word")
 
 
@@ -103,7 +103,8 @@ def rank_vocabulary(lines: DataFrame) -> DataFrame:
         place=row_number(),
         covered=running_sum("n"),
     )
-    return ranked.select("word", "n", "place", (F.col("covered") / _total(ranked)).alias("coverage"))
+    coverage = F.col("covered") / _total(ranked)
+    return ranked.select("word", "n", "place", coverage.alias("coverage"))
 
 
 def written_forms(lines: DataFrame) -> DataFrame:
@@ -123,7 +124,7 @@ def collocations(lines: DataFrame, stop_list: DataFrame, min_count: int = 5) ->
     Pairs with a stop word count towards the chance level, but are not reported.
     """
     sequences = with_column_once(lines, "words", search_words("line"))
-    pairs = materialize(_count(word_pairs(sequences), "first_word", "second_word"))
+    pairs = materialize(_count(adjacent_words(sequences), "first_word", "second_word"))
     reported = pairs.where(F.col("n") >= min_count)
     for side in ("first_word", "second_word"):
         totals = pairs.groupBy(side).agg(F.sum("n").alias(f"with_{side}"))
@@ -136,7 +137,7 @@ def central_words(lines: DataFrame, stop_list: DataFrame, iterations: int = 20)
     """Rank words on the graph that links them as often as they stand next to each other."""
     ends = ("first_word", "second_word")
     links = (
-        word_pairs(kept_word_sequences(lines, stop_list))
+        adjacent_words(kept_word_sequences(lines, stop_list))
         .where(F.col("first_word") != F.col("second_word"))
         .groupBy(F.least(*ends).alias("source"), F.greatest(*ends).alias("target"))
         .agg(F.count("*").alias("weight"))

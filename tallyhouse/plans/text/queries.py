@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.operators import ordered, tokens
 from tallyhouse.plans.text import counts, index, search, similarity, sketches, stored_index
@@ -187,7 +186,9 @@ def word_graph_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.central_words(_lines(spark, data_dir), _stop_list(spark, data_dir))
 
 
-def approx_vocabulary_size(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def approx_vocabulary_size(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """The estimated number of different words per shelf and overall."""
     store = open_store(spark, root)
     sketches.sketch_shelves(_lines(spark, data_dir), store)

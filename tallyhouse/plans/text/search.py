@@ -78,7 +78,8 @@ def rank_documents(
         .agg(F.count("*").alias("n"))
     )
     lengths = counts.groupBy("file_name").agg(F.sum("n").alias("length"))
-    documents, mean_length = (lengths.agg(each).scalar() for each in (F.count("*"), F.avg("length")))
+    documents = lengths.agg(F.count("*")).scalar()
+    mean_length = lengths.agg(F.avg("length")).scalar()
 
     holding, n = F.col("count"), F.col("n")
     rarity = F.log1p((documents - holding + 0.5) / (holding + 0.5))
@@ -121,7 +122,8 @@ def _within_edit_distance(typed: DataFrame, vocabulary: DataFrame, edits: int) -
     length, number = F.col("typed_length"), F.col("number")
 
     def piece(text: str, shift: Column | int) -> Column:
-        begin, end = (F.floor(length * cut / (edits + 1)).cast("int") for cut in (number, number + 1))
+        begin = F.floor(length * number / (edits + 1)).cast("int")
+        end = F.floor(length * (number + 1) / (edits + 1)).cast("int")
         return F.col(text).substr(begin + shift + 1, end - begin)
 
     pieces = (
@@ -142,7 +144,8 @@ def _within_edit_distance(typed: DataFrame, vocabulary: DataFrame, edits: int) -
     )
     return (
         probes.join(pieces, ["typed_length", "number", "piece"])
-        .select("typed", *vocabulary.columns, F.levenshtein("typed", "word", edits).alias("distance"))
+        .select("typed", *vocabulary.columns)
+        .withColumn("distance", F.levenshtein("typed", "word", edits))
         .where(F.col("distance") >= 0)
         .distinct()
     )

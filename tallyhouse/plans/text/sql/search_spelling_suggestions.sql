@@ -7,7 +7,8 @@ WITH vocabulary AS (
     JOIN vocabulary ON levenshtein(typed, word) <= 2
 )
 SELECT typed,
-       row_number() OVER (PARTITION BY typed ORDER BY distance, n DESC, suggestion)::INTEGER AS place,
+       row_number() OVER (PARTITION BY typed ORDER BY distance, n DESC, suggestion)::INTEGER
+           AS place,
        suggestion, distance, n
 FROM candidates
 QUALIFY place <= 3

@@ -12,7 +12,8 @@ WITH pairs AS (
 )
 SELECT *,
        n * sum(n) OVER ()
-           / (sum(n) OVER (PARTITION BY first_word) * sum(n) OVER (PARTITION BY second_word)) AS lift
+           / (sum(n) OVER (PARTITION BY first_word) * sum(n) OVER (PARTITION BY second_word))
+           AS lift
 FROM pairs
 QUALIFY n >= 5
     AND first_word NOT IN (SELECT word FROM stop_list)

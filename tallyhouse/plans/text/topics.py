@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.clustering import LDA
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
@@ -15,6 +17,9 @@ from tallyhouse.storage.scratch import materialize
 
 # Each step of the online optimizer learns from about this many files.
 _FILES_PER_STEP = 20_000
+# Smoother priors than MLlib's, with which files commit to a topic before it has taken shape.
+_TOPIC_PRIOR = 2.0
+_WORD_PRIOR = 1.0
 
 
 def _sparse_vector(size: int, entries: Column) -> Column:
@@ -29,9 +34,9 @@ def _sparse_vector(size: int, entries: Column) -> Column:
     return F.from_json(text, StructType().add("vector", VectorUDT())).getField("vector")
 
 
-def _model_vocabulary(postings: DataFrame, n_files: int, size: int) -> list[str]:
-    """The most widespread words, but for those in over half of the files, which mark no topic."""
-    spread = postings.groupBy("word").count().where(F.col("count") <= max(n_files / 2, 1))
+def _model_vocabulary(postings: DataFrame, max_files: int, size: int) -> list[str]:
+    """The `size` most widespread words among those that are in at most `max_files` files."""
+    spread = postings.groupBy("word").count().where(F.col("count") <= max_files)
     return [row.word for row in spread.orderBy(F.desc("count"), "word").limit(size).collect()]
 
 
@@ -65,13 +70,20 @@ def learn_topics(
     n_files = files.count()
     mixture, labels = F.array_repeat(F.lit(1 / topics), topics), [""] * topics
 
-    if vocabulary := _model_vocabulary(postings, n_files, vocabulary_size):
-        vectors = materialize(_count_vectors(postings, vocabulary))
+    # A word that is in twice as many files as an average topic marks none of them.
+    max_files = math.ceil(2 * n_files / topics)
+    if vocabulary := _model_vocabulary(postings, max_files, vocabulary_size):
+        # Inference costs far more per byte than adaptive execution assumes, so use every core.
+        tasks = max(lines.sparkSession.sparkContext.defaultParallelism, n_files // _FILES_PER_STEP)
+        vectors = materialize(_count_vectors(postings, vocabulary).repartition(tasks))
         model = LDA(
             k=topics,
             maxIter=iterations,
             subsamplingRate=min(1.0, _FILES_PER_STEP / n_files),
             learningOffset=1.0,
+            optimizeDocConcentration=False,
+            docConcentration=[_TOPIC_PRIOR],
+            topicConcentration=_WORD_PRIOR,
             seed=0,
         ).fit(vectors)
         described = model.describeTopics(leading_words).orderBy("topic").collect()

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.paths import path_year
+from tallyhouse.operators.ordered import running_sum, scan_in_order
 from tallyhouse.plans.logs.events import account_logons
 from tallyhouse.plans.users.record import YEAR_KEY
+from tallyhouse.storage.scratch import materialize
 
 
 def reconcile_import(accounts: DataFrame, records: DataFrame) -> DataFrame:
@@ -78,3 +80,39 @@ def logon_cohorts(accounts: DataFrame, messages: DataFrame) -> DataFrame:
             F.sum(users * F.zeroifnull("n")).alias("logons"),
         )
     )
+
+
+def attribute_logons(history: DataFrame, messages: DataFrame) -> DataFrame:
+    """Trace logons to the user who had the account's name at that moment, by a `name_history`.
+
+    `holders` is the number of users who had it, and `id` the user if there was exactly one. Zero
+    means a logon under a name that was deleted, given up or never issued. Running sums of the
+    holders and of their ids give both without pairing logons with the users of a shared name.
+    """
+    logons = materialize(account_logons(messages).groupBy("account", "event_time").count())
+    named = history.withColumn("account", F.lower("username"))
+    periods = named.join(logons.select("account").distinct(), "account", "left_semi")
+    ends = F.stack(F.lit(2), "valid_from", F.lit(1), "valid_to", F.lit(-1))
+    step = F.col("step")
+    handovers = (
+        periods.select("account", "id", ends.alias("event_time", "step"))
+        .where((step > 0) | F.col("event_time").isNotNull())
+        .withColumn("id", F.col("id").cast("decimal(20,0)") * step)
+    )
+    in_context = scan_in_order(
+        logons.unionByName(handovers, allowMissingColumns=True),
+        keys=["account"],
+        order=["event_time", step.isNull()],
+        holders=running_sum(step),
+        id_sum=running_sum("id"),
+    )
+    sole_holder = F.when(F.col("holders") == 1, F.col("id_sum")).cast("bigint").alias("id")
+    return (
+        in_context.where(step.isNull())
+        .groupBy("account", "holders", sole_holder)
+        .agg(
+            F.sum("count").alias("logons"),
+            F.min("event_time").alias("first_at"),
+            F.max("event_time").alias("last_at"),
+        )
+    )

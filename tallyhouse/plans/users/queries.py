@@ -67,7 +67,8 @@ def users_export_delimited(
     """Write the users as comma-separated lines, and tell which would be read back unchanged."""
     users = delimited.format_delimited_records(_accounts(spark, data_dir), USER_FIELDS)
     sink_text_lines(users, "line", output or scratch_path(spark, "user-lines"))
-    return users.select("id", "line", delimited.survives_delimiting("username").alias("round_trips"))
+    round_trips = delimited.survives_delimiting("username").alias("round_trips")
+    return users.select("id", "line", round_trips)
 
 
 def users_apply_changes(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -83,6 +84,12 @@ def users_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.name_history(_accounts(spark, data_dir), _changes(spark, data_dir))
 
 
+def users_logon_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which user was behind each account's logons, and the logons that no user can answer for."""
+    messages = read_table(spark, data_dir, "forwarded_events")
+    return audits.attribute_logons(users_name_history(spark, data_dir), messages)
+
+
 def users_reconcile_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users on whom the source table and its imports disagree."""
     return audits.reconcile_import(_accounts(spark, data_dir), _imported(spark, data_dir))

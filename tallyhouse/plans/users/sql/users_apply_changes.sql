@@ -1,6 +1,7 @@
 SELECT id, username, year(regdate)::INTEGER AS regyear
 FROM (
-    SELECT id, username, regdate, false AS deleted FROM user_accounts ANTI JOIN user_changes USING (id)
+    SELECT id, username, regdate, false AS deleted
+    FROM user_accounts ANTI JOIN user_changes USING (id)
     UNION ALL
     SELECT id, username, regdate, deleted
     FROM user_changes

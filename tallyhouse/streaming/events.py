@@ -1,4 +1,9 @@
-"""Live analyses of forwarded messages, in which an event counts once however late it comes."""
+"""Live analyses of forwarded messages.
+
+An event counts once however late it comes, so the state keeps a small row per event for good. Each
+job also takes a `max_delay`. With it, a watermark forgets events that lie further behind the newest
+ones and ignores such arrivals, and the state stays bounded.
+"""
 
 from __future__ import annotations
 
@@ -10,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.functions.times import hour_start, interval, time_slot
+from tallyhouse.functions.times import hour_start, interval, time_slot, utc_instant
 from tallyhouse.operators.spans import merge_spans, slot_spans
 from tallyhouse.plans.logs.events import coded_messages, event_digest
 from tallyhouse.plans.logs.logons import session_marks
@@ -37,7 +42,14 @@ LOGON_PAIRS = Table(
 )
 
 
-def first_arrivals(messages: DataFrame) -> DataFrame:
+def _with_max_delay(rows: DataFrame, time: str, max_delay: str | None) -> DataFrame:
+    """Add `<time>_instant`, which carries the watermark since a zone-less timestamp cannot."""
+    instant = f"{time}_instant"
+    rows = rows.withColumn(instant, utc_instant(time))
+    return rows.withWatermark(instant, max_delay) if max_delay else rows
+
+
+def first_arrivals(messages: DataFrame, max_delay: str | None = None) -> DataFrame:
     """Each event once, in the batch that first holds it, with its earliest message of that batch.
 
     `dropDuplicates` would keep an arbitrary copy and shuffle all copies of an event to one task. An
@@ -45,34 +57,41 @@ def first_arrivals(messages: DataFrame) -> DataFrame:
     a copy, which shows in the event having been seen at two different batch times.
     """
     return (
-        coded_messages(messages)
+        _with_max_delay(coded_messages(messages), "event_time", max_delay)
         .withColumn("batch_time", F.current_timestamp())
-        .groupBy("host", "event_time", "code", event_digest())
+        .groupBy("host", "event_time", "event_time_instant", "code", event_digest())
         .agg(
             F.min("received_at").alias("received_at"),
             F.min_by("message_id", "received_at").alias("message_id"),
             (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
         )
         .where("is_new")
-        .drop("is_new", "digest")
+        .select("message_id", "host", "event_time", "code", "received_at")
     )
 
 
 def keep_window_counts(
-    messages: DataFrame, store: Store, length: str = "60 minutes", slide: str = "30 minutes"
+    messages: DataFrame,
+    store: Store,
+    length: str = "60 minutes",
+    slide: str = "30 minutes",
+    max_delay: str | None = None,
 ) -> DataStreamWriter:
     """Keep the events per code in sliding windows of event time in `WINDOW_COUNTS`."""
 
     def changes(events: DataFrame) -> list[Change]:
         windows = events.groupBy(F.window("event_time", length, slide), "code")
-        counts = windows.agg(F.count("*").alias("n")).withColumn("window_start", F.col("window.start"))
+        counts = windows.agg(F.col("window.start").alias("window_start"), F.count("*").alias("n"))
         return [add_up(store, WINDOW_COUNTS, counts)]
 
-    return commit_each_batch(first_arrivals(messages), store, changes, stateful=True)
+    return commit_each_batch(first_arrivals(messages, max_delay), store, changes, stateful=True)
 
 
 def keep_host_activity(
-    messages: DataFrame, store: Store, max_gap: timedelta = timedelta(minutes=30)
+    messages: DataFrame,
+    store: Store,
+    max_gap: timedelta = timedelta(minutes=30),
+    max_delay: str | None = None,
 ) -> DataStreamWriter:
     """Keep each host's spans of activity in `ACTIVITY_SPANS`. A late event may join two of them."""
 
@@ -83,11 +102,14 @@ def keep_host_activity(
         new_spans = slot_spans(events, ["host"], "event_time", max_gap)
         return [merge(store, ACTIVITY_SPANS, new_spans, merged)]
 
-    return commit_each_batch(first_arrivals(messages), store, changes, stateful=True)
+    return commit_each_batch(first_arrivals(messages, max_delay), store, changes, stateful=True)
 
 
 def route_late_events(
-    messages: DataFrame, store: Store, closes_after: timedelta = timedelta(hours=2)
+    messages: DataFrame,
+    store: Store,
+    closes_after: timedelta = timedelta(hours=2),
+    max_delay: str | None = None,
 ) -> DataStreamWriter:
     """Count events per hour in `HOURLY_COUNTS`, and list those that came late in `LATE_EVENTS`.
 
@@ -104,22 +126,25 @@ def route_late_events(
         )
         return [add_up(store, HOURLY_COUNTS, counts), Append(LATE_EVENTS, events.where(late))]
 
-    return commit_each_batch(first_arrivals(messages), store, changes, stateful=True)
+    return commit_each_batch(first_arrivals(messages, max_delay), store, changes, stateful=True)
 
 
-def _drop_copies(rows: DataFrame) -> DataFrame:
-    """`dropDuplicates` that first thins out copies within each Arrow batch, before the shuffle."""
+def _thin_out_copies(rows: DataFrame) -> DataFrame:
+    """Drop repeats within each Arrow batch, so that a flood of copies never reaches a shuffle."""
 
     def distinct_per_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
             yield from groups.aggregate([]).to_batches()
 
-    return rows.mapInArrow(distinct_per_batch, rows.schema).dropDuplicates()
+    return rows.mapInArrow(distinct_per_batch, rows.schema)
 
 
 def pair_logons(
-    messages: DataFrame, store: Store, max_length: timedelta = timedelta(hours=24)
+    messages: DataFrame,
+    store: Store,
+    max_length: timedelta = timedelta(hours=24),
+    max_delay: str | None = None,
 ) -> DataStreamWriter:
     """Append to `LOGON_PAIRS` each logon with each logoff of its id up to `max_length` later.
 
@@ -130,16 +155,21 @@ def pair_logons(
 
     def side(is_logoff: bool, time: str) -> DataFrame:
         chosen = marks.where(F.col("is_logoff") == is_logoff)
-        return _drop_copies(chosen.select("host", "logon_id", F.col("event_time").alias(time)))
+        times = _thin_out_copies(chosen.select("host", "logon_id", F.col("event_time").alias(time)))
+        return _with_max_delay(times, time, max_delay).dropDuplicates()
 
     first_slot = time_slot("started_at", max_length)
     slots = F.explode(F.array(first_slot, first_slot + 1))
-    logons = side(False, "started_at").withColumn("slot", slots)
+    logons = side(False, "started_at").withColumn("slot", slots).alias("logon")
     logoffs = side(True, "ended_at").withColumn("slot", time_slot("ended_at", max_length))
-    start = F.col("started_at")
-    pairs = logons.join(logoffs, ["host", "logon_id", "slot"]).where(
-        F.col("ended_at").between(start, start + interval(max_length))
-    )
+    # In seconds, since a day added to an instant is shorter or longer when the clocks change.
+    length = F.make_interval(secs=F.lit(max_length.total_seconds()))
+    start = F.col("started_at_instant")
+    conditions = [
+        *(F.col(f"logon.{key}") == F.col(f"logoff.{key}") for key in ("host", "logon_id", "slot")),
+        F.col("ended_at_instant").between(start, start + length),
+    ]
+    pairs = logons.join(logoffs.alias("logoff"), conditions).select("logon.*", "ended_at")
 
     def changes(new_pairs: DataFrame) -> list[Change]:
         return [Append(LOGON_PAIRS, new_pairs)]

@@ -70,7 +70,8 @@ def stream_logon_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_host_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each host's spans of continuous activity, between which its silences stand out."""
-    return _replayed_messages(spark, data_dir, events.keep_host_activity).read(events.ACTIVITY_SPANS)
+    store = _replayed_messages(spark, data_dir, events.keep_host_activity)
+    return store.read(events.ACTIVITY_SPANS)
 
 
 def stream_late_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,8 +12,8 @@ from tallyhouse.session import session_settings
 from tallyhouse.storage.scratch import materialize, scratch_scope
 from tallyhouse.storage.store import Change, Store
 
-# Late data always counts, so no watermark ever drops state. It must therefore live on disk, and
-# only its changes should be uploaded with each batch.
+# State that waits for late data outgrows the heap. It lives on disk, and only its changes are
+# uploaded with each batch.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -82,7 +82,8 @@ def _till_summaries(rng: random.Random) -> list[tuple]:
     totals = [[entry() for _ in range(rng.randrange(4))] for _ in range(40)]
     totals += [None, [("edge", amount) for amount in extremes], [("big", 1.5e17), ("small", 1e-9)]]
     shops = ["kiosk", "Kiosk", None]
-    return _with_repeats(rng, [(n, rng.choice(shops), START, each) for n, each in enumerate(totals)])
+    rows = [(summary_id, rng.choice(shops), START, each) for summary_id, each in enumerate(totals)]
+    return _with_repeats(rng, rows)
 
 
 def _line(rng: random.Random) -> str:
@@ -116,7 +117,7 @@ def _record(rng: random.Random) -> tuple[datetime, str]:
         microseconds=rng.choice([0, 0, 0, 1]),
     )
     ids = ["0x1", "0x1", "0x2", "0X2", "-"]
-    account = rng.choice(["svc", "SVC", "svc", "Émil", "-", "", f"user{rng.randrange(40)}"])
+    account = rng.choice(["al", "AL", "al", "É", "-", "", f"user{rng.randrange(40)}"])
     fields = {
         "4624": {
             "TargetUserName": account,
@@ -126,7 +127,13 @@ def _record(rng: random.Random) -> tuple[datetime, str]:
         "4625": {"TargetUserName": account, "IpAddress": rng.choice(["192.0.2.1", "-"])},
         "4634": {"TargetLogonId": rng.choice(ids)},
         "4672": {"SubjectLogonId": rng.choice(ids)},
-        "4688": {"NewProcessId": rng.choice(ids), "ProcessId": rng.choice(ids)},
+        "4673": {"SubjectLogonId": rng.choice(ids)},
+        "4688": {
+            "SubjectLogonId": rng.choice(ids),
+            "NewProcessId": rng.choice(ids),
+            "NewProcessName": rng.choice(["a.exe", "b.exe", "-"]),
+            "ProcessId": rng.choice(ids),
+        },
         "7036": {
             "ServiceName": rng.choice(["Agent", "Agent", "agent", "-"]),
             "State": rng.choice(["stopped", "running", "stopped", "Running"]),
@@ -151,7 +158,8 @@ def _record(rng: random.Random) -> tuple[datetime, str]:
 def _event_log_files(rng: random.Random) -> list[tuple]:
     noise = ["", "", "\n", "<", "/Event>", "</Event>", "<Events>", '<Event xmlns="x">']
     texts = ["".join(_record(rng)[1] + rng.choice(noise) for _ in range(25)) for _ in range(8)]
-    texts += ["", "<Event>", "<Event></Event><Event>cut<", "</Event><Event>a/Event>b</Event>", texts[0]]
+    texts += ["", "<Event>", "<Event></Event><Event>cut<", "</Event><Event>a/Event>b</Event>"]
+    texts.append(texts[0])
     return [
         (file_id, rng.choice(["hot", "hot", "b"]), START + timedelta(days=rng.choice([0, 9])), text)
         for file_id, text in enumerate(texts, -1)
@@ -166,6 +174,7 @@ def _forwarded_events(rng: random.Random) -> list[tuple]:
 
     add("Hot", "1102")
     add("instant", "4624", TargetLogonId="0x1", TargetUserName="alone")
+    add("b", "4624", TargetUserName="Sole")
     add("instant", "4634", TargetLogonId="0x1")
     for number in range(12):
         add(rng.choice("bc"), "4625", TargetUserName=f"guess{number}", IpAddress="192.0.2.9")
@@ -210,6 +219,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
     """The rows of every input table, by table name."""
     rng = random.Random(seed)
     accounts = [(n, rng.choice(_NAMES), _regdate(rng)) for n in [*range(40), -(2**63), 2**63 - 1]]
+    accounts.append((2**63 - 2, "sole", None))
     searches = [None, "", "?!", "the", "cat", "cat cat", "Cat the DOG", "dog cat", "dog cat", "cta"]
     searches += ["x", "at", "caat", "re use", "the the", "zzzzzzzz", "r2d3 dgos"]
     dump = ["1,al", "null,null", ",", "1,a,b", "1", "", "x,al", " 1,al", "+1,", "-0, ", "1.0,al"]

@@ -119,7 +119,7 @@ def test_missing_arguments_print_the_usage(capsys, command):
 
 
 def test_a_query_can_be_run_by_name(spark, awkward_dir, tmp_path):
-    places = ["--output", f"{tmp_path}/out", "--store", f"{tmp_path}/store"]
+    places = ["--output", f"{tmp_path}/out", "--root", f"{tmp_path}/store"]
     assert main(["query", "sales_rejected_lines", awkward_dir, *places]) == 0
     assert "reason" in spark.read.parquet(f"{tmp_path}/out").columns
     assert (tmp_path / "store/quarantine").exists()

@@ -108,13 +108,13 @@ def test_parse_day_first_date(check):
     check(times.parse_day_first_date, {"29/02/2024": date(2024, 2, 29), **dict.fromkeys(rejected)})
 
 
-def test_parse_utc_instant(check):
+def test_parse_utc_time(check):
     rejected = [
         *("2024-03-05T24:00:00.000000Z", "2024-03-05T23:59:60.000000Z"),
         *("2024-03-05T09:48:57.007Z", "2024-03-05T09:48:57.007184Z\n", "tick 5", ""),
     ]
     cases = {"2024-03-05T09:48:57.007184Z": datetime(2024, 3, 5, 9, 48, 57, 7184)}
-    check(times.parse_utc_instant, {**cases, **dict.fromkeys(rejected)})
+    check(times.parse_utc_time, {**cases, **dict.fromkeys(rejected)})
 
 
 def test_element_text_is_raw(check):

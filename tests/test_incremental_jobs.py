@@ -21,7 +21,7 @@ from tallyhouse.plans.users.queries import users_apply_changes
 from tallyhouse.sources.tables import read_table
 from tallyhouse.storage.store import Store
 from tests.awkward_rows import START, event_xml
-from tests.support import assert_matches_sql, assert_same_rows, run_sql, tuples
+from tests.support import assert_matches_sql, assert_same_rows, sql_frame, tuples
 
 
 @pytest.fixture
@@ -71,7 +71,8 @@ def test_rejected_lines_are_quarantined_once(store, read, finish_with):
 def test_a_resent_file_takes_back_its_earlier_sales(store, table):
     def deliver(delivery_id: int, day: int, *lines: str) -> list[tuple]:
         rows = [(delivery_id, "f", "a", datetime(2024, 1, day), *each) for each in enumerate(lines)]
-        loading.merge_delivery_totals(loading.delivery_totals(table(rows, "shop_feed_lines")), store)
+        batch = loading.delivery_totals(table(rows, "shop_feed_lines"))
+        loading.merge_delivery_totals(batch, store)
         return sorted(tuples(store.read(loading.TOTALS)))
 
     assert len(deliver(1, 10, "d\ts\ttea\t1", "d\ts\tjam\t2")) == 2
@@ -125,7 +126,7 @@ def test_log_files_are_archived_once(store, read, finish_with, awkward_dir):
 
     copies = store.read(archive.ARCHIVE).agg(F.sum("copies")).first()[0]
     set_aside = store.read(archive.UNIDENTIFIED_RECORDS).count()
-    assert set_aside and copies + set_aside == run_sql(load_sql("log_records"), awkward_dir).num_rows
+    assert set_aside and copies + set_aside == len(sql_frame("log_records", awkward_dir))
 
 
 def test_messages_are_loaded_once(store, read, finish_with):
@@ -140,7 +141,8 @@ def test_messages_are_loaded_once(store, read, finish_with):
 
 def test_events_are_stored_by_day_with_their_fields(store, table, tmp_path):
     xml = event_xml(START, "4634", TargetUserName="al", TargetLogonId="-")
-    event_loading.load_events(table([(1, "h", datetime(2024, 4, 1), xml)], "forwarded_events"), store)
+    messages = table([(1, "h", datetime(2024, 4, 1), xml)], "forwarded_events")
+    event_loading.load_events(messages, store)
     fields = store.read(event_loading.EVENTS).first().fields
     assert fields == {"TargetUserName": "al", "TargetLogonId": None}
     assert (tmp_path / f"events/event_date={START.date()}").is_dir()

@@ -153,8 +153,10 @@ def test_forest_roots_of_a_deep_chain(table):
 def test_earliest_arrivals_respect_time(table):
     starts = table([("a", 5)], "node string, reached_at int")
     # The direct hop to c is too late for d, but the detour over b is not.
-    hops = [("a", "c", 9), ("a", "b", 5), ("b", "c", 6), ("c", "d", 7), ("a", "e", 4), ("d", "a", 8)]
-    reached = graphs.earliest_arrivals(starts, table(hops, "source string, target string, time int"))
+    hops = [("a", "c", 9), ("a", "b", 5), ("b", "c", 6), ("c", "d", 7)]
+    hops += [("a", "e", 4), ("d", "a", 8)]
+    timetable = table(hops, "source string, target string, time int")
+    reached = graphs.earliest_arrivals(starts, timetable)
     assert_same_rows(reached, [("a", 5), ("b", 5), ("c", 6), ("d", 7)])
 
 

@@ -10,7 +10,7 @@ import tallyhouse
 from tallyhouse.catalog import named_queries
 from tallyhouse.plain_sql import load_sql
 from tallyhouse.session import session_settings
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, run_sql
 
 QUERIES = named_queries()
 STATED_IN_SQL = sorted(
@@ -25,6 +25,7 @@ def test_on_the_sample_tables(spark, data_dir, name):
 
 @pytest.mark.parametrize("name", STATED_IN_SQL)
 def test_on_awkward_rows_in_an_unusual_session(spark, awkward_dir, as_on_a_cluster, name):
+    assert run_sql(load_sql(name), awkward_dir).num_rows, "the rows must exercise the query"
     unusual = {
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.shuffle.partitions": "3",

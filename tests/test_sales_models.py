@@ -37,7 +37,7 @@ def test_percentiles_of_far_more_amounts_than_the_sketch_holds(spark):
     amount = F.col("id").cast("decimal(18,2)").alias("amount")
     sales = spark.range(500_000).select(F.lit("tea").alias("category"), amount)
     _, _, *percentiles = estimate_percentiles(sales).first()
-    assert np.allclose([float(each) for each in percentiles], [250_000, 450_000, 495_000], atol=1000)
+    assert np.allclose(np.array(percentiles, float), [250_000, 450_000, 495_000], atol=1000)
 
 
 def test_the_audit_sample_is_weighted_and_repeatable(spark, any_dir):

@@ -6,7 +6,6 @@ import re
 from collections import Counter
 
 import pyarrow as pa
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -101,10 +100,12 @@ def test_avro_years_are_read_against_a_newer_schema(spark, table, tmp_path):
     users = table([(1, None, 2011), (None, "bo", 2012)], "id bigint, username string, y int")
     sink_avro_partition(users, f"{tmp_path}/users", "y", [2011, 2012], USER_AVRO_SCHEMA)
     newer = json.loads(USER_AVRO_SCHEMA)
-    newer["fields"] = [*newer["fields"][::-1], {"name": "status", "type": "string", "default": "on"}]
+    status = {"name": "status", "type": "string", "default": "on"}
+    newer["fields"] = [*newer["fields"][::-1], status]
     write_files(tmp_path, {"new.avsc": json.dumps(newer), "users/y=2013/a.avro": "not Avro"})
 
-    read = scan_avro_years(spark, f"{tmp_path}/users", [2010, 2011, 2012], f"{tmp_path}/new.avsc", "y")
+    years = [2010, 2011, 2012]
+    read = scan_avro_years(spark, f"{tmp_path}/users", years, f"{tmp_path}/new.avsc", "y")
     assert_same_rows(read, [(None, 1, "on", 2011), ("bo", None, "on", 2012)])
 
 

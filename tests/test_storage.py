@@ -71,7 +71,8 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 
 def test_a_failed_block_creates_nothing(spark, tmp_path: Path):
-    with pytest.raises(RuntimeError), Location(spark, f"{tmp_path}/out").created_atomically() as draft:
+    output = Location(spark, f"{tmp_path}/out")
+    with pytest.raises(RuntimeError), output.created_atomically() as draft:
         draft.write_text("half")
         raise RuntimeError
     assert not list(tmp_path.iterdir())

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 from datetime import timedelta
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -40,7 +41,8 @@ def stream(spark, write_table, tmp_path):
             if rows:
                 write_table(rows, table_name, inbox / f"{next(numbers)}.parquet")
             store = Store(spark, f"{tmp_path}/store")
-            catch_up(spark, job(read_inbox(spark, str(inbox), SCHEMAS[table_name]), store, *lookups))
+            arriving = read_inbox(spark, str(inbox), SCHEMAS[table_name])
+            catch_up(spark, job(arriving, store, *lookups))
             return store
 
         return deliver
@@ -81,6 +83,22 @@ def test_window_counts_survive_a_crash_and_ignore_later_copies(stream, crash):
     assert_same_rows(store.read(events.WINDOW_COUNTS), [(at(-30), "1", 2), (at(0), "1", 2)])
 
 
+def test_a_maximum_delay_ignores_only_what_comes_later_than_that(stream):
+    deliver = stream(partial(events.route_late_events, max_delay="1 day"), "forwarded_events")
+    deliver(message(1, 6000, 6000))
+    store = deliver(message(2, 0, 6001), message(3, 5400, 6001), message(4, 6000, 6001))
+    assert_same_rows(store.read(events.HOURLY_COUNTS), [(at(5400), 0, 1), (at(6000), 1, 0)])
+
+
+def test_logons_are_paired_within_a_maximum_delay(stream):
+    deliver = stream(partial(events.pair_logons, max_delay="1 day"), "forwarded_events")
+    # The watermark follows the side that lags, so a recent logoff has to come as well.
+    unrelated_logoff = message(9, 6000, 6000, "4634", TargetLogonId="0x9")
+    deliver(unrelated_logoff, *(message(n, n, n, "4624", TargetLogonId="0x1") for n in (0, 6000)))
+    store = deliver(*(message(n, n, 6001, "4634", TargetLogonId="0x1") for n in (1, 6001)))
+    assert tuples(store.read(events.LOGON_PAIRS)) == [("h", "0x1", at(6000), at(6001))]
+
+
 def test_a_late_event_joins_two_spans(stream):
     deliver = stream(events.keep_host_activity, "forwarded_events")
     assert deliver(message(1, 0, 0), message(2, 60, 60)).read(events.ACTIVITY_SPANS).count() == 2

@@ -88,7 +88,8 @@ def test_frequent_tokens(spark, any_dir):
 
 def test_frequent_tokens_at_the_threshold_among_very_many_rare_ones(spark):
     number = F.col("id")
-    line = F.when(number % 1000 < 300, F.format_string("é%d", number % 1000)).otherwise(F.hex(number))
+    frequent = F.format_string("é%d", number % 1000)
+    line = F.when(number % 1000 < 300, frequent).otherwise(F.hex(number))
     lines = spark.range(400_000).select(line.alias("line"))
     assert_frequent_tokens(estimate_frequent_tokens(lines), Counter(lines.toArrow()[0].to_pylist()))
 
