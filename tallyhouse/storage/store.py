@@ -138,6 +138,10 @@ class Store:
             draft.write_text(json.dumps(asdict(commit)))
         self._current = commit
 
+    def compact(self, table: Table) -> None:
+        """Rewrite a table that many batches have appended to, as one folder per partition."""
+        self.commit(Replace(table, self.read(table)))
+
     def unused_folders(self) -> list[str]:
         """Replaced or abandoned data folders, which may be cleared while no job is running."""
         used = {

@@ -38,6 +38,13 @@ def test_a_partition_can_be_emptied(store, table):
     assert_same_rows(store.read(COUNTS), [("b", 1, 2)])
 
 
+def test_compacting_keeps_the_rows_and_the_stream_position(store, table):
+    store.commit(Append(COUNTS, table([("z", 1, 1)], COUNTS.schema)), batch=4)
+    store.compact(COUNTS)
+    assert_same_rows(store.read(COUNTS, [1]), [("a", 1, 1), ("z", 1, 1)])
+    assert len(store.read(COUNTS, [1]).inputFiles()) == 1 and store.last_batch == 4
+
+
 def test_a_failed_commit_changes_no_table(spark, store, table):
     failing = spark.range(1).select(F.raise_error(F.lit("disk full")).cast("string").alias("note"))
     with pytest.raises(Exception, match="disk full"):
