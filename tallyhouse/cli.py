@@ -58,7 +58,7 @@ _CONNECTION = ("--properties", "--connections")
 def _database(args: Namespace) -> Database:
     lines = args.properties.read_text(encoding="utf-8").splitlines() if args.properties else []
     pairs = (line.split("=", 1) for line in lines if "=" in line and not line.startswith("#"))
-    return Database(args.url, dict(pairs), args.connections)
+    return Database(args.url, {key.strip(): value for key, value in pairs}, args.connections)
 
 
 def _options_for(job: Callable, **options: str | None) -> dict[str, str]:

@@ -102,7 +102,7 @@ def merge_delivery_totals(batch: DataFrame, store: Store) -> None:
 
 
 def update_totals_by_month(lines: DataFrame, store: Store) -> None:
-    """Merge the deliveries that are news to `store`, one month of `received_at` per commit.
+    """Merge the deliveries that `store` has not taken in, one month of `received_at` per commit.
 
     The lines are parsed once. A stopped run goes on with the first month it had not committed.
     """

@@ -42,7 +42,8 @@ def validate_sale_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each shop sold in each category."""
-    return totals.category_totals(totals.tally_lines(_lines(spark, data_dir)))
+    shops = totals.sales_totals(_lines(spark, data_dir))
+    return shops.select("shop", F.explode("totals").alias("category", "total"))
 
 
 def sales_exact_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

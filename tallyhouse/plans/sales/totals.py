@@ -36,9 +36,10 @@ def category_totals(tally: DataFrame) -> DataFrame:
     return tally.where(is_accepted()).select("shop", "category", "total")
 
 
-def sales_totals(tally: DataFrame) -> DataFrame:
-    """One row per shop of a tally, with a map `totals` from category to total."""
-    return nest_entries(category_totals(tally), "shop", "category", "total", "totals")
+def sales_totals(lines: DataFrame, amount_type: str = DOUBLE) -> DataFrame:
+    """One row per shop, with a map `totals` from category to total."""
+    totals = category_totals(tally_lines(lines, amount_type))
+    return nest_entries(totals, "shop", "category", "total", "totals")
 
 
 def sales_report(tally: DataFrame) -> DataFrame:

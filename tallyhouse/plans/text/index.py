@@ -29,9 +29,12 @@ def all_postings(lines: DataFrame) -> DataFrame:
     return count_search_words(lines, "file_name", drop_empty=False)
 
 
-def inverted_index(postings: DataFrame) -> DataFrame:
-    """One row per word, with a map `postings` from document to occurrences."""
-    return nest_entries(postings, *_AS_MAP)
+def inverted_index(lines: DataFrame, stop_list: DataFrame) -> DataFrame:
+    """One row per word, with a map `postings` from document to occurrences.
+
+    Indexes in this form can be combined with `merge_sum_maps`.
+    """
+    return nest_entries(drop_stop_words(all_postings(lines), stop_list), *_AS_MAP)
 
 
 def printed_index(postings: DataFrame, max_postings: int | None = None) -> DataFrame:

@@ -35,8 +35,8 @@ def _sparse_vector(size: int, entries: Column) -> Column:
 
 
 def _model_vocabulary(postings: DataFrame, max_files: int, size: int) -> list[str]:
-    """The `size` most widespread words among those that are in at most `max_files` files."""
-    spread = postings.groupBy("word").count().where(F.col("count") <= max_files)
+    """The `size` most widespread words among those that link two to `max_files` files."""
+    spread = postings.groupBy("word").count().where(F.col("count").between(2, max_files))
     return [row.word for row in spread.orderBy(F.desc("count"), "word").limit(size).collect()]
 
 
@@ -57,7 +57,7 @@ def learn_topics(
     stop_list: DataFrame,
     topics: int = 8,
     iterations: int = 20,
-    vocabulary_size: int = 10_000,
+    vocabulary_size: int = 100_000,
     leading_words: int = 10,
 ) -> DataFrame:
     """One row per file and `topic`: its `weight` in the file's mixture and its `leading_words`.

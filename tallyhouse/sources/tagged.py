@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.sources import Paths, path_list, tagged_ranges
 
-DEFAULT_SPLIT_BYTES = 128 * 1024 * 1024
+_BYTES_PER_TASK = 128 * 1024 * 1024
+_MIN_SPLIT_BYTES = 256 * 1024
 
 # Ships the task code with the job, so that executors need not have this package installed.
 cloudpickle.register_pickle_by_value(tagged_ranges)
@@ -39,27 +40,29 @@ def scan_tagged_records(
     paths: Paths,
     start_tag: str,
     end_tag: str,
-    split_bytes: int = DEFAULT_SPLIT_BYTES,
+    split_bytes: int | None = None,
 ) -> DataFrame:
     """One row per `record`, tags included, with the `path` of its file.
 
     A record runs from a start tag to the first end tag after it. Other text and an unterminated
-    tail are skipped. A large file is read in parallel, `split_bytes` at a time, unless it is
-    compressed; the rows do not depend on the split.
+    tail are skipped. A large file is read in parallel unless it is compressed, by default in ranges
+    that keep every core busy. The rows do not depend on `split_bytes`.
     """
     if not start_tag or not end_tag:
         raise ValueError("the start and end tags must not be empty")
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     files = listing.load(path_list(paths)).select("path", "length").where("length > 0")
 
+    total_bytes = files.agg(F.sum("length")).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(total_bytes / _BYTES_PER_TASK))
+    split_bytes = split_bytes or max(total_bytes // tasks, _MIN_SPLIT_BYTES)
+
     compressed = F.substring_index("path", ".", -1).isin(*tagged_ranges.CODECS)
     splittable = ~compressed & F.lit(_end_tag_is_unambiguous(start_tag, end_tag))
     step = F.when(splittable, F.lit(split_bytes)).otherwise(F.col("length"))
     begins = F.sequence(F.lit(0).cast("bigint"), F.col("length") - 1, step)
     ranges = files.withColumn("begin", F.explode(begins)).withColumn("end", F.col("begin") + step)
 
-    total_bytes = files.agg(F.sum("length")).first()[0] or 0
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(total_bytes / DEFAULT_SPLIT_BYTES))
     reader = tagged_ranges.RangeReader(start_tag.encode(), end_tag.encode())
     records = ranges.repartition(tasks).mapInArrow(reader.read_batches, "path string, bytes binary")
     return records.select("path", F.make_valid_utf8(F.col("bytes").cast("string")).alias("record"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -31,6 +32,11 @@ class Location:
     def parent(self) -> Location:
         return Location(self._spark, self._system.makeQualified(self._path).getParent().toString())
 
+    @property
+    def escaped(self) -> str:
+        """This path for readers that take globs, so that it matches only itself."""
+        return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(self))
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
@@ -46,7 +52,8 @@ class Location:
     def glob(self, pattern: str) -> list[str]:
         """The sorted paths that match `pattern`, relative to this folder."""
         depth = pattern.count("/") + 1
-        matches = self._system.globStatus((self / pattern)._path) or []
+        wanted = Location(self._spark, self.escaped) / pattern
+        matches = self._system.globStatus(wanted._path) or []
         return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
     def make_folder(self) -> None:

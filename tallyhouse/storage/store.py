@@ -110,9 +110,10 @@ class Store:
         if not folders:
             nulls = [F.lit(None).cast(each.dataType).alias(each.name) for each in table.fields]
             return self.spark.range(1).select(*nulls).limit(0)
-        base = str(self.root / table.name)
-        reader = self.spark.read.schema(table.schema).option("basePath", base)
-        return reader.parquet(*(f"{base}/{folder}" for folder in folders)).select(*table.columns)
+        base = self.root / table.name
+        reader = self.spark.read.schema(table.schema).option("basePath", str(base))
+        prefix = base.escaped
+        return reader.parquet(*(f"{prefix}/{folder}" for folder in folders)).select(*table.columns)
 
     def commit(self, *changes: Change, batch: int | None = None) -> None:
         """Write the changes, one per table, and make all of them visible at once."""

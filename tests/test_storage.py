@@ -18,7 +18,7 @@ NOTES = Table("notes", "note string")
 
 @pytest.fixture
 def store(spark, table, tmp_path) -> Store:
-    store = Store(spark, f"{tmp_path}/a store")
+    store = Store(spark, f"{tmp_path}/a [store]")
     store.commit(Append(COUNTS, table([("a", 1, 1), ("b", 1, 2), ("c", 1, None)], COUNTS.schema)))
     return store
 
