@@ -64,8 +64,8 @@ def _database(args: Namespace) -> Database:
 def _options_for(job: Callable, **options: str | None) -> dict[str, str]:
     """The options that were given, all of which `job` must take."""
     given = {name: value for name, value in options.items() if value is not None}
-    for name in given.keys() - inspect.signature(job).parameters.keys():
-        raise ValueError(f"--{name.replace('_', '-')} does not apply to this job")
+    if unknown := given.keys() - inspect.signature(job).parameters.keys():
+        raise ValueError(f"--{min(unknown).replace('_', '-')} does not apply to this job")
     return given
 
 

@@ -52,6 +52,7 @@ def attribute_text(record: Column | str, attribute: str) -> Column:
 def data_field(record: Column | str, name: str) -> Column:
     """The text of the first Data element with that Name; null if it is absent, empty or `-`."""
     texts = F.regexp_extract_all(record, F.lit(_data_element(re.escape(name))), 3)
+    # Array functions mention the search once, where a CASE would run it twice.
     return F.get(F.array_except(F.slice(texts, 1, 1), F.array(F.lit(""), F.lit("-"))), 0)
 
 

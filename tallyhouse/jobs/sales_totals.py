@@ -2,26 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from tallyhouse.jobs import JobResult, read_counters
-from tallyhouse.operators.ordered import sort_by_key
 from tallyhouse.plans.sales.parsing import DOUBLE
-from tallyhouse.plans.sales.totals import category_totals, sales_counters, sales_report, tally_lines
-from tallyhouse.sinks.text import sink_key_value_text
+from tallyhouse.plans.sales.totals import (
+    category_totals,
+    sales_counters,
+    tally_lines,
+    write_sales_report,
+)
 from tallyhouse.sources import Paths
 from tallyhouse.sources.text import scan_text_lines
 from tallyhouse.storage.files import Location
 from tallyhouse.storage.scratch import materialize
 
 
-def write_sales_report(tally: DataFrame, output: str) -> DataFrame:
-    """Write the report of a tally in byte order of shop, and return its (shop, report) rows."""
-    report = sales_report(tally)
-    sink_key_value_text(sort_by_key(report, "shop"), "shop", "report", output)
-    return report
-
-
 def run_sales_totals(
     spark: SparkSession, inputs: Paths, output: str, amount_type: str = DOUBLE
 ) -> JobResult:

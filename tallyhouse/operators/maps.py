@@ -57,17 +57,24 @@ def merge_sum_maps(rows: DataFrame, key: str, map_column: str) -> DataFrame:
     return nest_entries(sums, key, "_entry", "_value", map_column)
 
 
+def _braced(*texts: Column) -> Column:
+    return F.concat(F.lit("{"), *texts, F.lit("}"))
+
+
+def _entry_text(entry: Column, value: Column, value_type: DataType) -> Column:
+    text = double_text(value) if isinstance(value_type, DoubleType) else value.cast("string")
+    return _braced(entry, F.lit(":"), text)
+
+
 def render_sorted_map(rows: DataFrame, map_column: str, name: str = "rendered") -> DataFrame:
     """Add the map as `{{key:value},{key:value}}`, ordered by key, then value, without escaping."""
     entries, value_type = _entries(rows, map_column)
 
     def printed(entry: Column) -> Column:
-        value = double_text(entry.value) if isinstance(value_type, DoubleType) else entry.value
-        text = F.concat(F.lit("{"), entry.key, F.lit(":"), value.cast("string"), F.lit("}"))
-        return entry.withField("text", text)
+        return entry.withField("text", _entry_text(entry.key, entry.value, value_type))
 
     texts = F.sort_array(F.transform(entries, printed)).getField("text")
-    return rows.withColumn(name, F.concat(F.lit("{"), F.array_join(texts, ","), F.lit("}")))
+    return rows.withColumn(name, _braced(F.array_join(texts, ",")))
 
 
 def canonical_map_key(rows: DataFrame, map_column: str, name: str = "map_key") -> DataFrame:
@@ -78,8 +85,9 @@ def canonical_map_key(rows: DataFrame, map_column: str, name: str = "map_key") -
     return render_sorted_map(rows, map_column, name)
 
 
-def _print_whole(rows: DataFrame, key: str, entry: str, value: str, name: str) -> DataFrame:
-    return render_sorted_map(nest_entries(rows, key, entry, value, name), name, name)
+def _print_whole(rows: DataFrame, keys: list[str], entry: str, value: str, name: str) -> DataFrame:
+    text = _entry_text(F.col(entry), F.col(value), rows.schema[value].dataType)
+    return rows.groupBy(*keys).agg(_braced(concat_in_order(text, entry, ",")).alias(name))
 
 
 def print_in_parts(
@@ -87,10 +95,8 @@ def print_in_parts(
 ) -> DataFrame:
     """Print the flat entries of each key as maps of `per_part` entries, numbered by `part`."""
     numbered = scan_in_order(rows, [key], [entry], _position=row_number())
-    part = F.floor((F.col("_position") - 1) / per_part).alias("part")
-    keyed = numbered.withColumn("_key", F.struct(key, part))
-    parts = _print_whole(keyed, "_key", entry, value, name)
-    return parts.select("_key.*", name)
+    parted = numbered.withColumn("part", F.floor((F.col("_position") - 1) / per_part))
+    return _print_whole(parted, [key, "part"], entry, value, name)
 
 
 def print_entries(
@@ -103,12 +109,12 @@ def print_entries(
     """
     wide_keys = rows.groupBy(key).count().where(F.col("count") > per_part)
     if wide_keys.isEmpty():
-        return _print_whole(rows, key, entry, value, name)
+        return _print_whole(rows, [key], entry, value, name)
 
     wide_keys = materialize(wide_keys)
-    narrow = _print_whole(rows.join(wide_keys, key, "left_anti"), key, entry, value, name)
+    narrow = _print_whole(rows.join(wide_keys, key, "left_anti"), [key], entry, value, name)
     wide = rows.join(wide_keys, key, "left_semi")
     parts = print_in_parts(wide, key, entry, value, name, per_part)
     without_braces = F.col(name).substr(F.lit(2), F.length(name) - 2)
-    text = F.concat(F.lit("{"), concat_in_order(without_braces, "part", ","), F.lit("}"))
+    text = _braced(concat_in_order(without_braces, "part", ","))
     return narrow.unionByName(parts.groupBy(key).agg(text.alias(name)))

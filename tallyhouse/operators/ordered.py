@@ -30,7 +30,7 @@ def sort_by_key(rows: DataFrame, *order: Column | str) -> DataFrame:
 
 
 def concat_in_order(piece: Column | str, position: str, separator: str) -> Column:
-    """Aggregate the few, separately built pieces of a long text in order of `position`."""
+    """Aggregate pieces of text in order of `position`. The caller must bound their number."""
     pieces = F.collect_list(F.struct(position, as_column(piece).alias("piece")))
     return F.array_join(F.sort_array(pieces).getField("piece"), separator)
 

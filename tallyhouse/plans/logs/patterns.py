@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
 from pyspark.ml.fpm import FPGrowth
@@ -24,7 +25,7 @@ def frequent_code_sets(messages: DataFrame, one_in: int = 100, min_baskets: int
     """
     basket = F.struct("host", hour_start("event_time").alias("hour")).alias("basket")
     items = materialize(coded_messages(messages).select(basket, "code").dropna().distinct())
-    support = max(min_baskets, -(-items.select("basket").distinct().count() // one_in))
+    support = max(min_baskets, math.ceil(items.select("basket").distinct().count() / one_in))
     frequent = items.groupBy("code").count().where(F.col("count") >= support)
     baskets = materialize(
         join_summary(items, frequent, ["code"], "left_semi")

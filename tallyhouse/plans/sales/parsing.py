@@ -37,7 +37,8 @@ def split_sales_lines(lines: DataFrame) -> DataFrame:
     Trailing empty fields are dropped and exactly four must remain. Names are lower-cased but not
     trimmed, and quotes mean nothing, which is why the CSV reader is not used.
     """
-    split = with_column_once(lines, "_fields", F.split(F.rtrim("line", F.lit("\t")), "\t"))
+    fields = F.split(F.expr("trim(TRAILING '\t' FROM line)"), "\t")
+    split = with_column_once(lines, "_fields", fields)
     complete = F.size("_fields") == 4
     date, shop, category, amount = (F.when(complete, F.get("_fields", index)) for index in range(4))
     return split.withColumns(

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import CENTS
-from tallyhouse.jobs.sales_totals import write_sales_report
 from tallyhouse.operators import maps
 from tallyhouse.plans.sales import amounts, deliveries, loading, parsing, reports, tills, totals
 from tallyhouse.plans.sales.forecast import forecast_daily_sales
@@ -49,7 +48,7 @@ def sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_exact_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The per-shop report in exact cents, which is also written as sorted text."""
     tally = materialize(totals.tally_lines(_lines(spark, data_dir), CENTS))
-    return write_sales_report(tally, output or scratch_path(spark, "sales-report"))
+    return totals.write_sales_report(tally, output or scratch_path(spark, "sales-report"))
 
 
 def sales_counters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import repeatable_sum
 from tallyhouse.operators.maps import nest_entries, print_entries
+from tallyhouse.operators.ordered import sort_by_key
 from tallyhouse.plans.sales.parsing import (
     ACCEPTED,
     BAD_LINE,
@@ -15,6 +16,7 @@ from tallyhouse.plans.sales.parsing import (
     is_accepted,
     judge_lines,
 )
+from tallyhouse.sinks.text import sink_key_value_text
 
 
 def tally_lines(lines: DataFrame, amount_type: str = DOUBLE) -> DataFrame:
@@ -42,9 +44,11 @@ def sales_totals(lines: DataFrame, amount_type: str = DOUBLE) -> DataFrame:
     return nest_entries(totals, "shop", "category", "total", "totals")
 
 
-def sales_report(tally: DataFrame) -> DataFrame:
-    """One row per shop of a tally, with its totals printed as `report`."""
-    return print_entries(category_totals(tally), "shop", "category", "total", "report")
+def write_sales_report(tally: DataFrame, output: str) -> DataFrame:
+    """Write a stored tally as `shop<TAB>report` lines in order of shop, and return those rows."""
+    report = print_entries(category_totals(tally), "shop", "category", "total", "report")
+    sink_key_value_text(sort_by_key(report, "shop"), "shop", "report", output)
+    return report
 
 
 def sales_counters(tally: DataFrame) -> DataFrame:

@@ -15,8 +15,9 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
-        self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        given = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        self._system = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = self._system.makeQualified(given)
 
     def __str__(self) -> str:
         return self._path.toString()
@@ -30,7 +31,7 @@ class Location:
 
     @property
     def parent(self) -> Location:
-        return Location(self._spark, self._system.makeQualified(self._path).getParent().toString())
+        return Location(self._spark, self._path.getParent().toString())
 
     @property
     def escaped(self) -> str:

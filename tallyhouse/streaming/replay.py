@@ -25,8 +25,10 @@ def replay(
     The batches are written in one parallel pass and then moved into the job's inbox one by one.
     The job is stopped after each and resumed from its checkpoint, as a scheduled run would be.
     """
+    if batches < 2:
+        raise ValueError("a replay needs at least two batches")
     spark, arrival = rows.sparkSession, as_column(arrival)
-    shares = [number / batches for number in range(1, batches + 1)]
+    shares = [number / batches for number in range(1, batches)]
     borders = rows.agg(F.percentile_approx(arrival, shares)).scalar()
     batch = F.size(F.filter("_borders", lambda border: border < arrival))
     numbered = rows.withColumn("_borders", borders).select(*rows.columns, batch.alias("batch"))

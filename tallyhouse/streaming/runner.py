@@ -32,11 +32,6 @@ def read_inbox(
     return reader.parquet(inbox)
 
 
-def checkpointed(stream: DataFrame, store: Store) -> DataStreamWriter:
-    """A writer whose progress and state are kept beside the tables of `store`."""
-    return stream.writeStream.option("checkpointLocation", str(store.root / "_checkpoint"))
-
-
 def commit_each_batch(
     stream: DataFrame,
     store: Store,
@@ -56,7 +51,8 @@ def commit_each_batch(
             if number > store.last_batch:
                 store.commit(*changes(rows), batch=number)
 
-    return checkpointed(stream, store).outputMode("update").foreachBatch(commit)
+    writer = stream.writeStream.option("checkpointLocation", str(store.root / "_checkpoint"))
+    return writer.outputMode("update").foreachBatch(commit)
 
 
 def start(

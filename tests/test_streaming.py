@@ -15,7 +15,8 @@ from tallyhouse.plans.text.stored_index import read_index
 from tallyhouse.sources.tables import SCHEMAS
 from tallyhouse.storage.store import Store
 from tallyhouse.streaming import events, sales, text
-from tallyhouse.streaming.runner import catch_up, read_inbox
+from tallyhouse.streaming.replay import replay
+from tallyhouse.streaming.runner import catch_up, commit_each_batch, read_inbox
 from tests.awkward_rows import START, event_xml
 from tests.support import assert_same_rows, tuples
 
@@ -138,6 +139,20 @@ def test_a_repeated_revision_alerts_once(stream, table):
     assert tuples(store.read(text.ALERTS)) == [(1, 7, "a")]
 
 
+def test_a_replay_feeds_every_row_once_in_ascending_batches(spark, table, tmp_path):
+    # The largest number is not exact as a double, in which the batch borders are estimated.
+    numbers, batches = [*range(8), 2**53 + 1], []
+
+    def record(batch) -> list:
+        batches.append(sorted(row.n for row in batch.collect()))
+        return []
+
+    store = Store(spark, str(tmp_path))
+    rows = table([(number,) for number in reversed(numbers)], "n bigint")
+    replay(rows, "n", lambda arriving: commit_each_batch(arriving, store, record))
+    assert batches == [numbers[:3], numbers[3:6], numbers[6:]]
+
+
 def test_word_counts_resume_from_the_command_line(spark, write_table, tmp_path):
     (tmp_path / "inbox").mkdir()
     for number, line in enumerate(["a b", "B!"]):
