@@ -24,6 +24,7 @@ SALES = Table(
     "delivery_id bigint, line_no bigint, sale_date date, shop string, category string,"
     " amount decimal(18,2), sale_month date",
     partition="sale_month",
+    few_partitions=True,
 )
 QUARANTINE = Table(
     "quarantine", "delivery_id bigint, line_no bigint, feed string, line string, reason string"

@@ -15,7 +15,11 @@ from tallyhouse.storage.store import Append, Replace, Store, Table
 _VERSION = ["changed_at", "change_id"]
 
 USERS = Table(
-    "users", "id bigint, username string, regdate date, regyear int", ("id",), partition=YEAR_KEY
+    "users",
+    "id bigint, username string, regdate date, regyear int",
+    keys=("id",),
+    partition=YEAR_KEY,
+    few_partitions=True,
 )
 APPLIED_CHANGES = Table("applied_changes", "id bigint, changed_at timestamp_ntz, change_id bigint")
 

@@ -32,12 +32,17 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table: its DDL schema, the columns that identify a row, and its folder column."""
+    """A stored table: its DDL schema, the columns that identify a row, and its folder column.
+
+    Rows are shuffled by partition before a write, lest every task write a file to every folder. A
+    table with `few_partitions` is better off without that.
+    """
 
     name: str
     schema: str
     keys: tuple[str, ...] = ()
     partition: str | None = None
+    few_partitions: bool = False
 
     @cached_property
     def fields(self) -> StructType:
@@ -166,7 +171,7 @@ class Store:
         folder = self.root / table.name
         rows = change.rows.select(*table.columns).to(table.fields)
         levels = [table.partition] if table.partition else []
-        if levels:
+        if levels and not table.few_partitions:
             # Merges small partitions into few files and splits a hot one over many tasks.
             rows = rows.hint("rebalance", *levels)
         writer = rows.withColumn("version", F.lit(version)).write.mode("append")
