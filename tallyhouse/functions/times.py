@@ -58,3 +58,8 @@ def hour_start(time: Column | str) -> Column:
     """The beginning of the clock hour that holds `time`."""
     zero = F.lit(0)
     return F.make_timestamp_ntz(F.year(time), F.month(time), F.day(time), F.hour(time), zero, zero)
+
+
+def week_start(time: Column | str) -> Column:
+    """The date of the Monday of the week that holds `time`."""
+    return F.trunc(as_column(time).cast("date"), "week")

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.markup import element_text
+from tallyhouse.functions.times import week_start
 from tallyhouse.plans.logs.records import EVENT_ID, cut_records, record_number
-from tallyhouse.storage.merges import merge, partitions_of
+from tallyhouse.storage.merges import merge, not_yet_in, partitions_of
 from tallyhouse.storage.scratch import materialize, scratch_scope
 from tallyhouse.storage.store import Append, Store, Table
 
@@ -19,7 +20,7 @@ ARCHIVE = Table(
     partition="bucket",
 )
 UNIDENTIFIED_RECORDS = Table("unidentified_records", "file_id bigint, host string, record string")
-MERGED_FILES = Table("merged_files", "file_id bigint")
+MERGED_FILES = Table("merged_files", "file_id bigint", keys=("file_id",))
 
 # Runs of this many record numbers share a bucket, so that one export touches few buckets.
 _RECORDS_PER_RUN = 65_536
@@ -43,7 +44,7 @@ def merge_log_files(files: DataFrame, store: Store) -> None:
     Records without a channel or a number cannot be recognized again, and are set aside.
     """
     with scratch_scope(store.spark):
-        new = files.join(store.read(MERGED_FILES), "file_id", "left_anti")
+        new = not_yet_in(store, MERGED_FILES, files)
         parsed = {
             "channel": element_text("record", "Channel"),
             "record_no": record_number("record"),
@@ -62,7 +63,7 @@ def merge_log_files(files: DataFrame, store: Store) -> None:
 
 def merge_log_files_by_week(files: DataFrame, store: Store) -> None:
     """Merge the files one week of collection at a time, so that a stop loses little work."""
-    dated = files.withColumn("week", F.trunc(F.col("collected_at").cast("date"), "week"))
+    dated = files.withColumn("week", week_start("collected_at"))
     pending = dated.join(store.read(MERGED_FILES), "file_id", "left_anti")
     for week in sorted(partitions_of(pending, "week")):
         merge_log_files(dated.where(F.col("week") == week).drop("week"), store)

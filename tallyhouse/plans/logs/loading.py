@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.markup import data_fields, element_text
 from tallyhouse.plans.logs.events import event_digest, with_event_time
 from tallyhouse.plans.logs.records import EVENT_ID, record_number
-from tallyhouse.storage.merges import merge, partitions_of
+from tallyhouse.storage.merges import merge, not_yet_in
 from tallyhouse.storage.scratch import materialize, scratch_scope
 from tallyhouse.storage.store import Append, Store, Table
 
@@ -25,7 +25,10 @@ UNREADABLE_MESSAGES = Table(
     "message_id bigint, host string, received_at timestamp_ntz, event_xml string, reason string",
 )
 LOADED_MESSAGES = Table(
-    "loaded_messages", "message_id bigint, received_on date", partition="received_on"
+    "loaded_messages",
+    "message_id bigint, received_on date",
+    keys=("message_id",),
+    partition="received_on",
 )
 
 
@@ -59,9 +62,8 @@ def load_events(messages: DataFrame, store: Store) -> None:
     """
     with scratch_scope(store.spark):
         dated = messages.withColumn("received_on", F.col("received_at").cast("date"))
-        loaded = store.read(LOADED_MESSAGES, partitions_of(dated, "received_on"))
-        parsed = _parse(dated).dropDuplicates(["message_id"])
-        new = materialize(parsed.join(loaded, "message_id", "left_anti"))
+        unseen = not_yet_in(store, LOADED_MESSAGES, dated)
+        new = materialize(_parse(unseen).dropDuplicates(["message_id"]))
 
         is_event = F.col("event_time").isNotNull()
         copy = {"first_received_at": F.col("received_at"), "messages": F.lit(1)}

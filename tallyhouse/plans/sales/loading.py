@@ -15,7 +15,7 @@ from tallyhouse.operators.ranking import latest_per_key, newer_than
 from tallyhouse.plans.sales.deliveries import FILE, VERSION
 from tallyhouse.plans.sales.parsing import DOUBLE, is_accepted, judge_lines, validate_sale_dates
 from tallyhouse.plans.sales.totals import rejected_lines
-from tallyhouse.storage.merges import add_up, partitions_of
+from tallyhouse.storage.merges import add_up, not_yet_in, partitions_of
 from tallyhouse.storage.scratch import materialize, scratch_scope
 from tallyhouse.storage.store import Append, Replace, Store, Table
 
@@ -27,9 +27,11 @@ SALES = Table(
     few_partitions=True,
 )
 QUARANTINE = Table(
-    "quarantine", "delivery_id bigint, line_no bigint, feed string, line string, reason string"
+    "quarantine",
+    "delivery_id bigint, line_no bigint, feed string, line string, reason string",
+    keys=("delivery_id", "line_no"),
 )
-LOADED_DELIVERIES = Table("loaded_deliveries", "delivery_id bigint")
+LOADED_DELIVERIES = Table("loaded_deliveries", "delivery_id bigint", keys=("delivery_id",))
 TOTALS = Table(
     "totals",
     "shop string, category string, n_sales bigint, total decimal(28,2)",
@@ -44,21 +46,22 @@ DELIVERY_TOTALS = Table(
 
 def quarantine_rejected_lines(lines: DataFrame, store: Store) -> None:
     """Add the lines that the totals report leaves out to `QUARANTINE`, each once."""
-    rejected = rejected_lines(judge_lines(lines, DOUBLE))
-    new = rejected.join(store.read(QUARANTINE), ["delivery_id", "line_no"], "left_anti")
-    store.commit(Append(QUARANTINE, new))
+    with scratch_scope(store.spark):
+        rejected = rejected_lines(judge_lines(lines, DOUBLE))
+        store.commit(Append(QUARANTINE, not_yet_in(store, QUARANTINE, rejected)))
 
 
 def load_sales(lines: DataFrame, store: Store) -> None:
     """Put every line of a new delivery into `SALES`, by month, or with a reason in `QUARANTINE`."""
-    new = lines.join(store.read(LOADED_DELIVERIES), "delivery_id", "left_anti")
-    judged = validate_sale_dates(judge_lines(new, CENTS))
-    sales = judged.where(is_accepted()).withColumn("sale_month", F.trunc("sale_date", "month"))
-    store.commit(
-        Append(SALES, sales),
-        Append(QUARANTINE, rejected_lines(judged)),
-        Append(LOADED_DELIVERIES, new.select("delivery_id").distinct()),
-    )
+    with scratch_scope(store.spark):
+        new = not_yet_in(store, LOADED_DELIVERIES, lines)
+        judged = validate_sale_dates(judge_lines(new, CENTS))
+        sales = judged.where(is_accepted()).withColumn("sale_month", F.trunc("sale_date", "month"))
+        store.commit(
+            Append(SALES, sales),
+            Append(QUARANTINE, rejected_lines(judged)),
+            Append(LOADED_DELIVERIES, new.select("delivery_id").distinct()),
+        )
 
 
 def delivery_totals(lines: DataFrame) -> DataFrame:
@@ -110,7 +113,7 @@ def update_totals_by_month(lines: DataFrame, store: Store) -> None:
     with scratch_scope(store.spark):
         merged = store.read(DELIVERY_TOTALS).select(*FILE, *VERSION).distinct()
         counting = latest_per_key(merged, FILE, VERSION)
-        unseen = delivery_totals(newer_than(lines, counting, FILE, VERSION))
+        unseen = newer_than(delivery_totals(lines), counting, FILE, VERSION)
         month = F.trunc(F.col("received_at").cast("date"), "month")
         pending = materialize(unseen.withColumn("month", month))
         for first_day in sorted(partitions_of(pending, "month")):

@@ -105,6 +105,10 @@ class Store:
         """Whether the table was ever committed, even without rows."""
         return table.name in self._current.folders
 
+    def partitions(self, table: Table) -> set[str]:
+        """The values, as text, of the partitions in which the table has rows."""
+        return {folder.split("/")[0].partition("=")[2] for folder in self._folders(table)}
+
     def bucket(self, *key: Column | str) -> Column:
         """The bucket that rows with this key belong to."""
         return F.pmod(F.xxhash64(*key), F.lit(self._current.buckets)).cast("int")

@@ -15,19 +15,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.functions.times import hour_start, interval, time_slot, utc_instant
+from tallyhouse.functions.times import hour_start, interval, time_slot, utc_instant, week_start
 from tallyhouse.operators.spans import merge_spans, slot_spans
 from tallyhouse.plans.logs.events import coded_messages, event_digest
 from tallyhouse.plans.logs.logons import session_marks
-from tallyhouse.storage.merges import add_up, merge
-from tallyhouse.storage.store import Append, Change, Store, Table
+from tallyhouse.storage.merges import add_up
+from tallyhouse.storage.store import Append, Change, Replace, Store, Table
 from tallyhouse.streaming.runner import commit_each_batch
 
 WINDOW_COUNTS = Table(
-    "window_counts", "window_start timestamp_ntz, code string, n bigint", ("window_start", "code")
+    "window_counts",
+    "window_start timestamp_ntz, code string, n bigint, week date",
+    keys=("window_start", "code"),
+    partition="week",
 )
 ACTIVITY_SPANS = Table(
-    "activity_spans", "host string, first_at timestamp_ntz, last_at timestamp_ntz, n bigint"
+    "activity_spans",
+    "host string, first_at timestamp_ntz, last_at timestamp_ntz, n bigint, week date",
+    partition="week",
 )
 HOURLY_COUNTS = Table(
     "hourly_counts", "hour_start timestamp_ntz, on_time bigint, late bigint", ("hour_start",)
@@ -82,7 +87,7 @@ def keep_window_counts(
     def changes(events: DataFrame) -> list[Change]:
         windows = events.groupBy(F.window("event_time", length, slide), "code")
         counts = windows.agg(F.col("window.start").alias("window_start"), F.count("*").alias("n"))
-        return [add_up(store, WINDOW_COUNTS, counts)]
+        return [add_up(store, WINDOW_COUNTS, counts.withColumn("week", week_start("window_start")))]
 
     return commit_each_batch(first_arrivals(messages, max_delay), store, changes, stateful=True)
 
@@ -93,14 +98,22 @@ def keep_host_activity(
     max_gap: timedelta = timedelta(minutes=30),
     max_delay: str | None = None,
 ) -> DataStreamWriter:
-    """Keep each host's spans of activity in `ACTIVITY_SPANS`. A late event may join two of them."""
+    """Keep each host's spans of activity in `ACTIVITY_SPANS`. A late event may join two of them.
 
-    def merged(spans: DataFrame) -> DataFrame:
-        return merge_spans(spans, ["host"], max_gap, n=F.sum("n"))
+    Spans are stored by the week in which they end. Those that ended too long before the oldest
+    event of a batch cannot change, and are not read.
+    """
 
     def changes(events: DataFrame) -> list[Change]:
-        new_spans = slot_spans(events, ["host"], "event_time", max_gap)
-        return [merge(store, ACTIVITY_SPANS, new_spans, merged)]
+        reach = F.min("event_time") - interval(max_gap)
+        first_week = events.agg(week_start(reach).cast("string")).first()[0]
+        if first_week is None:
+            return []
+        weeks = [week for week in store.partitions(ACTIVITY_SPANS) if week >= first_week]
+        stored = store.read(ACTIVITY_SPANS, weeks).drop("week")
+        spans = stored.unionByName(slot_spans(events, ["host"], "event_time", max_gap))
+        merged = merge_spans(spans, ["host"], max_gap, n=F.sum("n"))
+        return [Replace(ACTIVITY_SPANS, merged.withColumn("week", week_start("last_at")), weeks)]
 
     return commit_each_batch(first_arrivals(messages, max_delay), store, changes, stateful=True)
 

@@ -60,7 +60,8 @@ def stream_search_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_event_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events per code in one-hour windows that slide by half an hour."""
-    return _replayed_messages(spark, data_dir, events.keep_window_counts).read(events.WINDOW_COUNTS)
+    store = _replayed_messages(spark, data_dir, events.keep_window_counts)
+    return store.read(events.WINDOW_COUNTS).drop("week")
 
 
 def stream_logon_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +72,7 @@ def stream_logon_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_host_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each host's spans of continuous activity, between which its silences stand out."""
     store = _replayed_messages(spark, data_dir, events.keep_host_activity)
-    return store.read(events.ACTIVITY_SPANS)
+    return store.read(events.ACTIVITY_SPANS).drop("week")
 
 
 def stream_late_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,7 +81,8 @@ def test_window_counts_survive_a_crash_and_ignore_later_copies(stream, crash):
     deliver = stream(events.keep_window_counts, "forwarded_events")
     crash(deliver, message(1, 10, 11), message(2, 10, 12))
     store = deliver(message(3, 10, 900), message(4, 29, 9000))
-    assert_same_rows(store.read(events.WINDOW_COUNTS), [(at(-30), "1", 2), (at(0), "1", 2)])
+    counts = store.read(events.WINDOW_COUNTS).drop("week")
+    assert_same_rows(counts, [(at(-30), "1", 2), (at(0), "1", 2)])
 
 
 def test_a_maximum_delay_ignores_only_what_comes_later_than_that(stream):
@@ -104,7 +105,19 @@ def test_a_late_event_joins_two_spans(stream):
     deliver = stream(events.keep_host_activity, "forwarded_events")
     assert deliver(message(1, 0, 0), message(2, 60, 60)).read(events.ACTIVITY_SPANS).count() == 2
     store = deliver(message(3, 30, 5000), message(4, 60, 5000))
-    assert tuples(store.read(events.ACTIVITY_SPANS)) == [("h", at(0), at(60), 3)]
+    assert tuples(store.read(events.ACTIVITY_SPANS).drop("week")) == [("h", at(0), at(60), 3)]
+
+
+def test_a_span_grows_into_the_next_week_while_old_weeks_stay_as_they_are(stream):
+    deliver = stream(events.keep_host_activity, "forwarded_events")
+    long_ago, sunday_night, monday = -50_000, 1370, 1390
+    store = deliver(message(1, long_ago, 0), message(2, sunday_night, 0))
+    old_week, _ = sorted(store.read(events.ACTIVITY_SPANS).inputFiles())
+
+    spans = deliver(message(3, monday, 0)).read(events.ACTIVITY_SPANS)
+    expected = [("h", at(long_ago), at(long_ago), 1), ("h", at(sunday_night), at(monday), 2)]
+    assert_same_rows(spans.drop("week"), expected)
+    assert old_week in spans.inputFiles()
 
 
 def test_late_events_go_to_the_side_table_once(stream):
