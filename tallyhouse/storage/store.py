@@ -63,7 +63,7 @@ class Append:
 
 @dataclass(frozen=True)
 class Replace:
-    """Put `rows` in place of the given partitions, or of the whole table if there are None."""
+    """Put `rows` in place of the given partitions, or by default of the whole table."""
 
     table: Table
     rows: DataFrame
@@ -126,6 +126,8 @@ class Store:
 
     def commit(self, *changes: Change, batch: int | None = None) -> None:
         """Write the changes, one per table, and make all of them visible at once."""
+        if len({change.table.name for change in changes}) < len(changes):
+            raise ValueError("a commit takes one change per table")
         number = self._current.number + 1
         version = f"{number:08d}-{uuid.uuid4().hex[:8]}"
 

@@ -46,6 +46,8 @@ def commit_each_batch(
     """
 
     def commit(batch: DataFrame, number: int) -> None:
+        if number < store.last_batch:
+            raise ValueError(f"the checkpoint in {store.root} is older than the tables beside it")
         with scratch_scope(store.spark):
             rows = materialize(batch, store.spark) if stateful else batch
             if number > store.last_batch:

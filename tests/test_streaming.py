@@ -85,6 +85,13 @@ def test_window_counts_survive_a_crash_and_ignore_later_copies(stream, crash):
     assert_same_rows(counts, [(at(-30), "1", 2), (at(0), "1", 2)])
 
 
+def test_a_lost_checkpoint_is_an_error_rather_than_skipped_input(spark, stream, tmp_path):
+    Store(spark, f"{tmp_path}/store").commit(batch=5)
+    deliver = stream(sales.keep_sales_totals, "shop_feed_lines")
+    with pytest.raises(StreamingQueryException, match="older than the tables"):
+        deliver((1, "f", "a", START, 1, "d\ts\ttea\t1"))
+
+
 def test_a_maximum_delay_ignores_only_what_comes_later_than_that(stream):
     deliver = stream(partial(events.route_late_events, max_delay="1 day"), "forwarded_events")
     deliver(message(1, 6000, 6000))
