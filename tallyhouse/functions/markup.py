@@ -18,8 +18,9 @@ def _first_match(text: Column | str, pattern: str, group: int) -> Column:
 
 
 def _data_element(name_pattern: str) -> str:
-    """A `<Data Name="...">` element, with its name in group 2 and its text in group 3."""
-    return rf"""(?s)<Data\s(?:[^>]*?\s)??Name=(["'])({name_pattern})\1[^>]*(?<!/)>(.*?)</Data>"""
+    """A `<Data Name="...">` element: its name in group 2 and its text, unless `-`, in group 3."""
+    opening = rf"""<Data\s(?:[^>]*?\s)??Name=(["'])({name_pattern})\1[^>]*(?<!/)>"""
+    return rf"(?s){opening}(?:-|(.*?))</Data>"
 
 
 def tagged_records(text: Column | str, start_tag: str, end_tag: str) -> Column:
@@ -51,9 +52,7 @@ def attribute_text(record: Column | str, attribute: str) -> Column:
 
 def data_field(record: Column | str, name: str) -> Column:
     """The text of the first Data element with that Name; null if it is absent, empty or `-`."""
-    texts = F.regexp_extract_all(record, F.lit(_data_element(re.escape(name))), 3)
-    # Array functions mention the search once, where a CASE would run it twice.
-    return F.get(F.array_except(F.slice(texts, 1, 1), F.array(F.lit(""), F.lit("-"))), 0)
+    return F.nullif(F.regexp_extract(record, _data_element(re.escape(name)), 3), F.lit(""))
 
 
 def data_fields(record: Column | str) -> Column:
@@ -65,7 +64,7 @@ def data_fields(record: Column | str) -> Column:
     def as_map(found: Column) -> Column:
         def entry(name: Column) -> Column:
             text = F.get(found.texts, (F.array_position(found.names, name) - 1).cast("int"))
-            return F.struct(name, F.when(~text.isin("", "-"), text))
+            return F.struct(name, F.when(text != "", text))
 
         return F.map_from_entries(F.transform(F.array_distinct(found.names), entry))
 

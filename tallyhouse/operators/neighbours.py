@@ -7,6 +7,8 @@ is linear in the number of rows. The similarities that are returned are exact.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from tallyhouse.operators.joins import join_summary
 from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.storage.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 # This many items are also searched exhaustively, to measure what the leaders miss.
 _PROBES = 64
 
@@ -28,6 +32,8 @@ def nearest_by_cosine(
     It is doubled until, on the probe items, the similarities found sum to `min_quality` of the
     best possible. The search becomes exhaustive as it widens, so that point is always reached.
     """
+    if not 0 <= min_quality <= 1:
+        raise ValueError("min_quality must lie between 0 and 1")
     units = _unit_vectors(vectors)
     probes = units.select("item").distinct().orderBy(F.xxhash64("item"), "item").limit(_PROBES)
     probes = F.broadcast(materialize(probes))
@@ -36,7 +42,9 @@ def nearest_by_cosine(
     breadth = breadth or 2 * limit
     while True:
         found = materialize(_search(units, limit, breadth))
-        if _total_similarity(found.join(probes, "item")) >= min_quality * attainable - 1e-9:
+        attained = _total_similarity(found.join(probes, "item"))
+        log.info("breadth %d: the probes reach %.3f of %.3f", breadth, attained, attainable)
+        if attained >= min_quality * attainable - 1e-9:
             return found
         breadth *= 2
 

@@ -11,6 +11,7 @@ one writer at a time.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Collection
 from concurrent.futures import ThreadPoolExecutor
@@ -25,8 +26,9 @@ from pyspark.sql.types import StructType
 from tallyhouse.storage.files import Location
 from tallyhouse.storage.scratch import scratch_path
 
+log = logging.getLogger(__name__)
+
 BUCKETS_SETTING = "spark.tallyhouse.store.buckets"
-_DEFAULT_BUCKETS = "8"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -85,14 +87,15 @@ class Store:
     """The tables under `root`, as of the latest commit when the store was opened.
 
     Some tables are split into buckets by a hash of their key, and an update rewrites only the
-    buckets it touches. Their number is taken from `BUCKETS_SETTING` when the store is created;
-    choose it to give buckets of about a gigabyte.
+    buckets it touches. Their number is fixed when the store is created: by `BUCKETS_SETTING`,
+    which should give buckets of about a gigabyte, or else one per core.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = Location(spark, root)
-        self._current = _Commit(int(spark.conf.get(BUCKETS_SETTING, _DEFAULT_BUCKETS)))
+        buckets = spark.conf.get(BUCKETS_SETTING, None) or spark.sparkContext.defaultParallelism
+        self._current = _Commit(int(buckets))
         if commits := self.root.glob("_commits/*.json"):
             self._current = _Commit(**json.loads((self.root / commits[-1]).read_text()))
 
@@ -149,6 +152,7 @@ class Store:
         with (self.root / f"_commits/{number:012d}.json").created_atomically() as draft:
             draft.write_text(json.dumps(asdict(commit)))
         self._current = commit
+        log.info("commit %d in %s: %s", number, self.root, [each.table.name for each in changes])
 
     def compact(self, table: Table) -> None:
         """Rewrite a table that many batches have appended to, as one folder per partition."""
