@@ -11,10 +11,12 @@ from tallyhouse.functions.markup import element_text
 from tallyhouse.functions.times import hour_start, time_slot
 from tallyhouse.operators.columns import with_column_once
 from tallyhouse.operators.ordered import following, previous, scan_in_order
+from tallyhouse.operators.quantiles import exact_percentiles
 from tallyhouse.plans.logs.events import (
     SERVICE_CHANGED,
     coded_messages,
     each_event_once,
+    event_digest,
     field,
     timed_messages,
 )
@@ -39,6 +41,17 @@ def hourly_spikes(
     )
 
 
+def forwarding_delays(messages: DataFrame) -> DataFrame:
+    """Exact percentiles of the whole seconds that each host's events took to first arrive.
+
+    A negative `p01` shows a clock that runs ahead, and a large `p99` a host that holds events back.
+    """
+    waited = (F.min("received_at") - F.col("event_time")).cast("bigint").alias("seconds")
+    delays = timed_messages(messages).groupBy("host", "event_time", event_digest()).agg(waited)
+    percentiles = exact_percentiles(delays, ["host"], "seconds", p01=1, p50=50, p99=99)
+    return percentiles.withColumnRenamed("n", "events")
+
+
 def record_gaps(messages: DataFrame) -> DataFrame:
     """The runs of record numbers that never arrived from a host's channel, between two that did."""
     numbered = with_column_once(messages, "channel", element_text("event_xml", "Channel"))

@@ -76,6 +76,11 @@ def event_hourly_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.hourly_spikes(_messages(spark, data_dir))
 
 
+def event_forwarding_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each host's events take to arrive, which exposes wrong clocks and backlogs."""
+    return health.forwarding_delays(_messages(spark, data_dir))
+
+
 def event_record_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record numbers that never arrived, a sign of lost or removed events."""
     return health.record_gaps(_messages(spark, data_dir))

@@ -7,33 +7,20 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import CENTS
 from tallyhouse.operators.joins import join_summary
-from tallyhouse.operators.ordered import running_sum, scan_in_order
+from tallyhouse.operators.quantiles import exact_percentiles
 from tallyhouse.operators.ranking import top_per_group
 
 # A KLL sketch of this size misplaces a percentile by under 0.04% of the rows, 99 times in 100.
 _SKETCH_SIZE = 8192
 
 
-def category_quartiles(sales: DataFrame) -> DataFrame:
-    """The exact amounts `q1` and `q3` at positions ceil(n/4) and ceil(3n/4) of each category."""
-    histogram = sales.groupBy("category", "amount").count()
-    ranked = scan_in_order(histogram, ["category"], ["amount"], up_to=running_sum("count"))
-    sizes = ranked.groupBy("category").agg(F.max("up_to").alias("n"))
-
-    def quartile(quarters: int) -> Column:
-        reached = F.col("up_to") * 4 >= F.col("n") * quarters
-        return F.min(F.when(reached, F.col("amount"))).alias(f"q{quarters}")
-
-    sized = join_summary(ranked, sizes, ["category"])
-    return sized.groupBy("category").agg(quartile(1), quartile(3))
-
-
 def amount_outliers(sales: DataFrame, fence: int = 3) -> DataFrame:
     """Sales more than `fence` interquartile ranges outside their category's quartiles."""
+    quartiles = exact_percentiles(sales, ["category"], "amount", q1=25, q3=75)
     amount, q1, q3 = F.col("amount"), F.col("q1"), F.col("q3")
     margin = (q3 - q1) * fence
     return (
-        join_summary(sales, category_quartiles(sales), ["category"])
+        join_summary(sales, quartiles, ["category"])
         .where((amount < q1 - margin) | (amount > q3 + margin))
         .select("delivery_id", "line_no", "category", "amount", "q1", "q3")
     )

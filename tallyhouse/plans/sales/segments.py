@@ -16,6 +16,7 @@ from tallyhouse.storage.scratch import materialize
 _OWN_DIMENSIONS = 256
 _SHARED_DIMENSIONS = 64
 _SHOPS_PER_TASK = 20_000
+_MIN_TASKS = 4
 
 
 def category_shares(sales: DataFrame, min_sales: int) -> DataFrame:
@@ -51,7 +52,7 @@ def _share_vectors(shares: DataFrame) -> DataFrame:
 def _cluster(vectors: DataFrame, shops: int, segments: int, attempts: int) -> DataFrame:
     """The (shop, segment) rows of the best of several k-means runs."""
     # K-means samples its first centres per partition, so the layout may depend on the data alone.
-    tasks = math.ceil(shops / _SHOPS_PER_TASK)
+    tasks = max(_MIN_TASKS, math.ceil(shops / _SHOPS_PER_TASK))
     vectors = vectors.repartition(tasks, "shop").sortWithinPartitions("shop").persist()
     try:
         kmeans = KMeans(k=segments, maxIter=100, tol=1e-9, predictionCol="segment")

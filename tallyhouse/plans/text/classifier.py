@@ -19,29 +19,28 @@ from tallyhouse.storage.scratch import materialize
 UNSORTED_SHELF = "inbox"
 
 
-def learn_word_evidence(postings: DataFrame) -> DataFrame:
-    """From (shelf, word, n) rows: the `evidence` that one use of a word gives for a shelf."""
-    counts = materialize(postings.groupBy("shelf", "word").agg(F.sum("n").alias("n")))
-    shelf_sizes = counts.groupBy("shelf").agg(F.sum("n").alias("on_shelf"))
-    overall = F.col("of_word") / counts.agg(F.sum("n")).scalar()
-    evidence = F.log1p(F.col("n") / F.col("on_shelf") / overall)
+def count_shelf_words(postings: DataFrame) -> DataFrame:
+    """The model: how often each `word` is `on_shelf`, beside the totals that this is judged by."""
+    counts = materialize(postings.groupBy("shelf", "word").agg(F.sum("n").alias("on_shelf")))
+    total = F.sum("on_shelf")
     return materialize(
-        join_summary(counts, shelf_sizes, ["shelf"])
-        .join(counts.groupBy("word").agg(F.sum("n").alias("of_word")), "word")
-        .select("word", "shelf", evidence.alias("evidence"))
+        join_summary(counts, counts.groupBy("shelf").agg(total.alias("shelf_size")), ["shelf"])
+        .join(counts.groupBy("word").agg(total.alias("overall")), "word")
+        .withColumn("overall_size", counts.agg(total).scalar())
     )
 
 
-def predict_shelves(postings: DataFrame, evidence: DataFrame) -> DataFrame:
+def _score_shelves(postings_with_model: DataFrame, *keys: str) -> DataFrame:
+    """Sum the evidence that the words of each file give for each shelf."""
+    lift = (F.col("on_shelf") / F.col("shelf_size")) / (F.col("overall") / F.col("overall_size"))
+    score = F.round(F.sum(F.col("n") * F.log1p(lift)), 6).alias("score")
+    return postings_with_model.groupBy(*FILE, *keys, "shelf").agg(score)
+
+
+def predict_shelves(postings: DataFrame, model: DataFrame) -> DataFrame:
     """The `predicted` shelf of each file that has a word known to the model."""
-    return (
-        postings.select(*FILE, "word", "n")
-        .join(evidence, "word")
-        .groupBy(*FILE, "shelf")
-        .agg(F.round(F.sum(F.col("n") * F.col("evidence")), 6).alias("score"))
-        .groupBy(*FILE)
-        .agg(best_by("shelf", "score").alias("predicted"))
-    )
+    scores = _score_shelves(postings.select(*FILE, "word", "n").join(model, "word"))
+    return scores.groupBy(*FILE).agg(best_by("shelf", "score").alias("predicted"))
 
 
 def shelve_files(lines: DataFrame, stop_list: DataFrame, hold_out_every: int = 5) -> DataFrame:
@@ -54,8 +53,8 @@ def shelve_files(lines: DataFrame, stop_list: DataFrame, hold_out_every: int = 5
     files = materialize(with_shelf(lines.groupBy(*FILE).count()).withColumn("trains", trains))
     postings = materialize(count_indexed_words(lines, stop_list, *FILE).join(files, FILE))
 
-    evidence = learn_word_evidence(postings.where("trains"))
-    predictions = predict_shelves(postings.where(~F.col("trains")), evidence)
+    model = count_shelf_words(postings.where("trains"))
+    predictions = predict_shelves(postings.where(~F.col("trains")), model)
     shelf_sizes = files.where("trains").groupBy("shelf").agg(F.count("*").alias("n"))
     largest_shelf = shelf_sizes.agg(best_by("shelf", "n")).scalar()
     return (
@@ -63,3 +62,35 @@ def shelve_files(lines: DataFrame, stop_list: DataFrame, hold_out_every: int = 5
         .join(predictions, FILE, "left")
         .select(*FILE, "shelf", F.coalesce("predicted", largest_shelf).alias("predicted"))
     )
+
+
+def find_misfiled(lines: DataFrame, stop_list: DataFrame, min_margin: float = 5.0) -> DataFrame:
+    """Shelved files for which another shelf scores higher by a log-likelihood of `min_margin`.
+
+    A file is judged by all other files: its own words are subtracted from the model's counts.
+    """
+    shelved = with_shelf(lines).where(F.col("shelf") != UNSORTED_SHELF)
+    postings = materialize(count_indexed_words(shelved, stop_list, *FILE, "shelf"))
+    lengths = postings.groupBy(*FILE).agg(F.sum("n").alias("length"))
+    own_words = join_summary(postings, lengths, FILE).withColumnRenamed("shelf", "present")
+
+    is_present = F.col("shelf") == F.col("present")
+    own_part = {
+        "on_shelf": F.when(is_present, F.col("n")).otherwise(0),
+        "shelf_size": F.when(is_present, F.col("length")).otherwise(0),
+        "overall": F.col("n"),
+        "overall_size": F.col("length"),
+    }
+    judged_by_others = (
+        own_words.join(count_shelf_words(postings), "word")
+        .withColumns({name: F.col(name) - part for name, part in own_part.items()})
+        .where(F.col("on_shelf") > 0)
+    )
+    margin = F.max("score") - F.zeroifnull(F.max(F.when(is_present, F.col("score"))))
+    return (
+        _score_shelves(judged_by_others, "present")
+        .groupBy(*FILE, "present")
+        .agg(best_by("shelf", "score").alias("suggested"), margin.alias("margin"))
+        .where(F.col("margin") >= min_margin)
+        .withColumnRenamed("present", "shelf")
+    )

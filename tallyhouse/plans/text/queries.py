@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import ordered, tokens
 from tallyhouse.plans.text import counts, index, search, similarity, sketches, stored_index
-from tallyhouse.plans.text.classifier import shelve_files
+from tallyhouse.plans.text.classifier import find_misfiled, shelve_files
 from tallyhouse.plans.text.topics import learn_topics
 from tallyhouse.sinks import text as text_sinks
 from tallyhouse.sources.tables import read_table
@@ -139,6 +139,13 @@ def search_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def search_snippets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranked results of each saved search, each with the line that best shows the match."""
+    terms = search.search_terms(_searches(spark, data_dir), _stop_list(spark, data_dir))
+    results = search_ranked(spark, data_dir).drop("score")
+    return search.add_snippets(results, _lines(spark, data_dir), terms)
+
+
 def search_spelling_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to three indexed words for each searched word that occurs in no file."""
     return search.suggest_spellings(
@@ -205,6 +212,11 @@ def file_shelf_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return shelve_files(_lines(spark, data_dir), _stop_list(spark, data_dir))
 
 
+def file_shelf_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shelved files whose words clearly fit another shelf better than their own."""
+    return find_misfiled(_lines(spark, data_dir), _stop_list(spark, data_dir))
+
+
 def text_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's mixture of eight learned topics, with the topics' leading words."""
     return learn_topics(_lines(spark, data_dir), _stop_list(spark, data_dir))

@@ -20,7 +20,7 @@ from tallyhouse.plans.text import FILE
 from tallyhouse.plans.text.counts import count_indexed_words, count_search_words
 from tallyhouse.storage.scratch import materialize
 
-# The customary BM25 parameters: how fast repeats saturate, and how much length is held against.
+# The customary BM25 parameters: how fast repeats saturate, and how much length is penalized.
 _K1 = 1.2
 _B = 0.75
 
@@ -34,6 +34,7 @@ def search_terms(searches: DataFrame, stop_list: DataFrame) -> DataFrame:
 def match_all_words(lines: DataFrame, terms: DataFrame, text_key: Sequence[str]) -> DataFrame:
     """The texts, named by `text_key`, that hold every word of a search, with their `hits`."""
     needed = terms.groupBy("search_id").agg(F.count("*").alias("n_words"))
+    # The semi-join changes no result, but the optimizer can move it ahead of the count's shuffle.
     return (
         count_search_words(lines, *text_key)
         .join(terms, "word", "left_semi")
@@ -96,6 +97,28 @@ def rank_documents(
     return best.select("search_id", "place", "file_name", "score")
 
 
+def add_snippets(results: DataFrame, lines: DataFrame, terms: DataFrame) -> DataFrame:
+    """Add to (search_id, file_name) results the document's line with most of the search's words.
+
+    `matched` counts the different search words in it, and ties go to the first line. Only lines of
+    the documents found are cut into words, and their text is fetched once the best are known.
+    """
+    results = materialize(results)
+    result, line = ["search_id", "file_name"], [*FILE, "line_no"]
+    words = lines.join(results, "file_name", "left_semi").select(
+        *line, F.explode(F.array_distinct(search_words("line"))).alias("word")
+    )
+    matches = (
+        words.join(results.select(result).join(terms, "search_id"), ["file_name", "word"])
+        .groupBy("search_id", *line)
+        .agg(F.count("*").alias("matched"))
+    )
+    best = top_per_group(matches, result, [F.desc("matched"), *line], 1).drop("place")
+    return join_summary(lines, results.join(best, result), line).select(
+        *results.columns, "folder", "line_no", "matched", "line"
+    )
+
+
 def suggest_spellings(
     lines: DataFrame,
     stop_list: DataFrame,

@@ -92,6 +92,7 @@ def _line(rng: random.Random) -> str:
 
 def _text_lines(rng: random.Random) -> list[tuple]:
     rows = [("pets/box", "blank", 1, " "), ("pets/box", "echo", 1, "\N{BOM}cat cat cat cat")]
+    rows += [(folder, "saws", 1, "saw " * 12) for folder in ("tools/a", "tools/b", "pets/box")]
     for folder, name in _FILES:
         numbers = rng.sample(range(1, 20_000), rng.randrange(1, 16))
         rows += [(folder, name, line_no, _line(rng)) for line_no in numbers]

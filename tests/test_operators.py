@@ -144,6 +144,14 @@ def test_connected_components_of_a_long_path_a_star_and_a_loop(table):
     assert_same_rows(components, [*expected, (900, 900, 1)])
 
 
+@pytest.mark.parametrize("hub_neighbours", [2, 100])
+def test_page_rank_of_a_star_whether_or_not_it_counts_as_a_hub(table, monkeypatch, hub_neighbours):
+    monkeypatch.setattr(graphs, "_HUB_NEIGHBOURS", hub_neighbours)
+    links = table([("hub", leaf, 1) for leaf in "abc"], "source string, target string, weight int")
+    expected = [("hub", 3, 0.375), *((leaf, 1, 0.625 / 3) for leaf in "abc")]
+    assert_same_rows(graphs.page_rank(links, iterations=2, damping=0.5), expected)
+
+
 def test_forest_roots_of_a_deep_chain(table):
     nodes = [(0, None), *((n, n - 1) for n in range(1, 300)), (-1, None)]
     roots = graphs.forest_roots(table(nodes, "node int, parent int"))

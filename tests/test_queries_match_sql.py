@@ -32,3 +32,9 @@ def test_on_awkward_rows_in_an_unusual_session(spark, awkward_dir, as_on_a_clust
     }
     with session_settings(spark, unusual):
         assert_matches_sql(QUERIES[name](spark, awkward_dir), load_sql(name), awkward_dir)
+
+
+@pytest.mark.parametrize("name", sorted(set(QUERIES) - set(STATED_IN_SQL)))
+def test_estimates_and_models_cope_with_empty_tables(spark, empty_dir, name):
+    overall_rows = 1 if name == "approx_vocabulary_size" else 0
+    assert len(QUERIES[name](spark, empty_dir).collect()) == overall_rows

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.plans.text import queries
 from tallyhouse.plans.text.classifier import shelve_files
+from tallyhouse.plans.text.search import suggest_spellings
 from tallyhouse.plans.text.similarity import words_used_alike
 from tallyhouse.plans.text.sketches import estimate_frequent_tokens
 from tallyhouse.plans.text.topics import learn_topics
@@ -64,6 +66,26 @@ def test_related_files_have_true_cosines_and_are_nearly_the_best(spark, any_dir)
     assert found.similarity.sum() >= 0.9 * np.sort(cosines, axis=1)[:, -5:].sum()
 
 
+@cache
+def edit_distance(left: str, right: str) -> int:
+    if not left or not right:
+        return len(left + right)
+    replaced = edit_distance(left[1:], right[1:]) + (left[0] != right[0])
+    return min(replaced, edit_distance(left[1:], right) + 1, edit_distance(left, right[1:]) + 1)
+
+
+def test_spelling_suggestions_miss_no_close_word(table):
+    rng = random.Random(6)
+    words = sorted({"".join(rng.choices("abc", k=rng.randint(1, 8))) for _ in range(400)})
+    typed, known = words[::4], sorted(set(words) - set(words[::4]))
+    lines = table([("x", "f", 1, " ".join(known))], "text_lines")
+    searches = table([(1, " ".join(typed))], "saved_searches")
+
+    found = suggest_spellings(lines, table([], "stop_list"), searches, limit=len(known))
+    pairs = [(word, other, edit_distance(word, other)) for word in typed for other in known]
+    assert_same_rows(found.drop("place", "n"), [pair for pair in pairs if pair[2] <= 2])
+
+
 def test_vocabulary_estimates(spark, any_dir):
     occurrences = sql_frame("word_occurrences", any_dir)
     groups = {None: occurrences, **dict(list(occurrences.groupby("shelf")))}
