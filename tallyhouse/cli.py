@@ -24,6 +24,7 @@ from tallyhouse.plans.sales.parsing import DOUBLE
 from tallyhouse.session import build_session
 from tallyhouse.sources.jdbc import DEFAULT_CONNECTIONS, Database
 from tallyhouse.sources.tables import SCHEMAS, read_table
+from tallyhouse.storage.scratch import scratch_scope
 from tallyhouse.storage.store import Store
 from tallyhouse.streaming import events, runner, sales, text
 
@@ -141,6 +142,12 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
         runner.catch_up(spark, writer)
 
 
+def _unused_folders(spark: SparkSession, args: Namespace) -> None:
+    """List the folders of a store that are no longer needed."""
+    for folder in Store(spark, args.store).unused_folders():
+        print(folder)
+
+
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tallyhouse", description="Run a Tallyhouse job on Spark.")
     parser.add_argument("--master", help="the Spark master, unless spark-submit has set it")
@@ -193,6 +200,9 @@ def build_parser() -> ArgumentParser:
     argument("--every", help="keep running with this interval, such as '1 minute'")
     argument("--max-batch-bytes", type=int, help="cut a backlog into batches of this size")
     argument("--max-delay", help="ignore events later than this, such as '7 days', to bound state")
+
+    argument = add("unused-folders", _unused_folders)
+    argument("store", help="the root of the stored tables")
     return parser
 
 
@@ -201,10 +211,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
     try:
-        result = args.run(build_session(master=args.master), args)
+        spark = build_session(master=args.master)
+        with scratch_scope(spark):
+            result = args.run(spark, args)
     except (PySparkException, Py4JJavaError, OSError, ValueError) as error:
         print(f"tallyhouse: {error}", file=sys.stderr)
         return 1
-    for name, count in result.counters.items() if result else ():
+    counters = result.counters if result else {}
+    for name, count in counters.items():
         print(f"{name}={count}")
     return 0

@@ -2,6 +2,8 @@
 
 Log records are often cut off or malformed, and their values must be counted exactly as written.
 An XML parser would reject the former and trim and decode the latter, so patterns are used instead.
+Each pattern has a last branch that swallows the rest of the text when a closing tag is missing.
+Without it, the rest would be searched again from every further opening tag, in quadratic time.
 """
 
 from __future__ import annotations
@@ -12,22 +14,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _first_match(text: Column | str, pattern: str, group: int) -> Column:
-    """Like `regexp_extract`, but null rather than empty when nothing matches."""
-    return F.get(F.regexp_extract_all(text, F.lit(pattern), group), 0)
-
-
 def _data_element(name_pattern: str) -> str:
     """A `<Data Name="...">` element: its name in group 2 and its text, unless `-`, in group 3."""
     opening = rf"""<Data\s(?:[^>]*?\s)??Name=(["'])({name_pattern})\1[^>]*(?<!/)>"""
-    return rf"(?s){opening}(?:-|(.*?))</Data>"
+    return rf"(?s){opening}(?:-</Data>|(.*?)</Data>|.*)"
 
 
 def tagged_records(text: Column | str, start_tag: str, end_tag: str) -> Column:
     """Each stretch from a start tag to the first end tag after it, tags included."""
     if not start_tag or not end_tag:
         raise ValueError("the start and end tags must not be empty")
-    # The second branch swallows an unterminated tail, which is otherwise scanned once per tag.
     pattern = f"(?s){re.escape(start_tag)}(?:(.*?{re.escape(end_tag)})|.*)"
     rests = F.array_remove(F.regexp_extract_all(text, F.lit(pattern), 1), "")
     return F.transform(rests, lambda rest: F.concat(F.lit(start_tag), rest))
@@ -41,13 +37,16 @@ def count_literal(text: Column | str, literal: str) -> Column:
 def element_text(record: Column | str, element: str) -> Column:
     """The raw text of the first element of that name that is not self-closing, or null."""
     name = re.escape(element)
-    return _first_match(record, rf"(?s)<{name}(?:\s[^>]*)?(?<!/)>(.*?)</{name}>", 1)
+    # The text is captured with the `>` before it, to tell an empty element from a missing one.
+    found = F.regexp_extract(record, rf"(?s)<{name}(?:\s[^>]*+)?(?<!/)(?:(>.*?)</{name}>|>.*)", 1)
+    return F.substr(F.nullif(found, F.lit("")), F.lit(2))
 
 
 def attribute_text(record: Column | str, attribute: str) -> Column:
     """The raw value of the first attribute of that name, in either kind of quotes, or null."""
     name = re.escape(attribute)
-    return _first_match(record, rf"""(?s){name}=(?<![\w:.-]{name}=)(["'])(.*?)\1""", 2)
+    pattern = rf"""(?s){name}=(?<![\w:.-]{name}=)(["'])(.*?)\1"""
+    return F.get(F.regexp_extract_all(record, F.lit(pattern), 2), 0)
 
 
 def data_field(record: Column | str, name: str) -> Column:

@@ -19,8 +19,8 @@ _FLOATING = (
     rf"(?:(?:{_MANTISSA}(?:{_EXPONENT})?|{_HEXADECIMAL})[dDfF]?|NaN|Infinity)"
     r"[\x00-\x20]*+\z"
 )
-_PLAIN = rf"^ *+[+-]?{_MANTISSA} *+\z"
-_SCIENTIFIC = rf"^ *+[+-]?{_MANTISSA}{_EXPONENT} *+\z"
+_DECIMAL = rf"^ *+[+-]?{_MANTISSA}(?:{_EXPONENT})? *+\z"
+_USUAL_DECIMAL = r"^-?\d{1,16}\.\d\d\z"
 
 
 def parse_double(text: Column | str) -> Column:
@@ -33,10 +33,10 @@ def parse_cents(text: Column | str) -> Column:
     """A decimal number rounded half away from zero to cents; null if it is none or too large."""
     text = as_column(text)
     cents = text.try_cast(CENTS)
-    # An extreme exponent would make the decimal cast build a number with that many digits.
+    # The decimal cast would take minutes over a number with a huge exponent or very many digits.
     size = F.abs(text.try_cast("double"))
-    scientific = F.when(size < 1e-3, F.lit(0).cast(CENTS)).when(size < 1e17, cents)
-    return F.when(text.rlike(_PLAIN), cents).when(text.rlike(_SCIENTIFIC), scientific)
+    checked = F.when(size < 1e-3, F.lit(0).cast(CENTS)).when(size < 1e17, cents)
+    return F.when(text.rlike(_USUAL_DECIMAL), cents).when(text.rlike(_DECIMAL), checked)
 
 
 def parse_integer(text: Column | str, data_type: str = "bigint") -> Column:

@@ -159,14 +159,18 @@ class Store:
         self.commit(Replace(table, self.read(table)))
 
     def unused_folders(self) -> list[str]:
-        """Replaced or abandoned data folders, which may be cleared while no job is running."""
+        """Replaced or abandoned data folders, without those that a running job is writing."""
         used = {
             f"{table}/{folder}"
             for table, folders in self._current.folders.items()
             for folder in folders
         }
+
+        def is_settled(folder: str) -> bool:
+            return int(folder.rpartition("version=")[2].split("-")[0]) <= self._current.number
+
         present = self.root.glob("*/version=*") + self.root.glob("*/*/version=*")
-        return [f"{self.root}/{folder}" for folder in present if folder not in used]
+        return [f"{self.root}/{each}" for each in present if each not in used and is_settled(each)]
 
     def _folders(self, table: Table, partitions: Collection | None = None) -> list[str]:
         folders = self._current.folders.get(table.name, [])

@@ -1,3 +1,5 @@
+"""A Spark session, input tables and an embedded database for the tests."""
+
 from __future__ import annotations
 
 import os

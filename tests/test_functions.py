@@ -1,3 +1,5 @@
+"""Column functions on edge cases. The broken records and numbers are made up for the tests."""
+
 from __future__ import annotations
 
 import math
@@ -132,6 +134,16 @@ def test_element_text_is_raw(check):
     check(lambda x: markup.element_text(x, "EventID"), cases)
 
 
+def test_very_many_unclosed_tags_are_read_in_one_pass(spark):
+    text = F.repeat(F.lit('<Event><EventID><Data Name="A">'), 200_000)
+    found = spark.range(1).select(
+        markup.tagged_records(text, "<Event>", "</Event>"),
+        markup.element_text(text, "EventID"),
+        markup.data_field(text, "A"),
+    )
+    assert tuple(found.first()) == ([], None, None)
+
+
 def test_attribute_text_needs_the_whole_name_and_matching_quotes(check):
     cases = {"""<a Old_T="1" T='x"y'/>""": 'x"y', '<a T=""/>': "", """<a T="1'/>""": None}
     check(lambda x: markup.attribute_text(x, "T"), cases)
@@ -142,7 +154,7 @@ def test_data_fields_take_the_first_of_each_name(check):
         """<Data Name="A">-</Data><Data Name="A">2</Data><Data Name="E"/>"""
         """<Data Type="t" Name='B'> b\n</Data><Data Name="AB"></Data><Data Name="C">cut"""
     )
-    check(markup.data_fields, {record: {"A": None, "B": " b\n", "AB": None}, "": {}})
+    check(markup.data_fields, {record: {"A": None, "B": " b\n", "AB": None, "C": None}, "": {}})
     check(
         lambda x: F.array(*(markup.data_field(x, name) for name in "ABCE")),
         {record: [None, " b\n", None, None]},

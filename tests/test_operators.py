@@ -1,3 +1,5 @@
+"""The general operators, against plain Spark or results worked out by hand."""
+
 from __future__ import annotations
 
 import math

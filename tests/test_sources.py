@@ -1,3 +1,5 @@
+"""Readers over small files and databases. The damaged files are made up for the tests."""
+
 from __future__ import annotations
 
 import gzip

@@ -1,3 +1,5 @@
+"""Stored tables change atomically, and only a run's own scratch files are removed."""
+
 from __future__ import annotations
 
 from pathlib import Path
@@ -6,6 +8,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.cli import main
 from tallyhouse.storage.files import Location
 from tallyhouse.storage.merges import add_up, upsert
 from tallyhouse.storage.scratch import materialize, scratch_path, scratch_scope
@@ -33,6 +36,13 @@ def test_merges_rewrite_only_the_partitions_they_touch(store, table):
     assert len(store.unused_folders()) == 2
 
 
+def test_folders_of_later_commits_are_never_listed_as_unused(spark, store, table, capsys):
+    Store(spark, str(store.root)).commit(Replace(COUNTS, table([("z", 1, 1)], COUNTS.schema)))
+    assert store.unused_folders() == []
+    assert main(["unused-folders", str(store.root)]) == 0
+    assert len(capsys.readouterr().out.splitlines()) == 3
+
+
 def test_a_partition_can_be_emptied(store, table):
     store.commit(Replace(COUNTS, table([], COUNTS.schema), partitions=[1, None]))
     assert_same_rows(store.read(COUNTS), [("b", 1, 2)])
