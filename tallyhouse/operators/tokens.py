@@ -6,10 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.words import Case, normalized_tokens, search_words, whitespace_tokens
-from tallyhouse.operators.columns import with_column_once
-
-# Stop lists up to this many words are built into the query as a set.
-_MAX_INLINE_STOP_WORDS = 5000
 
 
 def tokenize_whitespace(lines: DataFrame) -> DataFrame:
@@ -35,19 +31,12 @@ def drop_stop_words(rows: DataFrame, stop_list: DataFrame, column: str = "word")
     return rows.join(stop_words, F.col(column) == F.col("_stop_word"), "left_anti")
 
 
-def kept_word_sequences(
-    lines: DataFrame, stop_list: DataFrame, max_inline: int = _MAX_INLINE_STOP_WORDS
-) -> DataFrame:
+def kept_word_sequences(lines: DataFrame, stop_list: DataFrame) -> DataFrame:
     """One array of `words` per line that has any, in their order and without the stop words.
 
-    A stop list longer than `max_inline` is joined to the single words, which are then regrouped by
-    the other columns of `lines`. Those must therefore identify a line.
+    The stop list is joined to the single words, which are then regrouped by the other columns of
+    `lines`. Those must therefore identify a line.
     """
-    listed = [word for (word,) in stop_list.select("word").dropna().take(max_inline + 1)]
-    if len(listed) <= max_inline:
-        kept = F.filter(search_words("line"), lambda word: ~word.isin(listed))
-        return with_column_once(lines, "words", kept).select("words").where(F.size("words") > 0)
-
     identity = [name for name in lines.columns if name != "line"]
     placed = lines.select(*identity, F.posexplode(search_words("line")).alias("position", "word"))
     in_order = F.sort_array(F.collect_list(F.struct("position", "word"))).getField("word")

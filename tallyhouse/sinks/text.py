@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from tallyhouse.storage.files import Location
 
 
-def sink_text_lines(rows: DataFrame, line: Column | str, path: str) -> None:
-    """Write one LF-terminated `line` per row."""
+def sink_text_lines(rows: DataFrame, line: Column | str, path: str, end: str = "\n") -> None:
+    """Write one `line` per row, each followed by `end`."""
     with Location(rows.sparkSession, path).created_atomically() as draft:
-        rows.select(line).write.text(str(draft))
+        rows.select(line).write.text(str(draft), lineSep=end)
 
 
 def _text(column: str) -> Column:

@@ -1,68 +1,74 @@
 """Multi-line records between two literal tags, such as the events of an XML log export.
 
-Spark's XML source reads a file in one task and needs it well-formed. Its text source can split at
-the end tag, but cannot tell a final record from one that was cut off. So Spark lists the files and
-deals out byte ranges, and each task cuts its ranges into records through Arrow's file systems.
+Spark's XML source reads a file in one task and needs it well-formed. Its text source, split at the
+start tag, reads a file in parallel, on every file system of the session and with all of its codecs.
+A piece that holds an end tag is a record. The few that do not are continued by the next piece, or
+are the cut-off tail of their file, and only those and their neighbours are shuffled.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.sources import Paths, path_list, tagged_ranges
-
-_BYTES_PER_TASK = 128 * 1024 * 1024
-_MIN_SPLIT_BYTES = 256 * 1024
+from tallyhouse.functions.markup import tagged_records
+from tallyhouse.operators.ordered import concat_in_order, following, previous, scan_in_order
+from tallyhouse.sources import Paths
+from tallyhouse.sources.text import scan_pieces
+from tallyhouse.storage.scratch import materialize
 
-# Ships the task code with the job, so that executors need not have this package installed.
-cloudpickle.register_pickle_by_value(tagged_ranges)
 
+def _tags_are_unambiguous(start_tag: str, end_tag: str) -> bool:
+    """Whether a tag means the same wherever reading begins.
 
-def _end_tag_is_unambiguous(start_tag: str, end_tag: str) -> bool:
-    """Whether every occurrence of the end tag leaves a reader outside of any record.
-
-    That fails if it can overlap itself or a start tag. Then only reading from the top of the file
-    tells what an occurrence means. XML tags never overlap.
+    That fails if tags can overlap. Then only reading from the top of the file tells what an
+    occurrence means. XML tags never overlap.
     """
-    pairs = [(start_tag, end_tag), (end_tag, start_tag), (end_tag, end_tag)]
-    overlaps = any(
-        right.startswith(left[cut:]) for left, right in pairs for cut in range(1, len(left))
-    )
+    tags = (start_tag, end_tag)
+    endings = (tag[cut:] for tag in tags for cut in range(1, len(tag)))
+    overlaps = any(tag.startswith(ending) for ending in endings for tag in tags)
     return not (overlaps or start_tag in end_tag or end_tag in start_tag)
 
 
-def scan_tagged_records(
-    spark: SparkSession,
-    paths: Paths,
-    start_tag: str,
-    end_tag: str,
-    split_bytes: int | None = None,
-) -> DataFrame:
-    """One row per `record`, tags included, with the `path` of its file.
+def scan_tagged_records(spark: SparkSession, paths: Paths, start_tag: str, end_tag: str) -> DataFrame:
+    """One row per `record`, tags included, with the `path` of its file and its `place` there.
 
     A record runs from a start tag to the first end tag after it. Other text and an unterminated
-    tail are skipped. A large file is read in parallel unless it is compressed, by default in ranges
-    that keep every core busy. The rows do not depend on `split_bytes`.
+    tail are skipped, in linear time. Places ascend within a file. The records do not depend on how
+    files are split or compressed. With tags that can overlap, each file is read as one text.
     """
     if not start_tag or not end_tag:
         raise ValueError("the start and end tags must not be empty")
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    files = listing.load(path_list(paths)).select("path", "length").where("length > 0")
-
-    total_bytes = files.agg(F.sum("length")).first()[0] or 0
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(total_bytes / _BYTES_PER_TASK))
-    split_bytes = split_bytes or max(total_bytes // tasks, _MIN_SPLIT_BYTES)
-
-    compressed = F.substring_index("path", ".", -1).isin(*tagged_ranges.CODECS)
-    splittable = ~compressed & F.lit(_end_tag_is_unambiguous(start_tag, end_tag))
-    step = F.when(splittable, F.lit(split_bytes)).otherwise(F.col("length"))
-    begins = F.sequence(F.lit(0).cast("bigint"), F.col("length") - 1, step)
-    ranges = files.withColumn("begin", F.explode(begins)).withColumn("end", F.col("begin") + step)
-
-    reader = tagged_ranges.RangeReader(start_tag.encode(), end_tag.encode())
-    records = ranges.repartition(tasks).mapInArrow(reader.read_batches, "path string, bytes binary")
-    return records.select("path", F.make_valid_utf8(F.col("bytes").cast("string")).alias("record"))
+    if _tags_are_unambiguous(start_tag, end_tag):
+        records = _joined_pieces(scan_pieces(spark, paths, start_tag), start_tag, end_tag)
+    else:
+        found = F.posexplode(tagged_records("piece", start_tag, end_tag)).alias("place", "record")
+        records = scan_pieces(spark, paths, None).select("path", found)
+    return records.withColumn("record", F.make_valid_utf8("record"))
+
+
+def _joined_pieces(pieces: DataFrame, start_tag: str, end_tag: str) -> DataFrame:
+    closed = F.col("piece").contains(end_tag)
+    body = F.substring_index("piece", end_tag, 1)
+    record = F.concat(F.lit(start_tag), body, F.when(closed, end_tag).otherwise(""))
+    # Row numbers hold for one scan only, so the pieces are stored before they are used twice.
+    pieces = materialize(pieces.withColumns({"record": record, "closed": closed}).drop("piece"))
+
+    # A piece needs its neighbours if it is open, follows an open one, or is the first of a split.
+    row = F.col("place.row")
+    first_rows = pieces.groupBy("path", "place.split").agg(F.min(row).alias("edge")).select("edge")
+    open_rows = pieces.where(~F.col("closed")).select(F.explode(F.array(row, row + 1)))
+    edges = materialize(first_rows.union(open_rows))
+    whole, partial = (pieces.join(edges, row == F.col("edge"), how) for how in ("anti", "semi"))
+
+    end = F.when(F.col("closed"), F.col("place"))
+    joined = (
+        scan_in_order(partial, ["path"], ["place"], before=previous("place"), end=following(end))
+        # The first piece of a file is the text before any start tag.
+        .where(F.col("before").isNotNull())
+        .withColumn("end", F.coalesce(end, "end"))
+        .dropna(subset="end")
+        .groupBy("path", "end")
+        .agg(concat_in_order("record", "place", ""))
+    )
+    return whole.select("path", "place", "record").union(joined)

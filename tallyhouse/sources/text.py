@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.paths import decode_path
-from tallyhouse.operators.delimited import parse_delimited_records
+from tallyhouse.operators.delimited import PLAIN, Dialect, parse_delimited_records
+from tallyhouse.operators.ordered import concat_in_order, following, running_sum, scan_in_order
 from tallyhouse.sources import Paths, path_list
+from tallyhouse.storage.scratch import materialize
+
+# Compressed files for which Spark has no codec, and which it would read as if they were text.
+_UNDECODABLE = r"(?i)\.(xz|lzma|lzo|zip|7z|br)$"
 
 
 def _read(spark: SparkSession, paths: Paths) -> DataFrame:
@@ -32,8 +39,51 @@ def scan_stop_list(spark: SparkSession, path: str | None) -> DataFrame:
     return scan_text_lines(spark, path).withColumnRenamed("line", "word")
 
 
+def scan_pieces(spark: SparkSession, paths: Paths, separator: str | None) -> DataFrame:
+    """Each `piece` between separators, or each whole file, with its `path` and its `place`.
+
+    A place is the offset of a `split` and a `row` number that counts on by one within the split.
+    A file that cannot be decoded fails the job and is named.
+    """
+    files = spark.read.text(
+        path_list(paths), wholetext=separator is None, lineSep=separator, recursiveFileLookup=True
+    )
+    if undecodable := [name for name in files.inputFiles() if re.search(_UNDECODABLE, name)]:
+        raise ValueError(f"there is no codec for {min(undecodable)}")
+    split = F.col("_metadata.file_block_start").alias("split")
+    return files.select(
+        decode_path("_metadata.file_path").alias("path"),
+        F.struct(split, F.monotonically_increasing_id().alias("row")).alias("place"),
+        F.col("value").alias("piece"),
+    )
+
+
+def scan_record_texts(spark: SparkSession, paths: Paths, dialect: Dialect = PLAIN) -> DataFrame:
+    """The text of each delimited record as `line`. Protected record ends do not end a record.
+
+    Files are read in parallel even so: a running count of the enclosing characters tells for each
+    record end whether it lies within a field.
+    """
+    if not dialect.protects and dialect.record_end == PLAIN.record_end:
+        return scan_text_lines(spark, paths)
+    pieces, piece = scan_pieces(spark, paths, dialect.record_end), F.col("piece")
+    if not dialect.protects:
+        return pieces.select(piece.alias("line"))
+
+    in_file = (["path"], ["place"])
+    marks = running_sum(dialect.enclosing_marks(piece))
+    counted = scan_in_order(materialize(pieces), *in_file, marks=marks)
+    end = F.when((F.col("marks") % 2 == 0) & ~dialect.escapes_its_end(piece), F.col("place"))
+    return (
+        scan_in_order(counted, *in_file, next_end=following(end))
+        .groupBy("path", F.coalesce(end, "next_end"))
+        .agg(concat_in_order("piece", "place", dialect.record_end).alias("line"))
+        .select("line")
+    )
+
+
 def scan_delimited_records(
-    spark: SparkSession, paths: Paths, schema: str, separator: str = ",", strict: bool = True
+    spark: SparkSession, paths: Paths, schema: str, dialect: Dialect = PLAIN, strict: bool = True
 ) -> DataFrame:
     """Delimited files as a typed table; `parse_delimited_records` gives the rules."""
-    return parse_delimited_records(scan_text_lines(spark, paths), schema, separator, strict)
+    return parse_delimited_records(scan_record_texts(spark, paths, dialect), schema, dialect, strict)

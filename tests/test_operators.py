@@ -11,7 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import graphs, maps, tokens
-from tallyhouse.operators.delimited import parse_delimited_records
+from tallyhouse.operators.delimited import Dialect, parse_delimited_records
 from tallyhouse.operators.joins import join_summary
 from tallyhouse.operators.neighbours import nearest_by_cosine
 from tallyhouse.operators.ordered import (
@@ -119,11 +119,10 @@ def test_a_wide_map_is_printed_in_parts_with_the_same_result(table, as_on_a_clus
     assert_same_rows(maps.print_entries(rows, "k", "entry", "n", "m", per_part=2), whole)
 
 
-@pytest.mark.parametrize("max_inline", [0, 10])
-def test_kept_word_sequences_with_a_short_and_a_long_stop_list(table, max_inline):
+def test_kept_word_sequences(table):
     lines = table([(1, "The cat, the dog"), (2, "the"), (3, "b a b")], "line_no int, line string")
     stop_list = table([("the",), ("Dog",)], "word string")
-    sequences = tokens.kept_word_sequences(lines, stop_list, max_inline)
+    sequences = tokens.kept_word_sequences(lines, stop_list)
     assert_same_rows(sequences, [(["cat", "dog"],), (["b", "a", "b"],)])
 
 
@@ -135,7 +134,7 @@ def test_strict_delimited_parsing_names_the_bad_line(table):
 
 def test_delimited_parsing_of_other_types_and_separators(table):
     lines = table([("1.5|true",), ("|null",), ("a|true",)], "line string")
-    parsed = parse_delimited_records(lines, "size double, done boolean", separator="|")
+    parsed = parse_delimited_records(lines, "size double, done boolean", Dialect("|"))
     assert tuples(parsed) == [(1.5, True, "OK"), (None, None, "OK"), (None, None, "BAD_SIZE")]
 
 

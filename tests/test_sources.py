@@ -4,23 +4,22 @@ from __future__ import annotations
 
 import gzip
 import json
+import random
 import re
 from collections import Counter
 
-import pyarrow as pa
-from hypothesis import given, settings
-from hypothesis import strategies as st
+import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.logs.records import cut_records
 from tallyhouse.plans.users.record import USER_AVRO_SCHEMA
+from tallyhouse.session import session_settings
 from tallyhouse.sinks.avro import sink_avro_partition
 from tallyhouse.sinks.jdbc import sink_jdbc
 from tallyhouse.sources import text
 from tallyhouse.sources.avro import scan_avro_years
 from tallyhouse.sources.jdbc import scan_jdbc_split
 from tallyhouse.sources.tagged import scan_tagged_records
-from tallyhouse.sources.tagged_ranges import RangeReader
 from tests.support import assert_same_rows, tuples, write_files
 
 # Made up for the test: a log with every kind of damage.
@@ -54,47 +53,65 @@ def test_delimited_files(spark, tmp_path):
     assert_same_rows(users.drop("status"), [(None, None), (None, "al"), (1, "a"), (2, "")])
 
 
-@settings(max_examples=300, deadline=None, database=None)
-@given(
-    pieces=st.lists(st.sampled_from(["<E>", "</E>", "<", "/E>", "</E", "é", "\n"]), min_size=1),
-    split=st.integers(1, 30),
-    block=st.integers(1, 12),
-)
-def test_ranges_give_the_records_of_one_sequential_read(tmp_path_factory, pieces, split, block):
-    content = "".join(pieces).encode()
-    path = tmp_path_factory.getbasetemp() / "ranges.xml"
-    path.write_bytes(content)
-    ranges = [
-        {"path": f"file:{path}", "length": len(content), "begin": begin, "end": begin + split}
-        for begin in range(0, len(content), split)
+def in_splits_of(spark, n_bytes: int):
+    return session_settings(spark, {"spark.sql.files.maxPartitionBytes": str(n_bytes)})
+
+
+@pytest.mark.parametrize("split_bytes", [151, 10**6])
+def test_splits_give_the_records_of_one_sequential_read(spark, tmp_path, as_on_a_cluster, split_bytes):
+    rng, pieces = random.Random(1), ["<E>", "</E>", "<", "<E", "/E>", "</E", "é", "\r\n"]
+    files = {str(n): "".join(rng.choices(pieces, k=rng.randrange(500))) for n in range(6)}
+    with in_splits_of(spark, split_bytes):
+        scanned = scan_tagged_records(spark, write_files(tmp_path, files), "<E>", "</E>")
+    assert tuples(scanned.orderBy("path", "place").select("path", "record")) == [
+        (f"file:{tmp_path}/{name}", record)
+        for name, content in sorted(files.items())
+        for record in re.findall("(?s)<E>.*?</E>", content)
     ]
-    batches = RangeReader(b"<E>", b"</E>", block).read_batches([pa.RecordBatch.from_pylist(ranges)])
-    records = [record for batch in batches for record in batch["bytes"].to_pylist()]
-    assert records == re.findall(b"(?s)<E>.*?</E>", content)
 
 
 def test_tagged_records_in_files_and_in_a_column_agree(spark, table, tmp_path):
     folder = write_files(tmp_path, {"a b+%20.xml": DAMAGED_LOG, "empty.xml": ""})
-    (tmp_path / "b.xml.gz").write_bytes(gzip.compress(DAMAGED_LOG.encode()))
     expected = [(record,) for record in DAMAGED_LOG_RECORDS]
-
-    scanned = scan_tagged_records(spark, folder, "<Event>", "</Event>", split_bytes=7)
-    assert_same_rows(scanned.select("record"), expected * 2)
+    with in_splits_of(spark, 50):
+        scanned = scan_tagged_records(spark, folder, "<Event>", "</Event>")
+    assert_same_rows(scanned.select("record"), expected)
     assert_same_rows(cut_records(table([(DAMAGED_LOG,)], "file_text string")), expected)
 
 
+def test_tagged_records_in_every_codec_and_on_the_session_s_file_systems(spark, table, tmp_path):
+    codecs = ["gzip", "bzip2", "deflate", "lz4", "snappy"]
+    for codec in codecs:
+        table([(DAMAGED_LOG,)], "value string").write.text(f"{tmp_path}/{codec}", compression=codec)
+    # Only Spark can open this mount, which exists nowhere but in the session's settings.
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.logs.link./in", f"file://{tmp_path}")
+    scanned = scan_tagged_records(spark, "viewfs://logs/in", "<Event>", "</Event>")
+    assert_same_rows(scanned.select("record"), [(each,) for each in DAMAGED_LOG_RECORDS] * len(codecs))
+
+
+@pytest.mark.parametrize("name", ["log.xml.xz", "log.xml.gz"])
+def test_a_file_that_cannot_be_decoded_is_named(spark, tmp_path, name):
+    with pytest.raises(Exception, match=name):
+        scan_tagged_records(spark, write_files(tmp_path, {name: DAMAGED_LOG}), "<Event>", "</Event>")
+
+
+def test_a_long_unterminated_record_is_skipped(spark, tmp_path):
+    folder = write_files(tmp_path, {"a": "<E>kept</E>" + f"<E>{'x' * 300}</e>" * 100_000})
+    assert tuples(scan_tagged_records(spark, folder, "<E>", "</E>").select("record")) == [("<E>kept</E>",)]
+
+
 def test_one_large_file_is_read_by_several_tasks(spark, tmp_path):
     records = [f"«{number}»" for number in range(300)]
-    folder = write_files(tmp_path, {"big": "\n".join(records)})
-    scanned = scan_tagged_records(spark, folder, "«", "»", split_bytes=333)
-    rows = tuples(scanned.select("record", F.spark_partition_id()))
+    with in_splits_of(spark, 333):
+        scanned = scan_tagged_records(spark, write_files(tmp_path, {"big": "\n".join(records)}), "«", "»")
+    rows = tuples(scanned.select("record", "place.split"))
     assert sorted(record for record, _ in rows) == sorted(records)
-    assert len({task for _, task in rows}) > 1
+    assert len({split for _, split in rows}) > 1
 
 
 def test_identical_tags_are_read_from_the_top(spark, tmp_path):
     folder = write_files(tmp_path, {"a": "$$one$$ between $$two$$ $$tail"})
-    scanned = scan_tagged_records(spark, folder, "$$", "$$", split_bytes=3)
+    scanned = scan_tagged_records(spark, folder, "$$", "$$")
     assert_same_rows(scanned.select("record"), [("$$one$$",), ("$$two$$",)])
 
 
