@@ -42,6 +42,13 @@ def element_text(record: Column | str, element: str) -> Column:
     return F.substr(F.nullif(found, F.lit("")), F.lit(2))
 
 
+def first_element_text(record: Column | str, element: str) -> Column:
+    """Like `element_text`, but null if the first element of that name is self-closing."""
+    name = re.escape(element)
+    pattern = rf"(?s)<{name}(?:\s[^>]*+|/)?(?:(?<!/)(>.*?)</{name}>|>.*)"
+    return F.substr(F.nullif(F.regexp_extract(record, pattern, 1), F.lit("")), F.lit(2))
+
+
 def attribute_text(record: Column | str, attribute: str) -> Column:
     """The raw value of the first attribute of that name, in either kind of quotes, or null."""
     name = re.escape(attribute)

@@ -8,62 +8,55 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.markup import element_text
 from tallyhouse.functions.times import week_start
 from tallyhouse.plans.logs.records import EVENT_ID, cut_records, record_number
-from tallyhouse.storage.merges import merge, not_yet_in, partitions_of
+from tallyhouse.storage.merges import not_yet_in, partitions_of
 from tallyhouse.storage.scratch import materialize, scratch_scope
 from tallyhouse.storage.store import Append, Store, Table
 
-ARCHIVE = Table(
-    "archive",
-    "host string, channel string, record_no bigint, copies bigint, file_id bigint, code string,"
-    " collected_at timestamp_ntz, record string, bucket int",
-    keys=("host", "channel", "record_no"),
-    partition="bucket",
-)
-UNIDENTIFIED_RECORDS = Table("unidentified_records", "file_id bigint, host string, record string")
-MERGED_FILES = Table("merged_files", "file_id bigint", keys=("file_id",))
-
-# Runs of this many record numbers share a bucket, so that one export touches few buckets.
-_RECORDS_PER_RUN = 65_536
 
-
-def _one_row_per_record(copies: DataFrame) -> DataFrame:
+def _one_row_per_record(table: Table, copies: DataFrame) -> DataFrame:
     """Count a record's copies, and keep that of the latest file, there with the least code."""
     age = F.expr("TIMESTAMP_NTZ '1970-01-01'") - F.col("collected_at")
     preference = (age, F.bitwise_not("file_id"), F.col("code").isNull())
     kept = ["code", "record", "file_id", "collected_at"]
     return (
-        copies.groupBy(*ARCHIVE.keys, "bucket")
+        copies.groupBy(*table.keys)
         .agg(F.sum("copies").alias("copies"), F.min(F.struct(*preference, *kept)).alias("best"))
         .withColumns({name: F.col("best")[name] for name in kept})
     )
 
 
+ARCHIVE = Table(
+    "archive",
+    "host string, channel string, record_no bigint, copies bigint, file_id bigint, code string,"
+    " collected_at timestamp_ntz, record string",
+    keys=("host", "channel", "record_no"),
+    fold=_one_row_per_record,
+)
+UNIDENTIFIED_RECORDS = Table("unidentified_records", "file_id bigint, host string, record string")
+MERGED_FILES = Table("merged_files", "file_id bigint", keys=("file_id",))
+
+
 def merge_log_files(files: DataFrame, store: Store) -> None:
-    """Upsert the records of the files that were not merged before, in one commit.
+    """Upsert the records of the files that were not merged before.
 
-    Records without a channel or a number cannot be recognized again, and are set aside.
+    The files are parsed once, and committed one week of collection at a time, so that a stop loses
+    little. Records without a channel or a number cannot be recognized again, and are set aside.
     """
+    parsed = {
+        "channel": element_text("record", "Channel"),
+        "record_no": record_number("record"),
+        "code": element_text("record", EVENT_ID),
+        "copies": F.lit(1),
+    }
+    identified = F.col("channel").isNotNull() & F.col("record_no").isNotNull()
     with scratch_scope(store.spark):
-        new = not_yet_in(store, MERGED_FILES, files)
-        parsed = {
-            "channel": element_text("record", "Channel"),
-            "record_no": record_number("record"),
-            "code": element_text("record", EVENT_ID),
-        }
-        records = materialize(cut_records(new).withColumns(parsed))
-        identified = F.col("channel").isNotNull() & F.col("record_no").isNotNull()
-        bucket = store.bucket("host", "channel", F.floor(F.col("record_no") / _RECORDS_PER_RUN))
-        batch = records.where(identified).withColumns({"copies": F.lit(1), "bucket": bucket})
-        store.commit(
-            merge(store, ARCHIVE, batch, _one_row_per_record),
-            Append(UNIDENTIFIED_RECORDS, records.where(~identified)),
-            Append(MERGED_FILES, new),
-        )
-
-
-def merge_log_files_by_week(files: DataFrame, store: Store) -> None:
-    """Merge the files one week of collection at a time, so that a stop loses little work."""
-    dated = files.withColumn("week", week_start("collected_at"))
-    pending = dated.join(store.read(MERGED_FILES), "file_id", "left_anti")
-    for week in sorted(partitions_of(pending, "week")):
-        merge_log_files(dated.where(F.col("week") == week).drop("week"), store)
+        new = not_yet_in(store, MERGED_FILES, files).withColumn("week", week_start("collected_at"))
+        file_ids = materialize(new.select("file_id", "week"), partition_by="week")
+        records = materialize(cut_records(new).withColumns(parsed), partition_by="week")
+        for week in sorted(partitions_of(file_ids, "week")):
+            in_week = F.col("week") == week
+            store.commit(
+                Append(ARCHIVE, records.where(in_week & identified)),
+                Append(UNIDENTIFIED_RECORDS, records.where(in_week & ~identified)),
+                Append(MERGED_FILES, file_ids.where(in_week)),
+            )

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.markup import attribute_text, data_field, element_text
+from tallyhouse.functions.markup import attribute_text, data_field, first_element_text
 from tallyhouse.functions.times import parse_utc_time
 from tallyhouse.operators.columns import with_column_once
 from tallyhouse.plans.logs.records import EVENT_ID
@@ -60,7 +60,8 @@ def coded_messages(messages: DataFrame, *codes: str, **fields: Column) -> DataFr
         # A plain substring test spares most messages the patterns.
         mentions = (F.col("event_xml").contains(f">{code}</{EVENT_ID}>") for code in codes)
         messages = messages.where(reduce(operator.or_, mentions))
-    coded = with_column_once(timed_messages(messages), "code", element_text("event_xml", EVENT_ID))
+    first_id = first_element_text("event_xml", EVENT_ID)
+    coded = with_column_once(timed_messages(messages), "code", first_id)
     if codes:
         coded = coded.where(F.col("code").isin(*codes))
     for name, value in fields.items():

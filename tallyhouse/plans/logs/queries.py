@@ -60,7 +60,7 @@ def log_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_archive_merge(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The identities in the stored archive after all new log files are merged into it."""
     store = open_store(spark, root)
-    archive.merge_log_files_by_week(_files(spark, data_dir), store)
+    archive.merge_log_files(_files(spark, data_dir), store)
     return store.read(archive.ARCHIVE).select(*archive.ARCHIVE.keys, "copies", "file_id", "code")
 
 
@@ -160,3 +160,13 @@ def next_event_model(
 def host_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each host's days are in their codes, hours and accounts."""
     return score_host_days(_messages(spark, data_dir))
+
+
+def shared_account_logons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each remote logon, from how many other addresses its account was then logged on."""
+    return logons.shared_account_logons(_messages(spark, data_dir))
+
+
+def program_launch_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which programs start which others, so that rare or new launches stand out."""
+    return tracing.launch_baseline(_messages(spark, data_dir))

@@ -1,2 +1,3 @@
 -- with: host_events
-SELECT host, event_time, code, channel, record_no, first_received_at, messages FROM host_events
+SELECT host, event_time, opened_code AS code, channel, record_no, first_received_at, messages
+FROM host_events

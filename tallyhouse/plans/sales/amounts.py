@@ -9,6 +9,7 @@ from tallyhouse.functions.numbers import CENTS
 from tallyhouse.operators.joins import join_summary
 from tallyhouse.operators.quantiles import exact_percentiles
 from tallyhouse.operators.ranking import top_per_group
+from tallyhouse.storage.scratch import materialize
 
 # A KLL sketch of this size misplaces a percentile by under 0.04% of the rows, 99 times in 100.
 _SKETCH_SIZE = 8192
@@ -16,6 +17,7 @@ _SKETCH_SIZE = 8192
 
 def amount_outliers(sales: DataFrame, fence: int = 3) -> DataFrame:
     """Sales more than `fence` interquartile ranges outside their category's quartiles."""
+    sales = materialize(sales.select("delivery_id", "line_no", "category", "amount"))
     quartiles = exact_percentiles(sales, ["category"], "amount", q1=25, q3=75)
     amount, q1, q3 = F.col("amount"), F.col("q1"), F.col("q3")
     margin = (q3 - q1) * fence
@@ -48,6 +50,7 @@ def audit_sample(sales: DataFrame, per_shop: int = 100, seed: int = 0) -> DataFr
 
     A sale's lot is a hash of the line it came from, so every run draws the same rows.
     """
+    sales = materialize(sales.select("delivery_id", "line_no", "shop", "amount"))
     lot = F.xxhash64(F.lit(seed), "delivery_id", "line_no")
     drawn = top_per_group(sales, ["shop"], [lot, "delivery_id", "line_no"], per_shop)
     weight = F.greatest(F.count("*") / per_shop, F.lit(1.0)).alias("weight")

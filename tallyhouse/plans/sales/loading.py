@@ -10,14 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import CENTS
-from tallyhouse.operators.joins import join_summary
 from tallyhouse.operators.ranking import latest_per_key, newer_than
 from tallyhouse.plans.sales.deliveries import FILE, VERSION
 from tallyhouse.plans.sales.parsing import DOUBLE, is_accepted, judge_lines, validate_sale_dates
 from tallyhouse.plans.sales.totals import rejected_lines
 from tallyhouse.storage.merges import add_up, not_yet_in, partitions_of
 from tallyhouse.storage.scratch import materialize, scratch_scope
-from tallyhouse.storage.store import Append, Replace, Store, Table
+from tallyhouse.storage.store import Append, Store, Table
 
 SALES = Table(
     "sales",
@@ -36,14 +35,29 @@ TOTALS = Table(
     "totals",
     "shop string, category string, n_sales bigint, total decimal(28,2)",
     keys=("shop", "category"),
+    fold=add_up,
+)
+# The delivery of each file that counts now, and what each one that ever counted contributed.
+COUNTING_DELIVERIES = Table(
+    "counting_deliveries",
+    "feed string, file_name string, received_at timestamp_ntz, delivery_id bigint, month date",
+    fold=lambda _, rows: latest_per_key(rows, FILE, VERSION),
 )
 DELIVERY_TOTALS = Table(
     "delivery_totals",
-    "feed string, file_name string, received_at timestamp_ntz, delivery_id bigint,"
-    f" {TOTALS.schema}",
+    f"delivery_id bigint, {TOTALS.schema}, month date",
+    partition="month",
+    few_partitions=True,
 )
 
 
+def stored_verdicts(judged: DataFrame) -> DataFrame:
+    """Store judged lines, so that they are parsed once. Only rejected ones keep their text."""
+    line = F.when(~is_accepted(), F.col("line"))
+    unused = ("file_name", "received_at", "date_text", "amount_text")
+    return materialize(judged.withColumn("line", line).drop(*unused))
+
+
 def quarantine_rejected_lines(lines: DataFrame, store: Store) -> None:
     """Add the lines that the totals report leaves out to `QUARANTINE`, each once."""
     with scratch_scope(store.spark):
@@ -55,12 +69,12 @@ def load_sales(lines: DataFrame, store: Store) -> None:
     """Put every line of a new delivery into `SALES`, by month, or with a reason in `QUARANTINE`."""
     with scratch_scope(store.spark):
         new = not_yet_in(store, LOADED_DELIVERIES, lines)
-        judged = validate_sale_dates(judge_lines(new, CENTS))
+        judged = stored_verdicts(validate_sale_dates(judge_lines(new, CENTS)))
         sales = judged.where(is_accepted()).withColumn("sale_month", F.trunc("sale_date", "month"))
         store.commit(
             Append(SALES, sales),
             Append(QUARANTINE, rejected_lines(judged)),
-            Append(LOADED_DELIVERIES, new.select("delivery_id").distinct()),
+            Append(LOADED_DELIVERIES, judged.select("delivery_id").distinct()),
         )
 
 
@@ -75,6 +89,7 @@ def delivery_totals(lines: DataFrame) -> DataFrame:
         judge_lines(lines, CENTS)
         .groupBy(*FILE, *VERSION, *names)
         .agg(F.count("amount").alias("n_sales"), F.sum("amount").alias("total"))
+        .withColumn("month", F.trunc(F.col("received_at").cast("date"), "month"))
     )
 
 
@@ -82,26 +97,24 @@ def merge_delivery_totals(batch: DataFrame, store: Store) -> None:
     """Merge rows of `delivery_totals` into `TOTALS`, where only a file's latest delivery counts.
 
     If the batch brings a later delivery of a file, its sales are added and those of the delivery
-    that counted so far are taken back. Batches may come in any order.
+    that counted so far are taken back. Only their months are read. Batches may come in any order.
     """
-    stored = store.read(DELIVERY_TOTALS).withColumn("is_stored", F.lit(True))
-    rows = stored.unionByName(batch.select(DELIVERY_TOTALS.columns), allowMissingColumns=True)
-
-    version = F.struct(*VERSION)
-    deliveries = rows.select(*FILE, *VERSION, "is_stored").distinct()
-    counting = deliveries.groupBy(*FILE).agg(
-        F.max(F.when(F.col("is_stored"), version)).getField("delivery_id").alias("before"),
-        F.max(version).getField("delivery_id").alias("after"),
-    )
-    signs = counting.where(~F.col("before").eqNullSafe(F.col("after"))).select(
-        F.stack(F.lit(2), "after", F.lit(1), "before", F.lit(-1)).alias("delivery_id", "sign")
+    counting = store.read(COUNTING_DELIVERIES).select(*FILE, F.struct(*VERSION, "month").alias("old"))
+    is_later = F.col("old").isNull() | (F.struct(*VERSION, "month") > F.col("old"))
+    arriving = latest_per_key(batch.select(COUNTING_DELIVERIES.columns), FILE, VERSION)
+    winners = materialize(arriving.join(counting, FILE, "left").where(is_later))
+    losers = winners.select("old.*").dropna()
+
+    added = batch.join(winners, "delivery_id", "left_semi").select(DELIVERY_TOTALS.columns)
+    taken_back = (
+        store.read(DELIVERY_TOTALS, partitions_of(losers, "month"))
+        .join(losers, "delivery_id", "left_semi")
+        .withColumns({name: -F.col(name) for name in ("n_sales", "total")})
     )
-    signed = join_summary(rows, signs, ["delivery_id"])
-    sign = F.col("sign")
-    changes = signed.withColumns({name: F.col(name) * sign for name in ("n_sales", "total")})
     store.commit(
-        Replace(TOTALS, add_up(store, TOTALS, changes).rows.where(F.col("n_sales") > 0)),
-        Append(DELIVERY_TOTALS, signed.where(sign > 0)),
+        Append(TOTALS, add_up(TOTALS, added.unionByName(taken_back))),
+        Append(DELIVERY_TOTALS, added),
+        Append(COUNTING_DELIVERIES, winners),
     )
 
 
@@ -111,10 +124,7 @@ def update_totals_by_month(lines: DataFrame, store: Store) -> None:
     The lines are parsed once. A stopped run goes on with the first month it had not committed.
     """
     with scratch_scope(store.spark):
-        merged = store.read(DELIVERY_TOTALS).select(*FILE, *VERSION).distinct()
-        counting = latest_per_key(merged, FILE, VERSION)
-        unseen = newer_than(delivery_totals(lines), counting, FILE, VERSION)
-        month = F.trunc(F.col("received_at").cast("date"), "month")
-        pending = materialize(unseen.withColumn("month", month))
+        unseen = newer_than(delivery_totals(lines), store.read(COUNTING_DELIVERIES), FILE, VERSION)
+        pending = materialize(unseen, partition_by="month")
         for first_day in sorted(partitions_of(pending, "month")):
             merge_delivery_totals(pending.where(F.col("month") == first_day), store)

@@ -6,24 +6,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.words import text_lines
-from tallyhouse.operators.ranking import best_by, latest_per_key, newer_than
+from tallyhouse.operators.ranking import best_by, latest_per_key
 from tallyhouse.plans.text import FILE
 from tallyhouse.plans.text.counts import count_indexed_words, with_shelf
-from tallyhouse.storage.merges import partitions_of
 from tallyhouse.storage.scratch import materialize, scratch_scope
 from tallyhouse.storage.store import Append, Change, Replace, Store, Table
 
-_VERSION = ["changed_at", "revision_id"]
+_VERSION = ["changed_at", "revision_id", "applied_in"]
 
-# Postings are kept per file, so that one file can be taken out of a document it shares.
+
+def _drop_outdated(table: Table, rows: DataFrame) -> DataFrame:
+    """Drop the rows of each file that are older than its latest mark."""
+    version = F.struct(*_VERSION)
+    marks = rows.where(F.col("word").isNull()).groupBy(F.struct(*FILE).alias("file"))
+    outdated = (F.struct(*FILE) == F.col("file")) & (version < F.col("latest"))
+    return rows.join(marks.agg(F.max(version).alias("latest")), outdated, "left_anti")
+
+
+# Postings are kept per file, so that one file can be taken out of a document it shares. A revision
+# appends its postings and a mark, a row without a word. The original files have a null version.
 FILE_POSTINGS = Table(
     "file_postings",
-    "word string, folder string, file_name string, n bigint, bucket int",
-    partition="bucket",
-)
-APPLIED_REVISIONS = Table(
-    "applied_revisions",
-    "folder string, file_name string, changed_at timestamp_ntz, revision_id bigint",
+    "word string, folder string, file_name string, n bigint, changed_at timestamp_ntz,"
+    " revision_id bigint, applied_in bigint",
+    fold=_drop_outdated,
 )
 SHELF_INDEXES = Table(
     "shelf_indexes",
@@ -33,10 +39,6 @@ SHELF_INDEXES = Table(
 MERGED_INDEX = Table("merged_index", "word string, file_name string, n bigint")
 
 
-def _file_postings(lines: DataFrame, stop_list: DataFrame, store: Store) -> DataFrame:
-    return count_indexed_words(lines, stop_list, *FILE).withColumn("bucket", store.bucket(*FILE))
-
-
 def _add_up_documents(postings: DataFrame) -> DataFrame:
     return postings.groupBy("word", "file_name").agg(F.sum("n").alias("n"))
 
@@ -44,24 +46,22 @@ def _add_up_documents(postings: DataFrame) -> DataFrame:
 def build_index(lines: DataFrame, stop_list: DataFrame, store: Store) -> None:
     """Store the index of the original files, unless the store has an index already."""
     if not store.holds(FILE_POSTINGS):
-        store.commit(Replace(FILE_POSTINGS, _file_postings(lines, stop_list, store)))
+        postings = count_indexed_words(lines, stop_list, *FILE)
+        store.commit(Replace(FILE_POSTINGS, postings.withColumns(dict.fromkeys(_VERSION, F.lit(None)))))
 
 
 def revision_changes(revisions: DataFrame, stop_list: DataFrame, store: Store) -> list[Change]:
     """The changes that bring the stored index up to date with saved and deleted files.
 
-    Only a file's latest revision counts, and only if the store has not seen a later one. So
-    revisions may come late or twice. A null `file_text` deletes the file.
+    Nothing that is stored is read. Only a file's latest revision counts, and of its repeats only
+    the last one applied, so revisions may come late or twice. A null `file_text` deletes the file.
     """
-    applied = latest_per_key(store.read(APPLIED_REVISIONS), FILE, _VERSION)
-    fresh = newer_than(latest_per_key(revisions, FILE, _VERSION), applied, FILE, _VERSION)
-    fresh = materialize(fresh.withColumn("bucket", store.bucket(*FILE)))
-    touched = partitions_of(fresh, "bucket")
-
-    kept = store.read(FILE_POSTINGS, touched).join(fresh, FILE, "left_anti")
-    new_lines = fresh.select(*FILE, F.explode(text_lines("file_text")).alias("line"))
-    postings = kept.unionByName(_file_postings(new_lines, stop_list, store))
-    return [Replace(FILE_POSTINGS, postings, touched), Append(APPLIED_REVISIONS, fresh)]
+    numbered = revisions.withColumn("applied_in", F.lit(store.commits))
+    latest = materialize(latest_per_key(numbered, FILE, _VERSION))
+    lines = latest.withColumn("line", F.explode(text_lines("file_text")))
+    postings = count_indexed_words(lines, stop_list, *FILE, *_VERSION)
+    marks = latest.select(*FILE, *_VERSION)
+    return [Append(FILE_POSTINGS, postings.unionByName(marks, allowMissingColumns=True))]
 
 
 def apply_revisions(revisions: DataFrame, stop_list: DataFrame, store: Store) -> None:
@@ -72,7 +72,7 @@ def apply_revisions(revisions: DataFrame, stop_list: DataFrame, store: Store) ->
 
 def read_index(store: Store) -> DataFrame:
     """The stored index as postings per document."""
-    return _add_up_documents(store.read(FILE_POSTINGS))
+    return _add_up_documents(store.read(FILE_POSTINGS).where(F.col("word").isNotNull()))
 
 
 def index_shelves(lines: DataFrame, stop_list: DataFrame, store: Store) -> None:

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.storage.files import Location
-
 SCHEMAS = {
     "shop_feed_lines": (
         "delivery_id bigint, feed string, file_name string, received_at timestamp_ntz,"
@@ -35,29 +33,7 @@ SCHEMAS = {
     ),
 }
 
-# Tables whose rows take far longer to parse than to shuffle, with a column to deal them out by.
-_COSTLY_TO_PARSE = {
-    "shop_feed_lines": "line_no",
-    "text_lines": "line_no",
-    "event_log_files": "file_id",
-    "forwarded_events": "message_id",
-}
-_WORTH_SPREADING_BYTES = 512 * 1024
-# Half of Spark's smallest input split: below this, the scan leaves most cores idle.
-_BYTES_PER_BUSY_CORE = 2 * 1024 * 1024
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table.
-
-    A table of raw text in one compact file would be parsed by one or two cores, so its rows are
-    dealt out to all of them. Large tables have enough splits and are never shuffled here.
-    """
-    path = f"{data_dir}/{name}.parquet"
-    table = spark.read.schema(SCHEMAS[name]).parquet(path)
-    if name in _COSTLY_TO_PARSE:
-        cores = spark.sparkContext.defaultParallelism
-        size = Location(spark, path).file_size() or 0
-        if _WORTH_SPREADING_BYTES < size < cores * _BYTES_PER_BUSY_CORE:
-            return table.repartition(cores, _COSTLY_TO_PARSE[name])
-    return table
+    """Read an input table."""
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")

@@ -45,10 +45,9 @@ class Location:
         if self.exists():
             raise FileExistsError(f"{self} already exists")
 
-    def file_size(self) -> int | None:
-        """The length in bytes, or None for a folder."""
-        status = self._system.getFileStatus(self._path)
-        return status.getLen() if status.isFile() else None
+    def size(self) -> int:
+        """The bytes of this file, or of all files under this folder."""
+        return self._system.getContentSummary(self._path).getLength()
 
     def glob(self, pattern: str) -> list[str]:
         """The sorted paths that match `pattern`, relative to this folder."""

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
+import warnings
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -17,12 +19,17 @@ _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 def _application_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
+    on_one_machine = context.master.startswith("local")
     if shared := spark.conf.get("spark.checkpoint.dir", None):
+        if not on_one_machine and str(Location(spark, shared)).startswith("file:"):
+            warnings.warn(f"spark.checkpoint.dir is {shared}, which every machine must have mounted")
         return f"{shared.rstrip('/')}/{context.applicationId}"
     if context.getCheckpointDir() is None:
-        if not context.master.startswith("local"):
+        if not on_one_machine:
             raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
+        folder = tempfile.TemporaryDirectory(prefix="tallyhouse-", ignore_cleanup_errors=True)
+        atexit.register(folder.cleanup)
+        context.setCheckpointDir(folder.name)
     return context.getCheckpointDir()
 
 
@@ -45,13 +52,16 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope.reset(token)
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, spark: SparkSession | None = None, partition_by: str | None = None
+) -> DataFrame:
     """Compute `rows` once, store them, and return the stored table, read with `spark` if given.
 
     The result survives the loss of executors and has no lineage. Spark also knows its true size,
-    so a join broadcasts it only if it is under `spark.sql.autoBroadcastJoinThreshold`.
+    so a join broadcasts it only if it is under `spark.sql.autoBroadcastJoinThreshold`. A filter on
+    the column `partition_by` reads only the rows that it keeps.
     """
     spark = spark or rows.sparkSession
     path = scratch_path(spark, "table")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)

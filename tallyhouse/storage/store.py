@@ -6,6 +6,9 @@
 A batch only adds folders. It takes effect when its commit file, which lists the current folders,
 is renamed into place. A run that stops before then leaves the earlier state readable. A store has
 one writer at a time.
+
+Most updates are appends, which cost as much as their batch and not as the history. A table's `fold`
+combines the rows of several batches when they are read, and when small folders are compacted.
 """
 
 from __future__ import annotations
@@ -13,13 +16,15 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Collection
+from bisect import bisect_left
+from collections import defaultdict
+from collections.abc import Callable, Collection
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field
 from functools import cached_property
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,7 +33,8 @@ from tallyhouse.storage.scratch import scratch_path
 
 log = logging.getLogger(__name__)
 
-BUCKETS_SETTING = "spark.tallyhouse.store.buckets"
+# A partition is compacted once it has more folders than this.
+_MAX_FOLDERS = 8
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -38,6 +44,8 @@ class Table:
 
     Rows are shuffled by partition before a write, lest every task write a file to every folder. A
     table with `few_partitions` is better off without that.
+
+    `fold` reduces the rows of any consecutive batches to rows that mean the same, such as sums.
     """
 
     name: str
@@ -45,6 +53,7 @@ class Table:
     keys: tuple[str, ...] = ()
     partition: str | None = None
     few_partitions: bool = False
+    fold: Callable[[Table, DataFrame], DataFrame] | None = None
 
     @cached_property
     def fields(self) -> StructType:
@@ -77,27 +86,25 @@ Change = Append | Replace
 
 @dataclass(frozen=True)
 class _Commit:
-    buckets: int
     number: int = 0
     last_batch: int = -1
     folders: dict[str, list[str]] = field(default_factory=dict)
 
 
 class Store:
-    """The tables under `root`, as of the latest commit when the store was opened.
-
-    Some tables are split into buckets by a hash of their key, and an update rewrites only the
-    buckets it touches. Their number is fixed when the store is created: by `BUCKETS_SETTING`,
-    which should give buckets of about a gigabyte, or else one per core.
-    """
+    """The tables under `root`, as of the latest commit when the store was opened."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = Location(spark, root)
-        buckets = spark.conf.get(BUCKETS_SETTING, None) or spark.sparkContext.defaultParallelism
-        self._current = _Commit(int(buckets))
-        if commits := self.root.glob("_commits/*.json"):
-            self._current = _Commit(**json.loads((self.root / commits[-1]).read_text()))
+        self._current = _Commit()
+        if number := self._latest_number():
+            self._current = _Commit(**json.loads(self._commit_file(number).read_text()))
+
+    @property
+    def commits(self) -> int:
+        """The number of commits so far."""
+        return self._current.number
 
     @property
     def last_batch(self) -> int:
@@ -112,50 +119,31 @@ class Store:
         """The values, as text, of the partitions in which the table has rows."""
         return {folder.split("/")[0].partition("=")[2] for folder in self._folders(table)}
 
-    def bucket(self, *key: Column | str) -> Column:
-        """The bucket that rows with this key belong to."""
-        return F.pmod(F.xxhash64(*key), F.lit(self._current.buckets)).cast("int")
-
     def read(self, table: Table, partitions: Collection | None = None) -> DataFrame:
         """The committed rows of a table, or of the given partitions of it."""
-        folders = self._folders(table, partitions)
-        if not folders:
-            nulls = [F.lit(None).cast(each.dataType).alias(each.name) for each in table.fields]
-            return self.spark.range(1).select(*nulls).limit(0)
-        base = self.root / table.name
-        reader = self.spark.read.schema(table.schema).option("basePath", str(base))
-        prefix = base.escaped
-        return reader.parquet(*(f"{prefix}/{folder}" for folder in folders)).select(*table.columns)
+        return self._read(table, self._folders(table, partitions))
 
     def commit(self, *changes: Change, batch: int | None = None) -> None:
         """Write the changes, one per table, and make all of them visible at once."""
         if len({change.table.name for change in changes}) < len(changes):
             raise ValueError("a commit takes one change per table")
-        number = self._current.number + 1
-        version = f"{number:08d}-{uuid.uuid4().hex[:8]}"
 
-        def write(change: Change) -> list[str]:
-            return self._write(change, version)
+        def apply(change: Change) -> list[str]:
+            return self._apply(change)
 
         with ThreadPoolExecutor() as pool:
             in_session = inheritable_thread_target(self.spark)
-            writes = [pool.submit(in_session(write), change) for change in changes]
-        folders = dict(self._current.folders)
-        for change, written in zip(changes, writes):
-            kept = set(self._folders(change.table))
-            if isinstance(change, Replace):
-                kept -= set(self._folders(change.table, change.partitions))
-            folders[change.table.name] = sorted(kept.union(written.result()))
-
-        last_batch = self.last_batch if batch is None else batch
-        commit = _Commit(self._current.buckets, number, last_batch, folders)
-        with (self.root / f"_commits/{number:012d}.json").created_atomically() as draft:
+            writes = {each.table.name: pool.submit(in_session(apply), each) for each in changes}
+        folders = self._current.folders | {name: write.result() for name, write in writes.items()}
+
+        commit = _Commit(self.commits + 1, self.last_batch if batch is None else batch, folders)
+        with self._commit_file(commit.number).created_atomically() as draft:
             draft.write_text(json.dumps(asdict(commit)))
         self._current = commit
-        log.info("commit %d in %s: %s", number, self.root, [each.table.name for each in changes])
+        log.info("commit %d in %s: %s", commit.number, self.root, list(writes))
 
     def compact(self, table: Table) -> None:
-        """Rewrite a table that many batches have appended to, as one folder per partition."""
+        """Rewrite a whole table as one folder per partition, which is the fastest to read."""
         self.commit(Replace(table, self.read(table)))
 
     def unused_folders(self) -> list[str]:
@@ -172,6 +160,20 @@ class Store:
         present = self.root.glob("*/version=*") + self.root.glob("*/*/version=*")
         return [f"{self.root}/{each}" for each in present if each not in used and is_settled(each)]
 
+    def _commit_file(self, number: int) -> Location:
+        return self.root / f"_commits/{number:012d}.json"
+
+    def _latest_number(self) -> int:
+        """Commits are numbered without gaps, so a binary search finds the last without a listing."""
+
+        def is_missing(number: int) -> bool:
+            return not self._commit_file(number).exists()
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+
     def _folders(self, table: Table, partitions: Collection | None = None) -> list[str]:
         folders = self._current.folders.get(table.name, [])
         if partitions is None:
@@ -180,10 +182,44 @@ class Store:
         wanted = {f"{table.partition}={value}" for value in values}
         return [folder for folder in folders if folder.split("/")[0] in wanted]
 
-    def _write(self, change: Change, version: str) -> list[str]:
+    def _read(self, table: Table, folders: list[str]) -> DataFrame:
+        if not folders:
+            nulls = [F.lit(None).cast(each.dataType).alias(each.name) for each in table.fields]
+            return self.spark.range(1).select(*nulls).limit(0)
+        base = self.root / table.name
+        reader = self.spark.read.schema(table.schema).option("basePath", str(base))
+        prefix = base.escaped
+        rows = reader.parquet(*(f"{prefix}/{folder}" for folder in folders)).select(table.columns)
+        return table.fold(table, rows).to(table.fields) if table.fold else rows
+
+    def _apply(self, change: Change) -> list[str]:
+        """Write a change, and return the folders of its table, the oldest of a partition first."""
         table = change.table
+        replaced = set(self._folders(table, change.partitions) if isinstance(change, Replace) else ())
+        by_partition = defaultdict(list)
+        for folder in self._folders(table) + self._write(table, change.rows):
+            if folder not in replaced:
+                by_partition[folder.rpartition("/")[0]].append(folder)
+        return [each for folders in by_partition.values() for each in self._compacted(table, folders)]
+
+    def _compacted(self, table: Table, folders: list[str]) -> list[str]:
+        """Merge a partition's newest folders, from the first that is no larger than all after it.
+
+        A large folder is thus left alone until as much again has come. Sizes at least halve from
+        one folder to the next, so there are logarithmically many, and as few rewrites of a row.
+        """
+        if len(folders) <= _MAX_FOLDERS:
+            return folders
+        sizes = [(self.root / f"{table.name}/{folder}").size() for folder in folders]
+        for first, size in enumerate(sizes[:-1]):
+            if size <= sum(sizes[first + 1 :]):
+                return folders[:first] + self._write(table, self._read(table, folders[first:]))
+        return folders
+
+    def _write(self, table: Table, rows: DataFrame) -> list[str]:
+        version = f"{self.commits + 1:08d}-{uuid.uuid4().hex[:8]}"
         folder = self.root / table.name
-        rows = change.rows.select(*table.columns).to(table.fields)
+        rows = rows.select(*table.columns).to(table.fields)
         levels = [table.partition] if table.partition else []
         if levels and not table.few_partitions:
             # Merges small partitions into few files and splits a hot one over many tasks.

@@ -28,6 +28,7 @@ WINDOW_COUNTS = Table(
     "window_start timestamp_ntz, code string, n bigint, week date",
     keys=("window_start", "code"),
     partition="week",
+    fold=add_up,
 )
 ACTIVITY_SPANS = Table(
     "activity_spans",
@@ -35,7 +36,10 @@ ACTIVITY_SPANS = Table(
     partition="week",
 )
 HOURLY_COUNTS = Table(
-    "hourly_counts", "hour_start timestamp_ntz, on_time bigint, late bigint", ("hour_start",)
+    "hourly_counts",
+    "hour_start timestamp_ntz, on_time bigint, late bigint",
+    keys=("hour_start",),
+    fold=add_up,
 )
 LATE_EVENTS = Table(
     "late_events",
@@ -87,7 +91,7 @@ def keep_window_counts(
     def changes(events: DataFrame) -> list[Change]:
         windows = events.groupBy(F.window("event_time", length, slide), "code")
         counts = windows.agg(F.col("window.start").alias("window_start"), F.count("*").alias("n"))
-        return [add_up(store, WINDOW_COUNTS, counts.withColumn("week", week_start("window_start")))]
+        return [Append(WINDOW_COUNTS, counts.withColumn("week", week_start("window_start")))]
 
     return commit_each_batch(first_arrivals(messages, max_delay), store, changes, stateful=True)
 
@@ -137,7 +141,7 @@ def route_late_events(
         counts = events.groupBy(hour.alias("hour_start")).agg(
             F.count_if(~late).alias("on_time"), F.count_if(late).alias("late")
         )
-        return [add_up(store, HOURLY_COUNTS, counts), Append(LATE_EVENTS, events.where(late))]
+        return [Append(HOURLY_COUNTS, counts), Append(LATE_EVENTS, events.where(late))]
 
     return commit_each_batch(first_arrivals(messages, max_delay), store, changes, stateful=True)
 

@@ -55,7 +55,8 @@ def stream_search_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts raised when a newly saved text matches a saved search."""
     revisions = read_table(spark, data_dir, "text_revisions")
     lookups = (read_table(spark, data_dir, name) for name in ("stop_list", "saved_searches"))
-    return _replayed(revisions, "revision_id", text.raise_search_alerts, *lookups).read(text.ALERTS)
+    store = _replayed(revisions, "revision_id", text.raise_search_alerts, *lookups)
+    return store.read(text.ALERTS).drop("revision_range")
 
 
 def stream_event_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.functions.numbers import CENTS
-from tallyhouse.plans.sales.loading import QUARANTINE, TOTALS
+from tallyhouse.plans.sales.loading import QUARANTINE, TOTALS, stored_verdicts
 from tallyhouse.plans.sales.parsing import is_accepted, judge_lines
 from tallyhouse.plans.sales.totals import rejected_lines
-from tallyhouse.storage.merges import add_up
 from tallyhouse.storage.store import Append, Change, Store
 from tallyhouse.streaming.runner import commit_each_batch
 
@@ -18,9 +17,10 @@ from tallyhouse.streaming.runner import commit_each_batch
 def keep_sales_totals(lines: DataFrame, store: Store) -> DataStreamWriter:
     """Add arriving sales to `TOTALS` in exact cents, and put all other lines in `QUARANTINE`."""
 
-    def changes(judged: DataFrame) -> list[Change]:
+    def changes(batch: DataFrame) -> list[Change]:
+        judged = stored_verdicts(batch)
         sales = judged.where(is_accepted()).groupBy(*TOTALS.keys)
         totals = sales.agg(F.count("*").alias("n_sales"), F.sum("amount").alias("total"))
-        return [add_up(store, TOTALS, totals), Append(QUARANTINE, rejected_lines(judged))]
+        return [Append(TOTALS, totals), Append(QUARANTINE, rejected_lines(judged))]
 
     return commit_each_batch(judge_lines(lines, CENTS), store, changes)

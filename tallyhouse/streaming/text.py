@@ -10,21 +10,29 @@ from tallyhouse.functions.words import text_lines
 from tallyhouse.plans.text.counts import word_count_alnum
 from tallyhouse.plans.text.search import match_all_words, search_terms
 from tallyhouse.plans.text.stored_index import revision_changes
-from tallyhouse.storage.merges import upsert
+from tallyhouse.storage.merges import add_up, not_yet_in
+from tallyhouse.storage.scratch import materialize
 from tallyhouse.storage.store import Append, Change, Store, Table
 from tallyhouse.streaming.runner import commit_each_batch
 
-WORD_COUNTS = Table("word_counts", "word string, n bigint", keys=("word",))
-ALERTS = Table("alerts", "revision_id bigint, search_id bigint, file_name string")
+WORD_COUNTS = Table("word_counts", "word string, n bigint", keys=("word",), fold=add_up)
+# Alerts are stored by ranges of revision ids, so that a batch looks for repeats only in its own.
+ALERTS = Table(
+    "alerts",
+    "revision_id bigint, search_id bigint, file_name string, revision_range bigint",
+    keys=("revision_id", "search_id"),
+    partition="revision_range",
+)
+_RANGE_BITS = 22
 
 
 def keep_word_counts(lines: DataFrame, store: Store) -> DataStreamWriter:
-    """Keep the normalized word counts of all lines so far in `WORD_COUNTS`."""
+    """Keep the normalized word counts of all lines so far in `WORD_COUNTS`, without any state."""
 
-    def changes(updated_counts: DataFrame) -> list[Change]:
-        return [upsert(store, WORD_COUNTS, updated_counts)]
+    def changes(batch: DataFrame) -> list[Change]:
+        return [Append(WORD_COUNTS, word_count_alnum(batch))]
 
-    return commit_each_batch(word_count_alnum(lines), store, changes, stateful=True)
+    return commit_each_batch(lines, store, changes)
 
 
 def keep_index(revisions: DataFrame, store: Store, stop_list: DataFrame) -> DataStreamWriter:
@@ -44,8 +52,8 @@ def raise_search_alerts(
 
     def changes(lines: DataFrame) -> list[Change]:
         matches = match_all_words(lines, terms, ["revision_id", "file_name"])
-        new = matches.join(store.read(ALERTS), ["revision_id", "search_id"], "left_anti")
-        return [Append(ALERTS, new)]
+        ranged = matches.withColumn("revision_range", F.shiftright("revision_id", _RANGE_BITS))
+        return [Append(ALERTS, not_yet_in(store, ALERTS, materialize(ranged)))]
 
     line = F.explode(text_lines("file_text")).alias("line")
     return commit_each_batch(revisions.select("revision_id", "file_name", line), store, changes)

@@ -19,6 +19,7 @@ from tallyhouse.plans.text.queries import index_apply_revisions, index_merge_she
 from tallyhouse.plans.users import changes
 from tallyhouse.plans.users.queries import users_apply_changes
 from tallyhouse.sources.tables import read_table
+from tallyhouse.sources.text import scan_stop_list
 from tallyhouse.storage.store import Store
 from tests.awkward_rows import START, event_xml
 from tests.support import assert_matches_sql, assert_same_rows, sql_frame, tuples
@@ -113,6 +114,47 @@ def test_revisions_may_come_twice_and_out_of_order(store, read, finish_with):
     assert_same_rows(stored_index.read_index(store), before)
 
 
+def sales_history(spark, store, first: int, count: int) -> None:
+    lines = spark.range(first, first + count).selectExpr(
+        "id div 100 AS delivery_id",
+        "'f' AS feed",
+        "string(id div 100 % 400) AS file_name",
+        "timestamp_ntz '2024-01-01' AS received_at",
+        "concat('d\t', md5(string(id)), '\ttea\t1') AS line",
+    )
+    loading.update_totals_by_month(lines, store)
+
+
+def revision_history(spark, store, first: int, count: int) -> None:
+    revisions = spark.range(first, first + count).selectExpr(
+        "id AS revision_id",
+        "'x' AS folder",
+        "string(id * 199 % 40000) AS file_name",
+        "timestamp_ntz '2024-01-01' AS changed_at",
+        "md5(string(id)) AS file_text",
+    )
+    stored_index.apply_revisions(revisions, scan_stop_list(spark, None), store)
+
+
+def log_history(spark, store, first: int, count: int) -> None:
+    record = "<Event><Channel>c</Channel><EventRecordID>%d</EventRecordID>%s</Event>"
+    files = spark.range(first, first + count).selectExpr(
+        "id AS file_id",
+        "string(id % 200) AS host",
+        "timestamp_ntz '2024-01-01' AS collected_at",
+        f"format_string('{record}', id % 40000, md5(string(id))) AS file_text",
+    )
+    archive.merge_log_files(files, store)
+
+
+@pytest.mark.parametrize("update", [sales_history, revision_history, log_history])
+def test_a_small_batch_over_many_keys_writes_few_bytes(spark, store, update):
+    update(spark, store, 0, 40_000)
+    history = store.root.size()
+    update(spark, store, 40_000, 200)
+    assert 0 < store.root.size() - history < history / 20
+
+
 def test_each_shelf_gets_an_index_of_its_own(finish_with, tmp_path):
     store = finish_with(index_merge_shelves)
     shelves = store.read(stored_index.SHELF_INDEXES).select("shelf").distinct().count()

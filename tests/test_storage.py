@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.cli import main
 from tallyhouse.storage.files import Location
-from tallyhouse.storage.merges import add_up, upsert
+from tallyhouse.storage.merges import add_up, merge, upsert
 from tallyhouse.storage.scratch import materialize, scratch_path, scratch_scope
 from tallyhouse.storage.store import Append, Replace, Store, Table
 from tests.support import assert_same_rows
@@ -27,8 +28,8 @@ def store(spark, table, tmp_path) -> Store:
 
 
 def test_merges_rewrite_only_the_partitions_they_touch(store, table):
-    untouched = store.read(COUNTS, [2]).inputFiles()
-    store.commit(add_up(store, COUNTS, table([("a", 5, 1)], COUNTS.schema)))
+    untouched, add = store.read(COUNTS, [2]).inputFiles(), partial(add_up, COUNTS)
+    store.commit(merge(store, COUNTS, table([("a", 5, 1)], COUNTS.schema), add))
     store.commit(upsert(store, COUNTS, table([("c", 9, None), ("d", 2, 3)], COUNTS.schema)))
 
     assert_same_rows(store.read(COUNTS), [("a", 6, 1), ("b", 1, 2), ("c", 9, None), ("d", 2, 3)])
@@ -55,6 +56,21 @@ def test_compacting_keeps_the_rows_and_the_stream_position(store, table):
     assert len(store.read(COUNTS, [1]).inputFiles()) == 1 and store.last_batch == 4
 
 
+def test_small_folders_are_compacted_and_a_large_one_is_left_alone(spark, table, tmp_path):
+    sums = Table("sums", "key bigint, n bigint", keys=("key",), fold=add_up)
+    store = Store(spark, str(tmp_path))
+    store.commit(Append(sums, spark.range(50_000).selectExpr("id AS key", "1 AS n")))
+    large = set(store.read(sums).inputFiles())
+    for batch in range(18):
+        store.commit(Append(sums, table([(0, 1), (batch + 1, -1)], sums.schema)))
+        store = Store(spark, str(tmp_path))
+        assert store.commits == batch + 2
+
+    files = set(store.read(sums).inputFiles())
+    assert large <= files and len({Path(file).parent for file in files}) <= 8
+    assert_same_rows(store.read(sums).where("key < 20"), [(0, 19), (19, 1)])
+
+
 def test_a_failed_commit_changes_no_table(spark, store, table):
     failing = spark.range(1).select(F.raise_error(F.lit("disk full")).cast("string").alias("note"))
     with pytest.raises(Exception, match="disk full"):

@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyhouse.cli import main
-from tallyhouse.plans.sales.loading import QUARANTINE, TOTALS
+from tallyhouse.plans.sales.loading import QUARANTINE, TOTALS, load_sales
 from tallyhouse.plans.text.stored_index import read_index
 from tallyhouse.sources.tables import SCHEMAS
 from tallyhouse.storage.store import Store
@@ -18,7 +18,7 @@ from tallyhouse.streaming import events, sales, text
 from tallyhouse.streaming.replay import replay
 from tallyhouse.streaming.runner import catch_up, commit_each_batch, read_inbox
 from tests.awkward_rows import START, event_xml
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, final_plan, tuples
 
 HOUR = START.replace(minute=0)
 
@@ -85,6 +85,65 @@ def test_window_counts_survive_a_crash_and_ignore_later_copies(stream, crash):
     assert_same_rows(counts, [(at(-30), "1", 2), (at(0), "1", 2)])
 
 
+def test_word_counts_survive_a_crash_and_write_only_their_batch(stream, crash):
+    deliver = stream(text.keep_word_counts, "text_lines")
+    crash(deliver, ("x", "a", 1, " ".join(f"w{n}" for n in range(100_000))))
+    history = deliver().root.size()
+    store = deliver(("x", "a", 2, " ".join(f"w{n}" for n in range(0, 100_000, 500))))
+    assert store.root.size() - history < history / 20
+    assert_same_rows(store.read(text.WORD_COUNTS).groupBy("n").count(), [(1, 99_800), (2, 200)])
+
+
+def test_alerts_are_compared_only_with_those_of_nearby_revisions(stream, table, monkeypatch):
+    lookups = table([], "stop_list"), table([(1, "cat")], "saved_searches")
+    deliver = stream(text.raise_search_alerts, "text_revisions", *lookups)
+    old, recent = ((revision_id, "x", "a", START, "cat") for revision_id in (1, 2**40))
+    deliver(old, recent)
+    read, alerts_read = Store.read, []
+
+    def watched_read(*arguments):
+        alerts_read.extend(read(*arguments).collect())
+        return read(*arguments)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Store, "read", watched_read)
+        store = deliver(recent)
+    assert [row.revision_id for row in alerts_read] == [2**40]
+    assert store.read(text.ALERTS).count() == 2
+
+
+@pytest.mark.parametrize(
+    ("job", "result", "n_rows"),
+    [
+        (events.keep_window_counts, events.WINDOW_COUNTS, 8),
+        (events.keep_host_activity, events.ACTIVITY_SPANS, 2),
+        (events.route_late_events, events.HOURLY_COUNTS, 2),
+        (events.pair_logons, events.LOGON_PAIRS, 2),
+    ],
+)
+def test_clocks_in_the_first_and_the_last_year(stream, job, result, n_rows):
+    deliver, numbers = stream(job, "forwarded_events"), itertools.count()
+    times = ["0001-01-01T00:00:00.000000Z", "9999-12-31T23:59:59.999999Z"]
+    for code in ("4624", "4634"):
+        texts = (event_xml(time, code, TargetLogonId="0x1") for time in times)
+        store = deliver(*((next(numbers), "h", START, xml) for xml in texts))
+    assert store.read(result).count() == n_rows
+
+
+def test_sales_lines_are_parsed_before_their_outputs_are_written(stream, monkeypatch, table):
+    commit, plans = Store.commit, []
+
+    def watched_commit(self, *changes, **options):
+        plans.extend(final_plan(change.rows) for change in changes)
+        commit(self, *changes, **options)
+
+    monkeypatch.setattr(Store, "commit", watched_commit)
+    line = (1, "f", "a", START, 1, "01/01/2024\ts\ttea\t1")
+    store = stream(sales.keep_sales_totals, "shop_feed_lines")(line)
+    load_sales(table([line], "shop_feed_lines"), store)
+    assert len(plans) == 5 and not any("split(" in plan for plan in plans)
+
+
 def test_a_lost_checkpoint_is_an_error_rather_than_skipped_input(spark, stream, tmp_path):
     Store(spark, f"{tmp_path}/store").commit(batch=5)
     deliver = stream(sales.keep_sales_totals, "shop_feed_lines")
