@@ -1,101 +1,124 @@
-"""Nearest neighbours of sparse vectors by cosine similarity, without comparing all pairs.
+"""The exact nearest neighbours of sparse vectors by cosine similarity.
 
-Vectors are rows of (item, feature, weight). An item is compared with the leaders of its features:
-the items in which a feature weighs most, and which therefore gain most from sharing it. The work
-is linear in the number of rows. The similarities that are returned are exact.
+Vectors are rows of (item, feature, weight). The search has two passes:
+
+1. An item is compared with the leaders of its features, the items in which a feature weighs most.
+   That gives it a `floor`: a similarity that enough neighbours are known to reach.
+2. Every pair whose upper bound beats the floor is scored. As in MaxScore (Turtle and Flood, 1995),
+   an item does not follow its commonest features as long as they cannot add up to much. They are
+   only looked up for the pairs that its other features bring close enough.
+
+Of equal vectors, only as many are searched as one item can need. A hot feature is a hot join key,
+which adaptive execution splits.
 """
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.graphs import both_directions
 from tallyhouse.operators.joins import join_summary
+from tallyhouse.operators.ordered import running_sum, scan_in_order
 from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.storage.scratch import materialize
 
-log = logging.getLogger(__name__)
-
-# This many items are also searched exhaustively, to measure what the leaders miss.
-_PROBES = 64
+# The part of the floor that skipped features may make up. More would leave many pairs undecided.
+_SKIPPED_SHARE = 0.5
+_ROUNDING = 1e-12
 
 
-def nearest_by_cosine(
-    vectors: DataFrame, limit: int, min_quality: float = 0.95, breadth: int | None = None
-) -> DataFrame:
-    """Up to `limit` rows of (item, other, similarity, place) per item. Weights must be positive.
+def nearest_by_cosine(vectors: DataFrame, limit: int) -> DataFrame:
+    """The `limit` most similar others of each item, as (item, other, similarity, place).
 
-    `breadth` is the number of leaders per feature and of pairs per item that are scored exactly.
-    It is doubled until, on the probe items, the similarities found sum to `min_quality` of the
-    best possible. The search becomes exhaustive as it widens, so that point is always reached.
+    Weights must be positive. Items that share no feature are no neighbours, and ties are open.
     """
-    if not 0 <= min_quality <= 1:
-        raise ValueError("min_quality must lie between 0 and 1")
     units = _unit_vectors(vectors)
-    probes = units.select("item").distinct().orderBy(F.xxhash64("item"), "item").limit(_PROBES)
-    probes = F.broadcast(materialize(probes))
-    attainable = _total_similarity(_best(_overlaps(units.join(probes, "item"), units), limit))
+    others = materialize(_searched(units, limit).toDF("other", "feature", "other_weight"))
 
-    breadth = breadth or 2 * limit
-    while True:
-        found = materialize(_search(units, limit, breadth))
-        attained = _total_similarity(found.join(probes, "item"))
-        log.info("breadth %d: the probes reach %.3f of %.3f", breadth, attained, attainable)
-        if attained >= min_quality * attainable - 1e-9:
-            return found
-        breadth *= 2
+    leaders = top_per_group(others, ["feature"], [F.desc("other_weight"), "other"], limit + 1)
+    promising = _best(_overlaps(units, materialize(leaders)), limit)
+    known = materialize(_looked_up(promising, units, others))
+    floors = known.groupBy("item").agg(
+        F.when(F.count("*") == limit, F.min("similarity")).otherwise(0.0).alias("floor")
+    )
+
+    features = _with_skipped(join_summary(units, floors, ["item"]), others)
+    slacks = features.groupBy("item", "floor").agg(
+        F.zeroifnull(F.max(F.when(F.col("skipped"), F.col("bound")))).alias("slack")
+    )
+    overlaps = _overlaps(join_summary(features.where(~F.col("skipped")), slacks, ["item", "floor"]), others)
+    contenders = materialize(overlaps.where(F.col("similarity") + F.col("slack") > F.col("floor")))
+    rests = _looked_up(contenders, features.where("skipped"), others)
+    scored = (
+        contenders.select(rests.columns)
+        .unionByName(rests)
+        .groupBy("item", "other")
+        .agg(F.sum("similarity").alias("similarity"))
+    )
+    both = scored.unionByName(known).groupBy("item", "other")
+    return _best(both.agg(F.max("similarity").alias("similarity")), limit)
 
 
 def _unit_vectors(vectors: DataFrame) -> DataFrame:
-    """The vectors scaled to length 1, with each item's number of features as `size`."""
     weight = F.col("weight")
-    lengths = vectors.groupBy("item").agg(
-        F.sqrt(F.sum(weight * weight)).alias("length"), F.count("*").alias("size")
-    )
+    vectors = materialize(vectors)
+    lengths = vectors.groupBy("item").agg(F.sqrt(F.sum(weight * weight)).alias("length"))
     scaled = join_summary(vectors, lengths, ["item"]).withColumn("weight", weight / F.col("length"))
-    return materialize(scaled.select("item", "size", "feature", "weight"))
+    return materialize(scaled.select("item", "feature", "weight"))
+
+
+def _searched(units: DataFrame, limit: int) -> DataFrame:
+    """The vectors, but of equal ones only `limit` and one more, who may be the searcher itself."""
+    entry = ("feature", F.round("weight", 12))
+    digests = {f"digest_{seed}": F.bit_xor(F.xxhash64(F.lit(seed), *entry)) for seed in (0, 1)}
+    shapes = units.groupBy("item").agg(*(value.alias(name) for name, value in digests.items()))
+    chosen = top_per_group(shapes, list(digests), ["item"], limit + 1)
+    return join_summary(units, chosen.select("item"), ["item"])
+
 
+def _with_skipped(units: DataFrame, others: DataFrame) -> DataFrame:
+    """Mark the commonest features of the items that can still improve on their floor as `skipped`.
 
-def _as_other(units: DataFrame) -> DataFrame:
-    return units.select("item", "size", "feature", "weight").toDF(
-        "other", "other_size", "feature", "other_weight"
+    `bound` is the most that a feature and all commoner ones can add to any similarity: no more than
+    their length, and no more than they add with the greatest weights that any item has for them.
+    """
+    spread = others.groupBy("feature").agg(
+        F.count("*").alias("holders"), F.max("other_weight").alias("top")
+    )
+    improvable = units.where(F.col("floor") < 1 - _ROUNDING)
+    summed = scan_in_order(
+        materialize(join_summary(improvable, spread, ["feature"])),
+        keys=["item"],
+        order=[F.desc("holders"), "feature"],
+        squares=running_sum(F.col("weight") * F.col("weight")),
+        products=running_sum(F.col("weight") * F.col("top")),
     )
+    bound = F.least(F.sqrt("squares"), "products").alias("bound")
+    skipped = (bound < _SKIPPED_SHARE * F.col("floor")).alias("skipped")
+    return materialize(summed.select("item", "floor", "feature", "weight", bound, skipped))
 
 
 def _overlaps(units: DataFrame, others: DataFrame) -> DataFrame:
-    """The dot products of different items, over the rows given for either side."""
+    """The dot products of different items over the given rows, with any floor and slack."""
+    limits = [name for name in ("floor", "slack") if name in units.columns]
     return (
-        units.join(_as_other(others), "feature")
+        units.join(others, "feature")
         .where(F.col("item") != F.col("other"))
-        .groupBy("item", "size", "other", "other_size")
+        .groupBy("item", "other", *limits)
         .agg(F.sum(F.col("weight") * F.col("other_weight")).alias("similarity"))
     )
 
 
-def _best(pairs: DataFrame, limit: int) -> DataFrame:
-    return top_per_group(pairs, ["item"], [F.desc("similarity"), "other"], limit)
-
-
-def _total_similarity(pairs: DataFrame) -> float:
-    return pairs.agg(F.sum("similarity")).first()[0] or 0.0
-
-
-def _search(units: DataFrame, limit: int, breadth: int) -> DataFrame:
-    leaders = materialize(top_per_group(units, ["feature"], [F.desc("weight"), "item"], breadth))
-    promising = _best(_overlaps(units, leaders), breadth)
-
-    # A pair is scored once, by looking up the features of its shorter vector in the longer one.
-    item_is_shorter = F.struct("size", "item") < F.struct("other_size", "other")
-    shorter = F.when(item_is_shorter, F.col("item")).otherwise(F.col("other"))
-    longer = F.when(item_is_shorter, F.col("other")).otherwise(F.col("item"))
-    pairs = promising.select(shorter.alias("item"), longer.alias("other")).distinct()
-    scored = (
-        pairs.join(units, "item")
-        .join(_as_other(units), ["other", "feature"])
-        .groupBy(F.col("item").alias("source"), F.col("other").alias("target"))
+def _looked_up(pairs: DataFrame, units: DataFrame, others: DataFrame) -> DataFrame:
+    """The dot products of the given pairs over the given rows."""
+    return (
+        pairs.select("item", "other")
+        .join(units, "item")
+        .join(others, ["other", "feature"])
+        .groupBy("item", "other")
         .agg(F.sum(F.col("weight") * F.col("other_weight")).alias("similarity"))
     )
-    return _best(both_directions(scored).toDF("item", "other", "similarity"), limit)
+
+
+def _best(pairs: DataFrame, limit: int) -> DataFrame:
+    return top_per_group(pairs, ["item"], [F.round("similarity", 12).desc(), "other"], limit)

@@ -1,22 +1,22 @@
-"""Segments of shops that sell a similar mix of categories."""
+"""Segments of shops that sell a similar mix of categories.
+
+This is k-means on flat (shop, category, share) rows, so every category keeps its own dimension and
+no vector is ever gathered. The means are a table with one row per category. Several attempts with
+different seeds run side by side in the same joins, and the tightest one wins.
+"""
 
 from __future__ import annotations
 
-import math
+import itertools
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import join_summary
 from tallyhouse.storage.scratch import materialize
 
-# The categories with the largest shares get a dimension each; the rest are hashed onto a few more.
-_OWN_DIMENSIONS = 256
-_SHARED_DIMENSIONS = 64
-_SHOPS_PER_TASK = 20_000
-_MIN_TASKS = 4
+# The search ends when no more than this share of the shops has a nearer mean than its own.
+_TOLERANCE = 0.005
 
 
 def category_shares(sales: DataFrame, min_sales: int) -> DataFrame:
@@ -28,76 +28,80 @@ def category_shares(sales: DataFrame, min_sales: int) -> DataFrame:
     return large_enough.select("shop", "n_sales", "category", share)
 
 
-def _share_vectors(shares: DataFrame) -> DataFrame:
-    """One vector of fixed length per shop, as `features`."""
-    weights = shares.groupBy("category").agg(F.round(F.sum("share"), 9).alias("weight"))
-    largest = weights.orderBy(F.desc("weight"), "category").limit(_OWN_DIMENSIONS)
-    own = [row.category for row in largest.collect()]
-    shared = len(own) + 1 + F.pmod(F.xxhash64("category"), F.lit(_SHARED_DIMENSIONS))
-    dimension = F.coalesce(F.nullifzero(F.array_position(F.lit(own), F.col("category"))), shared)
-    entries = F.map_from_entries(F.collect_list(F.struct("dimension", "share")))
-    values = F.transform(
-        F.sequence(F.lit(1), F.lit(len(own) + _SHARED_DIMENSIONS)),
-        lambda index: F.zeroifnull(F.try_element_at("entries", index)),
-    )
+def _distances(shares: DataFrame, members: DataFrame, attempts: int, segments: int) -> DataFrame:
+    """Per shop and attempt, the squared `distances` to the means of (shop, attempt, segment) rows.
+
+    A distance is expanded to |x|^2 - 2 x.m + |m|^2, so only the categories a shop sells need a
+    row. It is null for an empty segment, and rounded so that the order of sums decides no tie.
+    """
+    cells = range(attempts * segments)
+    placed = members.select("shop", (F.col("attempt") * segments + F.col("segment")).alias("cell"))
+    sizes = dict(placed.groupBy("cell").count().collect())
+    averages = (f"sum(if(cell = {cell}, share, 0)) / {sizes.get(cell, 1)}" for cell in cells)
+    by_category = shares.join(placed, "shop").groupBy("category")
+    means = materialize(by_category.agg(F.expr(f"array({', '.join(averages)}) AS mean")))
+    norms = means.selectExpr(*(f"sum(pow(mean[{cell}], 2))" for cell in cells)).first()
+
+    terms = [
+        f"round(abs(sum(share * (share - 2 * zeroifnull(mean[{cell}]))) + {norms[cell]!r}D), 12)"
+        if cell in sizes
+        else "double(NULL)"
+        for cell in cells
+    ]
+    of_attempts = (f"array({', '.join(terms[at : at + segments])})" for at in cells[::segments])
     return (
-        shares.groupBy("shop", dimension.alias("dimension"))
-        .agg(F.round(F.sum("share"), 12).alias("share"))
-        .groupBy("shop")
-        .agg(entries.alias("entries"))
-        .select("shop", array_to_vector(values).alias("features"))
+        shares.join(means, "category", "left")
+        .groupBy("shop", "n_sales")
+        .agg(F.expr(f"array({', '.join(of_attempts)}) AS all_distances"))
+        .select("shop", "n_sales", F.posexplode("all_distances").alias("attempt", "distances"))
     )
 
 
-def _cluster(vectors: DataFrame, shops: int, segments: int, attempts: int) -> DataFrame:
-    """The (shop, segment) rows of the best of several k-means runs."""
-    # K-means samples its first centres per partition, so the layout may depend on the data alone.
-    tasks = max(_MIN_TASKS, math.ceil(shops / _SHOPS_PER_TASK))
-    vectors = vectors.repartition(tasks, "shop").sortWithinPartitions("shop").persist()
-    try:
-        kmeans = KMeans(k=segments, maxIter=100, tol=1e-9, predictionCol="segment")
-        models = [kmeans.setSeed(seed).fit(vectors) for seed in range(attempts)]
-        best = min(models, key=lambda model: round(model.summary.trainingCost, 9))
-        return materialize(best.transform(vectors).select("shop", "segment"))
-    finally:
-        vectors.unpersist()
-
+def _seeds(shares: DataFrame, attempts: int, segments: int) -> DataFrame:
+    """One shop per attempt and segment, drawn by its distance from those before it (k-means++).
 
-def _distances_to_means(shares: DataFrame, assigned: DataFrame) -> DataFrame:
-    """Each shop's exact squared distance to the mean of its segment, over all categories.
-
-    It is expanded to |x|^2 - 2 x.m + |m|^2, so only the categories a shop sells need a row. The
-    broadcast tables have one row per segment.
+    Drawing ends early if every shop equals a seed.
     """
-    members = materialize(shares.join(assigned, "shop"))
-    sizes = assigned.groupBy("segment").agg(F.count("*").alias("shops"))
-    means = materialize(
-        members.join(F.broadcast(sizes), "segment")
-        .groupBy("segment", "category")
-        .agg(F.sum(F.col("share") / F.col("shops")).alias("mean"))
-    )
-    share, mean = F.col("share"), F.col("mean")
-    mean_norms = means.groupBy("segment").agg(F.sum(mean * mean).alias("mean_norm"))
-    distance = F.greatest(F.col("own_terms") + F.col("mean_norm"), F.lit(0.0))
-    return (
-        members.join(means, ["segment", "category"])
-        .groupBy("shop", "n_sales", "segment")
-        .agg(F.sum(share * (share - 2 * mean)).alias("own_terms"))
-        .join(F.broadcast(mean_norms), "segment")
-        .select("shop", "n_sales", "segment", distance.alias("distance"))
-    )
+    draw = -F.log(F.abs(F.xxhash64("shop", "attempt", "segment") / 2.0**63))
+    attempt = F.explode(F.lit(list(range(attempts)))).alias("attempt")
+    candidates = shares.select("shop", attempt, F.array(F.lit(1.0)).alias("distances"))
+    seeds = None
+    for segment in range(segments):
+        # Squaring once more favours far shops, so that two seeds rarely fall into one group.
+        chance = F.pow(F.array_min("distances"), 2)
+        drawn = materialize(
+            candidates.where(chance > 0)
+            .withColumn("segment", F.lit(segment))
+            .groupBy("attempt", "segment")
+            .agg(F.min_by("shop", draw / chance).alias("shop"))
+        )
+        seeds = drawn if seeds is None else seeds.unionByName(drawn)
+        if segment + 1 < segments:
+            candidates = _distances(shares, seeds, attempts, segment + 1)
+    return seeds
 
 
 def segment_shops(
-    sales: DataFrame, segments: int = 5, min_sales: int = 50, attempts: int = 3
+    sales: DataFrame, segments: int = 5, min_sales: int = 50, attempts: int = 8
 ) -> DataFrame:
     """Assign each shop with at least `min_sales` sales to a `segment`, numbered from 0.
 
     `distance` is the squared Euclidean distance of its category shares from the segment's mean.
+    There are fewer segments if there are fewer different mixes.
     """
-    shares = category_shares(sales, min_sales)
-    if shops := shares.select("shop").distinct().count():
-        assigned = _cluster(_share_vectors(shares), shops, segments, attempts)
-    else:
-        assigned = shares.select("shop", F.lit(0).alias("segment"))
-    return _distances_to_means(shares, assigned)
+    shares = materialize(category_shares(sales, min_sales))
+    members = _seeds(shares, attempts, segments)
+    least = F.array_min("distances")
+    own = F.get("distances", "segment")
+    for step in itertools.count():
+        measured = _distances(shares, members, attempts, segments)
+        measured = materialize(measured.join(members, ["shop", "attempt"], "left"))
+        outcomes = measured.groupBy("attempt").agg(
+            F.round(F.sum(least), 9).alias("cost"), F.avg((own > least).cast("int")).alias("misplaced")
+        )
+        best = outcomes.orderBy("cost", "attempt").first()
+        if best is None or (step > 0 and best.misplaced <= _TOLERANCE):
+            winner = measured.where(F.col("attempt") == (best.attempt if best else 0))
+            return winner.select("shop", "n_sales", "segment", own.alias("distance"))
+        nearest = (F.array_position("distances", least) - 1).cast("int")
+        members = measured.select("shop", "attempt", nearest.alias("segment"))

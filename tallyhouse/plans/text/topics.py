@@ -1,96 +1,106 @@
-"""The topics of the collection, learned with latent Dirichlet allocation."""
+"""The topics of the collection, learned by non-negative matrix factorization.
 
-from __future__ import annotations
+The weight of a word in a file is approximated as a sum over topics of the file's share in the topic
+times the topic's weight for the word. Both factors are tables, with one row per file and per word.
+Each is solved in turn from the other (alternating non-negative least squares: Kim and Park, 2008)
+by one join with all postings. Only a square matrix of topics by topics is ever collected.
+"""
 
-import math
+from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import VectorUDT
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from tallyhouse.operators.joins import join_summary
+from tallyhouse.operators.ordered import concat_in_order
+from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.plans.text import FILE
 from tallyhouse.plans.text.counts import count_indexed_words
 from tallyhouse.storage.scratch import materialize
 
-# Each step of the online optimizer learns from about this many files.
-_FILES_PER_STEP = 20_000
-# Smoother priors than MLlib's, with which files commit to a topic before it has taken shape.
-_TOPIC_PRIOR = 2.0
-_WORD_PRIOR = 1.0
+_SWEEPS = 40
+_NEGLIGIBLE = 1e-9
 
 
-def _sparse_vector(size: int, entries: Column) -> Column:
-    """An MLlib vector from sorted (index, n) entries. Spark builds none in SQL, but parses one."""
-    parts = F.struct(
-        F.lit(0).alias("type"),
-        F.lit(size).alias("size"),
-        entries.getField("index").alias("indices"),
-        entries.getField("n").alias("values"),
-    )
-    text = F.to_json(F.struct(parts.alias("vector")))
-    return F.from_json(text, StructType().add("vector", VectorUDT())).getField("vector")
+def _weighted(counts: DataFrame, n_files: int) -> DataFrame:
+    """Tf-idf `weight`s, of length 1 per file. Common words weigh little, but none is dropped."""
+    rarities = counts.groupBy("word").agg(F.log((n_files + 1) / F.count("*")).alias("rarity"))
+    weight = (1 + F.log("n")) * F.col("rarity")
+    raw = materialize(join_summary(counts, rarities, ["word"]).withColumn("weight", weight))
+    lengths = raw.groupBy(*FILE).agg(F.sqrt(F.sum(F.pow("weight", 2))).alias("length"))
+    scaled = (F.col("weight") / F.col("length")).alias("weight")
+    return materialize(join_summary(raw, lengths, FILE).select(*FILE, "word", scaled))
 
 
-def _model_vocabulary(postings: DataFrame, max_files: int, size: int) -> list[str]:
-    """The `size` most widespread words among those that link two to `max_files` files."""
-    spread = postings.groupBy("word").count().where(F.col("count").between(2, max_files))
-    return [row.word for row in spread.orderBy(F.desc("count"), "word").limit(size).collect()]
+def _non_negative_solution(gram: np.ndarray, products: Column) -> Column:
+    """For each row the x >= 0 that minimizes x' gram x - 2 x' products, by coordinate descent."""
 
+    @F.arrow_udf("array<double>")
+    def solve(rows: pa.Array) -> pa.Array:
+        targets = rows.flatten().to_numpy().reshape(-1, len(gram)).T
+        solution = np.zeros(targets.shape)
+        for topic in np.tile(np.flatnonzero(gram.diagonal()), _SWEEPS):
+            step = (targets[topic] - gram[topic] @ solution) / gram[topic, topic]
+            solution[topic] = np.maximum(solution[topic] + step, 0)
+        return pa.ListArray.from_arrays(np.arange(len(rows) + 1) * len(gram), solution.T.ravel())
+
+    return solve(products)
 
-def _count_vectors(postings: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """One vector of word counts per file that uses the vocabulary, which bounds its length."""
-    words = F.split(F.lit(" ".join(vocabulary)), " ")
-    numbered = postings.sparkSession.range(1).select(F.posexplode(words).alias("index", "word"))
-    entries = F.sort_array(F.collect_list(F.struct("index", "n")))
-    return (
-        postings.join(F.broadcast(numbered), "word")
-        .groupBy(*FILE)
-        .agg(_sparse_vector(len(vocabulary), entries).alias("features"))
-    )
+
+def _solve(postings: DataFrame, known: DataFrame, unknown: list[str], topics: int) -> DataFrame:
+    """The `factors` of each `unknown` key that, with those of `known`, best explain the postings."""
+    places = [f"factors[{topic}]" for topic in range(topics)]
+    sums = known.selectExpr(*(f"zeroifnull(sum({a} * {b}))" for a in places for b in places))
+    gram = np.reshape(sums.first(), (topics, topics))
+    products = F.expr(f"array({', '.join(f'sum(weight * {place})' for place in places)})")
+    totals = postings.join(known, known.columns[:-1]).groupBy(*unknown).agg(products.alias("sums"))
+    solution = _non_negative_solution(gram, F.col("sums"))
+    return materialize(totals.select(*unknown, solution.alias("factors")))
+
+
+def factorize(
+    counts: DataFrame, files: DataFrame, topics: int, iterations: int
+) -> tuple[DataFrame, DataFrame]:
+    """The `factors`, one per topic, of every file that has a word and of every word."""
+    postings = _weighted(counts, files.count())
+    # Uneven random shares, so that the topics differ from the start.
+    lots = (F.pow(F.xxhash64(*FILE, F.lit(topic)) / 2.0**63, 8) for topic in range(topics))
+    of_files = files.select(*FILE, F.array(*lots).alias("factors"))
+    for _ in range(iterations):
+        of_words = _solve(postings, of_files, ["word"], topics)
+        of_files = _solve(postings, of_words, FILE, topics)
+    return of_files, of_words
 
 
 def learn_topics(
     lines: DataFrame,
     stop_list: DataFrame,
     topics: int = 8,
-    iterations: int = 20,
-    vocabulary_size: int = 100_000,
+    iterations: int = 10,
     leading_words: int = 10,
 ) -> DataFrame:
     """One row per file and `topic`: its `weight` in the file's mixture and its `leading_words`.
 
-    The model is a dense matrix of topics by words, which is why its vocabulary is limited. A file
-    with none of those words gets an even mixture.
+    Every file and every indexed word takes part. A file that no topic explains gets an even mixture.
     """
+    if min(topics, iterations) < 1:
+        raise ValueError("topics and iterations must be positive")
     files = materialize(lines.select(*FILE).distinct())
-    postings = materialize(count_indexed_words(lines, stop_list, *FILE))
-    n_files = files.count()
-    mixture, labels = F.array_repeat(F.lit(1 / topics), topics), [""] * topics
-
-    # A word that is in twice as many files as an average topic marks none of them.
-    max_files = math.ceil(2 * n_files / topics)
-    if vocabulary := _model_vocabulary(postings, max_files, vocabulary_size):
-        # Inference costs far more per byte than adaptive execution assumes, so use every core.
-        tasks = max(lines.sparkSession.sparkContext.defaultParallelism, n_files // _FILES_PER_STEP)
-        vectors = materialize(_count_vectors(postings, vocabulary).repartition(tasks))
-        model = LDA(
-            k=topics,
-            maxIter=iterations,
-            subsamplingRate=min(1.0, _FILES_PER_STEP / n_files),
-            learningOffset=1.0,
-            optimizeDocConcentration=False,
-            docConcentration=[_TOPIC_PRIOR],
-            topicConcentration=_WORD_PRIOR,
-            seed=0,
-        ).fit(vectors)
-        described = model.describeTopics(leading_words).orderBy("topic").collect()
-        labels = [" ".join(vocabulary[index] for index in row.termIndices) for row in described]
-        files = files.join(model.transform(vectors), FILE, "left")
-        learned = F.col("topicDistribution")
-        mixture = F.when(learned.isNull(), mixture).otherwise(vector_to_array(learned))
-
-    weights = files.select(*FILE, F.posexplode(mixture).alias("topic", "weight"))
-    return weights.withColumn("leading_words", F.get(F.lit(labels), "topic"))
+    counts = materialize(count_indexed_words(lines, stop_list, *FILE))
+    of_files, of_words = factorize(counts, files, topics, iterations)
+
+    word_weights = of_words.select("word", F.posexplode("factors").alias("topic", "weight"))
+    word_weights = word_weights.where(F.col("weight") > _NEGLIGIBLE)
+    lengths = dict(word_weights.groupBy("topic").agg(F.sqrt(F.sum(F.pow("weight", 2)))).collect())
+    leaders = top_per_group(word_weights, ["topic"], [F.desc("weight"), "word"], leading_words)
+    labels = dict(leaders.groupBy("topic").agg(concat_in_order("word", "place", " ")).collect())
+
+    shares = [F.col("factors")[topic] * lengths.get(topic, 0.0) for topic in range(topics)]
+    mixture = [F.coalesce(F.try_divide(share, sum(shares)), F.lit(1 / topics)) for share in shares]
+    weights = files.join(of_files, FILE, "left").select(
+        *FILE, F.posexplode(F.array(*mixture)).alias("topic", "weight")
+    )
+    all_labels = F.lit([labels.get(topic, "") for topic in range(topics)])
+    return weights.withColumn("leading_words", F.get(all_labels, "topic"))

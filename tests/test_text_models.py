@@ -52,18 +52,32 @@ def test_word_ranks_equal_a_direct_computation(spark, any_dir):
     assert_same_rows(queries.word_graph_rank(spark, any_dir), zip(scores.index, neighbours, scores))
 
 
-def test_related_files_have_true_cosines_and_are_nearly_the_best(spark, any_dir):
+def assert_best_five(found: DataFrame, vectors: pd.DataFrame) -> None:
+    """The (item, other, similarity) rows hold true cosines, and for each item the five highest."""
+    units = vectors.div(np.linalg.norm(vectors, axis=1), axis=0)
+    rows = found.toDF("item", "other", "similarity").toPandas()
+    true = (units.loc[rows["item"]].to_numpy() * units.loc[rows.other].to_numpy()).sum(axis=1)
+    assert np.allclose(rows.similarity, true) and not rows.duplicated(["item", "other"]).any()
+    by_item, matrix = rows.groupby("item").similarity.agg(sorted).to_dict(), units.to_numpy()
+    for start in range(0, len(matrix), 1000):
+        for place, cosines in enumerate(matrix[start : start + 1000] @ matrix.T, start):
+            cosines[place] = 0
+            best = np.sort(cosines[cosines > 0])[-5:].tolist()
+            assert by_item.get(units.index[place], []) == pytest.approx(best, abs=1e-9)
+
+
+def test_related_files_equal_brute_force(spark, any_dir):
     weighted = sql_frame("weighted_postings", any_dir).query("score > 0")
     vectors = weighted.pivot(index="file_name", columns="word", values="score").fillna(0)
-    units = vectors.div(np.linalg.norm(vectors, axis=1), axis=0)
-    cosines = (units @ units.T).mask(np.eye(len(units), dtype=bool), 0)
+    assert_best_five(queries.search_related_files(spark, any_dir), vectors)
 
-    found = queries.search_related_files(spark, any_dir).toPandas()
-    true = [cosines.at[pair] for pair in zip(found.file_name, found.related_name)]
-    assert np.allclose(found.similarity, true) and (found.similarity > 0).all()
-    assert not found.duplicated(["file_name", "related_name"]).any()
-    assert found.groupby("file_name").size().max() == 5
-    assert found.similarity.sum() >= 0.9 * np.sort(cosines, axis=1)[:, -5:].sum()
+
+def test_related_words_equal_brute_force(spark, any_dir):
+    words = sql_frame("indexed_words", any_dir)
+    counts = words.groupby(["word", "folder", "file_name"]).size().unstack([1, 2], fill_value=0)
+    chances = counts.sum() ** 0.75 / (counts.sum() ** 0.75).sum()
+    vectors = np.log1p(counts.div(counts.sum(axis=1), axis=0) / chances)
+    assert_best_five(queries.related_words(spark, any_dir).drop("place"), vectors)
 
 
 @cache
@@ -132,14 +146,25 @@ def test_the_classifier_goes_by_words_and_not_by_held_out_labels(table, two_subj
     assert_same_rows(predictions, [("misplaced", "ore"), ("new", "sea"), ("mute", "sea")])
 
 
-def test_topics_separate_two_subjects(two_subjects):
-    mixtures = learn_topics(*two_subjects, topics=2).toPandas()
+@pytest.mark.parametrize("ore_files", [20, 8])
+def test_the_default_topics_find_both_subjects(two_subjects, ore_files):
+    lines, stop_list = two_subjects
+    lines = lines.where(f"folder = 'sea' or try_cast(file_name as int) < {ore_files}")
+    mixtures = learn_topics(lines, stop_list).toPandas()
     sums = mixtures.groupby(["folder", "file_name"]).weight.sum()
-    assert len(sums) == 41 and np.allclose(sums, 1)
-    dominant = mixtures[mixtures.weight > 0.8]
-    assert len(dominant) == 40
-    for subject, words in zip(dominant.folder, dominant.leading_words):
-        assert all(word.startswith(subject) for word in words.split())
+    assert len(sums) == 21 + ore_files and np.allclose(sums, 1)
+
+    worded = mixtures[mixtures.file_name != "blank"]
+    subjects = worded.leading_words.map(lambda words: "".join({word[:3] for word in words.split()[:3]}))
+    own_share = worded[subjects == worded.folder].groupby(["folder", "file_name"]).weight.sum()
+    assert len(own_share) == 20 + ore_files and (own_share > 0.95).all()
+
+
+def test_the_topics_of_the_sample_tables_follow_the_shelves(spark, data_dir):
+    mixtures = queries.text_topics(spark, data_dir).toPandas().sort_values("weight")
+    dominant = mixtures.drop_duplicates(["folder", "file_name"], keep="last")
+    shelves = pd.crosstab(dominant.topic, dominant.folder.str.split("/").str[0]).drop(columns="inbox")
+    assert shelves.max(axis=1).sum() >= 0.65 * shelves.to_numpy().sum()
 
 
 def test_related_words_stay_within_their_subject(two_subjects):
