@@ -17,7 +17,7 @@ from tallyhouse.operators.ordered import previous, scan_in_order
 from tallyhouse.storage.scratch import materialize
 
 _RANK_STEPS_PER_TABLE = 5
-_HUB_NEIGHBOURS = 100_000
+_EDGES_PER_PART = 1024
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -76,33 +76,47 @@ def page_rank(links: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     """Rank the nodes of undirected (source, target, weight) links, each of which is given once.
 
     Returns each `node` with its number of `neighbours` and its `score`; the scores sum to 1.
+
+    Every node's edges are dealt into parts of bounded size, and are partitioned and sorted once.
+    Each step then shuffles only scores, one copy per part. Lost partitions are rebuilt from a table.
     """
     edges = both_directions(materialize(links))
     degrees = edges.groupBy(F.col("source").alias("node")).agg(
         F.count("*").alias("neighbours"), F.sum("weight").alias("total")
     )
     # The steps join and group on numbers, which is much faster than on names.
-    nodes = materialize(degrees.withColumn("id", F.monotonically_increasing_id()))
-    n_nodes, max_neighbours = nodes.agg(F.count("*"), F.zeroifnull(F.max("neighbours"))).first()
+    parts = F.ceil(F.col("neighbours") / _EDGES_PER_PART)
+    nodes = materialize(degrees.withColumns({"id": F.monotonically_increasing_id(), "parts": parts}))
+    targets = nodes.select("node", "id", "parts").toDF("target", "target_id", "target_parts")
     shares = materialize(
         edges.join(nodes.withColumnRenamed("node", "source"), "source")
-        .join(nodes.select("node", "id").toDF("target", "target_id"), "target")
-        .select("id", "target_id", (F.col("weight") / F.col("total")).alias("share"))
+        .join(targets, "target")
+        .select(
+            "id",
+            F.pmod(F.xxhash64("target_id"), "parts").alias("part"),
+            "target_id",
+            "target_parts",
+            (F.col("weight") / F.col("total")).alias("share"),
+        )
     )
-    # Steps that are planned together share one shuffle of the edges, but cannot split a hub.
-    steps_per_table = 1 if max_neighbours > _HUB_NEIGHBOURS else _RANK_STEPS_PER_TABLE
+    tasks = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = shares.repartition(tasks, "id", "part").sortWithinPartitions("id", "part").persist()
 
-    even_share = 1 / max(n_nodes, 1)
-    scores = nodes.select("id", F.lit(even_share).alias("score"))
+    even_share = 1 / max(nodes.count(), 1)
+    scores = nodes.select("id", "parts", F.lit(even_share).alias("score"))
     received = (1 - damping) * even_share + damping * F.sum(F.col("score") * F.col("share"))
-    for step in range(1, iterations + 1):
-        scores = (
-            shares.join(scores.hint("shuffle_hash"), "id")
-            .groupBy(F.col("target_id").alias("id"))
-            .agg(received.alias("score"))
-        )
-        if step % steps_per_table == 0:
-            scores = materialize(scores)
+    try:
+        for step in range(1, iterations + 1):
+            copies = scores.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+            scores = (
+                shares.join(copies.hint("merge"), ["id", "part"])
+                .groupBy(F.col("target_id").alias("id"), F.col("target_parts").alias("parts"))
+                .agg(received.alias("score"))
+            )
+            if step % _RANK_STEPS_PER_TABLE == 0 or step == iterations:
+                scores = materialize(scores)
+    finally:
+        shares.unpersist()
     return nodes.join(scores, "id").select("node", "neighbours", "score")
 
 
@@ -110,7 +124,7 @@ def forest_roots(nodes: DataFrame) -> DataFrame:
     """For (node, parent) rows without cycles, each node's `root` and its `depth` below it.
 
     A root has a null parent. Each step jumps from a node's known ancestor to that one's, which
-    doubles the distance covered, and nodes that have found their root take no further part.
+    doubles the distance covered, and nodes that have found their root are not written again.
     """
     is_root = F.col("parent").isNull()
     known = materialize(
@@ -121,16 +135,20 @@ def forest_roots(nodes: DataFrame) -> DataFrame:
             is_root.alias("found"),
         )
     )
+    settled = known.limit(0)
     while not (searching := known.where(~F.col("found"))).isEmpty():
-        ancestors = known.select(F.col("node").alias("root"), F.struct("*").alias("ancestor"))
-        jumped = searching.join(ancestors, "root").select(
-            "node",
-            "ancestor.root",
-            (F.col("depth") + F.col("ancestor.depth")).alias("depth"),
-            "ancestor.found",
+        everyone = settled.unionByName(known)
+        ancestors = everyone.select(F.col("node").alias("root"), F.struct("*").alias("ancestor"))
+        settled = settled.unionByName(known.where("found"))
+        known = materialize(
+            searching.join(ancestors, "root").select(
+                "node",
+                "ancestor.root",
+                (F.col("depth") + F.col("ancestor.depth")).alias("depth"),
+                "ancestor.found",
+            )
         )
-        known = materialize(known.where("found").unionByName(jumped))
-    return known.drop("found")
+    return settled.unionByName(known).drop("found")
 
 
 def earliest_arrivals(starts: DataFrame, hops: DataFrame, plain_steps: int = 16) -> DataFrame:

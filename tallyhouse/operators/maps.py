@@ -14,7 +14,13 @@ from tallyhouse.operators.ordered import concat_in_order, row_number, scan_in_or
 from tallyhouse.storage.scratch import materialize
 
 # The most entries that are sorted and printed together in one task.
-_ENTRIES_PER_PART = 100_000
+ENTRIES_PER_PART = 100_000
+# A task holds a few copies of a text that it joins and writes, and none may reach 2 GB.
+MAX_TEXT_BYTES = 256 * 2**20
+
+
+class MapTooLong(ValueError):
+    """A map does not fit into one text."""
 
 
 def _entries(rows: DataFrame, map_column: str) -> tuple[Column, DataType]:
@@ -32,7 +38,9 @@ def _entries(rows: DataFrame, map_column: str) -> tuple[Column, DataType]:
     return complete, value_type
 
 
-def nest_entries(rows: DataFrame, key: str, entry: str, value: str, map_column: str) -> DataFrame:
+def nest_entries(
+    rows: DataFrame, key: str | list[str], entry: str, value: str, map_column: str
+) -> DataFrame:
     """Turn one row per key and entry into one row per key, with a map from entry to value.
 
     Each map must fit in one row. Aggregate first, and stay with the flat form where it may not.
@@ -90,31 +98,49 @@ def _print_whole(rows: DataFrame, keys: list[str], entry: str, value: str, name:
     return rows.groupBy(*keys).agg(_braced(concat_in_order(text, entry, ",")).alias(name))
 
 
+def with_part(rows: DataFrame, key: str, entry: str, per_part: int = ENTRIES_PER_PART) -> DataFrame:
+    """Add the `part`, from 0, that cuts the sorted entries of each key into runs of `per_part`."""
+    numbered = scan_in_order(rows, [key], [entry], part=row_number())
+    return numbered.withColumn("part", F.floor((F.col("part") - 1) / per_part))
+
+
 def print_in_parts(
-    rows: DataFrame, key: str, entry: str, value: str, name: str, per_part: int
+    rows: DataFrame, key: str, entry: str, value: str, name: str, per_part: int = ENTRIES_PER_PART
 ) -> DataFrame:
     """Print the flat entries of each key as maps of `per_part` entries, numbered by `part`."""
-    numbered = scan_in_order(rows, [key], [entry], _position=row_number())
-    parted = numbered.withColumn("part", F.floor((F.col("_position") - 1) / per_part))
-    return _print_whole(parted, [key, "part"], entry, value, name)
+    return _print_whole(with_part(rows, key, entry, per_part), [key, "part"], entry, value, name)
 
 
 def print_entries(
-    rows: DataFrame, key: str, entry: str, value: str, name: str, per_part: int = _ENTRIES_PER_PART
+    rows: DataFrame,
+    key: str,
+    entry: str,
+    value: str,
+    name: str,
+    per_part: int = ENTRIES_PER_PART,
+    max_bytes: int = MAX_TEXT_BYTES,
 ) -> DataFrame:
     """Print the flat entries of each non-null key as one map. `rows` is read more than once.
 
-    The entries of a key that has more than `per_part` are sorted and printed by many tasks, and
-    only the finished text is brought together.
+    A first pass measures the maps, and raises `MapTooLong` if one would exceed `max_bytes`. The
+    entries of a key that has more than `per_part` are sorted and printed by many tasks, and only
+    the finished text is brought together.
     """
-    wide_keys = rows.groupBy(key).count().where(F.col("count") > per_part)
-    if wide_keys.isEmpty():
+    text = _entry_text(F.col(entry), F.col(value), rows.schema[value].dataType)
+    sizes = rows.groupBy(key).agg(
+        F.count("*").alias("_entries"), (F.sum(F.octet_length(text) + 1) + 1).alias("_bytes")
+    )
+    wide_keys = sizes.where((F.col("_entries") > per_part) | (F.col("_bytes") > max_bytes))
+    widest = wide_keys.orderBy(F.desc("_bytes")).first()
+    if widest is None:
         return _print_whole(rows, [key], entry, value, name)
+    if widest["_bytes"] > max_bytes:
+        raise MapTooLong(f"the {name} of {widest[key]!r} would take {widest['_bytes']} bytes")
 
     wide_keys = materialize(wide_keys)
     narrow = _print_whole(rows.join(wide_keys, key, "left_anti"), [key], entry, value, name)
     wide = rows.join(wide_keys, key, "left_semi")
     parts = print_in_parts(wide, key, entry, value, name, per_part)
     without_braces = F.col(name).substr(F.lit(2), F.length(name) - 2)
-    text = _braced(concat_in_order(without_braces, "part", ","))
-    return narrow.unionByName(parts.groupBy(key).agg(text.alias(name)))
+    joined = _braced(concat_in_order(without_braces, "part", ","))
+    return narrow.unionByName(parts.groupBy(key).agg(joined.alias(name)))

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.words import search_words
+from tallyhouse.operators import maps
 from tallyhouse.operators.joins import join_summary
-from tallyhouse.operators.maps import nest_entries, print_entries, print_in_parts
 from tallyhouse.operators.ordered import concat_in_order, running_sum, scan_in_order
 from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.operators.tokens import drop_stop_words
@@ -29,23 +29,32 @@ def all_postings(lines: DataFrame) -> DataFrame:
     return count_search_words(lines, "file_name", drop_empty=False)
 
 
-def inverted_index(lines: DataFrame, stop_list: DataFrame) -> DataFrame:
-    """One row per word, with a map `postings` from document to occurrences.
+def inverted_index(
+    lines: DataFrame, stop_list: DataFrame, max_postings: int = maps.ENTRIES_PER_PART
+) -> DataFrame:
+    """Each word with maps `postings` from document to occurrences, one row per `part`.
 
-    Indexes in this form can be combined with `merge_sum_maps`.
+    A word takes as many parts of `max_postings` as it needs, so none is ever gathered whole.
     """
-    return nest_entries(drop_stop_words(all_postings(lines), stop_list), *_AS_MAP)
+    postings = materialize(drop_stop_words(all_postings(lines), stop_list))
+    parted = maps.with_part(postings, "word", "file_name", max_postings)
+    return maps.nest_entries(parted, ["word", "part"], "file_name", "n", "postings")
 
 
-def printed_index(postings: DataFrame, max_postings: int | None = None) -> DataFrame:
+def printed_index(
+    postings: DataFrame, max_postings: int | None = None, max_bytes: int = maps.MAX_TEXT_BYTES
+) -> DataFrame:
     """One row per word, with its `postings` printed as `{{file:n},{file:n}}`.
 
-    A word that is in too many documents for one text can be continued: with `max_postings`, it gets
-    as many rows as it needs, in order of document and numbered by `part`.
+    With `max_postings`, a word gets as many rows as it needs, in order of document and numbered by
+    `part`. Without it, a word whose text would exceed `max_bytes` is refused before any is printed.
     """
     if max_postings:
-        return print_in_parts(postings, *_AS_MAP, per_part=max_postings)
-    return print_entries(postings, *_AS_MAP)
+        return maps.print_in_parts(postings, *_AS_MAP, per_part=max_postings)
+    try:
+        return maps.print_entries(postings, *_AS_MAP, max_bytes=max_bytes)
+    except maps.MapTooLong as error:
+        raise ValueError(f"{error}; let it continue on further lines with --max-postings") from None
 
 
 def _listed_words(stop_list: DataFrame) -> DataFrame:

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators import ordered, tokens
+from tallyhouse.operators import maps, ordered, tokens
 from tallyhouse.plans.text import counts, index, search, similarity, sketches, stored_index
 from tallyhouse.plans.text.classifier import find_misfiled, shelve_files
+from tallyhouse.plans.text.completions import COMPLETIONS, store_completions
 from tallyhouse.plans.text.topics import learn_topics
 from tallyhouse.sinks import text as text_sinks
 from tallyhouse.sources.tables import read_table
@@ -78,10 +79,10 @@ def sink_tuple_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inverted_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each word with the printed map of the documents that hold it."""
+    """Each word with the printed map of the documents that hold it, in parts of bounded size."""
     postings = index.all_postings(_lines(spark, data_dir))
     kept = tokens.drop_stop_words(postings, _stop_list(spark, data_dir))
-    return index.printed_index(materialize(kept))
+    return index.printed_index(materialize(kept), maps.ENTRIES_PER_PART)
 
 
 def index_counters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,6 +154,13 @@ def search_spelling_suggestions(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def search_completions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The stored five best words for whatever beginning a user has typed."""
+    store = open_store(spark, root)
+    store_completions(_lines(spark, data_dir), _stop_list(spark, data_dir), store)
+    return store.read(COMPLETIONS)
+
+
 def search_related_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five documents on the same matter for each document."""
     return similarity.related_documents(_lines(spark, data_dir), _stop_list(spark, data_dir))

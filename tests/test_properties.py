@@ -11,7 +11,7 @@ from tallyhouse.catalog import named_queries
 from tallyhouse.functions.numbers import CENTS
 from tallyhouse.operators.maps import merge_sum_maps
 from tallyhouse.plans.sales.totals import sales_totals
-from tallyhouse.plans.text.index import inverted_index
+from tallyhouse.plans.text.index import all_postings, inverted_index, printed_index
 from tallyhouse.sources.tables import read_table
 from tests.support import final_plan, tuples
 
@@ -32,7 +32,11 @@ def test_partial_sales_totals_merge_to_the_whole(spark, awkward_dir):
 
 def test_partial_indexes_merge_to_the_whole(spark, awkward_dir):
     lines = read_table(spark, awkward_dir, "text_lines")
-    index = partial(inverted_index, stop_list=read_table(spark, awkward_dir, "stop_list"))
+    stop_list = read_table(spark, awkward_dir, "stop_list")
+
+    def index(some_lines):
+        return inverted_index(some_lines, stop_list).drop("part")
+
     assert_halves_merge_to_the_whole(index, lines, "word", "postings")
 
 
@@ -44,6 +48,22 @@ def test_counts_take_one_shuffle_of_partial_sums_and_no_python(spark, data_dir,
     assert "Python" not in plan and "Arrow" not in plan
 
 
+def test_sales_totals_take_one_parse_and_one_shuffle(spark, data_dir):
+    plan = final_plan(QUERIES["sales_totals"](spark, data_dir))
+    assert plan.count("split(") == plan.count("Exchange") == 1
+
+
+def test_a_common_word_is_cut_into_parts_or_refused_before_it_is_printed(table):
+    lines = table([("x", name, 1, "cat") for name in "abcde"], "text_lines")
+    parts = inverted_index(lines, table([], "stop_list"), max_postings=2)
+    assert {row.part: "".join(sorted(row.postings)) for row in parts.collect()} == dict(
+        enumerate(["ab", "cd", "e"])
+    )
+    assert len(printed_index(all_postings(lines), max_bytes=31).first().postings) == 31
+    with pytest.raises(ValueError, match="'cat' would take 31 bytes.*--max-postings"):
+        printed_index(all_postings(lines), max_bytes=30)
+
+
 def test_sales_lines_are_parsed_once_from_one_column(spark, data_dir):
     plan = final_plan(QUERIES["sales_daily_trend"](spark, data_dir))
     assert plan.count("split(") == 1
