@@ -18,8 +18,10 @@ from tallyhouse.functions.numbers import CENTS
 from tallyhouse.jobs import JobResult, users
 from tallyhouse.jobs.event_counts import run_event_counts
 from tallyhouse.jobs.inverted_index import run_inverted_index
+from tallyhouse.jobs.log_conversion import run_log_conversion
 from tallyhouse.jobs.sales_totals import run_sales_totals
 from tallyhouse.jobs.word_count import run_normalized_word_count, run_word_count
+from tallyhouse.operators.delimited import Dialect
 from tallyhouse.plans.sales.parsing import DOUBLE
 from tallyhouse.session import build_session
 from tallyhouse.sources.jdbc import DEFAULT_CONNECTIONS, Database
@@ -48,13 +50,19 @@ _ARGUMENTS = {
     "output": {"help": "the folder to write, which must not exist"},
     "schema": {"help": "the Avro schema file to read against"},
     "url": {"help": "the JDBC URL of the database"},
-    "query": {"help": "a query that returns id, username and regdate"},
+    "query": {"help": "the query to read; imports by year need id, username and regdate"},
     "split_by": {"help": "the integer column in whose ranges the query is read"},
     "root": {"help": "the folder that holds the year folders"},
     "--properties": {"type": Path, "help": "a local file of key=value lines, such as the password"},
     "--connections": {"type": int, "default": DEFAULT_CONNECTIONS, "help": "the most open at once"},
+    "--separator": {"default": ",", "help": "the text between fields"},
+    "--record-end": {"default": "\n", "help": "the text after each record"},
+    "--enclosing": {"default": "", "help": "the character around fields that hold separators"},
+    "--escape": {"default": "", "help": "the character before itself and the enclosing one"},
+    "--enclose-all": {"action": "store_true", "help": "enclose every field"},
 }
 _CONNECTION = ("--properties", "--connections")
+_DIALECT = ("--separator", "--record-end", "--enclosing", "--escape", "--enclose-all")
 
 
 def _database(args: Namespace) -> Database:
@@ -63,6 +71,10 @@ def _database(args: Namespace) -> Database:
     return Database(args.url, {key.strip(): value for key, value in pairs}, args.connections)
 
 
+def _dialect(args: Namespace) -> Dialect:
+    return Dialect(args.separator, args.record_end, args.enclosing, args.escape, args.enclose_all)
+
+
 def _options_for(job: Callable, **options: str | None) -> dict[str, str]:
     """The options that were given, all of which `job` must take."""
     given = {name: value for name, value in options.items() if value is not None}
@@ -95,6 +107,27 @@ def _event_counts(spark: SparkSession, args: Namespace) -> JobResult:
     )
 
 
+def _convert_logs(spark: SparkSession, args: Namespace) -> JobResult:
+    """Convert XML log files to JSON lines, and set malformed records aside."""
+    return run_log_conversion(spark, args.inputs, args.output)
+
+
+def _import_query(spark: SparkSession, args: Namespace) -> None:
+    """Import the result of any query into one Avro folder."""
+    users.import_query(spark, _database(args), args.query, args.split_by, args.folder)
+
+
+def _write_delimited_users(spark: SparkSession, args: Namespace) -> None:
+    """Write the users of Parquet files as delimited text."""
+    users.write_delimited_users(spark.read.parquet(*args.inputs), args.output, _dialect(args))
+
+
+def _read_delimited_users(spark: SparkSession, args: Namespace) -> None:
+    """Read users from delimited text into Parquet files."""
+    rows = users.read_delimited_users(spark, args.inputs, _dialect(args))
+    rows.drop("record_text").write.parquet(args.output)
+
+
 def _import_users(spark: SparkSession, args: Namespace) -> None:
     """Import the users of some years from a database into Avro folders."""
     users.import_users(spark, _database(args), args.query, args.split_by, args.root, args.years)
@@ -176,6 +209,14 @@ def build_parser() -> ArgumentParser:
     argument("element", help="the element to count by, such as EventID")
     argument("--strict", action="store_true", help="fail on a record without the element")
 
+    add("convert-logs", _convert_logs, "inputs", "output")
+
+    argument = add("import-query", _import_query, "url", "query", "split_by", *_CONNECTION)
+    argument("folder", help="the folder to replace, such as users/regyear=2011")
+
+    add("write-delimited-users", _write_delimited_users, "inputs", "output", *_DIALECT)
+    add("read-delimited-users", _read_delimited_users, "inputs", "output", *_DIALECT)
+
     source = ("url", "query", "split_by", "root", *_CONNECTION)
     argument = add("import-users", _import_users, *source)
     argument("--years", type=int, nargs="+", required=True)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.jobs.users import read_delimited_users, write_delimited_users
 from tallyhouse.operators import delimited
 from tallyhouse.plans.users import audits, changes, listing
 from tallyhouse.plans.users.record import USER_AVRO_SCHEMA, USER_FIELDS, USER_SCHEMA, YEAR_KEY
@@ -71,6 +72,13 @@ def users_export_delimited(
     return users.select("id", "line", round_trips)
 
 
+def users_quoted_transfer_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The users, written as delimited text with enclosing and escaping and then read back."""
+    folder = scratch_path(spark, "quoted-users")
+    write_delimited_users(_accounts(spark, data_dir), folder, delimited.QUOTED)
+    return read_delimited_users(spark, folder, delimited.QUOTED)
+
+
 def users_apply_changes(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The stored users after the change log is merged into their year folders."""
     store = open_store(spark, root)
