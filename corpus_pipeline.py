@@ -1,8 +1,8 @@
 """Turn raw documents into token ids for training, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder, which
-also holds `labels` and `benchmark`. All but the last return the columns that they were given. The
-operators' docstrings say what becomes of null and repeated rows.
+also holds `labels` and `benchmark`. All but the last return the columns that they were given,
+whatever their names. Every stage reads texts whole, and an empty table stays empty.
 
     spark-submit --conf spark.checkpoint.dir=SCRATCH corpus_pipeline.py DATA_DIR OUTPUT
 """
@@ -25,7 +25,10 @@ from tallyhouse.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the base rules or the isolation forest reject."""
+    """Drop the documents that the base rules or the isolation forest reject.
+
+    Null and empty texts go. Null ids and repeated rows are judged by their text like any other.
+    """
     return keep_good_documents(docs, read_corpus_table(spark, sf_dir, "labels"))
 
 
@@ -33,7 +36,8 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut lines that ten or more sources share, and drop the documents left without a word.
 
     The first holder of such a line keeps it. Otherwise an article with ten mirrors would vanish
-    altogether, before the next stage could keep one copy.
+    altogether, before the next stage could keep one copy. Null and blank texts go, a null source
+    is one source, and repeated rows are treated alike.
     """
     stripped = strip_boilerplate(docs, min_sites=10, keep_first=True)
     if "n_chars" in docs.columns:
@@ -42,20 +46,29 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def dedup_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near duplicates."""
+    """Keep the document with the least id of each group of near duplicates.
+
+    Of repeated rows one stays, null ids come last, and null and empty texts form one group.
+    """
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item."""
+    """Drop the documents that contain a benchmark item.
+
+    Null and empty texts stay. Null ids and repeated rows are judged by their text like any other.
+    """
     items = read_corpus_table(spark, sf_dir, "benchmark")
     return drop_contaminated(docs, items, threshold=0.8, shingle_words=5)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each `doc_id` its `ids` and `n_tokens`, and tell whether they decode to its text."""
+    """Give each `doc_id` its `ids` and `n_tokens`, and tell whether they decode to its text.
+
+    Every row gives one row, also with a null id or if repeated. A null or empty text has no ids.
+    """
     model = bpe.load_model(spark, vocabulary_path(BYTE_BPE))
-    return bpe.decode(bpe.encode(docs, model), model).select(
+    return bpe.encode_and_decode(docs, model).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         "ids",

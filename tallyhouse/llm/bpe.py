@@ -25,7 +25,7 @@ from tokenizers import Regex, pre_tokenizers
 
 from tallyhouse.llm.documents import text_bytes, with_fields
 from tallyhouse.llm.tasks import Memo, map_rows, map_slices
-from tallyhouse.llm.vocabularies import read_vocabulary_file
+from tallyhouse.llm.vocabularies import BYTE_CHARACTERS, read_vocabulary_file
 
 # How byte-level tokenizers cut a text into words.
 _WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -37,14 +37,15 @@ def load_model(spark: SparkSession, path: str) -> ByteBpe:
     """Read a `tokenizers` JSON file; refuse one that asks for more than byte-level BPE."""
     file = json.loads(read_vocabulary_file(spark, path))
     _require_plain_byte_level(file)
-    ids, byte_of = file["model"]["vocab"], _bytes_by_character()
+    ids = file["model"]["vocab"]
+    byte_of = {character: byte for byte, character in enumerate(BYTE_CHARACTERS)}
     specials = {token["content"]: token["id"] for token in file["added_tokens"]}
     strings = {number: bytes(map(byte_of.get, token)) for token, number in ids.items()}
     strings |= {number: token.encode() for token, number in specials.items()}
     merges = [m.split(" ") if isinstance(m, str) else m for m in file["model"]["merges"]]
     return ByteBpe(
         vocabulary=[strings.get(number, b"") for number in range(max(strings) + 1)],
-        byte_ids=[ids[character] for character in sorted(byte_of, key=byte_of.get)],
+        byte_ids=[ids[character] for character in BYTE_CHARACTERS],
         ranks={(ids[left], ids[right]): rank for rank, (left, right) in enumerate(merges)},
         merged_ids=[ids[left + right] for left, right in merges],
         special_ids=specials,
@@ -57,8 +58,10 @@ def encode(docs: DataFrame, model: ByteBpe) -> DataFrame:
 
     A null text is empty and has no ids. Special strings in a text become their own ids. Each row
     is encoded on its own, so null ids and repeated rows need no rule.
+    An empty table stays empty, and other columns pass through unless a result has their name.
     """
-    return with_fields(docs, map_rows(model.encoder, "ids array<int>", text_bytes()))
+    ids = map_rows(model.encoder, "array<int>", text_bytes())
+    return with_fields(docs, F.struct(ids.alias("ids")))
 
 
 def decode(rows: DataFrame, model: ByteBpe) -> DataFrame:
@@ -67,8 +70,23 @@ def decode(rows: DataFrame, model: ByteBpe) -> DataFrame:
     Special tokens are kept. Null lists, null ids and unknown ids add nothing, and bytes that are
     no valid UTF-8 become U+FFFD.
     """
-    start_task = functools.partial(_decoder, model.vocabulary)
-    return with_fields(rows, map_slices(start_task, "decoded string", F.col("ids")))
+    decoded = map_slices(functools.partial(_decoder, model.vocabulary), "string", F.col("ids"))
+    return with_fields(rows, F.struct(decoded.alias("decoded")))
+
+
+def encode_and_decode(docs: DataFrame, model: ByteBpe) -> DataFrame:
+    """`encode` and then `decode`, in one Python worker per task where those two take one each."""
+
+    def start_task() -> Callable[[pa.Array], Iterator[tuple]]:
+        encode_text, decode_lists = model.encoder(), _decoder(model.vocabulary)
+
+        def both(texts: pa.Array) -> Iterator[tuple]:
+            ids = list(map(encode_text, texts.to_pylist()))
+            return zip(ids, decode_lists(pa.array(ids, pa.list_(pa.int32()))))
+
+        return both
+
+    return with_fields(docs, map_slices(start_task, "ids array<int>, decoded string", text_bytes()))
 
 
 @dataclass(frozen=True)
@@ -113,49 +131,42 @@ class ByteBpe:
         cuts = pre_tokenizers.ByteLevel(add_prefix_space=False).pre_tokenize_str(text)
         return [text[start:end] for _, (start, end) in cuts]
 
-    def encoder(self) -> Callable[[bytes], tuple[np.ndarray]]:
+    def encoder(self) -> Callable[[bytes], np.ndarray]:
         """A function from a text to its ids that remembers the words it has merged."""
-        packed = Memo(lambda word: array("i", self.merge(word.encode())).tobytes(), _REMEMBERED_WORDS)
+        packed = Memo(
+            lambda word: array("i", self.merge(word.encode())).tobytes(), _REMEMBERED_WORDS
+        )
         longest_first = sorted(self.special_ids, key=len, reverse=True)
         special = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
 
-        def encode_text(text: bytes) -> tuple[np.ndarray]:
+        def encode_text(text: bytes) -> np.ndarray:
             pieces = []
             for part in special.split(text.decode(errors="replace")):
                 if part in self.special_ids:
                     pieces.append(array("i", [self.special_ids[part]]))
                 else:
                     pieces += map(packed.__getitem__, self.words(part))
-            return (np.frombuffer(b"".join(pieces), np.int32),)
+            return np.frombuffer(b"".join(pieces), np.int32)
 
         return encode_text
 
 
-def _decoder(vocabulary: list[bytes]) -> Callable[[pa.ListArray], Iterator[tuple[str]]]:
+def _decoder(vocabulary: list[bytes]) -> Callable[[pa.ListArray], Iterator[str]]:
     strings, unknown = pa.array([*vocabulary, b""]), len(vocabulary)
 
-    def decode_lists(lists: pa.ListArray) -> Iterator[tuple[str]]:
+    def decode_lists(lists: pa.ListArray) -> Iterator[str]:
         ids = lists.flatten().fill_null(unknown).to_numpy()
         tokens = strings.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
         offsets = np.cumsum([0, *lists.value_lengths().fill_null(0).to_pylist()])
         texts = pc.binary_join(pa.ListArray.from_arrays(offsets, tokens), b"")
-        return ((text.decode(errors="replace"),) for text in texts.to_pylist())
+        return (text.decode(errors="replace") for text in texts.to_pylist())
 
     return decode_lists
 
 
-def _bytes_by_character() -> dict[str, int]:
-    """Vocabulary files write a visible byte as itself and the others as U+0100 and onwards."""
-    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    hidden = sorted(set(range(256)) - set(visible))
-    return {chr(byte): byte for byte in visible} | {
-        chr(0x100 + place): byte for place, byte in enumerate(hidden)
-    }
-
-
 @functools.cache
 def _disputed_characters() -> frozenset[str]:
-    """Letters and digits known to only one of `regex` and `tokenizers`, by their Unicode versions."""
+    """Letters and digits on which the Unicode versions of `regex` and `tokenizers` differ."""
     characters = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x40000)]))
     pattern = r"[\p{L}\p{N}]+"
     runs = pre_tokenizers.Split(Regex(pattern), "removed", invert=True).pre_tokenize_str(characters)

@@ -12,6 +12,12 @@ BYTE_BPE = "byte_bpe_50k.json"
 WORD_BPE = "word_bpe_49k.json"
 PIECE_BPE = "piece_bpe_32k.model"
 
+# Byte-level vocabularies write a visible byte as itself, and the others as U+0100 and onwards.
+_HIDDEN_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+BYTE_CHARACTERS = "".join(
+    chr(0x100 + _HIDDEN_BYTES.index(byte) if byte in _HIDDEN_BYTES else byte) for byte in range(256)
+)
+
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
     """The file `name` in `folder`, by default the one that the variable TOKENIZER_DIR names."""

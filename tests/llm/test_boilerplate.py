@@ -23,7 +23,14 @@ def test_the_first_holder_may_keep_a_line(table):
     cut = remove_boilerplate(table(rows, DOCS), min_sites=3, keep_first=True)
     assert_same_rows(
         cut.select("doc_id", "text", "n_lines"),
-        [(None, "", 1), *[(4, "menu\nx", 2)] * 2, (5, "y", 2), (5, "z", 2), (6, None, 0), (7, "", 1)],
+        [
+            (None, "", 1),
+            *[(4, "menu\nx", 2)] * 2,
+            (5, "y", 2),
+            (5, "z", 2),
+            (6, None, 0),
+            (7, "", 1),
+        ],
     )
 
 

@@ -34,7 +34,9 @@ def test_the_borders_of_the_base_rules(documents):
 def test_outliers_are_isolated_sooner_even_along_a_constant_feature():
     cloud = np.column_stack([np.random.default_rng(0).normal(size=(2000, 2)), np.zeros(2000)])
     forest = IsolationForest.grow(cloud, n_trees=100, points_per_tree=256, seed=0)
-    centre, edge, far, off_plane = forest.scores(np.array([[0, 0, 0], [2, 0, 0], [9, 9, 0], [0, 0, 1]]))
+    centre, edge, far, off_plane = forest.scores(
+        np.array([[0, 0, 0], [2, 0, 0], [9, 9, 0], [0, 0, 1]])
+    )
     assert centre < edge < min(far, off_plane) and max(far, off_plane) <= 1
     assert [average_path_length(n) for n in (1, 2, 3)] == pytest.approx([0, 1, 5 / 3])
 

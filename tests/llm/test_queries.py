@@ -39,7 +39,8 @@ def test_query_matches_sql(spark, data_dir, query, statement):
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         expected = pa.table(connection.sql(load_sql(statement)))
     found = query(spark, data_dir).toArrow().select(range(expected.num_columns))
-    assert (found.schema.names, found.schema.types) == (expected.schema.names, expected.schema.types)
+    assert found.schema.names == expected.schema.names
+    assert found.schema.types == expected.schema.types
     assert len(expected) > 0
     assert_same_rows(found, expected)
 

@@ -50,7 +50,8 @@ def test_a_repeat_is_found_when_its_anchors_first_occur_in_other_contexts(docume
 
 
 @pytest.mark.parametrize(
-    ("alphabet", "length", "anchor"), [("ab", 13, 6), ("abcdef", 5, 3), ("abcd", 4, 4), ("abc", 8, 1)]
+    ("alphabet", "length", "anchor"),
+    [("ab", 13, 6), ("abcdef", 5, 3), ("abcd", 4, 4), ("abc", 8, 1)],
 )
 def test_matches_brute_force_on_few_words(documents, as_on_a_cluster, alphabet, length, anchor):
     draw = random.Random(length)

@@ -27,7 +27,9 @@ def transducer(piece_rules) -> Transducer:
 
 def counted(library, texts: dict) -> list[tuple]:
     whole = {doc_id: text or "" for doc_id, text in texts.items()}
-    return [(doc_id, len(text.encode()), len(library.encode(text))) for doc_id, text in whole.items()]
+    return [
+        (doc_id, len(text.encode()), len(library.encode(text))) for doc_id, text in whole.items()
+    ]
 
 
 def test_odd_texts_match_the_library(documents, piece_rules, library):

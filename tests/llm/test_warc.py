@@ -43,7 +43,9 @@ def test_odd_pages_come_back(spark, table, tmp_path):
     pages = [(n - 3, urls[n % 3], html) for n, html in enumerate(texts * 2)]
     write_warc(table(pages, PAGES), f"{tmp_path}/out")
     records = read_warc(spark, f"{tmp_path}/out")
-    listed = records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    listed = records.select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
     assert_same_rows(listed, expected_rows(pages))
     found = by_id(records)
     assert [found[n - 3].html for n in range(len(texts))] == ["", None, *texts[2:]]
@@ -71,7 +73,8 @@ def test_files_are_sorted_bounded_and_the_same_in_every_run(spark, table, tmp_pa
     options = {"max_file_bytes": 20_000, "min_ranges": 3}
     manifest = write_warc(table(pages, PAGES), f"{tmp_path}/a", **options)
     request.getfixturevalue("as_on_a_cluster")
-    assert write_warc(table(pages[::-1], PAGES).repartition(5), f"{tmp_path}/b", **options) == manifest
+    reordered = table(pages[::-1], PAGES).repartition(5)
+    assert write_warc(reordered, f"{tmp_path}/b", **options) == manifest
 
     assert json.loads((tmp_path / "a" / MANIFEST).read_text()) == manifest
     assert len(manifest["files"]) > 9
@@ -87,7 +90,9 @@ def test_files_are_sorted_bounded_and_the_same_in_every_run(spark, table, tmp_pa
     assert ids == [page[0] for page in pages]
 
 
-def test_a_failed_commit_leaves_nothing_and_a_folder_is_never_replaced(table, tmp_path, monkeypatch):
+def test_a_failed_commit_leaves_nothing_and_a_folder_is_never_replaced(
+    table, tmp_path, monkeypatch
+):
     def fail(*_):
         raise OSError("disk full")
 
@@ -112,6 +117,7 @@ def test_no_pages_give_no_files_and_a_stray_file_is_noticed(spark, table, tmp_pa
 def test_a_huge_record_still_ends_in_zero_and_a_cut_one_is_noticed():
     block = b"x" * 2**24
     record = compress_record({}, block)
-    assert record.endswith(b"\0") and [found for _, found in read_records(record * 2)] == [block] * 2
+    assert record.endswith(b"\0")
+    assert [found for _, found in read_records(record * 2)] == [block] * 2
     with pytest.raises(ValueError, match="damaged"):
         list(read_records(gzip.compress(gzip.decompress(record)[:-9])))

@@ -24,7 +24,7 @@ ODD_TEXTS = [
     "word",
     "It's 3.14 o'clock;  they'LL say \"hi\"  \n\n  twice \r\n",
     "Ünïcödé ÉCOLE İstanbul ΟΔΟΣ é ﬁ ① 梦见 😀👍🏽 \U0010ffff",
-    "nul\x00byte \x1c\x1f no\xa0break\x85next line　wide ▁block",
+    "nul\x00byte \x7f a\x7f \x1c\x1f no\xa0break\x85next line　wide ▁block",
     "<|endoftext|>a<|endoftext|><|startoftext|> <s> </s> <unk> <0x41> <|endoftext",
     "new letters: a՘b,࢏ \U00011de0 1",
     "a" * 5000,
