@@ -39,6 +39,7 @@ def find_leaks(
     `containment`. Words are runs of letters and digits in lower case. A text of fewer words than a
     shingle is one shingle, and a null or wordless text has none and never matches. Null ids are
     reported as null, and repeated rows once. Work is linear in a text's length.
+    An empty table gives no rows, and other columns are ignored, whatever their names.
     """
     return _leaks(docs, items, threshold, shingle_words).select(
         F.col("doc.id").alias("doc_id"),
@@ -96,7 +97,9 @@ def _shingles(texts: DataFrame, kind: str, shingle_words: int) -> DataFrame:
     words = F.regexp_extract_all(F.lower(whole_text()), F.lit(_WORD), 0)
     size = F.greatest(F.size("words") - shingle_words + 1, F.lit(1))
     places = [f"word_{place}" for place in range(shingle_words)]
-    shifted = (F.slice("words", at + 1, F.col("size")).alias(name) for at, name in enumerate(places))
+    shifted = (
+        F.slice("words", at + 1, F.col("size")).alias(name) for at, name in enumerate(places)
+    )
     return (
         with_column_once(keyed, "words", words)
         .withColumn("size", size)

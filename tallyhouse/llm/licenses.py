@@ -2,8 +2,8 @@
 
 The rules in `license_rules.txt` are regular expressions over words. A text's words are first
 intersected with the rules' keywords, and only the rules whose keywords are all present run, which
-for most texts is none. Overlapping detections are then resolved: a higher priority wins, and at equal
-priority a detection suppresses those that it contains.
+for most texts is none. Overlapping detections are then resolved: a higher priority wins, and at
+equal priority a detection suppresses those that it contains.
 
 The rules are a constant of the plan and all work is done within a row, in the JVM, so a scan needs
 no shuffle and cannot be skewed.
@@ -44,8 +44,8 @@ class Rule(NamedTuple):
 
 def signature_rules() -> list[Rule]:
     """The built-in rules, in their order."""
-    rules, kind = [], None
-    for line in (resources.files(__package__) / "license_rules.txt").read_text("utf-8").splitlines():
+    file, rules, kind = resources.files(__package__) / "license_rules.txt", [], None
+    for line in file.read_text("utf-8").splitlines():
         if line.startswith("["):
             kind = line.strip("[]")
         elif line and not line.startswith("#"):
@@ -64,6 +64,7 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] | None = None) -> DataF
 
     A null text is empty and has no detection. Each row is scanned on its own, so null ids and
     repeated rows need no rule. Work is linear in a text's length and in its detections.
+    An empty table stays empty, and other columns pass through unless a result has their name.
     """
     rules = rules or signature_rules()
     keywords = sorted({keyword for rule in rules for keyword in rule.keywords})
@@ -128,7 +129,8 @@ def _detect(words: Column, rules: Column) -> Column:
         return F.sort_array(F.flatten(F.transform(rules, lambda rule: matches(numbered, rule))))
 
     tagged = F.transform(words, lambda word, place: F.concat(F.lit("<"), place, F.lit(">"), word))
-    return F.when(F.size(rules) > 0, let(F.array_join(tagged, ""), all_matches)).otherwise(F.array())
+    found = let(F.array_join(tagged, ""), all_matches)
+    return F.when(F.size(rules) > 0, found).otherwise(F.array())
 
 
 def _suppresses(other: Column, detection: Column) -> Column:

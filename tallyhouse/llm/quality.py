@@ -113,7 +113,8 @@ class QualityModel:
         """Add the `anomaly_score` and whether the document is `kept` to rule statistics."""
         score = F.struct(_anomaly_score(self.forest).alias("anomaly_score"))
         anomalous = F.coalesce(F.col("anomaly_score") > self.threshold, F.lit(False))
-        return with_fields(statistics, score).withColumn("kept", ~(F.col("base_failed") | anomalous))
+        kept = ~F.col("base_failed") & ~anomalous
+        return with_fields(statistics, score).withColumn("kept", kept)
 
 
 def fit_quality_model(
@@ -163,7 +164,9 @@ def assess_quality(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
     """One row per input row: `doc_id`, the rule statistics, `anomaly_score` and `kept`.
 
     The texts are read once. `options` go to `fit_quality_model`. A verdict depends on the text
-    alone, so rows without an id are judged like any other, and repeated rows alike.
+    alone, so rows without an id are judged like any other, and repeated rows alike. A score equal
+    to the threshold is kept. A null or empty text fails the base rules.
+    An empty table gives no rows, and other columns are ignored, whatever their names.
     """
     return _assess(docs, labels, options).drop("key")
 

@@ -45,7 +45,7 @@ def write_shards(pieces: DataFrame, path: str, properties: dict) -> dict:
 
 
 def read_shards(spark: SparkSession, path: str) -> tuple[dict, DataFrame]:
-    """The manifest and the `content` of each file; fail unless the folder holds just those files."""
+    """The manifest and the `content` of each file; fail if the folder and it disagree."""
     folder = Location(spark, path)
     manifest = json.loads((folder / MANIFEST).read_text())
     files = _files(spark, folder)

@@ -6,8 +6,8 @@ Narrow segments keep that bound tight; the counts of wide ones all crowd around
 
 The range join uses several grids of unit cells, since a cell in 32 dimensions has too many
 neighbours to visit. Points within Manhattan distance d differ in at most d coordinates. The
-coordinates are dealt into bundles and each grid leaves out d of them, so such points share a cell in
-at least one grid. Pairs in a cell are tested by their Manhattan distance and then by their bits.
+coordinates are dealt into bundles and each grid leaves out d of them, so such points share a cell
+in at least one grid. Pairs in a cell are tested by their Manhattan distance and then by their bits.
 
 Copies enter as one fingerprint, crowded cells are cut into tiles of bounded size, and a tile gives
 a spanning forest in place of its pairs. Connected components then join those forests.
@@ -62,12 +62,15 @@ def _simhash(shingle_words: int, text: bytes) -> int:
     return int(np.packbits(2 * votes > len(hashes)).view(np.int64)[0])
 
 
-def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
+def near_duplicate_groups(
+    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4
+) -> DataFrame:
     """One row per input row: `doc_id`, `fingerprint`, `component_id` and `component_size`.
 
     Fingerprints link if they differ in at most `max_distance` bits, and `component_id` is the
     least id that links reach. Wordless and null texts link like any other. Rows without an id link
     too; a group in which no row has one has a null `component_id`. Repeated rows count each.
+    An empty table gives no rows, and other columns are ignored, whatever their names.
     """
     return _groups(docs, shingle_words, max_distance).select(
         F.col("key.id").alias("doc_id"),
@@ -77,7 +80,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
     )
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4
+) -> DataFrame:
     """Exactly one row of each group of `near_duplicate_groups`, unchanged: that of the least id.
 
     Among rows without an id, or with the same one, a hash of the text decides.
@@ -130,7 +135,9 @@ def link_fingerprints(prints: DataFrame, max_distance: int, tile_side: int = 204
         raise ValueError("max_distance must lie between 0 and 8")
     grids = F.lit(np.array(grid_masks(prints.count(), max_distance), np.uint64).view(np.int64))
     points = prints.select("fingerprint", F.posexplode(grids).alias("grid", "mask")).select(
-        "fingerprint", "grid", _segment_counts("fingerprint").bitwiseAND(F.col("mask")).alias("cell")
+        "fingerprint",
+        "grid",
+        _segment_counts("fingerprint").bitwiseAND(F.col("mask")).alias("cell"),
     )
     sizes = points.groupBy("grid", "cell").agg(F.ceil(F.count("*") / tile_side).alias("parts"))
     parts = F.coalesce("parts", F.lit(1))
@@ -138,7 +145,9 @@ def link_fingerprints(prints: DataFrame, max_distance: int, tile_side: int = 204
     tiles = (
         join_summary(points, sizes.where(F.col("parts") > 1), ["grid", "cell"], "left")
         .withColumn("other_part", F.explode(F.sequence(F.lit(0), parts - 1)))
-        .groupBy("grid", "cell", F.least(own_part, "other_part"), F.greatest(own_part, "other_part"))
+        .groupBy(
+            "grid", "cell", F.least(own_part, "other_part"), F.greatest(own_part, "other_part")
+        )
         .agg(F.collect_list("fingerprint").alias("prints"))
         .where(F.size("prints") > 1)
         .select("prints", F.transform("prints", _segment_counts).alias("counts"))

@@ -4,7 +4,8 @@ WITH texts AS (
 ), split AS (
     SELECT is_item, id, regexp_extract_all(lower(text), '[\pL\pM\pN]+') AS words FROM texts
 ), placed AS (
-    SELECT is_item, id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS n
+    SELECT is_item, id, unnest(words) AS word, generate_subscripts(words, 1) AS place,
+        len(words) AS n
     FROM split
 ), shingles AS (
     SELECT DISTINCT is_item, id, string_agg(word, ' ') OVER (

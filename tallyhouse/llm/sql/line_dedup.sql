@@ -1,7 +1,8 @@
 WITH split AS (
     SELECT doc_id, source, string_split(text, chr(10)) AS parts FROM documents
 ), numbered AS (
-    SELECT doc_id, source, unnest(parts) AS line, generate_subscripts(parts, 1) AS line_no FROM split
+    SELECT doc_id, source, unnest(parts) AS line, generate_subscripts(parts, 1) AS line_no
+    FROM split
 ), contents AS (
     SELECT *, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS content FROM numbered
 ), widespread AS (

@@ -43,6 +43,7 @@ def count_tokens(docs: DataFrame, rules: PieceRules, chunk_length: int = 256) ->
 
     A null text is empty and has no tokens. Special strings such as `<s>` are ordinary text. Each
     row is counted on its own and nothing is shuffled, so null ids and repeated rows need no rule.
+    An empty table stays empty, and other columns pass through unless a result has their name.
     """
 
     def start_task() -> Callable[[pa.Array], Iterable]:
@@ -61,7 +62,9 @@ def count_tokens(docs: DataFrame, rules: PieceRules, chunk_length: int = 256) ->
     return with_fields(docs, map_slices(start_task, "n_bytes long, n_tokens long", text_bytes()))
 
 
-def count_texts(transducer: Transducer, texts: Sequence[str], chunk_length: int = 256) -> np.ndarray:
+def count_texts(
+    transducer: Transducer, texts: Sequence[str], chunk_length: int = 256
+) -> np.ndarray:
     """The number of tokens of each of one or more texts."""
     bounds = np.cumsum([0, *(len(text) // chunk_length + 1 for text in texts)])
     chunks = np.full((bounds[-1], chunk_length), PADDING, np.uint16)

@@ -76,7 +76,9 @@ class PieceRules:
     def _span(self, prefix: str) -> tuple[int, int]:
         """The range of bits of the pieces that begin with `prefix`."""
         base, low, high = (
-            bisect_left(self._pieces, text) for text in (prefix[0], prefix, prefix + _LAST_CHARACTER)
+            bisect_left(self._pieces, text) for text in (
+                prefix[0], prefix, prefix + _LAST_CHARACTER
+            )
         )
         return low - base, high - base
 
