@@ -7,6 +7,7 @@ import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 from pathlib import Path
 
 from py4j.protocol import Py4JJavaError
@@ -22,6 +23,8 @@ from tallyhouse.jobs.log_conversion import run_log_conversion
 from tallyhouse.jobs.sales_totals import run_sales_totals
 from tallyhouse.jobs.word_count import run_normalized_word_count, run_word_count
 from tallyhouse.operators.delimited import Dialect
+from tallyhouse.plans.logs.events import LOG_CLEARED
+from tallyhouse.plans.logs.retention import age_events
 from tallyhouse.plans.sales.parsing import DOUBLE
 from tallyhouse.session import build_session
 from tallyhouse.sources.jdbc import DEFAULT_CONNECTIONS, Database
@@ -181,6 +184,12 @@ def _unused_folders(spark: SparkSession, args: Namespace) -> None:
         print(folder)
 
 
+def _age_events(spark: SparkSession, args: Namespace) -> None:
+    """Replace old stored events by daily counts, and list the folders that can then be deleted."""
+    age_events(Store(spark, args.store), args.cutoff, args.keep)
+    _unused_folders(spark, args)
+
+
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tallyhouse", description="Run a Tallyhouse job on Spark.")
     parser.add_argument("--master", help="the Spark master, unless spark-submit has set it")
@@ -242,6 +251,11 @@ def build_parser() -> ArgumentParser:
     argument("--max-batch-bytes", type=int, help="cut a backlog into batches of this size")
     argument("--max-delay", help="ignore events later than this, such as '7 days', to bound state")
 
+    argument = add("age-events", _age_events)
+    argument("store", help="the root of the stored events")
+    argument("cutoff", type=date.fromisoformat, help="the first day to keep whole, as YYYY-MM-DD")
+    argument("--keep", nargs="*", default=[LOG_CLEARED], help="the codes to keep whole at any age")
+
     argument = add("unused-folders", _unused_folders)
     argument("store", help="the root of the stored tables")
     return parser

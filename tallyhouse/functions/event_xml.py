@@ -10,7 +10,12 @@ import pyarrow as pa
 
 PARSED_EVENT = "code string, n_fields int, message string, json string"
 _PARSED_TYPE = pa.struct(
-    [("code", pa.string()), ("n_fields", pa.int32()), ("message", pa.string()), ("json", pa.string())]
+    [
+        ("code", pa.string()),
+        ("n_fields", pa.int32()),
+        ("message", pa.string()),
+        ("json", pa.string()),
+    ]
 )
 # Separates a name from its namespace and prefix; XML allows this character nowhere.
 _BETWEEN = "\x01"
@@ -52,7 +57,9 @@ def _read_event(record: str) -> tuple | None:
     def first(entries: list[dict], name: str) -> str | None:
         return next((entry["value"] for entry in entries if entry["name"] == name), None)
 
-    content = json.dumps({"system": system, "data": data}, ensure_ascii=False, separators=(",", ":"))
+    content = json.dumps(
+        {"system": system, "data": data}, ensure_ascii=False, separators=(",", ":")
+    )
     return first(system, "EventID"), len(data), first(data, "Message"), content
 
 

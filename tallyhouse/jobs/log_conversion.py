@@ -24,7 +24,9 @@ def _numbered_records(spark: SparkSession, inputs: Paths) -> DataFrame:
     """Each `record` that opens with `<Event>` or `<Event `, with its `position` in its file."""
     stretches = scan_tagged_records(spark, inputs, "<Event", END_TAG)
     # A stretch may open earlier, at `<Events>` or in the remains of a damaged record.
-    trimmed = with_column_once(stretches, "record", F.regexp_extract("record", r"(?s)<Event[> ].*", 0))
+    trimmed = with_column_once(
+        stretches, "record", F.regexp_extract("record", r"(?s)<Event[> ].*", 0)
+    )
     records = materialize(trimmed.where(F.col("record") != ""))
     return scan_in_order(records, ["path"], ["place"], position=row_number())
 
@@ -54,5 +56,7 @@ def run_log_conversion(spark: SparkSession, inputs: Paths, output: str) -> JobRe
         converted.where("well_formed").select(line).write.text(str(draft / "events"))
         malformed = converted.where("not well_formed").select("path", "position", "record")
         malformed.write.json(str(draft / "quarantine"))
-    counters = converted.agg(F.count("json").alias("converted"), F.count("record").alias("quarantined"))
+    counters = converted.agg(
+        F.count("json").alias("converted"), F.count("record").alias("quarantined")
+    )
     return JobResult(converted.drop("json", "record"), read_counters(counters))

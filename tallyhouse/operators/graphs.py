@@ -78,7 +78,7 @@ def page_rank(links: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     Returns each `node` with its number of `neighbours` and its `score`; the scores sum to 1.
 
     Every node's edges are dealt into parts of bounded size, and are partitioned and sorted once.
-    Each step then shuffles only scores, one copy per part. Lost partitions are rebuilt from a table.
+    Each step then shuffles only scores, one copy per part. Lost parts are rebuilt from a table.
     """
     edges = both_directions(materialize(links))
     degrees = edges.groupBy(F.col("source").alias("node")).agg(
@@ -86,7 +86,9 @@ def page_rank(links: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     )
     # The steps join and group on numbers, which is much faster than on names.
     parts = F.ceil(F.col("neighbours") / _EDGES_PER_PART)
-    nodes = materialize(degrees.withColumns({"id": F.monotonically_increasing_id(), "parts": parts}))
+    nodes = materialize(
+        degrees.withColumns({"id": F.monotonically_increasing_id(), "parts": parts})
+    )
     targets = nodes.select("node", "id", "parts").toDF("target", "target_id", "target_parts")
     shares = materialize(
         edges.join(nodes.withColumnRenamed("node", "source"), "source")

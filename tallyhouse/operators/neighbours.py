@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import join_summary
-from tallyhouse.operators.ordered import running_sum, scan_in_order
+from tallyhouse.operators.ordered import row_number, running_sum, scan_in_order
 from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.storage.scratch import materialize
 
@@ -32,41 +32,45 @@ def nearest_by_cosine(vectors: DataFrame, limit: int) -> DataFrame:
 
     Weights must be positive. Items that share no feature are no neighbours, and ties are open.
     """
-    units = _unit_vectors(vectors)
-    others = materialize(_searched(units, limit).toDF("other", "feature", "other_weight"))
+    vectors, weight = materialize(vectors), F.col("weight")
+    lengths = vectors.groupBy("item").agg(F.sqrt(F.sum(weight * weight)).alias("length"))
+    # Pairs are grouped on numbers, which is much faster than on names.
+    items = materialize(scan_in_order(lengths, [], ["item"], number=row_number()))
+    units = vectors.join(items, "item").select("number", "feature", weight / F.col("length"))
+    nearest = _nearest(materialize(units.toDF("item", "feature", "weight")), limit)
+    for side in ("item", "other"):
+        names = items.select("number", F.col("item").alias(side))
+        nearest = nearest.withColumnRenamed(side, "number").join(names, "number").drop("number")
+    return nearest.select("item", "other", "similarity", "place")
+
 
+def _nearest(units: DataFrame, limit: int) -> DataFrame:
+    others = materialize(_searched(units, limit).toDF("other", "feature", "other_weight"))
     leaders = top_per_group(others, ["feature"], [F.desc("other_weight"), "other"], limit + 1)
-    promising = _best(_overlaps(units, materialize(leaders)), limit)
+    promising = _best(_dot_products(units.join(materialize(leaders), "feature")), limit)
     known = materialize(_looked_up(promising, units, others))
     floors = known.groupBy("item").agg(
         F.when(F.count("*") == limit, F.min("similarity")).otherwise(0.0).alias("floor")
     )
 
     features = _with_skipped(join_summary(units, floors, ["item"]), others)
-    slacks = features.groupBy("item", "floor").agg(
-        F.zeroifnull(F.max(F.when(F.col("skipped"), F.col("bound")))).alias("slack")
-    )
-    overlaps = _overlaps(join_summary(features.where(~F.col("skipped")), slacks, ["item", "floor"]), others)
-    contenders = materialize(overlaps.where(F.col("similarity") + F.col("slack") > F.col("floor")))
-    rests = _looked_up(contenders, features.where("skipped"), others)
-    scored = (
-        contenders.select(rests.columns)
-        .unionByName(rests)
-        .groupBy("item", "other")
-        .agg(F.sum("similarity").alias("similarity"))
-    )
+    skipped = F.col("skipped")
+    slack = F.zeroifnull(F.max(F.when(skipped, F.col("bound"))))
+    needs = features.groupBy("item").agg((F.max("floor") - slack).alias("needed"))
+    followed = join_summary(features.where(~skipped), needs, ["item"])
+    # Each row fans out to a feature's holders, so the rows are dealt to more tasks than their size
+    # would call for. In order of item, most of an item's sums are complete before the shuffle.
+    tasks = int(units.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    followed = followed.repartitionByRange(tasks, "item", "feature").sortWithinPartitions("item")
+    overlaps = _dot_products(followed.join(others, "feature"), "needed")
+    contenders = materialize(overlaps.where(F.col("similarity") > F.col("needed")).drop("needed"))
+
+    parts = contenders.unionByName(_looked_up(contenders, features.where(skipped), others))
+    scored = parts.groupBy("item", "other").agg(F.sum("similarity").alias("similarity"))
     both = scored.unionByName(known).groupBy("item", "other")
     return _best(both.agg(F.max("similarity").alias("similarity")), limit)
 
 
-def _unit_vectors(vectors: DataFrame) -> DataFrame:
-    weight = F.col("weight")
-    vectors = materialize(vectors)
-    lengths = vectors.groupBy("item").agg(F.sqrt(F.sum(weight * weight)).alias("length"))
-    scaled = join_summary(vectors, lengths, ["item"]).withColumn("weight", weight / F.col("length"))
-    return materialize(scaled.select("item", "feature", "weight"))
-
-
 def _searched(units: DataFrame, limit: int) -> DataFrame:
     """The vectors, but of equal ones only `limit` and one more, who may be the searcher itself."""
     entry = ("feature", F.round("weight", 12))
@@ -98,26 +102,16 @@ def _with_skipped(units: DataFrame, others: DataFrame) -> DataFrame:
     return materialize(summed.select("item", "floor", "feature", "weight", bound, skipped))
 
 
-def _overlaps(units: DataFrame, others: DataFrame) -> DataFrame:
-    """The dot products of different items over the given rows, with any floor and slack."""
-    limits = [name for name in ("floor", "slack") if name in units.columns]
-    return (
-        units.join(others, "feature")
-        .where(F.col("item") != F.col("other"))
-        .groupBy("item", "other", *limits)
-        .agg(F.sum(F.col("weight") * F.col("other_weight")).alias("similarity"))
-    )
+def _dot_products(shared: DataFrame, *keys: str) -> DataFrame:
+    """Add up the rows of features that two different items share."""
+    pairs = shared.where(F.col("item") != F.col("other")).groupBy("item", "other", *keys)
+    return pairs.agg(F.sum(F.col("weight") * F.col("other_weight")).alias("similarity"))
 
 
 def _looked_up(pairs: DataFrame, units: DataFrame, others: DataFrame) -> DataFrame:
     """The dot products of the given pairs over the given rows."""
-    return (
-        pairs.select("item", "other")
-        .join(units, "item")
-        .join(others, ["other", "feature"])
-        .groupBy("item", "other")
-        .agg(F.sum(F.col("weight") * F.col("other_weight")).alias("similarity"))
-    )
+    own = pairs.select("item", "other").join(units, "item")
+    return _dot_products(own.join(others, ["other", "feature"]))
 
 
 def _best(pairs: DataFrame, limit: int) -> DataFrame:

@@ -14,6 +14,7 @@ from tallyhouse.plans.logs import (
     logons,
     patterns,
     records,
+    retention,
     tracing,
 )
 from tallyhouse.plans.logs.anomalies import score_host_days
@@ -170,3 +171,17 @@ def shared_account_logons(spark: SparkSession, data_dir: str) -> DataFrame:
 def program_launch_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which programs start which others, so that rare or new launches stand out."""
     return tracing.launch_baseline(_messages(spark, data_dir))
+
+
+def event_retention_job(
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    cutoffs: tuple[date, ...] = (date(2024, 3, 8), date(2024, 3, 11)),
+) -> DataFrame:
+    """The events that are kept whole and those that are only counted, after the store has aged."""
+    store = open_store(spark, root)
+    retention.store_events(_messages(spark, data_dir), store)
+    for cutoff in cutoffs:
+        retention.age_events(store, cutoff)
+    return retention.retained_counts(store)

@@ -5,7 +5,8 @@ SELECT host, first_received_at, messages,
             THEN try_strptime(time_text, '%Y-%m-%dT%H:%M:%S.%fZ') END AS event_time,
        regexp_extract_all(event_xml, '(?s)<EventID(?:\s(?:[^>]*[^>/])?)?>(.*?)</EventID>', 1)[1]
            AS opened_code,
-       if(regexp_extract(event_xml, '<EventID(?:\s[^>]*|/)?>') LIKE '%/>', NULL, opened_code) AS code,
+       if(regexp_extract(event_xml, '<EventID(?:\s[^>]*|/)?>') LIKE '%/>', NULL, opened_code)
+           AS code,
        regexp_extract_all(event_xml, '(?s)<Channel(?:\s(?:[^>]*[^>/])?)?>(.*?)</Channel>', 1)[1]
            AS channel,
        if(regexp_full_match(number_text, '\d{1,18}'), number_text, NULL)::BIGINT AS record_no,

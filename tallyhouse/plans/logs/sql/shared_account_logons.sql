@@ -1,6 +1,7 @@
 -- with: host_events, distinct_logons
 WITH remote AS (
-    SELECT DISTINCT host, logon_id, event_time AS started_at, account, fields['IpAddress'] AS address
+    SELECT DISTINCT host, logon_id, event_time AS started_at, account,
+           fields['IpAddress'] AS address
     FROM host_events
     WHERE code = '4624' AND account IS NOT NULL AND address IS NOT NULL
 ), logons AS (

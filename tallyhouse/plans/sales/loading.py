@@ -99,7 +99,9 @@ def merge_delivery_totals(batch: DataFrame, store: Store) -> None:
     If the batch brings a later delivery of a file, its sales are added and those of the delivery
     that counted so far are taken back. Only their months are read. Batches may come in any order.
     """
-    counting = store.read(COUNTING_DELIVERIES).select(*FILE, F.struct(*VERSION, "month").alias("old"))
+    counting = store.read(COUNTING_DELIVERIES).select(
+        *FILE, F.struct(*VERSION, "month").alias("old")
+    )
     is_later = F.col("old").isNull() | (F.struct(*VERSION, "month") > F.col("old"))
     arriving = latest_per_key(batch.select(COUNTING_DELIVERIES.columns), FILE, VERSION)
     winners = materialize(arriving.join(counting, FILE, "left").where(is_later))

@@ -97,7 +97,8 @@ def segment_shops(
         measured = _distances(shares, members, attempts, segments)
         measured = materialize(measured.join(members, ["shop", "attempt"], "left"))
         outcomes = measured.groupBy("attempt").agg(
-            F.round(F.sum(least), 9).alias("cost"), F.avg((own > least).cast("int")).alias("misplaced")
+            F.round(F.sum(least), 9).alias("cost"),
+            F.avg((own > least).cast("int")).alias("misplaced"),
         )
         best = outcomes.orderBy("cost", "attempt").first()
         if best is None or (step > 0 and best.misplaced <= _TOLERANCE):

@@ -9,7 +9,9 @@ from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.plans.text.counts import count_indexed_words
 from tallyhouse.storage.store import Replace, Store, Table
 
-COMPLETIONS = Table("completions", "typed string, place int, word string, documents bigint, n bigint")
+COMPLETIONS = Table(
+    "completions", "typed string, place int, word string, documents bigint, n bigint"
+)
 
 
 def store_completions(lines: DataFrame, stop_list: DataFrame, store: Store, limit: int = 5) -> None:

@@ -47,7 +47,9 @@ def build_index(lines: DataFrame, stop_list: DataFrame, store: Store) -> None:
     """Store the index of the original files, unless the store has an index already."""
     if not store.holds(FILE_POSTINGS):
         postings = count_indexed_words(lines, stop_list, *FILE)
-        store.commit(Replace(FILE_POSTINGS, postings.withColumns(dict.fromkeys(_VERSION, F.lit(None)))))
+        store.commit(
+            Replace(FILE_POSTINGS, postings.withColumns(dict.fromkeys(_VERSION, F.lit(None))))
+        )
 
 
 def revision_changes(revisions: DataFrame, stop_list: DataFrame, store: Store) -> list[Change]:

@@ -50,7 +50,7 @@ def _non_negative_solution(gram: np.ndarray, products: Column) -> Column:
 
 
 def _solve(postings: DataFrame, known: DataFrame, unknown: list[str], topics: int) -> DataFrame:
-    """The `factors` of each `unknown` key that, with those of `known`, best explain the postings."""
+    """The `factors` of each `unknown` key that best explain the postings, given `known`."""
     places = [f"factors[{topic}]" for topic in range(topics)]
     sums = known.selectExpr(*(f"zeroifnull(sum({a} * {b}))" for a in places for b in places))
     gram = np.reshape(sums.first(), (topics, topics))
@@ -83,7 +83,7 @@ def learn_topics(
 ) -> DataFrame:
     """One row per file and `topic`: its `weight` in the file's mixture and its `leading_words`.
 
-    Every file and every indexed word takes part. A file that no topic explains gets an even mixture.
+    Every file and every indexed word takes part. A file without words gets an even mixture.
     """
     if min(topics, iterations) < 1:
         raise ValueError("topics and iterations must be positive")

@@ -30,7 +30,9 @@ def _tags_are_unambiguous(start_tag: str, end_tag: str) -> bool:
     return not (overlaps or start_tag in end_tag or end_tag in start_tag)
 
 
-def scan_tagged_records(spark: SparkSession, paths: Paths, start_tag: str, end_tag: str) -> DataFrame:
+def scan_tagged_records(
+    spark: SparkSession, paths: Paths, start_tag: str, end_tag: str
+) -> DataFrame:
     """One row per `record`, tags included, with the `path` of its file and its `place` there.
 
     A record runs from a start tag to the first end tag after it. Other text and an unterminated

@@ -86,4 +86,6 @@ def scan_delimited_records(
     spark: SparkSession, paths: Paths, schema: str, dialect: Dialect = PLAIN, strict: bool = True
 ) -> DataFrame:
     """Delimited files as a typed table; `parse_delimited_records` gives the rules."""
-    return parse_delimited_records(scan_record_texts(spark, paths, dialect), schema, dialect, strict)
+    return parse_delimited_records(
+        scan_record_texts(spark, paths, dialect), schema, dialect, strict
+    )

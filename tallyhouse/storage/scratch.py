@@ -22,7 +22,9 @@ def _application_folder(spark: SparkSession) -> str:
     on_one_machine = context.master.startswith("local")
     if shared := spark.conf.get("spark.checkpoint.dir", None):
         if not on_one_machine and str(Location(spark, shared)).startswith("file:"):
-            warnings.warn(f"spark.checkpoint.dir is {shared}, which every machine must have mounted")
+            warnings.warn(
+                f"spark.checkpoint.dir is {shared}, which every machine must have mounted"
+            )
         return f"{shared.rstrip('/')}/{context.applicationId}"
     if context.getCheckpointDir() is None:
         if not on_one_machine:

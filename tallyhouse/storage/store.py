@@ -164,7 +164,7 @@ class Store:
         return self.root / f"_commits/{number:012d}.json"
 
     def _latest_number(self) -> int:
-        """Commits are numbered without gaps, so a binary search finds the last without a listing."""
+        """Commits are numbered without gaps, so a binary search can replace a listing."""
 
         def is_missing(number: int) -> bool:
             return not self._commit_file(number).exists()
@@ -195,12 +195,16 @@ class Store:
     def _apply(self, change: Change) -> list[str]:
         """Write a change, and return the folders of its table, the oldest of a partition first."""
         table = change.table
-        replaced = set(self._folders(table, change.partitions) if isinstance(change, Replace) else ())
+        replaced = set(
+            self._folders(table, change.partitions) if isinstance(change, Replace) else ()
+        )
         by_partition = defaultdict(list)
         for folder in self._folders(table) + self._write(table, change.rows):
             if folder not in replaced:
                 by_partition[folder.rpartition("/")[0]].append(folder)
-        return [each for folders in by_partition.values() for each in self._compacted(table, folders)]
+        return [
+            each for folders in by_partition.values() for each in self._compacted(table, folders)
+        ]
 
     def _compacted(self, table: Table, folders: list[str]) -> list[str]:
         """Merge a partition's newest folders, from the first that is no larger than all after it.

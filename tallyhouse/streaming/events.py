@@ -7,10 +7,8 @@ ones and ignores such arrivals, and the state stays bounded.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
 from datetime import timedelta
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -146,15 +144,10 @@ def route_late_events(
     return commit_each_batch(first_arrivals(messages, max_delay), store, changes, stateful=True)
 
 
-def _thin_out_copies(rows: DataFrame) -> DataFrame:
-    """Drop repeats within each Arrow batch, so that a flood of copies never reaches a shuffle."""
-
-    def distinct_per_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
-
-    return rows.mapInArrow(distinct_per_batch, rows.schema)
+def _drop_copies(rows: DataFrame) -> DataFrame:
+    """Each row once. Copies first meet per input partition, so no task receives a flood of them."""
+    per_origin = rows.withColumn("origin", F.spark_partition_id()).dropDuplicates()
+    return per_origin.drop("origin").dropDuplicates()
 
 
 def pair_logons(
@@ -172,8 +165,8 @@ def pair_logons(
 
     def side(is_logoff: bool, time: str) -> DataFrame:
         chosen = marks.where(F.col("is_logoff") == is_logoff)
-        times = _thin_out_copies(chosen.select("host", "logon_id", F.col("event_time").alias(time)))
-        return _with_max_delay(times, time, max_delay).dropDuplicates()
+        times = chosen.select("host", "logon_id", F.col("event_time").alias(time))
+        return _drop_copies(_with_max_delay(times, time, max_delay))
 
     first_slot = time_slot("started_at", max_length)
     slots = F.explode(F.array(first_slot, first_slot + 1))

@@ -12,7 +12,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallyhouse.plain_sql import load_sql
-from tallyhouse.sources.tables import SCHEMAS
 
 # Settings under which even a few rows are spread over all shuffle partitions and never broadcast.
 AS_ON_A_CLUSTER = {
@@ -24,8 +23,8 @@ AS_ON_A_CLUSTER = {
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run a DuckDB statement over the input tables of a folder."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         return pa.table(connection.sql(sql))
 
 

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.cli import main
 from tallyhouse.plain_sql import load_sql
-from tallyhouse.plans.logs import archive
+from tallyhouse.plans.logs import archive, retention
 from tallyhouse.plans.logs import loading as event_loading
 from tallyhouse.plans.logs.queries import event_load_table, log_archive_merge
 from tallyhouse.plans.sales import loading
@@ -190,6 +191,25 @@ def test_events_are_stored_by_day_with_their_fields(store, table, tmp_path):
     assert (tmp_path / f"events/event_date={START.date()}").is_dir()
 
 
+def test_ageing_counts_old_events_once_and_leaves_later_days_alone(spark, store, table, capsys):
+    events = [(7, "1"), (7, "1"), (7, None), (7, "1102"), (8, "1")]
+    texts = (event_xml(datetime(2024, 3, day), code) for day, code in events)
+    messages = table([(n, "h", START, xml) for n, xml in enumerate(texts)], "forwarded_events")
+    retention.store_events(messages, store)
+    recent_files = store.read(retention.WHOLE_EVENTS, ["2024-03-08"]).inputFiles()
+    for cutoff in ("2024-03-08", "2024-03-08", "2024-03-01"):
+        assert main(["age-events", str(store.root), cutoff]) == 0
+        assert "event_date=2024-03-07" in capsys.readouterr().out
+
+    aged = Store(spark, str(store.root))
+    assert aged.commits == 2
+    assert aged.read(retention.WHOLE_EVENTS, ["2024-03-08"]).inputFiles() == recent_files
+    assert_same_rows(
+        retention.retained_counts(aged).select(F.day("event_date"), "code", "kept", "summarized"),
+        [(7, "1", 0, 1), (7, None, 0, 1), (7, "1102", 1, 0), (8, "1", 1, 0)],
+    )
+
+
 def test_user_changes_may_come_twice_and_out_of_order(read, finish_with):
     store = finish_with(users_apply_changes)
     before = tuples(store.read(changes.USERS))

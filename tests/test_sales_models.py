@@ -75,14 +75,18 @@ def test_segments_are_tight_and_their_distances_exact(spark, data_dir):
 
 @pytest.mark.parametrize(("shops", "mixes"), [(1, 1), (4, 4), (6, 1)])
 def test_fewer_mixes_than_segments(table, shops, mixes):
-    rows = [(f"shop {n}", category) for n in range(shops) for category in ("all", f"own {n % mixes}")]
+    rows = [
+        (f"shop {n}", category) for n in range(shops) for category in ("all", f"own {n % mixes}")
+    ]
     found = segment_shops(table(rows * 25, "shop string, category string")).toPandas()
     assert len(found) == shops and found.segment.nunique() == mixes and (found.distance == 0).all()
 
 
 def test_segments_tell_apart_any_of_very_many_categories(table):
     # Each group has 300 categories of its own, and each shop one more.
-    rows = [(f"{n % 5} {n}", f"{n % 5} {category}") for n in range(30) for category in [*range(300), -n]]
+    rows = [
+        (f"{n % 5} {n}", f"{n % 5} {category}") for n in range(30) for category in [*range(300), -n]
+    ]
     found = segment_shops(table(rows, "shop string, category string")).toPandas()
     groups = pd.crosstab(found.shop.str[0], found.segment)
     assert groups.shape == (5, 5) and (groups.max() == 6).all()

@@ -58,7 +58,9 @@ def in_splits_of(spark, n_bytes: int):
 
 
 @pytest.mark.parametrize("split_bytes", [151, 10**6])
-def test_splits_give_the_records_of_one_sequential_read(spark, tmp_path, as_on_a_cluster, split_bytes):
+def test_splits_give_the_records_of_one_sequential_read(
+    spark, tmp_path, as_on_a_cluster, split_bytes
+):
     rng, pieces = random.Random(1), ["<E>", "</E>", "<", "<E", "/E>", "</E", "é", "\r\n"]
     files = {str(n): "".join(rng.choices(pieces, k=rng.randrange(500))) for n in range(6)}
     with in_splits_of(spark, split_bytes):
@@ -86,24 +88,31 @@ def test_tagged_records_in_every_codec_and_on_the_session_s_file_systems(spark,
     # Only Spark can open this mount, which exists nowhere but in the session's settings.
     spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.logs.link./in", f"file://{tmp_path}")
     scanned = scan_tagged_records(spark, "viewfs://logs/in", "<Event>", "</Event>")
-    assert_same_rows(scanned.select("record"), [(each,) for each in DAMAGED_LOG_RECORDS] * len(codecs))
+    assert_same_rows(
+        scanned.select("record"), [(each,) for each in DAMAGED_LOG_RECORDS] * len(codecs)
+    )
 
 
 @pytest.mark.parametrize("name", ["log.xml.xz", "log.xml.gz"])
 def test_a_file_that_cannot_be_decoded_is_named(spark, tmp_path, name):
     with pytest.raises(Exception, match=name):
-        scan_tagged_records(spark, write_files(tmp_path, {name: DAMAGED_LOG}), "<Event>", "</Event>")
+        scan_tagged_records(
+            spark, write_files(tmp_path, {name: DAMAGED_LOG}), "<Event>", "</Event>"
+        )
 
 
 def test_a_long_unterminated_record_is_skipped(spark, tmp_path):
     folder = write_files(tmp_path, {"a": "<E>kept</E>" + f"<E>{'x' * 300}</e>" * 100_000})
-    assert tuples(scan_tagged_records(spark, folder, "<E>", "</E>").select("record")) == [("<E>kept</E>",)]
+    scanned = scan_tagged_records(spark, folder, "<E>", "</E>")
+    assert tuples(scanned.select("record")) == [("<E>kept</E>",)]
 
 
 def test_one_large_file_is_read_by_several_tasks(spark, tmp_path):
     records = [f"«{number}»" for number in range(300)]
     with in_splits_of(spark, 333):
-        scanned = scan_tagged_records(spark, write_files(tmp_path, {"big": "\n".join(records)}), "«", "»")
+        scanned = scan_tagged_records(
+            spark, write_files(tmp_path, {"big": "\n".join(records)}), "«", "»"
+        )
     rows = tuples(scanned.select("record", "place.split"))
     assert sorted(record for record, _ in rows) == sorted(records)
     assert len({split for _, split in rows}) > 1

@@ -155,7 +155,9 @@ def test_the_default_topics_find_both_subjects(two_subjects, ore_files):
     assert len(sums) == 21 + ore_files and np.allclose(sums, 1)
 
     worded = mixtures[mixtures.file_name != "blank"]
-    subjects = worded.leading_words.map(lambda words: "".join({word[:3] for word in words.split()[:3]}))
+    subjects = worded.leading_words.map(
+        lambda words: "".join({word[:3] for word in words.split()[:3]})
+    )
     own_share = worded[subjects == worded.folder].groupby(["folder", "file_name"]).weight.sum()
     assert len(own_share) == 20 + ore_files and (own_share > 0.95).all()
 
@@ -163,7 +165,9 @@ def test_the_default_topics_find_both_subjects(two_subjects, ore_files):
 def test_the_topics_of_the_sample_tables_follow_the_shelves(spark, data_dir):
     mixtures = queries.text_topics(spark, data_dir).toPandas().sort_values("weight")
     dominant = mixtures.drop_duplicates(["folder", "file_name"], keep="last")
-    shelves = pd.crosstab(dominant.topic, dominant.folder.str.split("/").str[0]).drop(columns="inbox")
+    shelves = pd.crosstab(dominant.topic, dominant.folder.str.split("/").str[0]).drop(
+        columns="inbox"
+    )
     assert shelves.max(axis=1).sum() >= 0.65 * shelves.to_numpy().sum()
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import json
+import re
 from xml.etree import ElementTree
 
 import pytest
@@ -83,7 +84,9 @@ def test_records_are_decoded_or_quarantined(spark, tmp_path):
         "<Event><q:unbound/></Event>",
         "<Event></Event>",
     ]
-    inputs = write_files(tmp_path / "in", {"a.xml": f"<Events>{' <EventID> '.join(records)}<Event><"})
+    inputs = write_files(
+        tmp_path / "in", {"a.xml": f"<Events>{' <EventID> '.join(records)}<Event><"}
+    )
     result = run_log_conversion(spark, inputs, f"{tmp_path}/out")
     assert result.counters == {"CONVERTED": 3, "QUARANTINED": 2}
     assert sorted(tuples(result.rows.drop("path"))) == [
@@ -98,18 +101,18 @@ def test_records_are_decoded_or_quarantined(spark, tmp_path):
         for name in ("events", "quarantine")
     )
     assert events[1]["system"][0] == {"name": "EventID", "value": "46 ", "attributes": {"Q": "1"}}
-    assert {place: line["record"] for place, line in quarantine.items()} == {2: records[1], 4: records[3]}
+    set_aside = {place: line["record"] for place, line in quarantine.items()}
+    assert set_aside == {2: records[1], 4: records[3]}
     assert main(["convert-logs", inputs, f"{tmp_path}/out"]) == 1
 
 
 def test_conversion_of_the_sample_logs_matches_a_plain_parser(spark, data_dir, tmp_path):
-    files = read_table(spark, data_dir, "event_log_files").select(F.col("file_id").cast("string"), "file_text")
+    files = read_table(spark, data_dir, "event_log_files").select(
+        F.col("file_id").cast("string"), "file_text"
+    )
     expected = []
     for name, text in tuples(files):
-        stretches = text.split("</Event>")[:-1]
-        starts = ([at for tag in ("<Event>", "<Event ") if (at := each.find(tag)) >= 0] for each in stretches)
-        records = [each[min(at) :] + "</Event>" for each, at in zip(stretches, starts) if at]
-        for position, record in enumerate(records, 1):
+        for position, record in enumerate(re.findall("(?s)<Event[> ].*?</Event>", text), 1):
             try:
                 root = ElementTree.fromstring(record)
             except ElementTree.ParseError:

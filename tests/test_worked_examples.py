@@ -35,7 +35,9 @@ def at(seconds: float) -> datetime:
     return NOON + timedelta(seconds=seconds)
 
 
-def delivery(*lines: str, number: int = 1, file: str = "a", received: datetime = NOON) -> list[tuple]:
+def delivery(
+    *lines: str, number: int = 1, file: str = "a", received: datetime = NOON
+) -> list[tuple]:
     """Feed lines, written here with spaces for tabs."""
     tabbed = enumerate((line.replace(" ", "\t") for line in lines), 1)
     return [(number, "feed", file, received, line_no, line) for line_no, line in tabbed]
@@ -62,7 +64,8 @@ def test_the_cube_has_every_subtotal(run):
     months = [(JANUARY, 1, 1.5), (FEBRUARY, 1, 2), (None, 2, 3.5)]
     names = itertools.product(["s", None], ["tea", None])
     found = run("sales_monthly_cube", shop_feed_lines=lines)
-    assert len(found) == 12 and set(found) == {(*pair, *month) for pair in names for month in months}
+    assert len(found) == 12
+    assert set(found) == {(*pair, *month) for pair in names for month in months}
 
 
 def test_top_categories_break_ties_by_name_and_count_refunds(run):
@@ -96,7 +99,9 @@ def test_growth_needs_the_month_just_before(run):
 
 def test_three_missing_days_are_a_gap_and_two_are_not(run):
     lines = delivery("24/02/2024 s c 1", "27/02/2024 s c 0", "02/03/2024 s c 1")
-    assert run("sales_reporting_gaps", shop_feed_lines=lines) == [("s", date(2024, 2, 28), MARCH, 3)]
+    assert run("sales_reporting_gaps", shop_feed_lines=lines) == [
+        ("s", date(2024, 2, 28), MARCH, 3)
+    ]
 
 
 def test_outliers_among_one_to_five_amounts(run):
@@ -144,7 +149,11 @@ def test_a_logoff_at_the_time_of_the_next_logon_ends_that_one(run):
     events += [logoff(-1, "2"), logon(0, "2"), logoff(5, "2"), logoff(6, "2")]
     assert_same_rows(
         run("logon_sessions", forwarded_events=events),
-        [("h", "1", at(0), "al", None), ("h", "1", at(9), "bo", at(9)), ("h", "2", at(0), "al", at(5))],
+        [
+            ("h", "1", at(0), "al", None),
+            ("h", "1", at(9), "bo", at(9)),
+            ("h", "2", at(0), "al", at(5)),
+        ],
     )
 
 
@@ -233,7 +242,9 @@ def test_a_parent_is_the_latest_strictly_earlier_holder_of_its_id(run):
 def test_delays_go_by_an_event_s_first_arrival(run):
     events = [event(n, "1", delay=delay) for n, delay in enumerate([-30, 2, 4, 900])]
     resent = (next(_message_ids), "h", at(DAY), events[1][3])
-    assert run("event_forwarding_delays", forwarded_events=[*events, resent]) == [("h", 4, -30, 2, 900)]
+    assert run("event_forwarding_delays", forwarded_events=[*events, resent]) == [
+        ("h", 4, -30, 2, 900)
+    ]
 
 
 def test_a_self_closing_first_id_is_no_code(run):
@@ -249,7 +260,10 @@ def test_a_self_closing_first_id_is_no_code(run):
 def test_bm25_scores(run):
     lines = [("x", "a", 1, "cat cat the dog"), ("x", "b", 1, "Dog")]
     found = run(
-        "search_ranked", text_lines=lines, stop_list=[(1, "the")], saved_searches=[(1, "dog cat CAT")]
+        "search_ranked",
+        text_lines=lines,
+        stop_list=[(1, "the")],
+        saved_searches=[(1, "dog cat CAT")],
     )
     # Two documents of lengths 3 and 1, so the length terms are 1.65 and 0.75.
     cat, dog = log(2), log(1.2)
@@ -300,7 +314,9 @@ def test_only_a_file_with_another_shelf_s_words_is_misfiled(run):
 
 
 def test_names_over_time_and_the_logons_under_them(run):
-    changes = [(1, 10, False, "ghost"), (2, 10, False, "al"), (3, 20, False, "bo"), (4, 30, True, None)]
+    changes = [
+        (1, 10, False, "ghost"), (2, 10, False, "al"), (3, 20, False, "bo"), (4, 30, True, None)
+    ]
     changes.append((5, 40, False, "bo"))
     tables = {
         "user_accounts": [(7, "al", None)],
