@@ -215,7 +215,7 @@ def test_a_repeated_revision_alerts_once(stream, table):
     revision = (1, "x", "a", START, "dog\ncat")
     deliver(revision, revision)
     store = deliver(revision, (2, "x", "a", START, "cat"))
-    assert tuples(store.read(text.ALERTS)) == [(1, 7, "a")]
+    assert tuples(store.read(text.ALERTS).drop("revision_range")) == [(1, 7, "a")]
 
 
 def test_a_replay_feeds_every_row_once_in_ascending_batches(spark, table, tmp_path):
