@@ -66,17 +66,19 @@ def with_findings(
     """Add the fields of `result(finding)` to every document.
 
     `findings` has two columns, a unique key and a finding. Documents without one get a null.
+    Findings grow with the corpus, so they are never broadcast and the plan is the same at any size.
     """
     name = "_" * max(map(len, docs.columns)) + "found"
     found = findings.toDF("key", "finding").select(F.struct("*").alias(name))
-    joined = docs.join(found, key == F.col(name)["key"], "left")
+    joined = docs.join(found.hint("merge"), key == F.col(name)["key"], "left")
     return with_fields(joined, result(F.col(name)["finding"])).drop(name)
 
 
 def filter_by_key(docs: DataFrame, keys: DataFrame, keep: bool) -> DataFrame:
     """Keep, or else drop, the documents whose `row_key` is in the one column of `keys`."""
     name = "_" * max(map(len, docs.columns)) + "key"
-    return docs.join(keys.toDF(name), row_key() == F.col(name), "semi" if keep else "anti")
+    listed = keys.toDF(name).hint("merge")
+    return docs.join(listed, row_key() == F.col(name), "semi" if keep else "anti")
 
 
 @contextmanager
