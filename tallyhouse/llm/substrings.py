@@ -12,8 +12,6 @@
 
 from __future__ import annotations
 
-import itertools
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -30,7 +28,7 @@ from tallyhouse.storage.scratch import materialize
 
 # Partners send their words in blocks, and the seeds of one block are the bits of one long.
 _BLOCK_WORDS = 64
-_WORD_AND_GAP = re.compile(rb"\S+\s*")
+_IS_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
 _RESULT = (
     "text string, n_words long, n_removed long,"
     " repeats array<struct<first_word long, n_words long>>, source_ids array<long>"
@@ -48,6 +46,7 @@ def remove_repeated_passages(
 
     A null text has no words and stays null. Repeats within one document, or among rows of one id,
     stay. A row without an id is left alone and causes no cut. Work is linear in a text's length.
+    An empty table stays empty, and other columns pass through unless a result has their name.
     """
     if not 1 <= anchor_words <= min_words:
         raise ValueError("anchor_words must lie between 1 and min_words")
@@ -121,7 +120,7 @@ def _expand(texts: DataFrame, function, *arguments: str, **types: str) -> DataFr
 
 
 def _word_hashes(words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    return np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, words)), "<u8")
 
 
 def _run_hashes(word_hashes: np.ndarray, length: int) -> np.ndarray:
@@ -130,6 +129,20 @@ def _run_hashes(word_hashes: np.ndarray, length: int) -> np.ndarray:
     return np.correlate(word_hashes, powers, "valid").view(np.int64)
 
 
+def _without_words(text: bytes, spans: np.ndarray) -> bytes:
+    """A text without the (start, end) spans of its words and the white space after them."""
+    is_space = _IS_SPACE.take(np.frombuffer(b" " + text, np.uint8))
+    word_starts = np.append(np.flatnonzero(is_space[:-1] > is_space[1:]), len(text))
+    cuts = [0, *word_starts[spans.ravel()].tolist(), len(text)]
+    return b"".join(text[start:end] for start, end in zip(cuts[::2], cuts[1::2]))
+
+
+def _is_among(hashes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Like `np.isin`, but sorts only `wanted`, which is usually far shorter."""
+    wanted = np.sort(wanted)
+    return wanted.take(wanted.searchsorted(hashes), mode="clip") == hashes
+
+
 @dataclass(frozen=True)
 class _Matcher:
     """The steps that look at one text."""
@@ -159,7 +172,7 @@ class _Matcher:
         word_hashes = _word_hashes(text.split())
         if len(word_hashes) < self.min_words:
             return [], []
-        starts = np.flatnonzero(np.isin(self._winnow(word_hashes)[0], anchors, kind="sort"))
+        starts = np.flatnonzero(_is_among(self._winnow(word_hashes)[0], np.array(anchors)))
         hashes = _run_hashes(word_hashes, self.min_words)[starts]
         distinct, first = np.unique(hashes, return_index=True)
         return distinct, starts[first].astype(np.int32)
@@ -178,17 +191,18 @@ class _Matcher:
         theirs = match["excerpt"].split()
         offset = self._reach(match["block"]).start + match["shift"]
         low, high = max(offset, 0), min(offset + len(theirs), len(words))
-        end = low
-        for bit in range(_BLOCK_WORDS):
-            seed = match["block"] * _BLOCK_WORDS + bit + match["shift"]
-            if end <= seed < high and match["seeds"] >> bit & 1:
-                start = end = seed
+        seeds, first_word = match["seeds"] % 2**64, match["block"] * _BLOCK_WORDS + match["shift"]
+        while seeds:
+            start = end = first_word + seeds.bit_length() - 1
+            if low <= start < high:
                 while start > low and words[start - 1] == theirs[start - 1 - offset]:
                     start -= 1
                 while end < high and words[end] == theirs[end - offset]:
                     end += 1
-                if end - start >= self.min_words:
-                    yield start, end
+            if end - start >= self.min_words:
+                yield start, end
+            # Seeds that the match has passed would only find it again.
+            seeds %= 2 ** max(start - first_word, 0)
 
     def cut(self, text: bytes | None, matches: list[dict] | None) -> tuple:
         """The result fields for one text."""
@@ -202,12 +216,11 @@ class _Matcher:
         windows = _run_hashes(_word_hashes(words), self.min_words)
         matched = [windows[start : end - self.min_words + 1] for _, (start, end) in found]
         # Only the first of a text's equal windows is seeded; the others share its fate.
-        repeated = np.isin(windows, np.concatenate(matched), kind="sort")
+        repeated = _is_among(windows, np.concatenate(matched))
         removed = np.convolve(repeated, np.ones(self.min_words, bool))
         edges = np.flatnonzero(np.diff(removed, prepend=False, append=False)).reshape(-1, 2)
-        kept = itertools.compress(_WORD_AND_GAP.findall(text), (~removed).tolist())
         return (
-            b"".join(kept).decode(errors="replace"),
+            _without_words(text, edges).decode(errors="replace"),
             len(words),
             int(removed.sum()),
             [(start, end - start) for start, end in edges.tolist()],
