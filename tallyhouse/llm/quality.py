@@ -135,14 +135,20 @@ def fit_quality_model(
     verdicts = labels.groupBy("doc_id").agg((F.max("quality").cast("int") > 0).alias("good"))
     points = statistics.where(~F.col("base_failed")).select("doc_id", *_STATISTICS)
     labelled = materialize(points.join(verdicts.where(F.col("good").isNotNull()), "doc_id"))
-    lots = (F.xxhash64("doc_id", F.lit(seed)), *_STATISTICS)
-    sample = labelled.where("good").orderBy(*lots).limit(sample_rows).select(_features()).collect()
+    sample = _sample(labelled.where("good"), sample_rows, seed).select(_features()).collect()
     if len(sample) < 2:
         return QualityModel()
     forest = IsolationForest.grow(np.array(sample), n_trees, rows_per_tree, seed)
     return QualityModel(forest, _least_wrong_threshold(labelled, forest))
 
 
+def _sample(rows: DataFrame, size: int, seed: int) -> DataFrame:
+    """The `size` rows with the least lots. All tasks together send only about twice as many."""
+    lot = F.xxhash64("doc_id", F.lit(seed)) / 2.0**64 + 0.5
+    likely = rows.where(lot * rows.count() <= 2 * size + 50)
+    return likely.orderBy(lot, *_STATISTICS).limit(size)
+
+
 def _least_wrong_threshold(labelled: DataFrame, forest: IsolationForest) -> float:
     """The middle one of the thresholds with the fewest wrong verdicts, or 1 if none beats that."""
     step = F.ceil(_anomaly_score(forest) * _SCORE_STEPS).alias("step")
