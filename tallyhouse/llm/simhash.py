@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.documents import filter_by_key, row_key, stored, text_bytes
+from tallyhouse.llm.documents import row_key, stored, text_bytes
 from tallyhouse.llm.tasks import map_rows
 from tallyhouse.operators.graphs import connected_components
 from tallyhouse.operators.joins import join_summary
@@ -89,11 +89,12 @@ def drop_near_duplicates(
     """
     groups = _groups(docs, shingle_words, max_distance)
     leaders = groups.where(F.col("key") == F.col("leader")).select("key")
-    rows = filter_by_key(docs, leaders, keep=True)
+    key = row_key().cast(leaders.schema["key"].dataType)
+    keyed = docs.select(key.alias("key"), F.struct("*").alias("row"))
+    rows = keyed.join(leaders.hint("merge"), "key", "semi")
     # The join has brought the copies of a repeated row together, so this needs no further shuffle.
-    copy = F.row_number().over(Window.partitionBy(row_key()).orderBy("doc_id"))
-    numbered = rows.select(F.struct("*").alias("row"), copy.alias("copy"))
-    return numbered.where(F.col("copy") == 1).select("row.*")
+    copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    return rows.withColumn("copy", copy).where(F.col("copy") == 1).select("row.*")
 
 
 @stored

@@ -15,7 +15,7 @@ from tallyhouse.llm.simhash import (
     near_duplicate_groups,
 )
 from tests.llm.texts import ODD_TEXTS, prose, sample_texts
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, final_plan, tuples
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -88,3 +88,4 @@ def test_one_row_of_each_group_stays(documents, as_on_a_cluster):
     rows += [(None, nameless), (None, nameless), *((n, other.upper()) for n in range(10, 400))]
     kept = drop_near_duplicates(documents(rows))
     assert_same_rows(kept, [(4, f"{long} more"), (9, other), (None, nameless)])
+    assert final_plan(kept).count("Exchange") == 2
