@@ -12,6 +12,10 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even when the step after the join then needs its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Iterative jobs and streams repeat the same plans, whose generated code should stay compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds classes to its session, so compiling need not look for them remotely.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression doubles the planning time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -124,6 +124,7 @@ def _record(rng: random.Random) -> tuple[datetime, str]:
             "TargetUserName": account,
             "TargetLogonId": rng.choice(ids),
             "WorkstationName": rng.choice(["HOT", "b", "c", "-"]),
+            "IpAddress": {"AL": "192.0.2.2", "É": "-"}.get(account, "192.0.2.1"),
         },
         "4625": {"TargetUserName": account, "IpAddress": rng.choice(["192.0.2.1", "-"])},
         "4634": {"TargetLogonId": rng.choice(ids)},

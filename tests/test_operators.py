@@ -145,14 +145,28 @@ def test_connected_components_of_a_long_path_a_star_and_a_loop(table):
     assert_same_rows(components, [*expected, (900, 900, 1)])
 
 
-@pytest.mark.parametrize("hub_neighbours", [2, 100])
-def test_page_rank_of_a_star_whether_or_not_it_counts_as_a_hub(table, monkeypatch, hub_neighbours):
-    monkeypatch.setattr(graphs, "_HUB_NEIGHBOURS", hub_neighbours)
+@pytest.mark.parametrize("edges_per_part", [1, 100])
+def test_page_rank_of_a_star_whether_or_not_its_hub_is_split(table, monkeypatch, edges_per_part):
+    monkeypatch.setattr(graphs, "_EDGES_PER_PART", edges_per_part)
     links = table([("hub", leaf, 1) for leaf in "abc"], "source string, target string, weight int")
     expected = [("hub", 3, 0.375), *((leaf, 1, 0.625 / 3) for leaf in "abc")]
     assert_same_rows(graphs.page_rank(links, iterations=2, damping=0.5), expected)
 
 
+def test_the_steps_of_page_rank_shuffle_scores_and_no_edges(table, monkeypatch):
+    materialize, plans = graphs.materialize, []
+
+    def watched(rows):
+        plans.append(final_plan(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(graphs, "materialize", watched)
+    graphs.page_rank(table([("a", "b", 1)], "source string, target string, weight int"), 1)
+    between_join_and_edges = plans[-1].split("SortMergeJoin")[1].split("InMemoryRelation")[0]
+    assert "InMemoryTableScan" in between_join_and_edges
+    assert "Exchange" not in between_join_and_edges and "Sort" not in between_join_and_edges
+
+
 def test_forest_roots_of_a_deep_chain(table):
     nodes = [(0, None), *((n, n - 1) for n in range(1, 300)), (-1, None)]
     roots = graphs.forest_roots(table(nodes, "node int, parent int"))
@@ -176,7 +190,7 @@ def test_earliest_arrivals_take_shortcuts_along_a_long_chain(table):
     assert_same_rows(reached, [(0, 0), *((n + 1, n // 2) for n in range(120))])
 
 
-def test_a_narrow_neighbour_search_widens_until_it_is_good_enough(table):
+def test_the_nearest_neighbour_need_not_lead_any_feature(table):
     rng = random.Random(5)
     vectors = {item: [rng.random() + 0.1 for _ in range(4)] for item in range(12)}
     rows = [(item, *entry) for item, vector in vectors.items() for entry in enumerate(vector)]
@@ -186,6 +200,6 @@ def test_a_narrow_neighbour_search_widens_until_it_is_good_enough(table):
         return dot / math.hypot(*vectors[item]) / math.hypot(*vectors[other])
 
     weights = table(rows, "item int, feature int, weight double")
-    found = nearest_by_cosine(weights, limit=1, min_quality=1.0, breadth=3)
+    found = nearest_by_cosine(weights, limit=1)
     best = [max((cosine(a, b), a, b) for b in vectors if b != a) for a in vectors]
     assert_same_rows(found.select("similarity", "item", "other"), best)
