@@ -32,7 +32,9 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 13-word runs that an earlier one holds."""
     cut = remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"), min_words=13)
     kept_words = F.trim(F.regexp_replace(whole_text(), r"\s\s+|[\t-\r]", " "))
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+    return cut.select(
+        "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
+    )
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,8 +46,7 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's byte-level BPE ids, and of the text decoded from them."""
     model = bpe.load_model(spark, vocabulary_path(BYTE_BPE))
-    encoded = bpe.encode(read_corpus_table(spark, data_dir, "documents"), model)
-    return bpe.decode(encoded, model).select(
+    return bpe.encode_and_decode(read_corpus_table(spark, data_dir, "documents"), model).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(_little_endian("ids"), 256).alias("ids_sha256"),
@@ -61,8 +62,8 @@ def token_files(spark: SparkSession, data_dir: str, root: str | None = None) ->
     return read_token_files(spark, root).select(
         "doc_id",
         "start",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.crc32(_little_endian("ids")).alias("ids_crc32"),
+        (F.length("ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
     )
 
 

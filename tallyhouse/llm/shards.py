@@ -45,7 +45,10 @@ def write_shards(pieces: DataFrame, path: str, properties: dict) -> dict:
 
 
 def read_shards(spark: SparkSession, path: str) -> tuple[dict, DataFrame]:
-    """The manifest and the `content` of each file; fail if the folder and it disagree."""
+    """The manifest and the `content` of each file; fail if the folder and it disagree.
+
+    If the manifest names a `sync_marker`, files are instead streamed as the pieces that it ends.
+    """
     folder = Location(spark, path)
     manifest = json.loads((folder / MANIFEST).read_text())
     files = _files(spark, folder)
@@ -53,6 +56,9 @@ def read_shards(spark: SparkSession, path: str) -> tuple[dict, DataFrame]:
     listed = {(file["name"], file["length"]) for file in manifest["files"]}
     if differing := listed ^ set(map(tuple, present)):
         raise ValueError(f"{min(differing)[0]} in {path} does not match the manifest")
+    if marker := manifest.get("sync_marker"):
+        pieces = spark.read.text(folder.escaped, lineSep=marker)
+        return manifest, pieces.select(F.col("value").cast("binary").alias("content"))
     return manifest, files.select("content")
 
 

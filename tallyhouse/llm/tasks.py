@@ -3,27 +3,55 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Hashable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+Batches = Iterator[pa.RecordBatch]
+
+_BATCH_BYTES = 512 * 2**10
 _SLICE_BYTES = 2 * 2**20
 _MAX_SLICE_ROWS = 4096
+_LONGEST_REMEMBERED = 48
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Have Spark send small batches to Python, unless the session has chosen their size.
+
+    Its default of 64 MB is held outside the heap, by both the JVM and each Python worker. The
+    setting has to stay, since it is read when a result is computed.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
 
-def slices(batches: Iterable[pa.Array | pa.RecordBatch]) -> Iterator:
+def _slices(batches: Iterable[pa.Array | pa.RecordBatch]) -> Iterator:
     """The rows of Spark's batches, which may be large, in parts of about two megabytes."""
     for batch in batches:
-        step = min(len(batch) * _SLICE_BYTES // max(batch.nbytes, 1) + 1, _MAX_SLICE_ROWS)
+        parts = max(round(batch.nbytes / _SLICE_BYTES), 1)
+        step = min(len(batch) // parts + 1, _MAX_SLICE_ROWS)
         for offset in range(0, len(batch), step):
             yield batch.slice(offset, step)
 
 
+def _gathered(batches: Batches) -> Batches:
+    """Small batches joined into ones of up to about two megabytes."""
+    pending = []
+    for batch in batches:
+        pending.append(batch)
+        if sum(each.nbytes for each in pending) > _SLICE_BYTES - _BATCH_BYTES / 2:
+            yield from pa.Table.from_batches(pending).combine_chunks().to_batches()
+            pending = []
+    if pending:
+        yield from pa.Table.from_batches(pending).combine_chunks().to_batches()
+
+
 def map_slices(
     start_task: Callable[[], Callable[..., Iterable]], result_type: str, *arguments: Column
 ) -> Column:
@@ -32,12 +60,13 @@ def map_slices(
     Each task calls `start_task` once. The function that it returns gets one Arrow array per
     argument and gives one value per row.
     """
+    _limit_batches(SparkSession.active())
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     @F.arrow_udf(result_type)
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = start_task()
-        for part in slices(batches):
+        for part in _slices(batches):
             yield pa.array(list(function(*part.flatten())), arrow_type)
 
     return compute(F.struct(*arguments))
@@ -52,14 +81,20 @@ def map_rows(start_task: Callable[[], Callable], result_type: str, *arguments: C
     return map_slices(lambda: partial(each_row, start_task()), result_type, *arguments)
 
 
+def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """Stream each partition through a generator function, in record batches of bounded size."""
+    _limit_batches(rows.sparkSession)
+    return rows.mapInArrow(lambda batches: function(_slices(_gathered(batches))), schema)
+
+
 def map_partition_rows(
     rows: DataFrame, function: Callable[[Iterator[dict]], Iterable[tuple]], schema: str
 ) -> DataFrame:
     """Stream the rows of each partition through a generator function that yields tuples."""
     arrow_type = to_arrow_type(DataType.fromDDL(schema))
 
-    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        given = (row for part in slices(batches) for row in part.to_pylist())
+    def compute(batches: Batches) -> Batches:
+        given = (row for part in batches for row in part.to_pylist())
         pending, size = [], 0
         for result in function(given):
             pending.append(result)
@@ -70,17 +105,17 @@ def map_partition_rows(
         if pending:
             yield pa.RecordBatch.from_struct_array(pa.array(pending, arrow_type))
 
-    return rows.mapInArrow(compute, schema)
+    return map_batches(rows, compute, schema)
 
 
 class Memo(dict):
-    """Results of `function` by argument. When it holds `capacity` of them it starts afresh."""
+    """Results of `function`, kept for the first `capacity` arguments: common words come early."""
 
     def __init__(self, function: Callable, capacity: int) -> None:
         self._function, self._capacity = function, capacity
 
-    def __missing__(self, argument: Hashable) -> object:
-        if len(self) >= self._capacity:
-            self.clear()
-        result = self[argument] = self._function(argument)
+    def __missing__(self, argument: str | bytes) -> object:
+        result = self._function(argument)
+        if len(self) < self._capacity and len(argument) <= _LONGEST_REMEMBERED:
+            self[argument] = result
         return result

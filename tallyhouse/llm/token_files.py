@@ -2,9 +2,10 @@
 
 Token ids are replaced by their rank in the corpus, so that the 256 commonest take one byte, and
 the ranks are stored in Stream VByte. The manifest gives the id of each rank. A file is a sequence
-of blocks, each of which can be decoded alone. All numbers are little-endian:
+of blocks, each of which can be decoded alone and ends in the manifest's random sync marker, so a
+reader can begin anywhere in a file. All numbers are little-endian:
 
-    "TKB1", CRC-32 of the body, length of the body (u64), the body, a zero byte
+    "TKB1", CRC-32 of the body, length of the body (u64), the body, the sync marker
     body: tokens before the block (u64), documents (u64),
           per document its id (i64), whether it has one (u8) and its tokens (u32),
           control bytes, data bytes
@@ -17,10 +18,11 @@ from __future__ import annotations
 import io
 import math
 import struct
+import uuid
 import zlib
-from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,21 +32,17 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyhouse.llm import stream_vbyte
-from tallyhouse.llm.documents import stored, text_bytes, working_tables
+from tallyhouse.llm.documents import stored, whole_text, working_tables
 from tallyhouse.llm.shards import PIECES, read_shards, write_shards
-from tallyhouse.llm.tasks import Memo, slices
+from tallyhouse.llm.tasks import Batches, map_batches
+from tallyhouse.llm.text_encoder import TextEncoder
 from tallyhouse.llm.vocabularies import read_vocabulary_file
 
-Batches = Iterator[pa.RecordBatch]
-
 _MAGIC = b"TKB1"
 _FRAME = "<4sIQ"
 _COUNTS = "<QQ"
 _DOCUMENT = np.dtype([("id", "<i8"), ("has_id", "?"), ("n_tokens", "<u4")])
 _ENCODED = "range int, offset long, doc_id long, n_tokens long, ids binary"
-_REMEMBERED_WORDS = 1_400_000
-# Only a tokenizer that drops white space encodes this text as it does its words one by one.
-_PROBE = " It's one,  two\tthree \n\n4 five\r\n\x0bsix\x0c "
 
 
 def write_token_files(
@@ -75,53 +73,43 @@ def write_token_files(
         rank_of_id = np.zeros(n_ids, np.uint32)
         rank_of_id[id_of_rank] = np.arange(len(id_of_rank))
         starts = _range_starts(encoded)
-        pieces = encoded.mapInArrow(partial(_blocks, rank_of_id, id_type, starts, file_bytes), PIECES)
-        properties = {"end_id": end_id, "n_tokens": int(starts[-1]), "id_of_rank": id_of_rank}
-        return write_shards(pieces, path, properties)
+        marker = f"#{uuid.uuid4().hex}\0"
+        pack = partial(_blocks, rank_of_id, id_type, starts, file_bytes, marker.encode())
+        properties = {
+            "sync_marker": marker,
+            "end_id": end_id,
+            "n_tokens": int(starts[-1]),
+            "id_of_rank": id_of_rank,
+        }
+        return write_shards(map_batches(encoded, pack, PIECES), path, properties)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """Each document's `doc_id`, its `ids`, and as `start` the number of ids before it."""
+    """Each document's `doc_id`, its `ids`, and as `start` the number of ids before it.
+
+    The ids are bytes that a loader can use as they are: little-endian unsigned 32-bit numbers.
+    """
     manifest, files = read_shards(spark, path)
-    read = partial(_read_blocks, np.array(manifest["id_of_rank"], np.int32))
-    return files.mapInArrow(read, "doc_id long, start long, ids array<int>")
+    read = partial(_read_blocks, np.array(manifest["id_of_rank"], "<u4"))
+    return map_batches(files, read, "doc_id long, start long, ids binary")
 
 
 @stored
 def _encoded_in_order(docs: DataFrame, encode: Callable, range_bytes: int) -> DataFrame:
     """The `_ENCODED` documents. Ranges come from a sample, so they are stored before any use."""
-    texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
-    total = texts.agg(F.zeroifnull(F.sum(F.length("text")))).first()[0]
+    texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(whole_text()).alias("text"))
+    total = docs.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
     ranges = max(math.ceil(total / range_bytes), docs.sparkSession.sparkContext.defaultParallelism)
     order = ("doc_id", F.xxhash64("text"))
     ordered = texts.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
-    return ordered.mapInArrow(encode, _ENCODED)
-
-
-def _text_encoder(definition: bytes, id_type: str) -> Callable[[bytes], bytes]:
-    """From a text to its packed ids. Where words are independent, each is encoded only once."""
-    tokenizer = Tokenizer.from_buffer(definition)
-    tokenizer.no_padding()
-    tokenizer.no_truncation()
-
-    def as_a_whole(text: bytes) -> bytes:
-        encoding = tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
-        return array(id_type, encoding.ids).tobytes()
-
-    words = Memo(as_a_whole, _REMEMBERED_WORDS)
-
-    def word_by_word(text: bytes) -> bytes:
-        return b"".join(map(words.__getitem__, text.split()))
-
-    probe = _PROBE.encode()
-    return word_by_word if word_by_word(probe) == as_a_whole(probe) else as_a_whole
+    return map_batches(ordered, encode, _ENCODED)
 
 
 def _encode_range(definition: bytes, end_id: int, id_type: str, batches: Batches) -> Batches:
-    encode, end = _text_encoder(definition, id_type), array(id_type, [end_id]).tobytes()
+    encoder, end = TextEncoder(definition, id_type), np.array(end_id, id_type).tobytes()
     so_far = 0
-    for part in slices(batches):
-        ids = [encode(text) + end for text in part["text"].to_pylist()]
+    for part in batches:
+        ids = [each + end for each in encoder.encode(part["text"])]
         lengths = np.fromiter(map(len, ids), np.int64) // len(end)
         yield pa.record_batch(
             {
@@ -133,6 +121,7 @@ def _encode_range(definition: bytes, end_id: int, id_type: str, batches: Batches
             }
         )
         so_far += lengths.sum()
+    encoder.close()
 
 
 def _all_ids(rows: pa.RecordBatch, id_type: str) -> np.ndarray:
@@ -144,11 +133,11 @@ def _ids_by_frequency(encoded: DataFrame, id_type: str, n_ids: int) -> list[int]
 
     def count(batches: Batches) -> Batches:
         counts = np.zeros(n_ids, np.int64)
-        for part in slices(batches):
+        for part in batches:
             counts += np.bincount(_all_ids(part, id_type), minlength=n_ids)
         yield pa.record_batch({"id": np.flatnonzero(counts), "n": counts[counts > 0]})
 
-    totals = encoded.select("ids").mapInArrow(count, "id long, n long").groupBy("id").sum("n")
+    totals = map_batches(encoded.select("ids"), count, "id long, n long").groupBy("id").sum("n")
     ranked = totals.toArrow().sort_by([("sum(n)", "descending"), ("id", "ascending")])
     return ranked["id"].to_pylist()
 
@@ -160,11 +149,16 @@ def _range_starts(encoded: DataFrame) -> np.ndarray:
 
 
 def _blocks(
-    rank_of_id: np.ndarray, id_type: str, range_starts: np.ndarray, file_bytes: int, batches: Batches
+    rank_of_id: np.ndarray,
+    id_type: str,
+    range_starts: np.ndarray,
+    file_bytes: int,
+    marker: bytes,
+    batches: Batches,
 ) -> Batches:
     """Pack runs of consecutive documents. A file is named by the position of its first token."""
     name, size, expected = "", 0, None
-    for part in slices(batches):
+    for part in batches:
         starts = range_starts[part["range"].to_numpy()] + part["offset"].to_numpy()
         ends = starts + part["n_tokens"].to_numpy()
         gaps = np.flatnonzero(starts[1:] != ends[:-1]) + 1
@@ -172,7 +166,7 @@ def _blocks(
             run, start = part[first:after], int(starts[first])
             if start != expected or size >= file_bytes:
                 name, size = f"tokens-{start:018d}.bin", 0
-            block = _pack_block(start, run, rank_of_id.take(_all_ids(run, id_type)))
+            block = _pack_block(start, run, rank_of_id.take(_all_ids(run, id_type))) + marker
             yield pa.record_batch({"file": [name], "position": [size], "content": [block]})
             size, expected = size + len(block), ends[after - 1]
 
@@ -182,18 +176,20 @@ def _pack_block(start: int, run: pa.RecordBatch, ranks: np.ndarray) -> bytes:
     documents["id"], documents["has_id"] = run["doc_id"].fill_null(0), run["doc_id"].is_valid()
     documents["n_tokens"] = run["n_tokens"]
     body = b"".join((struct.pack(_COUNTS, start, len(run)), documents, *stream_vbyte.encode(ranks)))
-    return struct.pack(_FRAME, _MAGIC, zlib.crc32(body), len(body)) + body + b"\0"
+    return _frame(body) + body
+
+
+def _frame(body: bytes) -> bytes:
+    return struct.pack(_FRAME, _MAGIC, zlib.crc32(body), len(body))
 
 
 def _read_blocks(id_of_rank: np.ndarray, batches: Batches) -> Batches:
     for content in (content for batch in batches for content in batch["content"]):
-        file = pa.BufferReader(content.as_buffer())
-        while frame := file.read(struct.calcsize(_FRAME)):
-            magic, checksum, length = struct.unpack(_FRAME, frame)
-            body = file.read(min(length, file.size()))
-            if (magic, checksum, file.read(1)) != (_MAGIC, zlib.crc32(body), b"\0"):
-                raise ValueError("a block of a token file is damaged")
-            yield _unpack_block(io.BytesIO(body), id_of_rank)
+        block = io.BytesIO(content.as_py())
+        frame, body = block.read(struct.calcsize(_FRAME)), block.read()
+        if frame != _frame(body):
+            raise ValueError("a block of a token file is damaged")
+        yield _unpack_block(io.BytesIO(body), id_of_rank)
 
 
 def _unpack_block(body: io.BytesIO, id_of_rank: np.ndarray) -> pa.RecordBatch:
@@ -206,6 +202,6 @@ def _unpack_block(body: io.BytesIO, id_of_rank: np.ndarray) -> pa.RecordBatch:
         {
             "doc_id": pa.array(documents["id"].copy(), mask=~documents["has_id"]),
             "start": start + offsets[:-1],
-            "ids": pa.ListArray.from_arrays(offsets, ids),
+            "ids": [ids[first:after].tobytes() for first, after in pairwise(offsets)],
         }
     )

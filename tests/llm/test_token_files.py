@@ -2,19 +2,22 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
 from tallyhouse.llm import queries, stream_vbyte
+from tallyhouse.llm.text_encoder import TextEncoder
 from tallyhouse.llm.token_files import read_token_files, write_token_files
 from tallyhouse.llm.vocabularies import BYTE_BPE, WORD_BPE, vocabulary_path
 from tests.llm.texts import ODD_TEXTS, prose, sample_texts
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows
 
 
 def expected_rows(rows: list[tuple], name: str = WORD_BPE, end_id: int = 2) -> list[tuple]:
@@ -26,6 +29,28 @@ def expected_rows(rows: list[tuple], name: str = WORD_BPE, end_id: int = 2) -> l
     return results
 
 
+def read_in_order(spark, path: str) -> list[tuple]:
+    rows = read_token_files(spark, path).orderBy("start").collect()
+    return [(doc_id, start, np.frombuffer(ids, "<u4").tolist()) for doc_id, start, ids in rows]
+
+
+@pytest.fixture(scope="module")
+def encoder() -> TextEncoder:
+    return TextEncoder(Path(vocabulary_path(WORD_BPE)).read_bytes(), "H")
+
+
+@pytest.fixture(scope="module")
+def library() -> Tokenizer:
+    return Tokenizer.from_file(vocabulary_path(WORD_BPE))
+
+
+@settings(max_examples=500, deadline=None)
+@given(texts=st.lists(st.text() | st.text("asJÉßµª'.,#1 \n\x1c\xa0\u030c"), min_size=1))
+def test_encoding_word_by_word_matches_the_library(encoder, library, texts):
+    found = [np.frombuffer(ids, "H").tolist() for ids in encoder.encode(pa.array(texts))]
+    assert found == [library.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 def test_control_bytes_hold_the_lengths():
     control, data = stream_vbyte.encode(np.array([1, 0x0302, 0x060504, 0x0A090807, 0]))
     assert (control, data) == (bytes([0b11_10_01_00, 0]), bytes([*range(1, 11), 0]))
@@ -41,8 +66,7 @@ def test_any_numbers_come_back(numbers):
 def test_odd_rows_come_back_in_order(spark, documents, tmp_path, name, end_id):
     rows = [(None, "no id"), (-(2**63), "least"), *[(-1, "twice")] * 2, *enumerate(ODD_TEXTS)]
     write_token_files(documents(rows[::-1]), f"{tmp_path}/out", vocabulary_path(name), end_id)
-    found = read_token_files(spark, f"{tmp_path}/out").orderBy("start")
-    assert tuples(found) == expected_rows(rows, name, end_id)
+    assert read_in_order(spark, f"{tmp_path}/out") == expected_rows(rows, name, end_id)
 
 
 def test_the_commonest_ids_rank_first_and_files_roll(spark, documents, tmp_path):
@@ -53,7 +77,7 @@ def test_the_commonest_ids_rank_first_and_files_roll(spark, documents, tmp_path)
     counts = Counter(token for _, _, ids in expected for token in ids)
     assert manifest["id_of_rank"] == sorted(counts, key=lambda token: (-counts[token], token))
     assert manifest["n_tokens"] == counts.total() and len(manifest["files"]) >= 15
-    assert tuples(read_token_files(spark, path).orderBy("start")) == expected
+    assert read_in_order(spark, path) == expected
 
 
 def test_no_documents_give_no_files(spark, documents, tmp_path):
@@ -67,7 +91,7 @@ def test_a_damaged_block_is_noticed(spark, documents, tmp_path):
     for file in (tmp_path / "out").glob("[!.]*"):
         content = bytearray(file.read_bytes())
         # One bit is flipped on purpose.
-        content[-2] ^= file.suffix == ".bin"
+        content[20] ^= file.suffix == ".bin"
         (tmp_path / "copy" / file.name).write_bytes(content)
     with pytest.raises(PythonException, match="damaged"):
         read_token_files(spark, f"{tmp_path}/copy").collect()
