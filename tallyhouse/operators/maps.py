@@ -99,7 +99,22 @@ def _print_whole(rows: DataFrame, keys: list[str], entry: str, value: str, name:
 
 
 def with_part(rows: DataFrame, key: str, entry: str, per_part: int = ENTRIES_PER_PART) -> DataFrame:
-    """Add the `part`, from 0, that cuts the sorted entries of each key into runs of `per_part`."""
+    """Add the `part`, from 0, that cuts the sorted entries of each key into runs of `per_part`.
+
+    `rows` is read more than once. Only the entries of keys that need several parts are sorted.
+    """
+    first_part = F.lit(0).cast("long")
+    sizes = rows.groupBy(F.col(key).alias("_wide_key")).count()
+    wide_keys = sizes.where(F.col("count") > per_part).select("_wide_key")
+    if wide_keys.isEmpty():
+        return rows.withColumn("part", first_part)
+    wide_keys, is_wide = materialize(wide_keys), F.col(key).eqNullSafe(F.col("_wide_key"))
+    narrow = rows.join(wide_keys, is_wide, "left_anti").withColumn("part", first_part)
+    wide = rows.join(wide_keys, is_wide, "left_semi")
+    return narrow.unionByName(_sorted_into_parts(wide, key, entry, per_part))
+
+
+def _sorted_into_parts(rows: DataFrame, key: str, entry: str, per_part: int) -> DataFrame:
     numbered = scan_in_order(rows, [key], [entry], part=row_number())
     return numbered.withColumn("part", F.floor((F.col("part") - 1) / per_part))
 
@@ -139,8 +154,8 @@ def print_entries(
 
     wide_keys = materialize(wide_keys)
     narrow = _print_whole(rows.join(wide_keys, key, "left_anti"), [key], entry, value, name)
-    wide = rows.join(wide_keys, key, "left_semi")
-    parts = print_in_parts(wide, key, entry, value, name, per_part)
+    wide = _sorted_into_parts(rows.join(wide_keys, key, "left_semi"), key, entry, per_part)
+    parts = _print_whole(wide, [key, "part"], entry, value, name)
     without_braces = F.col(name).substr(F.lit(2), F.length(name) - 2)
     joined = _braced(concat_in_order(without_braces, "part", ","))
     return narrow.unionByName(parts.groupBy(key).agg(joined.alias(name)))

@@ -10,6 +10,9 @@ from pyspark.sql import SparkSession
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Inputs are often many small files that are costly to parse. At Spark's 4 MB, they would be
+    # dealt to tasks by their number more than by their size.
+    "spark.sql.files.openCostInBytes": "256k",
     # Split a hot join key even when the step after the join then needs its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Iterative jobs and streams repeat the same plans, whose generated code should stay compiled.
