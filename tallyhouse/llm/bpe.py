@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import functools
 import json
+import re
 from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -18,7 +19,6 @@ from heapq import heapify, heappop, heappush
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Regex, pre_tokenizers
@@ -27,9 +27,16 @@ from tallyhouse.llm.documents import text_bytes, with_fields
 from tallyhouse.llm.tasks import Memo, map_rows, map_slices
 from tallyhouse.llm.vocabularies import BYTE_CHARACTERS, read_vocabulary_file
 
-# How byte-level tokenizers cut a text into words.
-_WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+# How byte-level tokenizers cut a text into words, by its letters, numbers and spaces.
+_WORD = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
+_CLASSES = {"L": r"\p{L}+", "N": r"\p{N}+", "S": r"\s+"}
+_LAST_BASIC_CHARACTER = 0xFFFF
+# The planes after this one hold no letter, number or space.
+_LAST_CLASSED_CHARACTER = 0x3FFFF
 _NO_SYMBOL = -1
+# A queue entry is one number: a pair's rank in the high bits and its first node in the low ones.
+_NODE_BITS = 32
+_NODE_MASK = 2**_NODE_BITS - 1
 _REMEMBERED_WORDS = 500_000
 
 
@@ -43,13 +50,18 @@ def load_model(spark: SparkSession, path: str) -> ByteBpe:
     strings = {number: bytes(map(byte_of.get, token)) for token, number in ids.items()}
     strings |= {number: token.encode() for token, number in specials.items()}
     merges = [m.split(" ") if isinstance(m, str) else m for m in file["model"]["merges"]]
+    n_ids = max(strings) + 1
+    priorities = [{} for _ in range(n_ids + 1)]
+    for rank, (left, right) in enumerate(merges):
+        priorities[ids[left]][ids[right]] = rank << _NODE_BITS
     return ByteBpe(
-        vocabulary=[strings.get(number, b"") for number in range(max(strings) + 1)],
+        vocabulary=[strings.get(number, b"") for number in range(n_ids)],
         byte_ids=[ids[character] for character in BYTE_CHARACTERS],
-        ranks={(ids[left], ids[right]): rank for rank, (left, right) in enumerate(merges)},
+        priorities=priorities,
         merged_ids=[ids[left + right] for left, right in merges],
         special_ids=specials,
-        disputed_characters=_disputed_characters(),
+        basic_word=_word_pattern(_LAST_BASIC_CHARACTER),
+        any_word=_word_pattern(_LAST_CLASSED_CHARACTER),
     )
 
 
@@ -91,45 +103,54 @@ def encode_and_decode(docs: DataFrame, model: ByteBpe) -> DataFrame:
 
 @dataclass(frozen=True)
 class ByteBpe:
-    """A vocabulary and its ranked merges."""
+    """A vocabulary and its merges; `priorities[left][right]` is a pair's rank, shifted to queue it.
+
+    The last entry of `priorities` is that of `_NO_SYMBOL`, which merges with nothing.
+    """
 
     vocabulary: list[bytes]
     byte_ids: list[int]
-    ranks: dict[tuple[int, int], int]
+    priorities: list[dict[int, int]]
     merged_ids: list[int]
     special_ids: dict[str, int]
-    disputed_characters: frozenset[str]
+    basic_word: re.Pattern
+    any_word: re.Pattern
 
     def merge(self, word: bytes) -> list[int]:
         """The ids of one word. The lowest rank merges first, and of equal ranks the leftmost."""
-        rank_of = self.ranks.get
+        priorities, merged_ids = self.priorities, self.merged_ids
         # The last node is a sentinel that both ends of the list point to.
         symbols = [*map(self.byte_ids.__getitem__, word), _NO_SYMBOL]
-        before, after = list(range(-1, len(word))), list(range(1, len(word) + 2))
-        pair_ranks = enumerate(map(rank_of, zip(symbols, symbols[1:])))
-        queue = [(rank, node) for node, rank in pair_ranks if rank is not None]
+        before, after = [*range(-1, len(word))], [*range(1, len(word) + 2)]
+        queue = [
+            priority + node
+            for node in range(len(word))
+            if (priority := priorities[symbols[node]].get(symbols[node + 1])) is not None
+        ]
         heapify(queue)
         while queue:
-            rank, node = heappop(queue)
+            entry = heappop(queue)
+            node = entry & _NODE_MASK
             absorbed = after[node]
-            if rank_of((symbols[node], symbols[absorbed])) != rank:
+            if priorities[symbols[node]].get(symbols[absorbed]) != entry - node:
                 continue
-            merged = symbols[node] = self.merged_ids[rank]
+            merged = symbols[node] = merged_ids[entry >> _NODE_BITS]
             symbols[absorbed] = _NO_SYMBOL
             left, right = before[node], after[absorbed]
             after[node], before[right] = right, node
-            if (rank := rank_of((symbols[left], merged))) is not None:
-                heappush(queue, (rank, left))
-            if (rank := rank_of((merged, symbols[right]))) is not None:
-                heappush(queue, (rank, node))
+            if (priority := priorities[symbols[left]].get(merged)) is not None:
+                heappush(queue, priority + left)
+            if (priority := priorities[merged].get(symbols[right])) is not None:
+                heappush(queue, priority + node)
         return [symbol for symbol in symbols if symbol != _NO_SYMBOL]
 
     def words(self, text: str) -> list[str]:
-        """Cut a text without special strings into the words that are merged on their own."""
-        if text.isascii() or self.disputed_characters.isdisjoint(text):
-            return _WORD.findall(text)
-        cuts = pre_tokenizers.ByteLevel(add_prefix_space=False).pre_tokenize_str(text)
-        return [text[start:end] for _, (start, end) in cuts]
+        """Cut a text without special strings into the words that are merged on their own.
+
+        Classes within Unicode's basic plane are bitmaps, while wider ones are searched as lists.
+        """
+        is_basic = text.isascii() or len(text.encode("utf-16-le")) == 2 * len(text)
+        return (self.basic_word if is_basic else self.any_word).findall(text)
 
     def encoder(self) -> Callable[[bytes], np.ndarray]:
         """A function from a text to its ids that remembers the words it has merged."""
@@ -137,7 +158,7 @@ class ByteBpe:
             lambda word: array("i", self.merge(word.encode())).tobytes(), _REMEMBERED_WORDS
         )
         longest_first = sorted(self.special_ids, key=len, reverse=True)
-        special = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
+        special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
         def encode_text(text: bytes) -> np.ndarray:
             pieces = []
@@ -165,13 +186,16 @@ def _decoder(vocabulary: list[bytes]) -> Callable[[pa.ListArray], Iterator[str]]
 
 
 @functools.cache
-def _disputed_characters() -> frozenset[str]:
-    """Letters and digits on which the Unicode versions of `regex` and `tokenizers` differ."""
-    characters = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x40000)]))
-    pattern = r"[\p{L}\p{N}]+"
-    runs = pre_tokenizers.Split(Regex(pattern), "removed", invert=True).pre_tokenize_str(characters)
-    theirs = frozenset("".join(run for run, _ in runs))
-    return theirs ^ frozenset("".join(regex.findall(pattern, characters)))
+def _word_pattern(last_character: int) -> re.Pattern:
+    """`_WORD` with the classes that `tokenizers` has, whose Unicode version may not be Python's."""
+    characters = "".join(map(chr, [*range(0xD800), *range(0xE000, last_character + 1)]))
+
+    def ranges(pattern: str) -> str:
+        splitter = pre_tokenizers.Split(Regex(pattern), "removed", invert=True)
+        runs = splitter.pre_tokenize_str(characters)
+        return "".join(f"{re.escape(run[0])}-{re.escape(run[-1])}" for run, _ in runs)
+
+    return re.compile(_WORD.format(**{name: ranges(each) for name, each in _CLASSES.items()}))
 
 
 def _require_plain_byte_level(file: dict) -> None:
