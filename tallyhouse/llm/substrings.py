@@ -70,7 +70,8 @@ def _seeded_matches(texts: DataFrame, matcher: _Matcher) -> DataFrame:
         texts.join(wanted, "doc_id"), matcher.excerpts, "blocks", block="int", excerpt="binary"
     ).withColumnRenamed("doc_id", "source_id")
     match = F.struct("source_id", "shift", "block", "seeds", "excerpt")
-    matches = join_summary(pairs, excerpts, ["source_id", "block"])
+    # A source row that is repeated would otherwise send each excerpt once per repetition.
+    matches = join_summary(pairs, excerpts.distinct(), ["source_id", "block"])
     return matches.groupBy("doc_id").agg(F.collect_list(match).alias("matches"))
 
 

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from tallyhouse.llm.substrings import remove_repeated_passages
+from tallyhouse.llm.substrings import _Matcher, _seeded_matches, remove_repeated_passages
 from tests.llm.texts import ODD_TEXTS, by_id, prose
 from tests.support import assert_same_rows
 
@@ -73,3 +73,10 @@ def test_matches_brute_force_on_spliced_passages_with_null_and_equal_ids(documen
 def test_odd_texts_and_a_large_group_of_copies(documents):
     copies = [prose(30, 4)] * 500 + ["same " * 4000] * 3
     check(documents, list(enumerate(ODD_TEXTS * 2 + copies)))
+
+
+def test_a_repeated_source_row_sends_its_words_once(documents):
+    passage = prose(40, "repeated")
+    texts = documents([(0, passage)] * 300 + [(1, passage)])
+    (found,) = _seeded_matches(texts, _Matcher(min_words=13, anchor_words=6)).collect()
+    assert (found.doc_id, len(found.matches)) == (1, 1)
