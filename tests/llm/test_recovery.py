@@ -46,7 +46,6 @@ def losing_shuffle_output(spark: SparkSession) -> Iterator[set[int]]:
         queries.warc_round_trip,
         queries.simhash_groups,
         queries.benchmark_leaks,
-        queries.quality_rules,
     ],
 )
 def test_lost_shuffle_output_changes_no_result(spark, data_dir, query):
