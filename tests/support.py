@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager, suppress
 from pathlib import Path
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plain_sql import load_sql
 
@@ -88,3 +90,19 @@ def final_plan(result: DataFrame) -> str:
     """Run a query and return the physical plan that adaptive execution ended up with."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def shuffle_sizes(spark: SparkSession) -> Iterator[Counter]:
+    """Yield a counter that afterwards holds the bytes on disk of each shuffle in the block."""
+    manager = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders = [Path(name) for name in manager.localDirsString()]
+
+    def files() -> set[Path]:
+        return {path for folder in folders for path in folder.glob("*/shuffle_*.data")}
+
+    earlier, sizes = files(), Counter()
+    yield sizes
+    for path in files() - earlier:
+        with suppress(FileNotFoundError):
+            sizes[path.name.split("_")[1]] += path.stat().st_size
