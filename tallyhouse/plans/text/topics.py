@@ -4,16 +4,24 @@ The weight of a word in a file is approximated as a sum over topics of the file'
 times the topic's weight for the word. Both factors are tables, with one row per file and per word.
 Each is solved in turn from the other (alternating non-negative least squares: Kim and Park, 2008)
 by one join with all postings. Only a square matrix of topics by topics is ever collected.
+
+The postings are dealt into blocks by file once, and then stay where they are. A step shuffles only
+factors and sums, one row per block that holds the file or word. Spark rebuilds lost blocks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+from math import ceil
+
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import join_summary
 from tallyhouse.operators.ordered import concat_in_order
 from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.plans.text import FILE
@@ -22,16 +30,66 @@ from tallyhouse.storage.scratch import materialize
 
 _SWEEPS = 40
 _NEGLIGIBLE = 1e-9
+_POSTINGS_PER_BLOCK = 4_000_000
+_POSTINGS_PER_PART = 50_000
+
+
+@dataclass(frozen=True)
+class _Blocks:
+    """Rows that are kept in one partition per `block`."""
+
+    rows: DataFrame
+    count: int
+
+    def join(self, copies: DataFrame, *keys: str) -> DataFrame:
+        """Join a table with one row per block and key, which alone is shuffled."""
+        delivered = copies.repartitionById(self.count, "block").hint("shuffle_hash")
+        return self.rows.join(delivered, ["block", *keys])
+
+
+@contextmanager
+def _kept(rows: DataFrame, count: int) -> Iterator[_Blocks]:
+    try:
+        # Spark plans with the partitioning of cached rows only once they have been computed.
+        rows.persist(StorageLevel.DISK_ONLY).count()
+        yield _Blocks(rows, count)
+    finally:
+        rows.unpersist()
+
 
+def _dealt(counts: DataFrame) -> tuple[DataFrame, int]:
+    """The counts in blocks by file, and the number of blocks. A long file is dealt in parts."""
+    total, cores = counts.count(), counts.sparkSession.sparkContext.defaultParallelism
+    count = ceil(max(1, total / _POSTINGS_PER_BLOCK, min(cores, total / _POSTINGS_PER_PART)))
+    parts = counts.groupBy(*FILE).agg(F.ceil(F.count("*") / _POSTINGS_PER_PART).alias("parts"))
+    # There are fewer long files than full parts, so at most 80 per block.
+    long_files = F.broadcast(materialize(parts.where(F.col("parts") > 1)))
+    parted = counts.join(long_files, FILE, "left")
+    part = F.pmod(F.xxhash64("word"), "parts")
+    block = F.pmod(F.hash(*FILE, part), F.lit(count)).alias("block")
+    return parted.select(block, *counts.columns).repartitionById(count, "block"), count
 
-def _weighted(counts: DataFrame, n_files: int) -> DataFrame:
-    """Tf-idf `weight`s, of length 1 per file. Common words weigh little, but none is dropped."""
-    rarities = counts.groupBy("word").agg(F.log((n_files + 1) / F.count("*")).alias("rarity"))
-    weight = (1 + F.log("n")) * F.col("rarity")
-    raw = materialize(join_summary(counts, rarities, ["word"]).withColumn("weight", weight))
-    lengths = raw.groupBy(*FILE).agg(F.sqrt(F.sum(F.pow("weight", 2))).alias("length"))
+
+def _numbered(holders: DataFrame, keys: list[str], name: str, total: Column) -> DataFrame:
+    """Give each block's row for a key the key's number, as `name`, and its `total` over blocks."""
+    holders = materialize(holders)
+    totals = holders.groupBy(*keys).agg(total).withColumn(name, F.monotonically_increasing_id())
+    return materialize(holders.select("block", *keys).join(materialize(totals), keys))
+
+
+def _weighted(counts: _Blocks, n_files: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Tf-idf `weight`s, of length 1 per file. Common words weigh little, but none is dropped.
+
+    Returns the postings by `file_id` and `word_id`, and then the files and words of each block.
+    """
+    rarity = F.log((n_files + 1) / F.sum("count")).alias("rarity")
+    words = _numbered(counts.rows.groupBy("block", "word").count(), ["word"], "word_id", rarity)
+    raw = counts.join(words, "word").withColumn("weight", (1 + F.log("n")) * F.col("rarity"))
+    squares = raw.groupBy("block", *FILE).agg(F.sum(F.pow("weight", 2)).alias("square"))
+    files = _numbered(squares, FILE, "file_id", F.sqrt(F.sum("square")).alias("length"))
     scaled = (F.col("weight") / F.col("length")).alias("weight")
-    return materialize(join_summary(raw, lengths, FILE).select(*FILE, "word", scaled))
+    postings = _Blocks(raw, counts.count).join(files, *FILE)
+    return postings.select("block", "file_id", "word_id", scaled), files, words
 
 
 def _non_negative_solution(gram: np.ndarray, products: Column) -> Column:
@@ -49,29 +107,44 @@ def _non_negative_solution(gram: np.ndarray, products: Column) -> Column:
     return solve(products)
 
 
-def _solve(postings: DataFrame, known: DataFrame, unknown: list[str], topics: int) -> DataFrame:
-    """The `factors` of each `unknown` key that best explain the postings, given `known`."""
+def _solve(
+    postings: _Blocks, known: DataFrame, holders: DataFrame, unknown: str, topics: int
+) -> DataFrame:
+    """The `factors` of each `unknown` key that best explain the postings, given `known`.
+
+    `holders` tells which blocks need the factors of a known key.
+    """
     places = [f"factors[{topic}]" for topic in range(topics)]
     sums = known.selectExpr(*(f"zeroifnull(sum({a} * {b}))" for a in places for b in places))
     gram = np.reshape(sums.first(), (topics, topics))
     products = F.expr(f"array({', '.join(f'sum(weight * {place})' for place in places)})")
-    totals = postings.join(known, known.columns[:-1]).groupBy(*unknown).agg(products.alias("sums"))
+    key = known.columns[0]
+    copies = holders.select("block", key).join(known, key)
+    totals = postings.join(copies, key).groupBy(unknown).agg(products.alias("sums"))
     solution = _non_negative_solution(gram, F.col("sums"))
-    return materialize(totals.select(*unknown, solution.alias("factors")))
+    return materialize(totals.select(unknown, solution.alias("factors")))
 
 
 def factorize(
     counts: DataFrame, files: DataFrame, topics: int, iterations: int
 ) -> tuple[DataFrame, DataFrame]:
     """The `factors`, one per topic, of every file that has a word and of every word."""
-    postings = _weighted(counts, files.count())
-    # Uneven random shares, so that the topics differ from the start.
-    lots = (F.pow(F.xxhash64(*FILE, F.lit(topic)) / 2.0**63, 8) for topic in range(topics))
-    of_files = files.select(*FILE, F.array(*lots).alias("factors"))
-    for _ in range(iterations):
-        of_words = _solve(postings, of_files, ["word"], topics)
-        of_files = _solve(postings, of_words, FILE, topics)
-    return of_files, of_words
+    with _kept(*_dealt(counts)) as dealt:
+        weighted, block_files, block_words = _weighted(dealt, files.count())
+        file_names = block_files.select("file_id", *FILE).distinct()
+        # Uneven random shares, so that the topics differ from the start.
+        lots = (F.pow(F.xxhash64(*FILE, F.lit(topic)) / 2.0**63, 8) for topic in range(topics))
+        shares = F.array(*lots).alias("factors")
+        of_files = materialize(files.join(file_names, FILE, "left").select("file_id", shares))
+        with _kept(weighted, dealt.count) as postings:
+            for _ in range(iterations):
+                of_words = _solve(postings, of_files, block_files, "word_id", topics)
+                of_files = _solve(postings, of_words, block_words, "file_id", topics)
+    word_names = block_words.select("word_id", "word").distinct()
+    return (
+        file_names.join(of_files, "file_id").drop("file_id"),
+        materialize(word_names.join(of_words, "word_id").drop("word_id")),
+    )
 
 
 def learn_topics(
