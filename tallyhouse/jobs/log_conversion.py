@@ -10,6 +10,7 @@ from tallyhouse.functions import event_xml
 from tallyhouse.jobs import JobResult, read_counters
 from tallyhouse.operators.columns import with_column_once
 from tallyhouse.operators.ordered import row_number, scan_in_order
+from tallyhouse.operators.sizing import shuffles_sized_for
 from tallyhouse.plans.logs.records import END_TAG
 from tallyhouse.sources import Paths
 from tallyhouse.sources.tagged import scan_tagged_records
@@ -20,15 +21,31 @@ from tallyhouse.storage.scratch import materialize
 cloudpickle.register_pickle_by_value(event_xml)
 
 
-def _numbered_records(spark: SparkSession, inputs: Paths) -> DataFrame:
-    """Each `record` that opens with `<Event>` or `<Event `, with its `position` in its file."""
+def _event_records(spark: SparkSession, inputs: Paths) -> DataFrame:
+    """Each `record` that opens with `<Event>` or `<Event `, with its `place` in its file."""
     stretches = scan_tagged_records(spark, inputs, "<Event", END_TAG)
     # A stretch may open earlier, at `<Events>` or in the remains of a damaged record.
     trimmed = with_column_once(
         stretches, "record", F.regexp_extract("record", r"(?s)<Event[> ].*", 0)
     )
-    records = materialize(trimmed.where(F.col("record") != ""))
-    return scan_in_order(records, ["path"], ["place"], position=row_number())
+    return materialize(trimmed.where(F.col("record") != ""))
+
+
+def _converted(records: DataFrame) -> DataFrame:
+    """Each record's `position` in its file, and its values, or its text if it is malformed."""
+    parse = F.arrow_udf(event_xml.parse_events, event_xml.PARSED_EVENT)
+    well_formed = F.col("parsed").isNotNull()
+    with shuffles_sized_for(records):
+        numbered = scan_in_order(records, ["path"], ["place"], position=row_number())
+        return materialize(
+            with_column_once(numbered, "parsed", parse("record")).select(
+                "path",
+                "position",
+                well_formed.alias("well_formed"),
+                "parsed.*",
+                F.when(~well_formed, F.col("record")).alias("record"),
+            )
+        )
 
 
 def run_log_conversion(spark: SparkSession, inputs: Paths, output: str) -> JobResult:
@@ -39,17 +56,7 @@ def run_log_conversion(spark: SparkSession, inputs: Paths, output: str) -> JobRe
     """
     target = Location(spark, output)
     target.require_absent()
-    parse = F.arrow_udf(event_xml.parse_events, event_xml.PARSED_EVENT)
-    well_formed = F.col("parsed").isNotNull()
-    converted = materialize(
-        with_column_once(_numbered_records(spark, inputs), "parsed", parse("record")).select(
-            "path",
-            "position",
-            well_formed.alias("well_formed"),
-            "parsed.*",
-            F.when(~well_formed, F.col("record")).alias("record"),
-        )
-    )
+    converted = _converted(_event_records(spark, inputs))
     origin = F.to_json(F.struct("path", "position"))
     line = F.concat(F.left(origin, F.length(origin) - 1), F.lit(","), F.substr("json", F.lit(2)))
     with target.created_atomically() as draft:

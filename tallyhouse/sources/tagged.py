@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.markup import tagged_records
 from tallyhouse.operators.ordered import concat_in_order, following, previous, scan_in_order
+from tallyhouse.operators.sizing import shuffles_sized_for
 from tallyhouse.sources import Paths
 from tallyhouse.sources.text import scan_pieces
 from tallyhouse.storage.scratch import materialize
@@ -55,7 +56,11 @@ def _joined_pieces(pieces: DataFrame, start_tag: str, end_tag: str) -> DataFrame
     record = F.concat(F.lit(start_tag), body, F.when(closed, end_tag).otherwise(""))
     # Row numbers hold for one scan only, so the pieces are stored before they are used twice.
     pieces = materialize(pieces.withColumns({"record": record, "closed": closed}).drop("piece"))
+    with shuffles_sized_for(pieces):
+        return materialize(_records(pieces))
 
+
+def _records(pieces: DataFrame) -> DataFrame:
     # A piece needs its neighbours if it is open, follows an open one, or is the first of a split.
     row = F.col("place.row")
     first_rows = pieces.groupBy("path", "place.split").agg(F.min(row).alias("edge")).select("edge")
