@@ -15,7 +15,7 @@ from tallyhouse.functions.markup import tagged_records
 from tallyhouse.operators.ordered import concat_in_order, following, previous, scan_in_order
 from tallyhouse.operators.sizing import shuffles_sized_for
 from tallyhouse.sources import Paths
-from tallyhouse.sources.text import scan_pieces
+from tallyhouse.sources.text import packing_small_files, scan_pieces
 from tallyhouse.storage.scratch import materialize
 
 
@@ -55,7 +55,8 @@ def _joined_pieces(pieces: DataFrame, start_tag: str, end_tag: str) -> DataFrame
     body = F.substring_index("piece", end_tag, 1)
     record = F.concat(F.lit(start_tag), body, F.when(closed, end_tag).otherwise(""))
     # Row numbers hold for one scan only, so the pieces are stored before they are used twice.
-    pieces = materialize(pieces.withColumns({"record": record, "closed": closed}).drop("piece"))
+    with packing_small_files(pieces.sparkSession):
+        pieces = materialize(pieces.withColumns({"record": record, "closed": closed}).drop("piece"))
     with shuffles_sized_for(pieces):
         return materialize(_records(pieces))
 

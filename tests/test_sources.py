@@ -47,6 +47,16 @@ def test_lines_carry_the_plain_base_name_of_their_file(spark, tmp_path):
     assert_same_rows(text.scan_text_with_file(spark, folder), [(name, name) for name in names])
 
 
+def test_many_small_files_are_read_by_few_tasks(spark, tmp_path):
+    folder = write_files(tmp_path, {f"{number}.txt": str(number) for number in range(400)})
+    open_cost = "spark.sql.files.openCostInBytes"
+    with session_settings(spark, {open_cost: "4m", "spark.sql.files.minPartitionNum": "2"}):
+        spark.conf.unset(open_cost)
+        lines = text.scan_text_with_file(spark, folder)
+        assert lines.rdd.getNumPartitions() <= 3 and spark.conf.get(open_cost, None) is None
+    assert_same_rows(lines, [(f"{number}.txt", str(number)) for number in range(400)])
+
+
 def test_delimited_files(spark, tmp_path):
     folder = write_files(tmp_path, {"users.csv": "null,null\n,al\n1,a,b\n2,\n"})
     users = text.scan_delimited_records(spark, folder, "id bigint, username string")
