@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import bpe
 from tallyhouse.llm.boilerplate import strip_boilerplate
 from tallyhouse.llm.decontamination import drop_contaminated
-from tallyhouse.llm.documents import read_corpus_table, stored, working_tables
+from tallyhouse.llm.documents import read_corpus_table
 from tallyhouse.llm.quality import keep_good_documents
 from tallyhouse.llm.simhash import drop_near_duplicates
 from tallyhouse.llm.vocabularies import BYTE_BPE, vocabulary_path
 from tallyhouse.session import build_session
+from tallyhouse.storage.scratch import stored, working_tables
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

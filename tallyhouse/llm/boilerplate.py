@@ -13,8 +13,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.documents import columns_of, let, row_key, stored, with_findings
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.llm.documents import columns_of, let, row_key, with_findings
+from tallyhouse.storage.scratch import materialize, stored
 
 _WHITE_SPACE = " \t\x0b\x0c\r"
 _STANDARD_ERRORS = 6

@@ -19,10 +19,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.documents import filter_by_key, row_key, stored, whole_text
+from tallyhouse.llm.documents import filter_by_key, row_key, whole_text
 from tallyhouse.operators.columns import with_column_once
 from tallyhouse.operators.joins import join_summary
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.storage.scratch import materialize, stored
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 # A candidate shares at least so many signature values, so one stock phrase does not make one.

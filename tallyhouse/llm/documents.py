@@ -1,24 +1,12 @@
-"""What the corpus operators share: row identity, adding results to rows, and stored steps."""
+"""What the corpus operators share: row identity, and adding results to rows."""
 
 from __future__ import annotations
 
-import functools
-from collections.abc import Callable, Container, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Container
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.session import session_settings
-from tallyhouse.storage.scratch import scratch_path, scratch_scope
-
-_WORK_SETTINGS = {
-    # Every step ends in a stored table, after which its shuffle files are of no more use.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.parquet.compression.codec": "zstd",
-}
-
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table `<name>.parquet` of a data folder, with all the columns that it has."""
@@ -79,25 +67,3 @@ def filter_by_key(docs: DataFrame, keys: DataFrame, keep: bool) -> DataFrame:
     name = "_" * max(map(len, docs.columns)) + "key"
     listed = keys.toDF(name).hint("merge")
     return docs.join(listed, row_key() == F.col(name), "semi" if keep else "anti")
-
-
-@contextmanager
-def working_tables(spark: SparkSession) -> Iterator[None]:
-    """A block of stored steps, whose tables and shuffle files are gone when it ends."""
-    with scratch_scope(spark), session_settings(spark, _WORK_SETTINGS):
-        yield
-
-
-def stored(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Make a function of a DataFrame store its result in the shared folder, and nothing else."""
-
-    @functools.wraps(step)
-    def run(rows: DataFrame, *arguments, **options) -> DataFrame:
-        spark = rows.sparkSession
-        path = scratch_path(spark, step.__name__.strip("_"))
-        with working_tables(spark):
-            result = step(rows, *arguments, **options)
-            result.write.parquet(path)
-        return spark.read.schema(result.schema).parquet(path)
-
-    return run

@@ -25,11 +25,11 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.documents import row_key, stored, text_bytes
+from tallyhouse.llm.documents import row_key, text_bytes
 from tallyhouse.llm.tasks import map_rows
 from tallyhouse.operators.graphs import connected_components
 from tallyhouse.operators.joins import join_summary
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.storage.scratch import materialize, stored
 
 _HASH_SEED = 42
 _HASHES_AT_ONCE = 32_768

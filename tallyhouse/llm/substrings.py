@@ -21,10 +21,10 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.documents import stored, text_bytes, with_fields, with_findings
+from tallyhouse.llm.documents import text_bytes, with_fields, with_findings
 from tallyhouse.llm.tasks import map_rows
 from tallyhouse.operators.joins import join_summary
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.storage.scratch import materialize, stored
 
 # Partners send their words in blocks, and the seeds of one block are the bits of one long.
 _BLOCK_WORDS = 64

@@ -32,11 +32,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyhouse.llm import stream_vbyte
-from tallyhouse.llm.documents import stored, whole_text, working_tables
+from tallyhouse.llm.documents import whole_text
 from tallyhouse.llm.shards import PIECES, read_shards, write_shards
 from tallyhouse.llm.tasks import Batches, map_batches
 from tallyhouse.llm.text_encoder import TextEncoder
 from tallyhouse.llm.vocabularies import read_vocabulary_file
+from tallyhouse.storage.scratch import stored, working_tables
 
 _MAGIC = b"TKB1"
 _FRAME = "<4sIQ"

@@ -20,7 +20,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.documents import working_tables
 from tallyhouse.llm.shards import PIECES, read_shards, write_shards
 from tallyhouse.llm.tasks import map_partition_rows
 from tallyhouse.llm.warc_format import (
@@ -33,7 +32,7 @@ from tallyhouse.llm.warc_format import (
 )
 from tallyhouse.operators.joins import join_summary
 from tallyhouse.operators.ordered import running_sum, scan_in_order
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.storage.scratch import materialize, working_tables
 
 RECORDS = (
     "page_id long, url string, record_type string, refers_to long, payload_bytes long,"

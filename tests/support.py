@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import fnmatch
 import math
+import os
+import threading
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, suppress
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pandas as pd
@@ -14,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plain_sql import load_sql
+from tallyhouse.storage import scratch
 
 # Settings under which even a few rows are spread over all shuffle partitions and never broadcast.
 AS_ON_A_CLUSTER = {
@@ -92,17 +98,39 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-@contextmanager
-def shuffle_sizes(spark: SparkSession) -> Iterator[Counter]:
-    """Yield a counter that afterwards holds the bytes on disk of each shuffle in the block."""
+def shuffle_files(spark: SparkSession) -> dict[str, int]:
+    """The bytes of each shuffle file that is on disk now, by its name."""
     manager = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
-    folders = [Path(name) for name in manager.localDirsString()]
+    sizes = {}
+    for root in manager.localDirsString():
+        for folder, _, names in os.walk(root):
+            for name in fnmatch.filter(names, "shuffle_*.data"):
+                with suppress(FileNotFoundError):
+                    sizes[name] = os.path.getsize(f"{folder}/{name}")
+    return sizes
 
-    def files() -> set[Path]:
-        return {path for folder in folders for path in folder.glob("*/shuffle_*.data")}
 
-    earlier, sizes = files(), Counter()
-    yield sizes
-    for path in files() - earlier:
-        with suppress(FileNotFoundError):
-            sizes[path.name.split("_")[1]] += path.stat().st_size
+@contextmanager
+def shuffle_sizes(spark: SparkSession) -> Iterator[Counter]:
+    """Yield a counter that afterwards holds the bytes on disk of each shuffle in the block.
+
+    Removed shuffles count too: stored steps keep their files here, and the disk is watched all the
+    while, since Spark drops unused shuffles whenever it collects garbage.
+    """
+    earlier, seen, sizes, finished = shuffle_files(spark), {}, Counter(), threading.Event()
+
+    def watch() -> None:
+        while not finished.wait(0.02):
+            seen.update(shuffle_files(spark))
+
+    keeping = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "false"}
+    with patch.dict(scratch._WORK_SETTINGS, keeping), ThreadPoolExecutor(1) as pool:
+        watcher = pool.submit(watch)
+        try:
+            yield sizes
+        finally:
+            finished.set()
+        watcher.result()
+    for name, size in (seen | shuffle_files(spark)).items():
+        if name not in earlier:
+            sizes[name.split("_")[1]] += size

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tallyhouse.operators import neighbours
 from tests.support import assert_same_rows, shuffle_sizes, tuples
@@ -36,3 +37,36 @@ def test_many_blocks_with_copies_and_ties_equal_brute_force(table, monkeypatch):
         if of_item[other] > 0
     ]
     assert_same_rows(neighbours.nearest_by_cosine(table(rows, VECTORS), limit=3), expected)
+
+
+def test_the_entries_are_shuffled_once(spark, table, as_on_a_cluster):
+    weights = np.random.default_rng(8).random((100, 1000)) + 0.1
+    rows = [(*place, float(weight)) for place, weight in np.ndenumerate(weights)]
+    with shuffle_sizes(spark) as sizes:
+        assert neighbours.nearest_by_cosine(table(rows, VECTORS), limit=2).count() == 200
+    assert sum(size > weights.nbytes / 2 for size in sizes.values()) == 1
+
+
+def test_stored_candidates_are_bounded_by_the_items(table, monkeypatch):
+    monkeypatch.setattr(neighbours, "_ITEMS_PER_BLOCK", 10)
+    monkeypatch.setattr(neighbours, "_BLOCKS_PER_PASS", 2, raising=False)
+    candidates, multiply = [], neighbours._best_of_block_pairs
+
+    def counted(*arguments):
+        pairs = multiply(*arguments)
+        candidates.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(neighbours, "_best_of_block_pairs", counted)
+    weights = np.random.default_rng(9).random((80, 6)) + 0.1
+    rows = [(*place, float(weight)) for place, weight in np.ndenumerate(weights)]
+    assert neighbours.nearest_by_cosine(table(rows, VECTORS), limit=3).count() == 80 * 3
+    assert max(candidates) <= 4 * 80 * 3
+
+
+def test_multiples_are_copies_but_other_weights_of_the_same_features_are_not(table):
+    vectors = [(size, 2.0 * size) for size in (1.0, 2.0, 3.0, 7.0)] + [(2.0, 1.0), (1.0, 2.000001)]
+    rows = [(item, *entry) for item, vector in enumerate(vectors) for entry in enumerate(vector)]
+    summaries = neighbours._summaries(table(rows, VECTORS))
+    groups = summaries.groupBy("shape").agg(F.sort_array(F.collect_list("item"))).collect()
+    assert sorted(items for _, items in groups) == [[0, 1, 2, 3], [4], [5]]
